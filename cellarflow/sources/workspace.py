@@ -1,0 +1,54 @@
+"""Where intermediate results are kept, so that they outlive any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session may go without."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+        folder = tempfile.mkdtemp(prefix="cellarflow-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(table: DataFrame) -> DataFrame:
+    """Compute a table once and cut its lineage, keeping its partitions and their order."""
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
+
+
+def store(table: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at a path and return it as read back."""
+    table.write.parquet(path, mode="overwrite")
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def stage(table: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: later steps can prune columns and know the true size."""
+    return store(table, new_folder(table.sparkSession, "stage"))
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows as a table of known size that needs no Python worker to be read."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
