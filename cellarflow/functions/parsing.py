@@ -12,6 +12,7 @@ WHITE_SPACE = "".join(map(chr, _SPACES))
 
 # Stricter than a cast, which would also accept "12d", "NaN" and hexadecimal numbers.
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_PADDED_DECIMAL = rf"\A\p{{IsWhite_Space}}*+({_DECIMAL})\p{{IsWhite_Space}}*+\z"
 _FIELD_WITH_QUOTES = r'((?:[^,"]++|"[^"]*+")*+),'
 _LONG_LIMIT = float(2**63)
 
@@ -28,12 +29,13 @@ def null_if_in(value: Column, unwanted: Iterable) -> Column:
 
 def finite(number: Column) -> Column:
     """Null in place of NaN and the infinities."""
-    return F.nullif(F.nullif(F.nanvl(number, F.lit(math.inf)), F.lit(math.inf)), F.lit(-math.inf))
+    # The remainder keeps finite numbers and makes the others NaN, and it evaluates its input only once.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def to_number(text: Column) -> Column:
     """A finite ASCII decimal, possibly padded, as a double."""
-    return finite(F.regexp_substr(strip(text), F.lit(rf"\A{_DECIMAL}\z")).cast("double"))
+    return finite(F.regexp_extract(text, _PADDED_DECIMAL, 1).try_cast("double"))
 
 
 def to_money(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """Models of the tasting notes: a wine's color, and its style."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -13,9 +13,12 @@ from cellarflow.operators.splits import holdout_split
 from cellarflow.operators.tfidf import cells_of
 from cellarflow.sources.workspace import materialize
 
+# TF-IDF weights are far below 1, so the usual add-one smoothing would drown them.
+_SMOOTHING = 0.1
+
 
 def predict_colors(reviews: DataFrame, seed: int = presets.SEED) -> DataFrame:
-    """Learn ``color_simple`` from ``features`` and suggest a color for every review.
+    """Learn ``color_simple`` from ``features`` in one pass of naive Bayes, and suggest a color for every review.
 
     Reviews of unknown color form the subset ``unlabeled``. A fifth of the others is held out as ``test``.
     """
@@ -32,7 +35,7 @@ def predict_colors(reviews: DataFrame, seed: int = presets.SEED) -> DataFrame:
     else:
         palette = F.lit(colors)
         labeled = training.withColumn("label", F.array_position(palette, F.col("color_simple")) - 1)
-        rows = LogisticRegression(maxIter=20, regParam=0.1, family="multinomial").fit(labeled).transform(rows)
+        rows = NaiveBayes(smoothing=_SMOOTHING).fit(labeled).transform(rows)
         color, confidence = palette[F.col("prediction").cast("int")], F.array_max(vector_to_array(F.col("probability")))
     return rows.select(
         "review_id",

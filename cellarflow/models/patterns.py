@@ -80,55 +80,41 @@ def sum_counts(counts: DataFrame) -> DataFrame:
 
 def balanced_shares(counts: DataFrame) -> DataFrame:
     """Each pattern's rating shares if every rating were equally common. An unseen pattern gets equal shares."""
-    wide = _by_pattern(counts)
-    weights = {
-        rating: F.when(F.col(f"all_{rating}") == 0, 0.0)
-        .when(F.col("n_rows") == 0, 1.0)
-        .otherwise(F.try_divide(f"n_{rating}", f"all_{rating}"))
-        for rating in STARS
-    }
-    return _shares_table(wide, weights)
+    weight = F.when(F.col("n_in_pattern") == 0, F.sign("n_with_rating")).otherwise(F.try_divide("n_rows", "n_with_rating"))
+    return describe_patterns(_shares(counts, weight))
 
 
 def plain_shares(counts: DataFrame) -> DataFrame:
     """Each pattern's rating shares as observed. An unseen pattern gets those of all rows."""
-    weights = {
-        rating: F.when(F.col("n_rows") == 0, F.col(f"all_{rating}")).otherwise(F.col(f"n_{rating}")) for rating in STARS
-    }
-    return _shares_table(_by_pattern(counts), weights, exact=True)
-
-
-def describe_patterns(probabilities: DataFrame, exact: bool = False) -> DataFrame:
-    """From ``pattern``, ``n_rows`` and ``p1`` to ``p5``, the published form with flags, score and rating."""
-    shares = {rating: F.col(f"p{rating}") for rating in STARS}
-    compared = shares if exact else {rating: stars.comparable(share) for rating, share in shares.items()}
-    return probabilities.select(
-        *matching.flags_of_pattern(F.col("pattern")),
-        "n_rows",
-        *shares.values(),
-        F.least(stars.liked_probability(shares), F.lit(1.0)).alias("score"),
-        F.when(F.greatest(*shares.values()) > 0, labels.largest(compared)).alias("predicted_rating"),
+    weight = F.when(F.col("n_in_pattern") == 0, F.col("n_with_rating")).otherwise(F.col("n_rows"))
+    return describe_patterns(_shares(counts, weight), exact=True)
+
+
+def describe_patterns(shares: DataFrame, exact: bool = False) -> DataFrame:
+    """From the 80 counts with a ``share`` each, one row per pattern with flags, ``p1`` to ``p5``, score and rating."""
+    share = F.col("share")
+    probabilities = {rating: F.max(F.when(F.col("rating") == rating, share)) for rating in STARS}
+    preference = F.struct(share if exact else stars.comparable(share), -F.col("rating"))
+    described = shares.groupBy("pattern").agg(
+        F.sum("n_rows").alias("n_rows"),
+        *(probability.alias(f"p{rating}") for rating, probability in probabilities.items()),
+        F.least(stars.liked_probability(probabilities), F.lit(1.0)).alias("score"),
+        F.max_by(F.when(share > 0, F.col("rating")), preference).alias("predicted_rating"),
     )
+    return described.select(*matching.flags_of_pattern(F.col("pattern")), *described.columns[1:])
 
 
-def confusion_on(counts: DataFrame, pattern_table: DataFrame) -> DataFrame:
+def confusion_on(counts: DataFrame, scorer: PatternScorer) -> DataFrame:
     """Confusion counts of a fitted model on other rows, which are given as their counts per pattern and rating."""
-    predictions = pattern_table.select(matching.pattern_of_flags().alias("pattern"), "predicted_rating").dropna()
-    return confusion_counts(counts.where(F.col("n_rows") > 0).join(F.broadcast(predictions), "pattern"), weight="n_rows")
+    predicted = counts.withColumn("predicted_rating", scorer.rating(F.col("pattern")))
+    return confusion_counts(predicted.where(F.col("n_rows") > 0).dropna(), weight="n_rows")
 
 
-def _by_pattern(counts: DataFrame) -> DataFrame:
-    """16 rows with each rating's count in the pattern (n_1...) and in all patterns (all_1...)."""
-    wide = counts.groupBy("pattern").agg(
-        F.sum("n_rows").alias("n_rows"),
-        *(F.sum(F.when(F.col("rating") == rating, F.col("n_rows"))).alias(f"n_{rating}") for rating in STARS),
+def _shares(counts: DataFrame, weight: Column) -> DataFrame:
+    same_pattern = Window.partitionBy("pattern")
+    return (
+        counts.withColumn("n_with_rating", F.sum("n_rows").over(Window.partitionBy("rating")))
+        .withColumn("n_in_pattern", F.sum("n_rows").over(same_pattern))
+        .withColumn("weight", weight)
+        .withColumn("share", F.coalesce(F.try_divide("weight", F.sum("weight").over(same_pattern)), F.lit(0.0)))
     )
-    return wide.withColumns({f"all_{rating}": F.sum(f"n_{rating}").over(Window.partitionBy()) for rating in STARS})
-
-
-def _shares_table(wide: DataFrame, weights: dict[int, Column], exact: bool = False) -> DataFrame:
-    names = [f"p{rating}" for rating in weights]
-    weighted = wide.withColumns(dict(zip(names, weights.values(), strict=True)))
-    total = sum(map(F.col, names))
-    shares = {name: F.coalesce(F.try_divide(name, total), F.lit(0.0)) for name in names}
-    return describe_patterns(weighted.withColumns(shares), exact)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellarflow.functions import parsing
 from cellarflow.operators.ranking import top, top_per_group
-from cellarflow.sources.workspace import materialize, small_table
+from cellarflow.sources.workspace import materialize, pin
 
 # Beyond this many bandwidths a Gaussian kernel is exactly 0 in double precision.
 _KERNEL_REACH = 39
@@ -86,7 +86,7 @@ def histograms(values: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     """
     sizes = F.create_map(*(F.lit(part) for entry in bins.items() for part in entry))
     ranges = values.groupBy("series").agg(F.min("value").alias("low"), F.max("value").alias("high"))
-    ranges = _one_row_per_series(ranges.withColumn("bins", sizes[F.col("series")]))
+    ranges = pin(ranges.withColumn("bins", sizes[F.col("series")]))
     low, width, n_bins = F.col("low"), F.col("high") - F.col("low"), F.col("bins")
 
     offset = F.coalesce(F.try_divide((F.col("value") - low) * n_bins, width), F.lit(0.0))
@@ -116,7 +116,7 @@ def densities(values: DataFrame, points: int = 200) -> DataFrame:
         F.sum(n).alias("size"),
         (F.sum(value * n) / F.sum(n)).alias("mean"),
     )
-    ranges = _one_row_per_series(ranges.where(F.col("high") > F.col("low")))
+    ranges = pin(ranges.where(F.col("high") > F.col("low")))
     low, width, size = F.col("low"), F.col("high") - F.col("low"), F.col("size")
     deviation = F.sqrt(F.sum(n * (value - F.col("mean")) ** 2) / (size - 1))
     kernels = counts.join(ranges, "series").groupBy(*ranges.columns).agg((deviation * size**-0.2).alias("bandwidth"))
@@ -151,9 +151,5 @@ def approx_quantiles(
         .groupBy(*group)
         .agg(F.count("*").alias("n_values"), F.percentile_approx(column, shares, round(1 / rank_error)).alias(column))
     )
-    return sketches.select(*group, "n_values", F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), column)))
-
-
-def _one_row_per_series(summary: DataFrame) -> DataFrame:
-    """Compute a per-series summary once. The series are named in code, so there are only a few."""
-    return small_table(summary.sparkSession, summary.collect(), summary.schema)
+    quantiles = sketches.select(*group, "n_values", F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), column)))
+    return quantiles.select(*group, "pct", "n_values", column)

@@ -49,14 +49,14 @@ def factorization_model(spark: SparkSession, data_dir: str, output: str | None =
 
 def factorization_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for both sides of the 80/20 split, by a model that has seen only the training side."""
-    split = validation.split_ratings(Inputs(spark, data_dir).ratings)
+    split = validation.split_ratings(Inputs(spark, data_dir).rating_rows)
     model = validation.fit_on_training_side(split, new_folder(spark, "model"))
     return model.predict(split, "rating_no").select(*split.columns, "prediction")
 
 
 def factorization_holdout_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The model's held-out RMSE and MAE beside two baselines; the predictions behind them are stored."""
-    return validation.holdout_errors(Inputs(spark, data_dir).ratings, output or new_folder(spark, "holdout"))
+    return validation.holdout_errors(Inputs(spark, data_dir).rating_rows, output or new_folder(spark, "holdout"))
 
 
 def tune_factorization(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -50,7 +50,7 @@ def feed_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: materialize(data.pattern_counts), lambda: materialize(patterns.count_flagged(data.feed_rows))
     )
     balanced, plain = (
-        patterns.confusion_on(later, fit(trained)).withColumn("weighting", F.lit(name))
+        patterns.confusion_on(later, patterns.PatternScorer.from_table(fit(trained))).withColumn("weighting", F.lit(name))
         for name, fit in (("balanced", patterns.balanced_shares), ("plain", patterns.plain_shares))
     )
     return evaluation.classification_report(balanced.union(plain), by=["weighting"])
@@ -59,7 +59,7 @@ def feed_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which later ratings the balanced pattern shares take for which."""
     data = Inputs(spark, data_dir)
-    counts = patterns.confusion_on(patterns.count_flagged(data.feed_rows), patterns.balanced_shares(data.pattern_counts))
+    counts = patterns.confusion_on(patterns.count_flagged(data.feed_rows), data.scorer)
     return evaluation.confusion_matrix(counts).drop("support")
 
 

@@ -33,10 +33,15 @@ class Inputs(InputTables):
         """The reviews with the shop's four attributes."""
         return align_reviews(self.reviews, self.bridge)
 
+    @cached_property
+    def rating_rows(self) -> DataFrame:
+        """The ratings, in enough partitions for work on every row."""
+        return spread(self.ratings, "rating_no")
+
     @cached_property
     def training_rows(self) -> DataFrame:
         """The ratings with their listings and match flags."""
-        return ratings.flag_matches(self.ratings, self.listings)
+        return ratings.flag_matches(self.rating_rows, self.listings)
 
     @cached_property
     def events(self) -> DataFrame:

@@ -13,7 +13,7 @@ from cellarflow.sources.workspace import new_folder
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with the attributes of each listing of its wine's name."""
     data = Inputs(spark, data_dir)
-    return ratings.attach_listings(data.ratings, data.listings)
+    return ratings.attach_listings(data.rating_rows, data.listings)
 
 
 def training_match_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,5 +35,5 @@ def attach_personas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_ratings_by_user(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the ratings as CSV with user_2 before user_10, and return each row's place in the files."""
-    ordered = export_ratings(Inputs(spark, data_dir).ratings, output or new_folder(spark, "ratings"))
+    ordered = export_ratings(Inputs(spark, data_dir).rating_rows, output or new_folder(spark, "ratings"))
     return ordered.select("rating_no", "sort_no", "user_number", "user_id", "item_id", "rating")

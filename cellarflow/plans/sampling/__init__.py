@@ -30,7 +30,7 @@ def sample_raters(spark: SparkSession, data_dir: str, seed: int = presets.SEED)
 def blend_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating beside the noise-free blend of the wine's listed average and its fit to the user."""
     data = Inputs(spark, data_dir)
-    return sampling.blend_ratings(data.ratings, data.listings)
+    return sampling.blend_ratings(data.rating_rows, data.listings)
 
 
 def holdout_split(spark: SparkSession, data_dir: str, seed: int = presets.SEED) -> DataFrame:

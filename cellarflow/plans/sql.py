@@ -7,10 +7,15 @@ file by its name.
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.parent.rglob("*.sql")}
+_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 _SOURCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
+def names() -> list[str]:
+    """The names of all ``.sql`` files: queries, and the steps that several of them share."""
+    return sorted(_FILES)
+
+
 def definition(name: str) -> str:
     """One self-contained statement for a ``.sql`` file."""
     return with_definitions(f"SELECT * FROM {name}")

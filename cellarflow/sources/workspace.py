@@ -47,6 +47,11 @@ def stage(table: DataFrame) -> DataFrame:
     return store(table, new_folder(table.sparkSession, "stage"))
 
 
+def pin(summary: DataFrame) -> DataFrame:
+    """Compute a summary of fixed size, such as one row per match pattern, once and keep it in the plan."""
+    return small_table(summary.sparkSession, summary.collect(), summary.schema)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a table of known size that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
