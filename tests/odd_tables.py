@@ -32,11 +32,11 @@ SHOP_LINES = [
     '"Hill, ""Old"" Vines",pink,"$20",750,2.5,40,"Syrah from Rhône, France",14,""',
     'Open "quote,Red,50,750,3.5,39,Merlot from RHÔNE,5,a,b',
     "Junk,Sparkling Red,12d,750,NaN,inf,Bordeaux Blend from Napa,13.5%,",
-    "Edges,Pink and Rosé, +12\t,750,-.5,35., Merlot  from Chile,1e2,",
+    "Edges,Pink and Rosé,\xa0+12\t,750,-.5,35., Merlot\xa0 from Chile,1e2,",
     "Huge,Champagne,1e999,750,750,9223372036854775808,Napa,0x10,",
     "Negative,Prosecco,-1,750,0,-300.9, from Spain,0,",
     "Wide,white,１２,750,4.4,1e30,napa,4.99,",
-    "Semi;colon,dry rosé,199.99,750,5,2000,merlot from Rhone,12,",
+    "Semi;colon,dry rosé,199.99,750,5,20000,merlot from Rhone,12,",
     "Broken\nline,Red,200,750,4,900,US,12,ends\r\nhere\r",
     "NA,White,49.99,750,3,500,Riesling FROM Austria,13.99,\\",
     ",White,10,750,3,500,Riesling from Italy from Spain,15,",
@@ -49,13 +49,13 @@ DESCRIPTIONS = [
     "NA",
     "It is what it is.",
     "Red fruit, red FRUIT and the red fruit of a rosé; off-dry.",
-    'A "quoted" note\\ with\ta tab,\r\na break\nand rosé in two pieces.',
+    'A "quoted" note\\ with\ta tab,\r\na break\nand rose\u0301 in two pieces.',
     "oak oak oak oak",
     "ξηρό κρασί 辛口 ワイン 🍷 snake_case 2019 ½½ x 𝒜 𝒜𝒜",
     " ".join(f"word{number % 700} plum" for number in range(3000)) + " lastword",
 ]
 NOTES = ["red", "fruit", "oak", "plum", "crisp", "lime", "the", "smoke", "and", "cherry", "honey", "bright"]
-VARIETIES = ["Merlot", "Merlot", "Merlot", "Riesling", "Syrah", "merlot", " MERLOT ", "Unlisted", "", "NA", None]
+VARIETIES = ["Merlot", "Merlot", "Merlot", "Riesling", "Syrah", "merlot", " MERLOT\xa0", "Unlisted", "", "NA", None]
 PLACES = ["Napa", "France", "Rioja", "Austria", "south africa", "Chile ", "", None]
 
 
@@ -107,8 +107,12 @@ def build() -> dict[str, list[tuple]]:
 
 def write(folder: Path, rows: dict[str, list[tuple]]) -> str:
     """Write every input table; those that ``rows`` does not name are empty."""
-    for name, ddl in TABLES.items():
-        schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(","))])
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    for name in TABLES:
+        write_table(folder, name, rows.get(name, []))
     return str(folder)
+
+
+def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
+    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in map(str.split, TABLES[name].split(","))])
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")

@@ -1,7 +1,8 @@
 """Helpers shared by the tests: DuckDB over a data folder, comparing tables, and building small ones."""
 
+import csv
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -25,9 +26,9 @@ TABLES = {
 def run_sql(data_dir: str, statement: str, **results: DataFrame | pa.Table) -> pa.Table:
     """Run DuckDB SQL over the input tables of a folder and over named results."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in TABLES:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         for name, table in results.items():
             connection.register(name, as_arrow(table))
         return connection.sql(statement).to_arrow_table()
@@ -65,6 +66,22 @@ def assert_near(count: float, mean: float, variance: float) -> None:
     assert abs(count - mean) <= 5 * math.sqrt(variance) + 5, f"{count} is far from {mean}"
 
 
+def write_records(path: Path, records: Iterable[Sequence], encoding: str = "utf-8", **dialect: str) -> None:
+    """Write a CSV file without Spark."""
+    path.parent.mkdir(exist_ok=True)
+    with path.open("w", encoding=encoding, newline="") as file:
+        csv.writer(file, **{"lineterminator": "\n", **dialect}).writerows(records)
+
+
+def read_records(folder: Path) -> list[dict[str, str]]:
+    """The records of a folder's CSV files, in the order of their names, read without Spark."""
+    records = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            records += csv.DictReader(file)
+    return records
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a while."""
