@@ -49,4 +49,5 @@ def liked_probability(probabilities: Mapping[int, Column]) -> Column:
 
 def comparable(score: Column) -> Column:
     """A score at nine decimals, so that the order in which it was summed cannot break a tie."""
-    return F.round(score, DECIMALS)
+    # round() would go through a decimal object for every comparison of a sort.
+    return F.floor(score * 10**DECIMALS + 0.5) / 10**DECIMALS

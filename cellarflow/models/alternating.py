@@ -1,182 +1,191 @@
-"""Alternating ridge regression over a rating matrix, for both biases and factors.
+"""Alternating least squares over a rating matrix that no single task could hold.
 
-The (user, wine) pairs are packed into cells by user block and wine block. A sweep groups the cells
-by one side's block, solves that side's regressions, and leaves each result on its pairs for the
-other side to use. That is one shuffle per sweep and no join.
+Every (user, wine) pair belongs to one block of users and one block of wines. To solve a side, the
+other side's solutions are sent once to each block that needs them, and each block solves its own
+regressions. A solution carries the list of those blocks with it, so no step needs a join.
 
-MLlib's ALS keeps all ratings of a wine in one task, which fails when one wine holds a tenth of
-them. Here an id with many partners is cut into slices that land in different blocks. Their normal
-equations are summed by Spark, so the solution is the same as without slicing.
+MLlib's ALS has no biases, and it keeps all ratings of a wine in one task, which fails when one wine
+holds a large share of them. Here an id with many partners is cut into slices that land in different
+blocks. Spark sums their normal equations, so the solution is the same as without slicing.
 """
 
 import math
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from cellarflow import kernels
-from cellarflow.session import task_count
+from cellarflow.models.ridge import Penalty, Regressions, solve_terms
+from cellarflow.session import run_together, task_count
 from cellarflow.sources.workspace import materialize
 
 OTHER_SIDE = {"user": "item", "item": "user"}
 
 _SLICES_PER_BLOCK = 4
-_SWEEPS_PER_CHECKPOINT = 10
+_PAIRS_PER_ROW = 16_384
+_PASSES_PER_CHECKPOINT = 5
+_SOLVED_SCHEMA = "number long, solution array<{0}>, needed_by array<int>, terms array<double>"
+_PARCEL_SCHEMA = "block int, numbers array<long>, solutions array<{0}>"
 
 
-@dataclass(frozen=True)
-class Ridge:
-    """The regression of one side.
+class BlockedPairs:
+    """Distinct pairs, stored in blocks of about ``block_size`` for each side.
 
-    ``design`` turns the values on the pairs (a row each) and the pairs' targets into features and
-    responses. An id with n ratings is penalized by ``penalty + n * penalty_per_rating``.
+    Each pair has a ``weight`` and a ``target``, a ``user_hash``, and for both sides a number
+    (``user``, ``item``) and that id's count of partners (``user_partners``, ``item_partners``).
     """
 
-    design: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-    penalty: float
-    penalty_per_rating: float = 0.0
-
-
-@dataclass(frozen=True)
-class RatingGrid:
-    """The packed pairs. Sliced ids are stored as their bitwise complement, so they are negative."""
-
-    cells: DataFrame
-    n_tasks: int
-    sliced_sides: frozenset[str]
-    n_unsaved_sweeps: int = 0
-
-    @classmethod
-    def pack(cls, pairs: DataFrame, n_pairs: int, most_partners: Mapping[str, int], block_size: int) -> "RatingGrid":
-        """Pack distinct pairs into blocks of about ``block_size``.
-
-        Each pair has ``weight``, ``target`` and a starting ``value``, and for both sides a number
-        (``user``, ``item``) and that id's count of partners (``user_partners``, ``item_partners``).
-        """
-        spark = pairs.sparkSession
+    def __init__(self, pairs: DataFrame, n_pairs: int, most_partners: Mapping[str, int], block_size: int):
         slice_size = math.ceil(block_size / _SLICES_PER_BLOCK)
-        n_blocks = max(math.ceil(n_pairs / block_size), spark.sparkContext.defaultParallelism)
-        n_tasks = min(n_blocks, task_count(spark))
+        n_blocks = max(math.ceil(n_pairs / block_size), pairs.sparkSession.sparkContext.defaultParallelism)
+        self._n_tasks = min(n_blocks, task_count(pairs.sparkSession))
+        self._sliced_sides = {side for side in OTHER_SIDE if most_partners[side] > slice_size}
 
-        blocks, numbers = {}, {}
+        layout = []
         for side, other in OTHER_SIDE.items():
             n_slices = F.ceil(F.col(f"{side}_partners") / slice_size)
-            spot = F.xxhash64(side, F.pmod(F.xxhash64(other), n_slices))
-            blocks[f"{side}_block"] = F.pmod(spot, F.lit(n_blocks)).cast("int")
-            numbers[side] = F.when(n_slices > 1, F.bitwise_not(side)).otherwise(F.col(side))
-        fields = [*numbers, "weight", "target", "value"]
-        cells = (
-            pairs.withColumns({**blocks, **numbers})
-            .repartitionById(n_tasks, "user_block")
-            .groupBy(*blocks)
-            .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("pairs"))
-            .select(*blocks, *(f"pairs.{field}" for field in fields))
-        )
-        return cls(cells, n_tasks, frozenset(side for side in OTHER_SIDE if most_partners[side] > slice_size))
-
-    def sweep(self, side: str, ridge: Ridge) -> "RatingGrid":
-        """Solve one side and leave each id's solution on its pairs."""
-
-        def emit(cells: pa.Table, ids: np.ndarray, solutions: np.ndarray, owners: np.ndarray) -> pa.Table:
-            values = kernels.list_column(solutions[owners], kernels.lengths(cells[side]) * solutions.shape[1])
-            return cells.drop_columns("value").append_column("value", values)
-
-        cells = self._solve_blocks(side, ridge, emit, self.cells.schema.toNullable())
-        swept = replace(self, cells=cells, n_unsaved_sweeps=self.n_unsaved_sweeps + 1)
-        is_due = side in self.sliced_sides or swept.n_unsaved_sweeps >= _SWEEPS_PER_CHECKPOINT
-        return swept.saved() if is_due else swept
-
-    def solve(self, side: str, ridge: Ridge) -> DataFrame:
-        """Solve one side and return one row per id, with its ``number`` and ``solution``."""
-
-        def emit(cells: pa.Table, ids: np.ndarray, solutions: np.ndarray, owners: np.ndarray) -> pa.Table:
-            lists = kernels.list_column(solutions, np.full(len(ids), solutions.shape[1]))
-            return pa.table({"number": np.maximum(ids, ~ids), "solution": lists})
-
-        schema = StructType().add("number", "long").add("solution", self.cells.schema["value"].dataType).toNullable()
-        solved = self._solve_blocks(side, ridge, emit, schema)
-        return solved.dropDuplicates(["number"]) if side in self.sliced_sides else solved
-
-    def saved(self) -> "RatingGrid":
-        """The same grid, checkpointed so that no sweep so far is ever repeated."""
-        return replace(self, cells=materialize(self.cells), n_unsaved_sweeps=0) if self.n_unsaved_sweeps else self
-
-    def _solve_blocks(self, side: str, ridge: Ridge, emit: Callable[..., pa.Table], schema: StructType) -> DataFrame:
-        block, arrow_schema = f"{side}_block", to_arrow_schema(schema)
-
-        def by_block(table: DataFrame):
-            return table.repartitionById(self.n_tasks, block).groupBy(block)
-
-        def solve_block(cells: pa.Table, summed: pa.Table | None) -> pa.Table:
-            cells = cells.sort_by(f"{OTHER_SIDE[side]}_block")
-            ids, owners, features, responses, weights = _regressions(cells, side, ridge)
-            solutions = _solve_each(owners, features, responses, ridge.penalty + ridge.penalty_per_rating * weights)
-            if summed:
-                solutions[ids < 0] = _solve_summed(summed, solutions.shape[1], ridge)
-            return emit(cells, ids, solutions, owners).cast(arrow_schema)
-
-        if side not in self.sliced_sides:
-            return by_block(self.cells).applyInArrow(lambda cells: solve_block(cells, None), schema)
-        equations = by_block(self.cells).applyInArrow(
-            lambda cells: _slice_equations(cells, side, ridge), f"{block} int, id long, terms array<double>"
-        )
-        summed = equations.select(block, "id", F.posexplode("terms").alias("place", "term")).withColumn(
-            "term", F.sum("term").over(Window.partitionBy("id", "place"))
-        )
-        return by_block(self.cells).cogroup(by_block(summed)).applyInArrow(lambda a, b: solve_block(a, b), schema)
-
-
-def _regressions(cells: pa.Table, side: str, ridge: Ridge) -> tuple[np.ndarray, ...]:
-    """A block's sorted ids, each pair's place among them, its weighted data, and each id's total weight."""
-    ids, owners = np.unique(kernels.flat(cells[side]), return_inverse=True)
-    weights, values = kernels.flat(cells["weight"]), kernels.flat(cells["value"]).reshape(len(owners), -1)
-    features, responses = ridge.design(values, kernels.flat(cells["target"]).astype(values.dtype))
-    scale = np.sqrt(weights).astype(values.dtype)
-    return ids, owners, features * scale[:, None], responses * scale, np.bincount(owners, weights)
-
-
-def _solve_each(owners: np.ndarray, features: np.ndarray, responses: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """Ridge solutions for all owners, batched by their number of rows."""
-    width = features.shape[1]
-    if width == 1:
-        x = features[:, 0]
-        return (np.bincount(owners, x * responses) / (np.bincount(owners, x * x) + penalties)).astype(x.dtype)[:, None]
-    solutions = np.empty((len(penalties), width), features.dtype)
-    sizes, order = np.bincount(owners), np.argsort(owners, kind="stable")
-    starts = np.cumsum(sizes) - sizes
-    for size in np.unique(sizes):
-        batch = np.flatnonzero(sizes == size)
-        rows = order[starts[batch, None] + np.arange(size)]
-        x, y = features[rows], responses[rows, None]
-        xt, ridges = x.swapaxes(1, 2), penalties[batch, None, None] * np.eye(min(size, width))
-        # Most ids have far fewer ratings than factors, and the dual system is then much smaller.
-        solved = xt @ np.linalg.solve(x @ xt + ridges, y) if size < width else np.linalg.solve(xt @ x + ridges, xt @ y)
-        solutions[batch] = solved[..., 0]
-    return solutions
-
-
-def _slice_equations(cells: pa.Table, side: str, ridge: Ridge) -> pa.Table:
-    """This block's part of each sliced id's normal equations: X'X, then X'y, then the weight."""
-    ids, owners, features, responses, weights = _regressions(cells, side, ridge)
-    sliced, terms = np.flatnonzero(ids < 0), []
-    for owner in sliced:
-        x, y = features[owners == owner].astype(np.float64), responses[owners == owner]
-        terms.append(np.concatenate([(x.T @ x).ravel(), x.T @ y, [weights[owner]]]))
-    block = f"{side}_block"
-    blocks = pa.repeat(cells[block][0], len(sliced))
-    return pa.table({block: blocks, "id": ids[sliced], "terms": pa.array(terms, pa.list_(pa.float64()))})
-
-
-def _solve_summed(summed: pa.Table, width: int, ridge: Ridge) -> np.ndarray:
-    """Solutions, in id order, of the equations that were summed over all slices."""
-    ordered = summed.sort_by([("id", "ascending"), ("place", "ascending")])
-    terms = ordered["term"].to_numpy().reshape(-1, width * width + width + 1)
-    gram, moments, weights = np.split(terms, [width * width, width * width + width], axis=1)
-    ridges = (ridge.penalty + ridge.penalty_per_rating * weights)[..., None] * np.eye(width)
-    return np.linalg.solve(gram.reshape(-1, width, width) + ridges, moments[..., None])[..., 0]
+            block = F.pmod(F.xxhash64(side, F.pmod(F.xxhash64(other), n_slices)), F.lit(n_blocks))
+            layout += [side, block.cast("int").alias(f"{side}_block"), (n_slices > 1).alias(f"{side}_is_sliced")]
+        placed = materialize(pairs.select(*layout, "weight", "target", "user_hash"))
+        packed = run_together(pairs.sparkSession, *(partial(self._pack, placed, side) for side in OTHER_SIDE))
+        self._pairs = dict(zip(OTHER_SIDE, packed, strict=True))
+
+    def alternate(
+        self, penalties: Mapping[str, Penalty], starts: np.ndarray, stops: Sequence[int]
+    ) -> Iterator[tuple[int, dict[str, DataFrame]]]:
+        """Solve all wines and then all users, over and over.
+
+        Each user starts from the row of ``starts`` that their hash picks. After each number of
+        passes in ``stops``, yields that number and both sides' (``number``, ``solution``) tables.
+        """
+        parcels = None
+        for pass_no in range(1, max(stops) + 1):
+            solutions = {}
+            for side in ("item", "user"):
+                step = partial(self._solve, side, penalties[side], parcels, starts)
+                if pass_no not in stops and side not in self._sliced_sides:
+                    parcels = step(as_parcels=True)
+                    continue
+                solved = solutions[side] = materialize(step(as_parcels=False))
+                if side in self._sliced_sides:
+                    solved = _join_slices(solved, penalties[side])
+                    solutions[side] = solved.dropDuplicates(["number"])
+                parcels = solved.mapInArrow(lambda batches: map(_address, batches), _typed(_PARCEL_SCHEMA, starts))
+            if pass_no in stops:
+                yield pass_no, {side: table.select("number", "solution") for side, table in solutions.items()}
+            elif pass_no % _PASSES_PER_CHECKPOINT == 0 and not self._sliced_sides:
+                parcels = materialize(parcels)
+
+    def _pack(self, placed: DataFrame, side: str) -> DataFrame:
+        """One side's view of the pairs, thousands to a row, so that each step moves arrays and not rows."""
+        other = OTHER_SIDE[side]
+        roles = {
+            f"{side}_block": "block",
+            side: "number",
+            f"{side}_is_sliced": "is_sliced",
+            other: "partner",
+            f"{other}_block": "partner_block",
+        }
+        rows = placed.select(*roles, "weight", "target", "user_hash").withColumnsRenamed(roles)
+        fields = dict(rows.drop("block").dtypes)
+
+        def pack(block: pa.Table) -> pa.Table:
+            block = block.sort_by([("number", "ascending"), ("partner", "ascending")])
+            firsts = np.arange(0, len(block), _PAIRS_PER_ROW)
+            sizes = np.diff(firsts, append=len(block))
+            lists = {name: kernels.list_column(block[name].to_numpy(), sizes) for name in fields}
+            return pa.table({"block": block["block"].take(firsts), **lists})
+
+        schema = ", ".join(["block int", *(f"{name} array<{kind}>" for name, kind in fields.items())])
+        return materialize(self._by_block(rows).applyInArrow(pack, schema))
+
+    def _solve(
+        self, side: str, penalty: Penalty, parcels: DataFrame | None, starts: np.ndarray, as_parcels: bool
+    ) -> DataFrame:
+        def solve(packed: pa.Table, partner_solutions: np.ndarray) -> pa.Table:
+            solved = _solve_block(packed, partner_solutions, penalty)
+            return pa.table(_address(solved) if as_parcels else solved)
+
+        def from_starts(packed: pa.Table) -> pa.Table:
+            return solve(packed, starts[kernels.flat(packed["user_hash"]) % len(starts)])
+
+        def from_parcels(packed: pa.Table, received: pa.Table) -> pa.Table:
+            return solve(packed, _unwrap(received, kernels.flat(packed["partner"])))
+
+        blocks, schema = self._by_block(self._pairs[side]), _typed(_PARCEL_SCHEMA if as_parcels else _SOLVED_SCHEMA, starts)
+        if parcels is None:
+            return blocks.applyInArrow(from_starts, schema)
+        return blocks.cogroup(self._by_block(parcels)).applyInArrow(from_parcels, schema)
+
+    def _by_block(self, table: DataFrame) -> GroupedData:
+        return table.repartitionById(self._n_tasks, "block").groupBy("block")
+
+
+def _typed(schema: str, solutions: np.ndarray) -> str:
+    return schema.format("float" if solutions.dtype == np.float32 else "double")
+
+
+def _solve_block(packed: pa.Table, partner_solutions: np.ndarray, penalty: Penalty) -> pa.RecordBatch:
+    """One row per id, with the blocks that its partners are in. A sliced id also gets this block's ``terms``."""
+    pairs = {name: kernels.flat(packed[name]) for name in packed.column_names if name != "block"}
+    block = Regressions(pairs, partner_solutions)
+    solutions = block.solve(penalty)
+    terms = [None] * len(solutions)
+    for owner in np.unique(block.owners[pairs["is_sliced"]]):
+        terms[owner] = block.terms(owner)
+    # A route has the owner in its upper 32 bits and the partner's block in the lower ones.
+    routes = np.sort(block.owners << 32 | pairs["partner_block"])
+    routes = routes[np.diff(routes, prepend=-1) > 0]
+    return pa.record_batch(
+        {
+            "number": block.numbers,
+            "solution": kernels.list_column(solutions, np.full(len(solutions), solutions.shape[1])),
+            "needed_by": kernels.list_column(routes.astype(np.int32), np.bincount(routes >> 32)),
+            "terms": pa.array(terms, pa.list_(pa.float64())),
+        }
+    )
+
+
+def _join_slices(solved: DataFrame, penalty: Penalty) -> DataFrame:
+    """Give every slice of an id the solution of the equations summed over all of them."""
+
+    def solve(terms: pa.Table) -> pa.Table:
+        solution = solve_terms(terms.sort_by("place")["term"].to_numpy(), penalty)
+        return pa.table({"number": terms["number"][:1], "solution": [solution]})
+
+    slices, whole = solved.where(F.isnotnull("terms")), solved.where(F.isnull("terms")).drop("terms")
+    solutions = (
+        slices.select("number", F.posexplode("terms").alias("place", "term"))
+        .groupBy("number", "place")
+        .agg(F.sum("term").alias("term"))
+        .groupBy("number")
+        .applyInArrow(solve, "number long, solution array<double>")
+        .withColumn("solution", F.col("solution").cast(whole.schema["solution"].dataType))
+    )
+    return whole.unionByName(slices.select("number", "needed_by").join(solutions, "number"))
+
+
+def _address(solved: pa.RecordBatch) -> pa.RecordBatch:
+    """One parcel for each block that needs any of these solutions."""
+    wanted = kernels.flat(solved["needed_by"])
+    senders = np.repeat(np.arange(len(solved)), kernels.lengths(solved["needed_by"]))[np.argsort(wanted, kind="stable")]
+    blocks, sizes = np.unique(wanted, return_counts=True)
+    solutions = kernels.flat(solved["solution"]).reshape(len(solved), -1)
+    return pa.record_batch(
+        {
+            "block": blocks,
+            "numbers": kernels.list_column(solved["number"].to_numpy()[senders], sizes),
+            "solutions": kernels.list_column(solutions[senders], sizes * solutions.shape[1]),
+        }
+    )
+
+
+def _unwrap(parcels: pa.Table, wanted: np.ndarray) -> np.ndarray:
+    """The solutions of the wanted numbers, a row each."""
+    numbers = kernels.flat(parcels["numbers"])
+    return kernels.flat(parcels["solutions"]).reshape(len(numbers), -1)[pc.index_in(wanted, pa.array(numbers))]

@@ -1,7 +1,7 @@
 """The collaborative model: mean + user bias + wine bias + user factors . wine factors.
 
-Damped biases are fitted first and the factors on what they leave unexplained (Koren, Bell and
-Volinsky, 2009). A model without factors is the baseline that the full one has to beat.
+This is the biased matrix factorization of Koren, Bell and Volinsky (2009). The same model without
+factors, damped biases alone, is the baseline that it has to beat.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -9,18 +9,19 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarflow import presets
-from cellarflow.functions import draws, stars
-from cellarflow.models.alternating import OTHER_SIDE, RatingGrid, Ridge
+from cellarflow.functions import stars
+from cellarflow.models.alternating import OTHER_SIDE, BlockedPairs
+from cellarflow.models.ridge import Penalty
 from cellarflow.operators.ratings import attach_both_sides, usable
 from cellarflow.session import run_together
 from cellarflow.sources.workspace import materialize, new_folder, small_table, stage, store
 
 N_FACTORS = 100
-# Each pass solves both sides exactly; after the fourth, held-out error changes by less than 0.1%.
+# Each pass solves both sides exactly, so a few come within a fraction of a percent of the final error.
 N_PASSES = 4
 REGULARIZATION = 0.05
 BIAS_PASSES = 10
@@ -28,10 +29,11 @@ BIAS_DAMPING = {"item": 10, "user": 15}
 
 # Factors are penalized as if every id had this many ratings more, which shrinks rare ids hardest.
 _PRIOR_RATINGS = 80
-_STARTING_VECTORS = 4096
+_STARTING_VECTORS = 1024
 _STARTING_DEVIATION = 0.1
 _BLOCK_BYTES = 64 * 2**20
 _BYTES_PER_PAIR = 64
+_BYTES_PER_FACTOR = 4
 _OVERALL_SCHEMA = "n_rows bigint, mean_rating double"
 
 
@@ -73,8 +75,8 @@ class RatingModel:
     def predict(self, pairs: DataFrame, row_id: str) -> DataFrame:
         """Add ``prediction`` to (user_id, item_id) rows. Unknown ids add nothing, and no row is dropped.
 
-        ``known_user`` and ``known_item`` come with it, and for comparison the simpler predictions
-        ``global_mean``, ``user_mean``, ``item_mean`` and ``biases``. Unused ones cost nothing.
+        ``known_user`` and ``known_item`` come with it, and for comparison the plain training means
+        ``global_mean``, ``user_mean`` and ``item_mean``. Unused ones cost nothing.
         """
         lookups = [
             self.sides[side].select(
@@ -87,116 +89,81 @@ class RatingModel:
         baseline = mean + F.coalesce("_user_bias", zero) + F.coalesce("_item_bias", zero)
         products = F.zip_with("_user_factors", "_item_factors", lambda user, item: user.cast("double") * item)
         affinity = F.coalesce(F.aggregate(products, zero, lambda total, product: total + product), zero)
-
-        def on_scale(estimate: Column) -> Column:
-            return F.when(mean.isNotNull(), stars.clip(estimate))
-
         return attach_both_sides(pairs, *lookups, row_id).select(
             *pairs.columns,
             *(F.isnotnull(f"_{side}_bias").alias(f"known_{side}") for side in OTHER_SIDE),
             mean.alias("global_mean"),
             *(F.coalesce(f"_{side}_mean_rating", mean).alias(f"{side}_mean") for side in OTHER_SIDE),
-            on_scale(baseline).alias("biases"),
-            on_scale(baseline + affinity).alias("prediction"),
+            F.when(mean.isNotNull(), stars.clip(baseline + affinity)).alias("prediction"),
         )
 
     def _overall(self) -> DataFrame:
         return small_table(self.sides["user"].sparkSession, [(self.n_rows, self.mean)], _OVERALL_SCHEMA)
 
 
-@dataclass(frozen=True)
 class RatingMatrix:
-    """The usable ratings with one weighted row per (user, wine) pair, and a numbered table per side."""
-
-    pairs: DataFrame
-    sides: Mapping[str, DataFrame]
-    most_partners: Mapping[str, int]
-    n_pairs: int
-    n_rows: int
-    mean: float | None
+    """The usable ratings, prepared once for fitting any number of models of up to ``max_factors``."""
 
-    @classmethod
-    def from_ratings(cls, ratings: DataFrame) -> "RatingMatrix":
-        """Repeated ratings of a pair become its weight, so a pair that is repeated often stays one row."""
-        pairs = materialize(
-            usable(ratings).groupBy("user_id", "item_id").agg(F.count("*").alias("weight"), F.sum("rating").alias("stars"))
+    def __init__(self, ratings: DataFrame, max_factors: int = N_FACTORS, block_size: int | None = None):
+        # Repeated ratings of a pair become its weight, so even a pair that is repeated often is one row.
+        pairs = usable(ratings).groupBy("user_id", "item_id")
+        pairs = materialize(pairs.agg(F.count("*").alias("weight"), F.sum("rating").alias("stars")))
+        totals = pairs.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0)), F.sum("stars") / F.sum("weight"))
+        (users, most_wines), (items, most_raters), (n_pairs, self._n_rows, self._mean) = run_together(
+            ratings.sparkSession, partial(_describe, pairs, "user"), partial(_describe, pairs, "item"), totals.first
         )
+        self._sides = {"user": users, "item": items}
 
-        def describe(side: str) -> tuple[DataFrame, int]:
-            entities = pairs.groupBy(F.col(f"{side}_id").alias("entity_id")).agg(
-                F.sum("weight").alias("n_rows"),
-                (F.sum("stars") / F.sum("weight")).alias("mean_rating"),
-                F.count("*").alias("n_partners"),
-            )
-            numbered = stage(entities.sortWithinPartitions("entity_id").withColumn("number", F.monotonically_increasing_id()))
-            return numbered, numbered.agg(F.max("n_partners")).first()[0] or 0
-
-        totals = pairs.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0)), F.sum("stars") / F.sum("weight"))
-        (users, most_wines), (items, most_raters), overall = run_together(
-            ratings.sparkSession, partial(describe, "user"), partial(describe, "item"), totals.first
+        lookups = (
+            entities.select("entity_id", "number", "n_partners").toDF(f"{side}_id", side, f"{side}_partners")
+            for side, entities in self._sides.items()
+        )
+        target = F.col("stars") / F.col("weight") - (self._mean or 0.0)
+        self._pairs = BlockedPairs(
+            attach_both_sides(pairs, *lookups).withColumns({"target": target, "user_hash": F.hash("user_id")}),
+            n_pairs,
+            {"user": most_wines, "item": most_raters},
+            block_size or _BLOCK_BYTES // (_BYTES_PER_PAIR + _BYTES_PER_FACTOR * max_factors),
         )
-        return cls(pairs, {"user": users, "item": items}, {"user": most_wines, "item": most_raters}, *overall)
 
-    def grid(self, sides: Mapping[str, DataFrame], value: Column, width: int, block_size: int | None) -> RatingGrid:
-        """Pack what the mean and the biases in ``sides`` leave unexplained, for solutions of a given width."""
-        lookups = [
-            sides[side].select(
-                F.col("entity_id").alias(f"{side}_id"),
-                F.col("number").alias(side),
-                F.col("n_partners").alias(f"{side}_partners"),
-                F.col("bias").alias(f"{side}_bias"),
-            )
-            for side in ("user", "item")
-        ]
-        target = F.col("stars") / F.col("weight") - (self.mean or 0.0) - F.col("user_bias") - F.col("item_bias")
-        pairs = attach_both_sides(self.pairs, *lookups).withColumns({"target": target, "value": value})
-        block_size = block_size or _BLOCK_BYTES // (_BYTES_PER_PAIR + 4 * width)
-        return RatingGrid.pack(pairs, self.n_pairs, self.most_partners, block_size)
-
-
-def fit_biases(matrix: RatingMatrix, passes: int = BIAS_PASSES, block_size: int | None = None) -> RatingModel:
-    """Starting from 0, set all wine biases and then all user biases to their damped mean error, in turn."""
-    unbiased = {side: entities.withColumn("bias", F.lit(0.0)) for side, entities in matrix.sides.items()}
-    ridges = {side: Ridge(_offset_design, damping) for side, damping in BIAS_DAMPING.items()}
-    grid = matrix.grid(unbiased, F.lit(0.0), 1, block_size)
-    for _ in range(passes - 1):
-        grid = grid.sweep("item", ridges["item"]).sweep("user", ridges["user"])
-    fitted = {"bias": F.col("solution")[0], "factors": F.array().cast("array<float>")}
-    sides = {
-        side: matrix.sides[side].join(solved, "number").withColumns(fitted).drop("solution")
-        for side, solved in _last_pass(grid.saved(), ridges).items()
-    }
-    return RatingModel(matrix.n_rows, matrix.mean, sides).save(new_folder(matrix.pairs.sparkSession, "biases"))
-
-
-def fit_factors(
-    matrix: RatingMatrix,
-    biases: RatingModel,
-    n_factors: int = N_FACTORS,
-    regularization: float = REGULARIZATION,
-    stops: Sequence[int] = (N_PASSES,),
-    seed: int = presets.SEED,
-    block_size: int | None = None,
-) -> Iterator[tuple[int, RatingModel]]:
-    """Run alternating least squares, yielding the model after each number of passes in ``stops``.
-
-    A yielded model still has its last pass to compute, so ``save`` it before using it twice.
-    """
-    start = F.pmod(draws.random_bits(seed, "starting vector", "item_id"), F.lit(_STARTING_VECTORS)).cast("float")
-    grid = matrix.grid(biases.sides, start, n_factors, block_size)
-    ridge = partial(Ridge, penalty=regularization * _PRIOR_RATINGS, penalty_per_rating=regularization)
-    for pass_no in range(1, max(stops) + 1):
-        user_design = partial(_random_design, seed, n_factors) if pass_no == 1 else _product_design
-        ridges = {"user": ridge(user_design), "item": ridge(_product_design)}
-        if pass_no in stops:
-            grid = grid.saved()
+    def fit_biases(self, passes: int = BIAS_PASSES) -> RatingModel:
+        """Starting from 0, set all wine biases and then all user biases to their damped mean error, in turn."""
+        penalties = {side: Penalty(damping) for side, damping in BIAS_DAMPING.items()}
+        _, model = next(self._fit(penalties, np.zeros((1, 1)), [passes]))
+        return model.save(new_folder(self._sides["user"].sparkSession, "biases"))
+
+    def fit_factors(
+        self,
+        n_factors: int = N_FACTORS,
+        regularization: float = REGULARIZATION,
+        stops: Sequence[int] = (N_PASSES,),
+        seed: int = presets.SEED,
+    ) -> Iterator[tuple[int, RatingModel]]:
+        """Fit biases and factors together, yielding the model after each number of passes in ``stops``."""
+        starts = np.random.default_rng(seed).normal(0, _STARTING_DEVIATION, (_STARTING_VECTORS, 1 + n_factors))
+        starts[:, 0] = 0
+        penalties = {
+            side: Penalty(damping, regularization * _PRIOR_RATINGS, regularization)
+            for side, damping in BIAS_DAMPING.items()
+        }
+        return self._fit(penalties, starts.astype(np.float32), stops)
+
+    def _fit(
+        self, penalties: Mapping[str, Penalty], starts: np.ndarray, stops: Sequence[int]
+    ) -> Iterator[tuple[int, RatingModel]]:
+        bias = F.col("solution")[0].cast("double").alias("bias")
+        factors = F.slice("solution", 2, F.size("solution")).alias("factors")
+        for passes, solved in self._pairs.alternate(penalties, starts, stops):
             sides = {
-                side: biases.sides[side].drop("factors").join(solved.withColumnRenamed("solution", "factors"), "number")
-                for side, solved in _last_pass(grid, ridges).items()
+                side: entities.join(solved[side], "number").select("entity_id", "n_rows", "mean_rating", bias, factors)
+                for side, entities in self._sides.items()
             }
-            yield pass_no, RatingModel(matrix.n_rows, matrix.mean, sides)
-        if pass_no < max(stops):
-            grid = grid.sweep("user", ridges["user"]).sweep("item", ridges["item"])
+            yield passes, RatingModel(self._n_rows, self._mean, sides)
+
+
+def fit_biases(ratings: DataFrame) -> RatingModel:
+    """Fit the baseline on the usable ratings."""
+    return RatingMatrix(ratings, max_factors=0).fit_biases()
 
 
 def fit_factorization(
@@ -207,30 +174,17 @@ def fit_factorization(
     passes: int = N_PASSES,
     seed: int = presets.SEED,
 ) -> RatingModel:
-    """Fit biases and factors on the usable ratings and store the model at a path."""
-    matrix = RatingMatrix.from_ratings(ratings)
-    _, model = next(fit_factors(matrix, fit_biases(matrix), n_factors, regularization, [passes], seed))
+    """Fit the full model on the usable ratings and store it at a path."""
+    _, model = next(RatingMatrix(ratings, n_factors).fit_factors(n_factors, regularization, [passes], seed))
     return model.save(path)
 
 
-def _last_pass(grid: RatingGrid, ridges: Mapping[str, Ridge]) -> dict[str, DataFrame]:
-    """Both sides' solutions of one more pass, solved in the order of ``ridges``."""
-    first, second = ridges
-    return {
-        first: grid.solve(first, ridges[first]),
-        second: grid.sweep(first, ridges[first]).solve(second, ridges[second]),
-    }
-
-
-def _offset_design(partner_biases: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.ones_like(partner_biases), targets - partner_biases[:, 0]
-
-
-def _product_design(partner_factors: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return partner_factors, targets
-
-
-def _random_design(seed: int, width: int, choices: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Before the first sweep, a pair holds only the number of its wine's random starting vector."""
-    vectors = np.random.default_rng(seed).normal(0, _STARTING_DEVIATION, (_STARTING_VECTORS, width))
-    return vectors.astype(choices.dtype)[choices[:, 0].astype(int)], targets
+def _describe(pairs: DataFrame, side: str) -> tuple[DataFrame, int]:
+    """One side's ids with a unique number each, and the most partners that any of them has."""
+    entities = pairs.groupBy(F.col(f"{side}_id").alias("entity_id")).agg(
+        F.sum("weight").alias("n_rows"),
+        (F.sum("stars") / F.sum("weight")).alias("mean_rating"),
+        F.count("*").alias("n_partners"),
+    )
+    numbered = stage(entities.sortWithinPartitions("entity_id").withColumn("number", F.monotonically_increasing_id()))
+    return numbered, numbered.agg(F.max("n_partners")).first()[0] or 0

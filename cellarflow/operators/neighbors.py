@@ -26,7 +26,7 @@ from cellarflow.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-_FILINGS = (6, 12, 24, 48)
+_FILINGS = (4, 8, 16, 32, 64)
 _SORT_FEATURES = 3
 _N_PROBES = 200
 

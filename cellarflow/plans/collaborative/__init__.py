@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cellarflow import presets
 from cellarflow.models import collaborative, validation
-from cellarflow.models.collaborative import RatingMatrix, RatingModel
 from cellarflow.models.top_wines import top_wines
 from cellarflow.operators import co_ratings, neighbors, ratings
 from cellarflow.operators.evaluation import regression_errors
@@ -30,14 +29,14 @@ def index_interactions(spark: SparkSession, data_dir: str, output: str | None =
 
 def rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean rating and every user's and wine's damped bias."""
-    return collaborative.fit_biases(RatingMatrix.from_ratings(Inputs(spark, data_dir).ratings)).parameters().drop("factors")
+    return collaborative.fit_biases(Inputs(spark, data_dir).ratings).parameters().drop("factors")
 
 
 def baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and MAE of four simple predictors on the later ratings: the bar that a model has to clear."""
     data = Inputs(spark, data_dir)
-    model = collaborative.fit_biases(RatingMatrix.from_ratings(data.ratings))
-    predicted = model.predict(ratings.rated(data.events), "event_id")
+    model = collaborative.fit_biases(data.ratings)
+    predicted = model.predict(ratings.rated(data.events), "event_id").withColumnRenamed("prediction", "biases")
     errors = regression_errors(predicted, "rating", ["global_mean", "user_mean", "item_mean", "biases"])
     return errors.withColumnRenamed("n_rows", "n_events")
 
@@ -61,7 +60,7 @@ def factorization_holdout_metrics(spark: SparkSession, data_dir: str, output: st
 
 def tune_factorization(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validation errors by factor count, regularization and passes; the winner is refitted and stored."""
-    return validation.tune(Inputs(spark, data_dir).ratings, output or new_folder(spark, "model"))
+    return validation.tune(Inputs(spark, data_dir).rating_rows, output or new_folder(spark, "model"))
 
 
 def factorization_score_feed(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
@@ -76,7 +75,7 @@ def factorization_top_wines(
 ) -> DataFrame:
     """For every user, the n unrated shop wines that a ``stored`` model scores highest."""
     data = Inputs(spark, data_dir)
-    return top_wines(data.rating_model(stored), data.ratings, data.listings, n)
+    return top_wines(data.rating_model(stored), data.rating_rows, data.listings, n)
 
 
 def factor_neighbors(spark: SparkSession, data_dir: str, k: int = 10, stored: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellarflow import presets
 from cellarflow.functions import matching, stars
 from cellarflow.models import patterns
-from cellarflow.models.collaborative import RatingMatrix, fit_biases
+from cellarflow.models.collaborative import fit_biases
 from cellarflow.models.forest import ForestStudy
 from cellarflow.operators import evaluation
 from cellarflow.plans.inputs import Inputs
@@ -69,11 +69,11 @@ def feed_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer, biases, rows = run_together(
         spark,
         lambda: data.scorer,
-        lambda: fit_biases(RatingMatrix.from_ratings(data.ratings)),
+        lambda: fit_biases(data.ratings),
         lambda: materialize(data.feed_rows),
     )
     pattern = matching.pattern_of_flags()
     scored = biases.predict(rows, "event_id").withColumns(
-        {"matches": matching.match_count(pattern), "pattern": scorer.score(pattern)}
+        {"matches": matching.match_count(pattern), "pattern": scorer.score(pattern), "biases": F.col("prediction")}
     )
     return evaluation.area_under_curve(scored, stars.is_liked(F.col("rating")), ["matches", "pattern", "biases"])

@@ -80,7 +80,7 @@ def blended_recommendations(
     data = Inputs(spark, data_dir)
     shop_picks, review_picks = run_together(
         spark,
-        lambda: top_wines(data.rating_model(stored), data.ratings, data.listings, n),
+        lambda: top_wines(data.rating_model(stored), data.rating_rows, data.listings, n),
         lambda: recommend.for_all_users(data.user_tastes, data.aligned_reviews, data.scorer, n),
     )
     return recommend.blend(shop_picks, review_picks, n)

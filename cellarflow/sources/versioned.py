@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarflow.operators.ranking import top_per_group
+from cellarflow.sources.workspace import locate, replaceable
 
 
 class Version(NamedTuple):
@@ -29,7 +30,7 @@ class VersionedTable:
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
-        files, markers = self._locate("_commits")
+        files, markers = locate(self.spark, f"{self.path}/_commits")
         names = [status.getPath().getName() for status in files.listStatus(markers)] if files.exists(markers) else []
         parts = (name.partition("-") for name in names)
         return sorted(Version(int(number), note, self.folder(int(number))) for number, _, note in parts)
@@ -44,9 +45,9 @@ class VersionedTable:
 
     def publish(self, table: DataFrame, note: str = "") -> Version:
         """Write the next version. The note is kept in the marker's file name."""
-        number = self.latest().number + 1 if self.latest() else 1
-        table.write.parquet(self.folder(number), mode="overwrite")
-        files, marker = self._locate(f"_commits/{number:08d}-{note}")
+        number = 1 + max((version.number for version in self.versions()), default=0)
+        table.write.parquet(replaceable(self.spark, self.folder(number)), mode="overwrite")
+        files, marker = locate(self.spark, f"{self.path}/_commits/{number:08d}-{note}")
         files.create(marker, False).close()
         return Version(number, note, self.folder(number))
 
@@ -68,11 +69,6 @@ class VersionedTable:
             raise FileNotFoundError(f"No finished version of the table at {self.path}.")
         return versions
 
-    def _locate(self, name: str):
-        """A path in the table's folder with its Hadoop file system, so that any shared storage works."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
 
 class KeyedTable(VersionedTable):
     """A table with one row per key that takes upserts at the cost of the batch, not of the table.

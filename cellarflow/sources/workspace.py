@@ -1,10 +1,11 @@
-"""Where intermediate results are kept, so that they outlive any executor."""
+"""Keeping results in shared storage, where they outlive any executor."""
 
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,9 +37,23 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path's Hadoop file system and its Hadoop form, so that any shared storage works."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def replaceable(spark: SparkSession, path: str, own_files: str = "{part-*,_*}") -> str:
+    """Return a path that is about to be overwritten, unless it holds anything but an earlier output."""
+    files, folder = locate(spark, path)
+    if files.exists(folder) and len(files.listStatus(folder)) > len(files.globStatus(folder.suffix(f"/{own_files}"))):
+        raise FileExistsError(f"{path} holds files that are not an earlier output, so it is not replaced.")
+    return path
+
+
 def store(table: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at a path and return it as read back."""
-    table.write.parquet(path, mode="overwrite")
+    table.write.parquet(replaceable(table.sparkSession, path), mode="overwrite")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

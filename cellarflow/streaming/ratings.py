@@ -10,10 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cellarflow.functions import stars
 from cellarflow.models import patterns
-from cellarflow.operators.ratings import distinct_events, flag_events, rated, usable
+from cellarflow.operators.ratings import flag_events, rated, usable
 from cellarflow.sources.versioned import KeyedTable, VersionedTable
 from cellarflow.sources.workspace import materialize
-from cellarflow.streaming.runner import for_each_batch
+from cellarflow.streaming.runner import first_deliveries, for_each_batch
 
 _SECONDS_PER_DAY = 24 * 60 * 60
 _LATE_AFTER_MICROS = _SECONDS_PER_DAY * 10**6
@@ -31,7 +31,7 @@ def append_training_rows(feed: DataFrame, personas: DataFrame, listings: DataFra
         for name, rows in (("training_rows", flag_events(events, personas, listings)), ("quarantine", rejected)):
             rows.write.parquet(f"{folder}/{name}/batch_no={batch_no}", mode="overwrite")
 
-    return for_each_batch(distinct_events(feed), folder, append)
+    return for_each_batch(first_deliveries(feed, "event_id"), folder, append)
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +67,7 @@ def update_pattern_scores(
             counts.publish(patterns.sum_counts(counts.read().unionByName(added)), f"batch{batch_no}")
         scores.publish(patterns.balanced_shares(counts.read()))
 
-    return for_each_batch(distinct_events(rated(feed)), folder, update)
+    return for_each_batch(first_deliveries(rated(feed), "event_id"), folder, update)
 
 
 def pattern_scores(spark: SparkSession, folder: str) -> VersionedTable:
@@ -81,7 +81,7 @@ def update_daily_mix(feed: DataFrame, folder: str) -> DataStreamWriter:
     day = F.date_from_unix_date(F.floor(F.unix_seconds(_given_at()) / _SECONDS_PER_DAY).cast("int"))
     is_late = F.unix_micros("received_at") - F.unix_micros("rated_at") > _LATE_AFTER_MICROS
     totals = (
-        distinct_events(rated(feed))
+        first_deliveries(rated(feed), "event_id")
         .groupBy(day.alias("rating_day"), "rating")
         .agg(F.count("*").alias("n_events"), F.count_if(is_late).alias("n_late"))
     )

@@ -1,7 +1,9 @@
 """Opening and running the streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,6 +14,20 @@ def watch_folder(spark: SparkSession, path: str, schema: str, files_per_batch: i
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's row once, however much later a copy arrives.
+
+    Spark's streaming deduplication has no map-side step, so a flood of copies of one row would all
+    reach one task. They are thinned out before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def for_each_batch(
     stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
