@@ -5,8 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Two or more Unicode letters, numbers or underscores. Java's \w would cut "rosé" short.
-TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
+# Two or more Unicode letters, numbers or underscores; Java's \w would cut "rosé" short. Naming a-z
+# first changes no match but spares most characters the Unicode lookup.
+TOKEN_PATTERN = r"[a-z\p{L}\p{N}_]{2,}+"
 
 
 def tokens(text: Column, stop_words: Sequence[str] = ()) -> Column:

@@ -43,7 +43,7 @@ class BlockedPairs:
     def __init__(self, pairs: DataFrame, n_pairs: int, most_partners: Mapping[str, int], block_size: int):
         slice_size = math.ceil(block_size / _SLICES_PER_BLOCK)
         n_blocks = max(math.ceil(n_pairs / block_size), pairs.sparkSession.sparkContext.defaultParallelism)
-        self._n_tasks = min(n_blocks, task_count(pairs.sparkSession))
+        self._n_tasks = task_count(pairs.sparkSession, n_blocks)
         self._sliced_sides = {side for side in OTHER_SIDE if most_partners[side] > slice_size}
 
         layout = []

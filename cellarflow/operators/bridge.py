@@ -22,7 +22,7 @@ def build_bridge(listings: DataFrame) -> DataFrame:
     It is a single aggregate of eight counters per variety, so it can be kept current on a stream.
     """
     winners = [labels.largest(_votes(attribute)).alias(attribute) for attribute in _LENT_VALUES]
-    return _count_votes(listings.dropna(subset="variety")).select("variety", *winners, "n_listings")
+    return _count_votes(listings).where(F.col("n_listings") > 0).select("variety", *winners, "n_listings")
 
 
 def look_up_variety(bridge: DataFrame, variety: str = presets.EXAMPLE_VARIETY) -> DataFrame:
@@ -72,7 +72,7 @@ def leave_one_out(listings: DataFrame) -> DataFrame:
     Leaving a listing out only takes one vote from its own value, so the answer follows from each
     variety's vote counts and no listing is compared with another.
     """
-    has_others = F.col("variety").isNotNull() & (F.col("n_listings") > 1)
+    has_others = F.col("n_listings") > 1
     outcomes = []
     for attribute, fallback in _WITHOUT_BRIDGE.items():
         votes = _votes(attribute)
@@ -96,12 +96,13 @@ def leave_one_out(listings: DataFrame) -> DataFrame:
 
 
 def _count_votes(listings: DataFrame) -> DataFrame:
+    """The votes for each value per variety. The listings without a variety have an ``n_listings`` of 0."""
     counters = [
         F.count_if(F.col(attribute) == value).alias(f"{attribute}_{place}")
         for attribute, values in _LENT_VALUES.items()
         for place, value in enumerate(values)
     ]
-    return listings.groupBy("variety").agg(*counters, F.count("*").alias("n_listings"))
+    return listings.groupBy("variety").agg(*counters, F.count("variety").alias("n_listings"))
 
 
 def _votes(attribute: str) -> dict[str, Column]:

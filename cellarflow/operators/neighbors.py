@@ -27,6 +27,7 @@ from cellarflow.sources.workspace import materialize
 logger = logging.getLogger(__name__)
 
 _FILINGS = (4, 8, 16, 32, 64)
+_FILINGS_PER_TASK = 50_000
 _SORT_FEATURES = 3
 _N_PROBES = 200
 
@@ -52,10 +53,11 @@ def nearest_neighbors(vectors: DataFrame, k: int, quality: float = 0.92, block_s
     """
     vectors = materialize(vectors).where(F.size("indices") > 0)
     probes = vectors.orderBy(F.xxhash64("id"), "id").limit(_N_PROBES).toArrow()
-    is_probe = F.col("id").isin(probes["id"].to_pylist())
+    is_probe, n_vectors = F.col("id").isin(probes["id"].to_pylist()), vectors.count()
 
     def attempt(n_filings: int) -> tuple[DataFrame, float]:
-        found = materialize(_search(vectors, k, n_filings, block_size))
+        n_tasks = task_count(vectors.sparkSession, n_vectors * n_filings / _FILINGS_PER_TASK)
+        found = materialize(_search(vectors, k, n_filings, block_size, n_tasks))
         return found, _cosine_sum(found.where(is_probe))
 
     best_possible, (neighbors, achieved) = run_together(
@@ -69,7 +71,7 @@ def nearest_neighbors(vectors: DataFrame, k: int, quality: float = 0.92, block_s
     return neighbors.select("id", "rank_no", "neighbor_id", "cosine")
 
 
-def _search(vectors: DataFrame, k: int, n_filings: int, block_size: int) -> DataFrame:
+def _search(vectors: DataFrame, k: int, n_filings: int, block_size: int, n_tasks: int) -> DataFrame:
     # A feature with a negative value is a different thing to share than with a positive one.
     signed = F.zip_with(
         "indices",
@@ -84,7 +86,6 @@ def _search(vectors: DataFrame, k: int, n_filings: int, block_size: int) -> Data
         "id", F.floor(F.col("place") / block_size).alias("block")
     )
     memberships = blocks.groupBy("id").agg(F.collect_set("block").alias("blocks"))
-    n_tasks = task_count(vectors.sparkSession)
 
     def within_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")

@@ -53,10 +53,14 @@ class Vectorizer:
     @classmethod
     def fit(cls, documents: DataFrame, stop_words: Sequence[str], size: int = presets.VOCABULARY_SIZE) -> "Vectorizer":
         """Keep the most frequent terms and number them in text order. Empty documents count for the idf."""
+        is_first_in_document = ~F.col("term").eqNullSafe(F.get("terms", F.col("place") - 1))
         frequent = (
-            term_counts(documents, stop_words)
+            documents.select(F.sort_array(text.terms(F.col("description"), stop_words)).alias("terms"))
+            # A plain explode would have Spark tokenize again just to skip the empty documents.
+            .select("terms", F.posexplode_outer("terms").alias("place", "term"))
+            .dropna(subset="term")
             .groupBy("term")
-            .agg(F.sum("occurrences").alias("total_count"), F.count("*").alias("doc_freq"))
+            .agg(F.count("*").alias("total_count"), F.count_if(is_first_in_document).alias("doc_freq"))
             .orderBy(F.desc("total_count"), "term")
             .take(size)
         )

@@ -1,5 +1,6 @@
 """Spark session defaults, and helpers for keeping the cluster busy."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -30,9 +31,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks to give a stage whose cost is not proportional to its input bytes."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, n_pieces: float = math.inf) -> int:
+    """How many tasks to give a stage whose cost does not follow its input bytes.
+
+    That is one per piece of work, but at least one per core and at most the session's shuffle partitions.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(math.ceil(min(n_pieces, configured)), spark.sparkContext.defaultParallelism)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
