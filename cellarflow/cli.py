@@ -14,7 +14,7 @@ from cellarflow.jobs.train import train_and_recommend
 from cellarflow.plans import catalogs, collaborative, content, profiles, ratings, recommendations, sampling, text
 from cellarflow.session import build_session
 from cellarflow.sources.tables import stop_list
-from cellarflow.sources.workspace import store
+from cellarflow.workspace import store
 
 _SHOWN_ROWS = 30
 
@@ -64,7 +64,9 @@ def _query(spark: SparkSession, name: str, data_dir: str, output: str | None) ->
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cellarflow", description="Wine catalog preparation and recommendation on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="cellarflow", description="Wine catalog preparation and recommendation on Spark."
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable, summary: str, **paths: str) -> argparse.ArgumentParser:
@@ -84,9 +86,13 @@ def _parser() -> argparse.ArgumentParser:
     raw_files = {**shop, "reviews_path": "review CSV files", "ratings_path": "rating CSV files"}
     tables = {"data_dir": "folder of the Parquet input tables"}
 
-    options = add("create-ratings", create_ratings, "derive a rating file from the shop", **shop, output_path="CSV folder")
+    options = add(
+        "create-ratings", create_ratings, "derive a rating file from the shop", **shop, output_path="CSV folder"
+    )
     options.add_argument("--users", dest="n_users", type=int, default=presets.USER_COUNT, help="users to draw")
-    options.add_argument("--persona-weight", type=float, default=presets.PERSONA_WEIGHT, help="influence of the user's fit")
+    options.add_argument(
+        "--persona-weight", type=float, default=presets.PERSONA_WEIGHT, help="influence of the user's fit"
+    )
     options.add_argument("--noise", type=float, default=presets.RATING_NOISE, help="standard deviation, in stars")
     options.add_argument("--quota-factor", type=float, default=presets.QUOTA_FACTOR, help="raters per listed rating")
     options.add_argument("--seed", type=int, default=presets.SEED, help="seed of all draws")
@@ -115,8 +121,12 @@ def _parser() -> argparse.ArgumentParser:
 
     add("refresh", _refresh, "bring every user's published list up to date", **tables, work_folder="stage outputs")
 
-    options = add("query", _query, "run a ready-made query")
-    options.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
+    options = add("query", _query, "run a ready-made query; its help says what each one does")
+    options.formatter_class = argparse.RawDescriptionHelpFormatter
+    options.epilog = "\n".join(
+        f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in named_queries().items()
+    )
+    options.add_argument("name", choices=named_queries(), metavar="name", help="one of those listed below")
     options.add_argument("data_dir", help=tables["data_dir"])
     options.add_argument("--output", help="Parquet folder for the whole result")
     return parser

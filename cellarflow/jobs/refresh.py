@@ -26,6 +26,8 @@ logger = logging.getLogger(__name__)
 
 
 class Stage(NamedTuple):
+    """``build`` gets the ``inputs``, which are raw tables or earlier stages, in that order."""
+
     name: str
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
@@ -70,7 +72,10 @@ def refresh(spark: SparkSession, data_folder: str, work_folder: str, last_stage:
         finished = output.latest()
         if finished is None or finished.note != fingerprints[name]:
             logger.info("Running stage %s.", name)
-            sources = (tables.get(source) or stage_output(spark, work_folder, source).read() for source in inputs)
+            sources = [
+                tables[source] if source in tables else stage_output(spark, work_folder, source).read()
+                for source in inputs
+            ]
             output.publish(build(*sources), fingerprints[name])
             ran.append(name)
         if name == last_stage:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cellarflow import kernels
 from cellarflow.models.ridge import Penalty, Regressions, solve_terms
 from cellarflow.session import run_together, task_count
-from cellarflow.sources.workspace import materialize
+from cellarflow.workspace import materialize
 
 OTHER_SIDE = {"user": "item", "item": "user"}
 
@@ -117,7 +117,8 @@ class BlockedPairs:
         def from_parcels(packed: pa.Table, received: pa.Table) -> pa.Table:
             return solve(packed, _unwrap(received, kernels.flat(packed["partner"])))
 
-        blocks, schema = self._by_block(self._pairs[side]), _typed(_PARCEL_SCHEMA if as_parcels else _SOLVED_SCHEMA, starts)
+        blocks = self._by_block(self._pairs[side])
+        schema = _typed(_PARCEL_SCHEMA if as_parcels else _SOLVED_SCHEMA, starts)
         if parcels is None:
             return blocks.applyInArrow(from_starts, schema)
         return blocks.cogroup(self._by_block(parcels)).applyInArrow(from_parcels, schema)

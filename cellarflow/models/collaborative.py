@@ -18,7 +18,7 @@ from cellarflow.models.alternating import OTHER_SIDE, BlockedPairs
 from cellarflow.models.ridge import Penalty
 from cellarflow.operators.ratings import attach_both_sides, usable
 from cellarflow.session import run_together
-from cellarflow.sources.workspace import materialize, new_folder, small_table, stage, store
+from cellarflow.workspace import materialize, new_folder, small_table, stage, store
 
 N_FACTORS = 100
 # Each pass solves both sides exactly, so a few come within a fraction of a percent of the final error.

@@ -11,10 +11,13 @@ from cellarflow import presets
 from cellarflow.functions import labels
 from cellarflow.operators.splits import holdout_split
 from cellarflow.operators.tfidf import cells_of
-from cellarflow.sources.workspace import materialize
+from cellarflow.workspace import materialize
 
 # TF-IDF weights are far below 1, so the usual add-one smoothing would drown them.
 _SMOOTHING = 0.1
+# A center moves about this far when one in a hundred of its reviews changes groups.
+_SETTLED_SHIFT = 0.005
+_MAX_STEPS = 100
 
 
 def predict_colors(reviews: DataFrame, seed: int = presets.SEED) -> DataFrame:
@@ -46,15 +49,17 @@ def predict_colors(reviews: DataFrame, seed: int = presets.SEED) -> DataFrame:
     )
 
 
-def cluster_styles(reviews: DataFrame, n_styles: int = 20, max_steps: int = 20, seed: int = presets.SEED) -> DataFrame:
+def cluster_styles(reviews: DataFrame, n_styles: int = 20, seed: int = presets.SEED) -> DataFrame:
     """Group the non-empty ``features`` by k-means; ``distance`` is squared, to the mean of the review's group."""
     vectors = materialize(reviews.select("review_id", "features"))
     vectors = vectors.where(F.size(F.unwrap_udt("features")["indices"]) > 0)
     if vectors.isEmpty():
         return vectors.select("review_id", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
-    grouped = KMeans(k=n_styles, maxIter=max_steps, seed=seed, predictionCol="cluster_no").fit(vectors).transform(vectors)
+    k_means = KMeans(k=n_styles, maxIter=_MAX_STEPS, tol=_SETTLED_SHIFT, seed=seed, predictionCol="cluster_no")
+    grouped = k_means.fit(vectors).transform(vectors)
 
-    # The fitted centers lag one step behind the final groups, so the means are taken again.
+    # The fitted centers lag one step behind the final groups, so the means are taken again. They have
+    # one coordinate per style and vocabulary term, whatever the number of reviews.
     centers = grouped.groupBy("cluster_no").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("center"))
     coordinates = centers.withColumn(
         "center_square", F.aggregate("center", F.lit(0.0), lambda total, value: total + value * value)

@@ -15,7 +15,7 @@ from cellarflow.operators.evaluation import confusion_counts
 from cellarflow.operators.joins import lookup_join
 from cellarflow.operators.ratings import rated
 from cellarflow.presets import STARS
-from cellarflow.sources.workspace import small_table
+from cellarflow.workspace import small_table
 
 COUNTS_SCHEMA = "pattern int, rating int, n_rows bigint"
 
@@ -80,7 +80,8 @@ def sum_counts(counts: DataFrame) -> DataFrame:
 
 def balanced_shares(counts: DataFrame) -> DataFrame:
     """Each pattern's rating shares if every rating were equally common. An unseen pattern gets equal shares."""
-    weight = F.when(F.col("n_in_pattern") == 0, F.sign("n_with_rating")).otherwise(F.try_divide("n_rows", "n_with_rating"))
+    share_of_rating = F.try_divide("n_rows", "n_with_rating")
+    weight = F.when(F.col("n_in_pattern") == 0, F.sign("n_with_rating")).otherwise(share_of_rating)
     return describe_patterns(_shares(counts, weight))
 
 

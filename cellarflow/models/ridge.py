@@ -37,7 +37,8 @@ class Regressions:
         """Every id's solution. Ids with equally many pairs are solved as one batch."""
         width, precision = self.features.shape[1], self.features.dtype
         if width == 1:
-            return (np.bincount(self.owners, self.features[:, 0] * self.responses) / (self.n_ratings + penalty.bias))[:, None]
+            errors = np.bincount(self.owners, self.features[:, 0] * self.responses)
+            return (errors / (self.n_ratings + penalty.bias)).astype(precision)[:, None]
         # In these units every penalty is 1.
         units = penalty.of(self.n_ratings, width).astype(precision) ** -0.5
         solutions = np.empty_like(units)
@@ -48,8 +49,11 @@ class Regressions:
             rows = order[starts[batch, None] + np.arange(size)]
             x, y = self.features[rows] * units[batch, None], self.responses[rows, None]
             xt, ridge = x.swapaxes(1, 2), np.eye(min(size, width), dtype=precision)
-            # Most ids have far fewer ratings than factors, and the dual system is then much smaller.
-            solved = xt @ np.linalg.solve(x @ xt + ridge, y) if size < width else np.linalg.solve(xt @ x + ridge, xt @ y)
+            if size < width:
+                # Most ids have far fewer ratings than factors, and the dual system is then much smaller.
+                solved = xt @ np.linalg.solve(x @ xt + ridge, y)
+            else:
+                solved = np.linalg.solve(xt @ x + ridge, xt @ y)
             solutions[batch] = solved[..., 0]
         return solutions * units
 

@@ -82,5 +82,7 @@ def attribute_shift(listings: DataFrame, reviews: DataFrame) -> DataFrame:
         )
     )
     attribute = Window.partitionBy("attribute")
-    shares = {f"{side}_share": F.try_divide(f"n_{side}", F.sum(f"n_{side}").over(attribute)) for side in ("shop", "review")}
+    shares = {
+        f"{side}_share": F.try_divide(f"n_{side}", F.sum(f"n_{side}").over(attribute)) for side in ("shop", "review")
+    }
     return counts.withColumns(shares).withColumn("lift", F.try_divide("review_share", "shop_share"))

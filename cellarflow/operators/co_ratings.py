@@ -17,7 +17,7 @@ from cellarflow.operators.joins import lookup_join
 from cellarflow.operators.ranking import number_rows, top_per_group
 from cellarflow.operators.ratings import usable
 from cellarflow.session import task_count
-from cellarflow.sources.workspace import materialize, stage
+from cellarflow.workspace import materialize, stage
 
 MIN_COMMON_RATERS = 2
 
@@ -59,7 +59,9 @@ def _cosines(entries: DataFrame, piece_size: int) -> DataFrame:
     """One row per qualifying pair of wine numbers, ``low`` < ``high``."""
     piece = F.pmod(F.xxhash64("wine"), F.ceil(F.col("n_wines") / piece_size)).alias("piece")
     entry = F.struct("wine", "value", "owner", "owner_value")
-    pieces = materialize(entries.where(F.col("n_wines") > 1).groupBy("user", piece).agg(F.collect_list(entry).alias("all")))
+    pieces = materialize(
+        entries.where(F.col("n_wines") > 1).groupBy("user", piece).agg(F.collect_list(entry).alias("all"))
+    )
     borrowed = pieces.select(
         "user",
         F.col("piece").alias("borrowed_piece"),
@@ -74,7 +76,8 @@ def _cosines(entries: DataFrame, piece_size: int) -> DataFrame:
         .withColumn("b", F.explode("all"))
         .where((b["owner"] == F.col("user")) | (a["wine"] < b["wine"]))
     )
-    sums = products.groupBy(F.least(a["wine"], b["wine"]).alias("low"), F.greatest(a["wine"], b["wine"]).alias("high")).agg(
+    low, high = F.least(a["wine"], b["wine"]), F.greatest(a["wine"], b["wine"])
+    sums = products.groupBy(low.alias("low"), high.alias("high")).agg(
         F.sum(a["value"] * b["value"]).alias("found"),
         F.count("*").alias("n_found"),
         F.max(F.when(a["owner"] == b["owner"], a["owner_value"] * b["owner_value"])).alias("skipped"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellarflow.session import task_count
-from cellarflow.sources.workspace import small_table
+from cellarflow.workspace import small_table
 
 _SAMPLE_SHARE = 0.01
 _FEWEST_SAMPLED_PER_SLICE = 20

@@ -22,7 +22,7 @@ from cellarflow import kernels
 from cellarflow.functions.stars import comparable
 from cellarflow.operators.ranking import number_rows, top_per_group
 from cellarflow.session import run_together, task_count
-from cellarflow.sources.workspace import materialize
+from cellarflow.workspace import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -1,18 +1,19 @@
 """Profiles of any table: the numbers behind the usual exploratory charts.
 
 Several columns are profiled in one scan by first turning them into rows with ``categories`` or
-``series``.
+``series``. The series are named in code, so a table with a row for each is small enough to broadcast.
 """
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarflow.functions import parsing
 from cellarflow.operators.ranking import top, top_per_group
-from cellarflow.sources.workspace import materialize, pin
+from cellarflow.workspace import materialize, pin
 
 # Beyond this many bandwidths a Gaussian kernel is exactly 0 in double precision.
 _KERNEL_REACH = 39
@@ -21,6 +22,12 @@ _SMALLEST_DENSITY = 1e-12
 _EDGE_TOLERANCE = 1e-9
 
 
+def stack(tables: Mapping[str, DataFrame], label: str = "dataset") -> DataFrame:
+    """Tables with the same columns as one, with each one's name in a new first column."""
+    named = (table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
+    return reduce(DataFrame.unionByName, named)
+
+
 def shape(table: DataFrame) -> DataFrame:
     """One row with the numbers of rows and columns."""
     return table.agg(F.count("*").alias("n_rows"), F.lit(len(table.columns)).alias("n_columns"))
@@ -91,7 +98,7 @@ def histograms(values: DataFrame, bins: Mapping[str, int]) -> DataFrame:
 
     offset = F.coalesce(F.try_divide((F.col("value") - low) * n_bins, width), F.lit(0.0))
     bin_no = F.floor(F.least(offset + _EDGE_TOLERANCE, n_bins - 1)).cast("int") + 1
-    counts = values.join(ranges, "series").groupBy("series", bin_no.alias("bin_no")).count()
+    counts = values.join(F.broadcast(ranges), "series").groupBy("series", bin_no.alias("bin_no")).count()
     grid = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(1), n_bins)))
     return grid.join(F.broadcast(counts), ["series", "bin_no"], "left").select(
         "series",
@@ -119,7 +126,8 @@ def densities(values: DataFrame, points: int = 200) -> DataFrame:
     ranges = pin(ranges.where(F.col("high") > F.col("low")))
     low, width, size = F.col("low"), F.col("high") - F.col("low"), F.col("size")
     deviation = F.sqrt(F.sum(n * (value - F.col("mean")) ** 2) / (size - 1))
-    kernels = counts.join(ranges, "series").groupBy(*ranges.columns).agg((deviation * size**-0.2).alias("bandwidth"))
+    by_series = counts.join(F.broadcast(ranges), "series").groupBy(*ranges.columns)
+    kernels = by_series.agg((deviation * size**-0.2).alias("bandwidth"))
     bandwidth = F.col("bandwidth")
 
     def nearest_point(at: Column) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarflow.sources.workspace import materialize, small_table
+from cellarflow.workspace import materialize, small_table
 
 Order = Sequence[Column | str]
 

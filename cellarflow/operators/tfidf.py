@@ -21,7 +21,7 @@ from cellarflow.functions.stars import comparable
 from cellarflow.operators.ranking import top, top_per_group
 from cellarflow.sources import schemas
 from cellarflow.sources.tables import stop_list
-from cellarflow.sources.workspace import small_table, store
+from cellarflow.workspace import small_table, store
 
 VOCABULARY_SCHEMA = "term_id int, term string, total_count bigint, doc_freq bigint, idf double"
 

@@ -12,7 +12,7 @@ from cellarflow.operators import co_ratings, neighbors, ratings
 from cellarflow.operators.evaluation import regression_errors
 from cellarflow.plans.inputs import Inputs
 from cellarflow.session import run_together
-from cellarflow.sources.workspace import new_folder, store
+from cellarflow.workspace import new_folder, store
 
 
 def index_interactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -24,7 +24,8 @@ def index_interactions(spark: SparkSession, data_dir: str, output: str | None =
         return store(ratings.id_dictionary(usable, f"{side}_id", f"{side}_index"), f"{output}/{side}s")
 
     users, items = run_together(spark, partial(dictionary, "user"), partial(dictionary, "item"))
-    return ratings.attach_both_sides(usable, users, items, "rating_no").select(*usable.columns, "user_index", "item_index")
+    indexed = ratings.attach_both_sides(usable, users, items, "rating_no")
+    return indexed.select(*usable.columns, "user_index", "item_index")
 
 
 def rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factorization_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the model on all ratings, store it and return its parameters."""
-    return collaborative.fit_factorization(Inputs(spark, data_dir).ratings, output or new_folder(spark, "model")).parameters()
+    model = collaborative.fit_factorization(Inputs(spark, data_dir).ratings, output or new_folder(spark, "model"))
+    return model.parameters()
 
 
 def factorization_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

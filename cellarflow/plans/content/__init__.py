@@ -9,9 +9,10 @@ from cellarflow.models import patterns
 from cellarflow.models.collaborative import fit_biases
 from cellarflow.models.forest import ForestStudy
 from cellarflow.operators import evaluation
+from cellarflow.operators.profiles import stack
 from cellarflow.plans.inputs import Inputs
 from cellarflow.session import run_together
-from cellarflow.sources.workspace import materialize, new_folder
+from cellarflow.workspace import materialize, new_folder, pin
 
 
 def pattern_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,13 +48,14 @@ def feed_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of the pattern shares on later ratings, with and without class balancing."""
     data = Inputs(spark, data_dir)
     trained, later = run_together(
-        spark, lambda: materialize(data.pattern_counts), lambda: materialize(patterns.count_flagged(data.feed_rows))
+        spark, lambda: pin(data.pattern_counts), lambda: pin(patterns.count_flagged(data.feed_rows))
     )
-    balanced, plain = (
-        patterns.confusion_on(later, patterns.PatternScorer.from_table(fit(trained))).withColumn("weighting", F.lit(name))
-        for name, fit in (("balanced", patterns.balanced_shares), ("plain", patterns.plain_shares))
-    )
-    return evaluation.classification_report(balanced.union(plain), by=["weighting"])
+    weightings = {"balanced": patterns.balanced_shares(trained), "plain": patterns.plain_shares(trained)}
+    confusions = {
+        name: patterns.confusion_on(later, patterns.PatternScorer.from_table(shares))
+        for name, shares in weightings.items()
+    }
+    return evaluation.classification_report(stack(confusions, "weighting"), by=["weighting"])
 
 
 def feed_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

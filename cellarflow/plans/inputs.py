@@ -12,7 +12,7 @@ from cellarflow.operators.shop import clean_listings
 from cellarflow.operators.tfidf import Vectorizer
 from cellarflow.session import spread
 from cellarflow.sources.tables import InputTables
-from cellarflow.sources.workspace import new_folder
+from cellarflow.workspace import new_folder
 
 
 class Inputs(InputTables):

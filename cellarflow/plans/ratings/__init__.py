@@ -7,7 +7,7 @@ from cellarflow.jobs.ingest import export_ratings
 from cellarflow.operators import ratings
 from cellarflow.plans.inputs import Inputs
 from cellarflow.presets import FLAGS
-from cellarflow.sources.workspace import new_folder
+from cellarflow.workspace import new_folder
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,8 @@ def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_match_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content model's features: where each rating's persona agrees with the listing."""
     similarity = matching.similarity(matching.match_count(matching.pattern_of_flags()))
-    return Inputs(spark, data_dir).training_rows.select("rating_no", "line_no", "rating", *FLAGS, similarity.alias("similarity"))
+    rows = Inputs(spark, data_dir).training_rows
+    return rows.select("rating_no", "line_no", "rating", *FLAGS, similarity.alias("similarity"))
 
 
 def first_user_personas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from cellarflow.operators.ratings import look_up_persona
 from cellarflow.operators.unrated import unrated_listings
 from cellarflow.plans.inputs import Inputs
 from cellarflow.session import run_together
-from cellarflow.sources.workspace import new_folder
+from cellarflow.workspace import new_folder
 
 
 def recommend_for_user(
@@ -36,7 +36,8 @@ def analyze_user_recommendations(
     """One user's list counted by country, color and price level, beside what the user prefers."""
     data = Inputs(spark, data_dir)
     persona = look_up_persona(data.ratings, user_id)
-    return recommend.compare_with_persona(recommend.for_user(data.aligned_reviews, user_id, persona, data.scorer, n), persona)
+    wines = recommend.for_user(data.aligned_reviews, user_id, persona, data.scorer, n)
+    return recommend.compare_with_persona(wines, persona)
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str, n: int = presets.LIST_LENGTH) -> DataFrame:

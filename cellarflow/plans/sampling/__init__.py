@@ -24,7 +24,8 @@ def rater_pick_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_raters(spark: SparkSession, data_dir: str, seed: int = presets.SEED) -> DataFrame:
     """Distinct raters for each listing, as many as its popularity warrants, favoring those it suits."""
     data = Inputs(spark, data_dir)
-    return sampling.sample_raters(data.listings, data.personas, seed=seed).select("line_no", "pick_no", "user_id", "n_matches")
+    picks = sampling.sample_raters(data.listings, data.personas, seed=seed)
+    return picks.select("line_no", "pick_no", "user_id", "n_matches")
 
 
 def blend_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = presets.SEE
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of each rating on the training side that makes all ratings count the same."""
-    n_rows = F.col("n_rows")
-    sizes = Inputs(spark, data_dir).pattern_counts.groupBy("rating").agg(F.sum(n_rows).alias("n_rows")).where(n_rows > 0)
+    counts, n_rows = Inputs(spark, data_dir).pattern_counts, F.col("n_rows")
+    sizes = counts.groupBy("rating").agg(F.sum(n_rows).alias("n_rows")).where(n_rows > 0)
     n_train = n_rows - F.rint(n_rows * presets.TEST_SHARE).cast("long")
     return forest.class_weights(sizes.withColumn("n_train", n_train), "n_train")

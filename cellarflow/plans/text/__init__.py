@@ -9,7 +9,7 @@ from cellarflow.operators import heavy_hitters, tfidf
 from cellarflow.operators.bridge import align_reviews
 from cellarflow.operators.neighbors import nearest_neighbors
 from cellarflow.plans.inputs import Inputs
-from cellarflow.sources.workspace import new_folder, store
+from cellarflow.workspace import new_folder, store
 
 
 def description_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def search_descriptions(spark: SparkSession, data_dir: str, phrase: str = "red f
 def similar_reviews(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For every review, k others with much the same description, and their true cosines."""
     data = Inputs(spark, data_dir)
-    vectors = data.vectorizer.with_features(data.documents).select("review_id", F.unwrap_udt("features").alias("vector"))
+    vectors = data.vectorizer.with_features(data.documents).withColumn("vector", F.unwrap_udt("features"))
     vectors = vectors.select(F.col("review_id").alias("id"), "vector.indices", "vector.values")
     return nearest_neighbors(vectors, k).withColumnRenamed("id", "review_id")
 

@@ -1 +1 @@
-"""Reading and writing: schemas, CSV files, Parquet tables and the cluster's shared folder."""
+"""Reading and writing: schemas, CSV files, Parquet tables and versioned tables."""

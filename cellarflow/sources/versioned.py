@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarflow.operators.ranking import top_per_group
-from cellarflow.sources.workspace import locate, replaceable
+from cellarflow.workspace import locate, replaceable
 
 
 class Version(NamedTuple):
@@ -78,7 +78,9 @@ class KeyedTable(VersionedTable):
     After ``max_batches`` they are folded into a new base.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], precedence: Sequence[str], max_batches: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], precedence: Sequence[str], max_batches: int = 16
+    ):
         super().__init__(spark, path)
         self.key = list(key)
         self.precedence = list(precedence)

@@ -2,5 +2,6 @@
 
 Each function takes a streaming DataFrame and a folder for its tables and checkpoint, and returns a
 writer. Start it with any trigger, or pass it to ``catch_up``. Started again with the same folder,
-it continues where it stopped.
+it continues where it stopped. The other DataFrames that it takes are read for every batch, so pass
+stored tables.
 """

@@ -12,12 +12,14 @@ from cellarflow.operators.bridge import align_reviews, build_bridge
 from cellarflow.operators.shop import clean_listings
 from cellarflow.sources.versioned import KeyedTable, VersionedTable
 from cellarflow.streaming.runner import for_each_batch
+from cellarflow.workspace import materialize
 
 
 def update_bridge(lines: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the votes per variety as stream state, and upsert the varieties that a batch touches."""
     table = variety_bridge(lines.sparkSession, folder)
-    return for_each_batch(build_bridge(clean_listings(lines)), folder, lambda batch, _: table.upsert(batch), mode="update")
+    bridge = build_bridge(clean_listings(lines))
+    return for_each_batch(bridge, folder, lambda changed, _: table.upsert(changed), mode="update")
 
 
 def variety_bridge(spark: SparkSession, folder: str) -> KeyedTable:
@@ -40,10 +42,11 @@ def update_persona_lists(
     """
     kept = VersionedTable(personas.sparkSession, f"{folder}/shortlist")
     published = persona_lists(personas.sparkSession, folder)
-    kinds = personas.select(*presets.PREFERENCES).distinct().withColumn("taste", matching.taste_code())
+    kinds = materialize(personas.select(*presets.PREFERENCES).distinct().withColumn("taste", matching.taste_code()))
 
     def update(batch: DataFrame, _: int) -> None:
-        candidates = recommend.shortlist(recommend.with_profile(align_reviews(batch, bridge), "review_id"), "review_id", n)
+        arrived = recommend.with_profile(align_reviews(batch, bridge), "review_id")
+        candidates = recommend.shortlist(arrived, "review_id", n)
         if kept.latest():
             candidates = recommend.shortlist(kept.read().unionByName(candidates).distinct(), "review_id", n)
         kept.publish(candidates)
@@ -64,9 +67,15 @@ def apply_review_changes(changes: DataFrame, reviews: DataFrame, bridge: DataFra
     A withdrawal stays on record, so that an older edit arriving late cannot revive the review.
     """
     table = _catalog(reviews.sparkSession, folder)
-    untouched = {"change_id": F.lit(None).cast("long"), "changed_at": F.lit(None).cast("timestamp"), "withdrawn": F.lit(False)}
+    untouched = {
+        "change_id": F.lit(None).cast("long"),
+        "changed_at": F.lit(None).cast("timestamp"),
+        "withdrawn": F.lit(False),
+    }
     table.start(align_reviews(reviews, bridge).withColumns(untouched), is_unique=True)
-    return for_each_batch(changes, folder, lambda batch, _: table.upsert(align_reviews(batch, bridge, row_id="change_id")))
+    return for_each_batch(
+        changes, folder, lambda batch, _: table.upsert(align_reviews(batch, bridge, row_id="change_id"))
+    )
 
 
 def aligned_catalog(spark: SparkSession, folder: str) -> DataFrame:

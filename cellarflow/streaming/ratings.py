@@ -12,8 +12,8 @@ from cellarflow.functions import stars
 from cellarflow.models import patterns
 from cellarflow.operators.ratings import flag_events, rated, usable
 from cellarflow.sources.versioned import KeyedTable, VersionedTable
-from cellarflow.sources.workspace import materialize
 from cellarflow.streaming.runner import first_deliveries, for_each_batch
+from cellarflow.workspace import materialize
 
 _SECONDS_PER_DAY = 24 * 60 * 60
 _LATE_AFTER_MICROS = _SECONDS_PER_DAY * 10**6
@@ -106,7 +106,9 @@ def merge_into_ratings(feed: DataFrame, ratings: DataFrame, folder: str) -> Data
     table = _current_ratings(ratings.sparkSession, folder)
     no_number, pair = F.lit(None).cast("long"), ["user_id", "item_id", "rating"]
     table.start(
-        usable(ratings).select(*pair, "rating_no", no_number.alias("event_id"), F.lit(None).cast("timestamp").alias("given_at"))
+        usable(ratings).select(
+            *pair, "rating_no", no_number.alias("event_id"), F.lit(None).cast("timestamp").alias("given_at")
+        )
     )
     events = usable(feed).select(*pair, no_number.alias("rating_no"), "event_id", _given_at().alias("given_at"))
     return for_each_batch(events, folder, lambda batch, _: table.upsert(batch))

@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from cellarflow.session import build_session
-from cellarflow.sources.workspace import small_table
+from cellarflow.workspace import small_table
 from tests import odd_tables
-from tests.support import settings
+from tests.support import NO_BROADCAST, settings
 
 
 @pytest.fixture(scope="session")
@@ -57,5 +57,5 @@ def table(spark):
 @pytest.fixture
 def no_broadcast(spark):
     """Treat every table as too large to broadcast, as on a cluster."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCAST):
         yield

@@ -66,7 +66,8 @@ def build() -> dict[str, list[tuple]]:
 
     def listing(name: str) -> str:
         color, origin = pick(["Red", "White", "Sparkling", "rosé"]), f"{pick(VARIETIES[:5])} from {pick(PLACES[:5])}"
-        return f"{name},{color},${pick([9, 30, 80])},750,{pick([3.1, 4.4])},{pick([0, 90, 700])},{origin},{pick([0, 11, 15])},"
+        price, average, n_ratings, abv = pick([9, 30, 80]), pick([3.1, 4.4]), pick([0, 90, 700]), pick([0, 11, 15])
+        return f"{name},{color},${price},750,{average},{n_ratings},{origin},{abv},"
 
     def persona() -> tuple:
         return tuple(pick([*facet.values[:3] * 4, None, "", "Other", "NA", "Medium"]) for facet in presets.FACETS)
@@ -80,23 +81,30 @@ def build() -> dict[str, list[tuple]]:
         return " ".join(rng.choices(NOTES, k=rng.randint(1, 12)))
 
     names = [f"Wine {number}" for number in range(45)]
-    users = [f"user_{number}" for number in range(1, 22)] + ["user_007", "User_5_app2", "guest", "", "NA", "u" + "9" * 25]
+    strays = ["Twin", "twin", "Twin ", "Junk", "NA", "", None, "Gone"]
+    users = [f"user_{number}" for number in range(1, 22)]
+    users += ["user_007", "User_5_app2", "guest", "", "NA", "u" + "9" * 25]
 
     def opinion() -> tuple:
         user = "user_3" if rng.random() < 1 / 3 else pick(users)
-        item = "House" if rng.random() < 1 / 3 else pick([*names, "Twin", "twin", "Twin ", "Junk", "NA", "", None, "Gone"])
+        item = "House" if rng.random() < 1 / 3 else pick(names + strays)
         return user, item, pick([1, 2, 3, 3, 4, 4, 4, 4, 5, 5, None, 0, 10, -1])
 
     def moment() -> datetime:
-        return datetime(2025, 3, 1, tzinfo=UTC) + timedelta(hours=12 * rng.randrange(6), microseconds=pick([-1, 0, 0, 1]))
+        offset = timedelta(hours=12 * rng.randrange(6), microseconds=pick([-1, 0, 0, 1]))
+        return datetime(2025, 3, 1, tzinfo=UTC) + offset
 
     lines = SHOP_LINES + [listing(name) for name in names] + [listing("House") for _ in range(30)]
     events = [(number, *opinion(), pick([None, moment(), moment()]), moment()) for number in range(150)]
     events.append((150, "newcomer", "New wine", 5, None, moment()))
-    changes = [(number, 3 * rng.randrange(70, 100), moment(), rng.random() < 0.3, *review(note())) for number in range(70)]
+    changes = [
+        (number, 3 * rng.randrange(70, 100), moment(), rng.random() < 0.3, *review(note())) for number in range(70)
+    ]
     return {
         "shop_lines": [(7 * number - 14, packed) for number, packed in enumerate(lines)],
-        "wine_reviews": [(3 * number, *review(text)) for number, text in enumerate(DESCRIPTIONS * 2 + [note() for _ in range(70)])],
+        "wine_reviews": [
+            (3 * number, *review(text)) for number, text in enumerate(DESCRIPTIONS * 2 + [note() for _ in range(70)])
+        ],
         "wine_ratings": [(number, *opinion(), *persona()) for number in rng.sample(range(2**40, 2**40 + 5000), 700)],
         "personas": [(user, *persona()) for user in [*users[2:], "idle"]],
         "rating_feed": events + rng.choices(events, k=30) + events[:1] * 60,

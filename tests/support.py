@@ -2,9 +2,11 @@
 
 import csv
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -21,6 +23,23 @@ TABLES = {
     "review_changes": schemas.REVIEW_CHANGES,
     "stop_words": schemas.STOP_WORDS,
 }
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+class Outcome(NamedTuple):
+    table: DataFrame
+    rows: pa.Table
+
+
+def run_all(spark: SparkSession, queries: Mapping[str, Callable], data_dir: str) -> dict[str, Future[Outcome]]:
+    """Run queries side by side, since on tiny tables they mostly wait for planning. Errors stay in the futures."""
+
+    def run(query: Callable) -> Outcome:
+        table = query(spark, data_dir)
+        return Outcome(table, table.toArrow())
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, query) for name, query in queries.items()}
 
 
 def run_sql(data_dir: str, statement: str, **results: DataFrame | pa.Table) -> pa.Table:

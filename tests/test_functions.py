@@ -34,9 +34,21 @@ CASES = [
     (parsing.first_integer, "string", {"user_007": 7, "User_5_app2": 5, "guest": None, "9" * 20: None, "u-٣4": 4}),
     (variety, "string", {"Merlot from Napa from US": "Merlot", "\tSyrah\xa0": "Syrah", None: None}),
     (parsing.split_fields, "string", {'a,"b,c"': ["a", '"b', 'c"'], ",": ["", ""], "": [], None: []}),
-    (parsing.split_quoted_fields, "string", {'a,"b,""c""",': ["a", 'b,"c"', ""], 'x"a,b"': ['x"a,b"'], '"a,b': ['"a', "b"]}),
-    (labels.price_level, "double", {-1: "low", 19.99: "low", None: "medium", 20: "medium", 49.99: "medium", 50: "high"}),
-    (labels.abv_level, "double", {0: "medium", 4.99: "medium", 5: "low", 11.99: "low", 12: "medium", 14: "high", None: "medium"}),
+    (
+        parsing.split_quoted_fields,
+        "string",
+        {'a,"b,""c""",': ["a", 'b,"c"', ""], 'x"a,b"': ['x"a,b"'], '"a,b': ['"a', "b"]},
+    ),
+    (
+        labels.price_level,
+        "double",
+        {-1: "low", 19.99: "low", None: "medium", 20: "medium", 49.99: "medium", 50: "high"},
+    ),
+    (
+        labels.abv_level,
+        "double",
+        {0: "medium", 4.99: "medium", 5: "low", 11.99: "low", 12: "medium", 14: "high", None: "medium"},
+    ),
     (country, "string", {None: "US", "Austria": "US", "Rhone": "US", "RHÔNE": "France", "Chile or Bordeaux": "France"}),
     (labels.color_label, "string", dict.fromkeys([None, "white", "Sparkling Red", "Pink and Rosé"], "Red Wine")),
     (labels.color_label, "string", {"Prosecco": "Pink and Rosé", "Champagne": "Sparkling & Champagne"}),

@@ -20,9 +20,13 @@ def folder(spark, tmp_path_factory):
     root, rows = tmp_path_factory.mktemp("jobs"), odd_tables.build()
     shop = [["listing", ""], *([packed, ""] for _, packed in rows["shop_lines"])]
     write_records(root / "shop.csv", shop, encoding="utf-16", delimiter=";", lineterminator="\r\n")
-    write_records(root / "reviews.csv", [["", "title", "variety", "country", "price", "points", "description"], *rows["wine_reviews"]])
+    write_records(
+        root / "reviews.csv",
+        [["", "title", "variety", "country", "price", "points", "description"], *rows["wine_reviews"]],
+    )
     (root / "stop.txt").write_text("the\nand\n")
-    raw, stop_words = [f"{root}/{name}" for name in ("shop.csv", "reviews.csv", "ratings")], f"--stop-words={root}/stop.txt"
+    raw = [f"{root}/{name}" for name in ("shop.csv", "reviews.csv", "ratings")]
+    stop_words = f"--stop-words={root}/stop.txt"
     cli.main(["create-ratings", raw[0], raw[2], "--users", "25", "--quota-factor", "0.02"], spark)
     cli.main(["preprocess", *raw, f"{root}/prepared", stop_words], spark)
     cli.main(["load", *raw, f"{root}/tables", stop_words], spark)
@@ -40,10 +44,13 @@ def test_created_ratings_are_in_user_order_with_one_persona_each(folder):
 
 def test_prepared_files_equal_their_definitions(spark, folder):
     prepared = folder / "prepared"
+    csv_schemas = {
+        preprocess.LISTINGS: schemas.LISTINGS,
+        preprocess.ALIGNED_REVIEWS: schemas.ALIGNED_REVIEWS,
+        preprocess.TRAINING_TABLE: schemas.TRAINING_TABLE,
+    }
     outputs = {
-        preprocess.LISTINGS: csv_files.read_csv(spark, f"{prepared}/{preprocess.LISTINGS}", schemas.LISTINGS),
-        preprocess.ALIGNED_REVIEWS: csv_files.read_csv(spark, f"{prepared}/{preprocess.ALIGNED_REVIEWS}", schemas.ALIGNED_REVIEWS),
-        preprocess.TRAINING_TABLE: csv_files.read_csv(spark, f"{prepared}/{preprocess.TRAINING_TABLE}", schemas.TRAINING_TABLE),
+        **{name: csv_files.read_csv(spark, f"{prepared}/{name}", schema) for name, schema in csv_schemas.items()},
         preprocess.VOCABULARY: spark.read.parquet(f"{prepared}/{preprocess.VOCABULARY}/vocabulary"),
         preprocess.MATRIX: spark.read.parquet(f"{prepared}/{preprocess.MATRIX}"),
         "catalog_histograms": spark.read.parquet(f"{prepared}/reports/histograms"),
@@ -51,12 +58,15 @@ def test_prepared_files_equal_their_definitions(spark, folder):
     for name, table in outputs.items():
         assert_same_rows(table, run_sql(f"{folder}/tables", definition(name)))
     sizes = {path.name: len(pd.read_parquet(path)) for path in (prepared / "reports").iterdir()}
-    assert sizes.items() >= {"shapes": 7, "first_terms": 20, "missing_values": 6, "preview_clean_shop_catalog": 5}.items()
+    expected = {"shapes": 7, "first_terms": 20, "missing_values": 6, "preview_clean_shop_catalog": 5}
+    assert sizes.items() >= expected.items()
 
 
 def test_training_reports_both_models_and_recommends_by_the_forest(spark, folder, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "cellarflow"):
-        cli.main(["train", f"{folder}/ratings", f"{folder}/prepared", str(tmp_path), "--user", "user_7", "-n", "4"], spark)
+        cli.main(
+            ["train", f"{folder}/ratings", f"{folder}/prepared", str(tmp_path), "--user", "user_7", "-n", "4"], spark
+        )
     for name in ("factorization_errors", "classification_report", "confusion_matrix", "list_against_persona"):
         assert name in caplog.text and len(pd.read_parquet(tmp_path / "reports" / name)) >= 3
     statement = """

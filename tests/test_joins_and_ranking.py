@@ -66,7 +66,9 @@ def test_row_numbers_equal_a_window(spark, skewed, within):
 def test_chunked_running_total_equals_the_plain_one(skewed):
     rows = skewed.dropna().where("row_no < 5000")
     arguments = rows, ["key"], ["row_no"], F.col("row_no") % 7, "total"
-    assert_same_rows(ranking.running_total(*arguments, F.floor(F.col("row_no") / 100)), ranking.running_total(*arguments))
+    assert_same_rows(
+        ranking.running_total(*arguments, F.floor(F.col("row_no") / 100)), ranking.running_total(*arguments)
+    )
 
 
 def test_top_per_group_limits_before_the_shuffle(skewed, capsys):

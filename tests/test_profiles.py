@@ -15,7 +15,10 @@ def test_bin_edges_constant_series_and_missing_values(table):
     numbers = table("x double", *zip([0.0, 0.1, 0.3, 0.3, 1.0, None, math.nan, -math.inf]))
     values = profiles.series(numbers, {"spread": F.col("x"), "constant": F.lit(7), "absent": F.lit(None)})
     counts = profiles.histograms(values, {"spread": 10, "constant": 3, "absent": 3}).orderBy("bin_no").toPandas()
-    assert counts.groupby("series").n_rows.agg(list).to_dict() == {"spread": [1, 1, 0, 2, 0, 0, 0, 0, 0, 1], "constant": [8, 0, 0]}
+    assert counts.groupby("series").n_rows.agg(list).to_dict() == {
+        "spread": [1, 1, 0, 2, 0, 0, 0, 0, 0, 1],
+        "constant": [8, 0, 0],
+    }
     assert dict(profiles.densities(values).groupBy("series").count().collect()) == {"spread": 200}
 
 
@@ -63,7 +66,9 @@ def test_many_raters_are_estimated_whatever_the_order_and_repeats(spark, table):
         *((str(number), "Merlot", "US", "Red Wine") for number in range(3)),
     )
     ratings = spark.range(200_000).select(
-        (F.col("id") % 130_000).cast("string").alias("user_id"), (F.col("id") % 3).cast("string").alias("item_id"), F.lit(4).alias("rating")
+        (F.col("id") % 130_000).cast("string").alias("user_id"),
+        (F.col("id") % 3).cast("string").alias("item_id"),
+        F.lit(4).alias("rating"),
     )
     estimates = {
         row.approx_raters

@@ -4,42 +4,61 @@ import pytest
 
 from cellarflow.cli import named_queries
 from cellarflow.plans import sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import NO_BROADCAST, assert_same_rows, run_all, run_sql, settings
 
 QUERIES = named_queries()
-DEFINED = sorted(set(QUERIES) & set(sql.names()))
+DEFINED = {name: query for name, query in QUERIES.items() if name in sql.names()}
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# The queries without SQL that have rows even when the tables have none.
+FIXED_SIZES = {
+    "factorization_holdout_metrics": 3,
+    "tune_factorization": 8,
+    "forest_pattern_probabilities": 16,
+    "forest_confusion_matrix": 25,
+}
 
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, run_sql(data_dir, sql.definition(name)))
-    return result
+@pytest.fixture(scope="module")
+def on_sample(spark, sample_dir):
+    return run_all(spark, DEFINED, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(spark, odd_dir):
+    with settings(spark, NO_BROADCAST):
+        return run_all(spark, DEFINED, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_nothing(spark, empty_dir):
+    return run_all(spark, QUERIES, empty_dir)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_sql_on_sample_data(spark, sample_dir, name, capsys):
-    check(spark, name, sample_dir).explain()
+def test_query_equals_its_sql_on_sample_data(on_sample, sample_dir, name, capsys):
+    table, rows = on_sample[name].result()
+    assert_same_rows(rows, run_sql(sample_dir, sql.definition(name)))
+    table.explain()
     plan = capsys.readouterr().out
     assert not [step for step in UNWANTED_STEPS if step in plan]
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_sql_on_odd_rows_without_broadcasts(spark, odd_dir, no_broadcast, name):
-    check(spark, name, odd_dir)
+def test_query_equals_its_sql_on_odd_rows_without_broadcasts(on_odd_rows, odd_dir, name):
+    assert_same_rows(on_odd_rows[name].result().rows, run_sql(odd_dir, sql.definition(name)))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_sql_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
-
-
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(DEFINED)))
-def test_other_queries_accept_empty_tables(spark, empty_dir, name):
-    fixed_sizes = {
-        "factorization_holdout_metrics": 3,
-        "tune_factorization": 8,
-        "forest_pattern_probabilities": 16,
-        "forest_confusion_matrix": 25,
-    }
-    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_sizes.get(name, 0)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_accepts_empty_tables(on_nothing, empty_dir, name):
+    rows = on_nothing[name].result().rows
+    if name in DEFINED:
+        assert_same_rows(rows, run_sql(empty_dir, sql.definition(name)))
+    else:
+        assert len(rows) == FIXED_SIZES.get(name, 0)
+
+
+@pytest.mark.parametrize("name", ["persona_supply", "catalog_attribute_shift", "bridge_coverage", "review_audience"])
+def test_descriptions_are_not_read_unless_needed(on_sample, name, capsys):
+    on_sample[name].result().table.explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    assert any("variety" in scan for scan in scans) and not any("description" in scan for scan in scans)

@@ -49,7 +49,9 @@ def replay(spark, tmp_path, monkeypatch):
 
     def run(parts, start, *fixed):
         def resume():
-            catch_up(start(watch_folder(spark, str(tmp_path / "inbox"), parts[0].schema.toDDL()), *fixed, str(tmp_path)))
+            catch_up(
+                start(watch_folder(spark, str(tmp_path / "inbox"), parts[0].schema.toDDL()), *fixed, str(tmp_path))
+            )
 
         parts[0].write.parquet(str(tmp_path / "inbox"))
         resume()
@@ -69,13 +71,17 @@ def halves(table):
 def test_each_event_becomes_training_rows_or_is_quarantined_once(spark, data, replay):
     folder = replay(halves(data.rating_feed), ratings.append_training_rows, data.personas, data.listings)
     assert_same_rows(ratings.training_rows(spark, folder), run_sql(data.folder, definition("feed_training_rows")))
-    assert_same_rows(ratings.quarantined_events(spark, folder), data.events.where("rating IS NULL OR rating NOT BETWEEN 1 AND 5"))
+    assert_same_rows(
+        ratings.quarantined_events(spark, folder), data.events.where("rating IS NULL OR rating NOT BETWEEN 1 AND 5")
+    )
 
 
 def test_pattern_scores_count_history_and_events_once(spark, data, replay):
     folder = replay(halves(data.rating_feed), ratings.update_pattern_scores, data.ratings, data.personas, data.listings)
     everything = data.training_rows.unionByName(data.feed_rows, allowMissingColumns=True)
-    assert_same_rows(ratings.pattern_scores(spark, folder).read(), patterns.balanced_shares(patterns.count_flagged(everything)))
+    assert_same_rows(
+        ratings.pattern_scores(spark, folder).read(), patterns.balanced_shares(patterns.count_flagged(everything))
+    )
 
 
 def test_late_events_correct_their_utc_day(spark, table, replay):
@@ -92,13 +98,28 @@ def test_late_events_correct_their_utc_day(spark, table, replay):
 def test_the_latest_rating_wins_whenever_it_arrives(spark, table, replay):
     history = [(1, "u", "a", 1), (2, "u", "a", 2), (3, "u", "a", 9), (9, "u", "b", 1), (10, "u", None, 3)]
     first = table(schemas.RATING_FEED, (1, "u", "b", 5, NOON, NOON), (6, "v", "a", 4, None, NOON))
-    second = table(schemas.RATING_FEED, (7, "u", "b", 2, NOON - DAY, NOON + DAY), (5, "v", "a", 3, NOON, NOON), (8, "u", "a", None, NOON, NOON))
-    folder = replay([first, second], ratings.merge_into_ratings, table("rating_no long, user_id string, item_id string, rating int", *history))
-    assert sorted(ratings.current_ratings(spark, folder).collect()) == [("u", "a", 2, 2, None), ("u", "b", 5, None, 1), ("v", "a", 4, None, 6)]
+    second = table(
+        schemas.RATING_FEED,
+        (7, "u", "b", 2, NOON - DAY, NOON + DAY),
+        (5, "v", "a", 3, NOON, NOON),
+        (8, "u", "a", None, NOON, NOON),
+    )
+    folder = replay(
+        [first, second],
+        ratings.merge_into_ratings,
+        table("rating_no long, user_id string, item_id string, rating int", *history),
+    )
+    assert sorted(ratings.current_ratings(spark, folder).collect()) == [
+        ("u", "a", 2, 2, None),
+        ("u", "b", 5, None, 1),
+        ("v", "a", 4, None, 6),
+    ]
 
 
 def test_the_streamed_bridge_equals_the_built_one(spark, data, replay):
-    assert_same_rows(catalogs.variety_bridge(spark, replay(halves(data.shop_lines), catalogs.update_bridge)).read(), data.bridge)
+    assert_same_rows(
+        catalogs.variety_bridge(spark, replay(halves(data.shop_lines), catalogs.update_bridge)).read(), data.bridge
+    )
 
 
 def test_reviews_that_arrive_later_can_displace_earlier_ones(spark, data, replay):
@@ -108,7 +129,8 @@ def test_reviews_that_arrive_later_can_displace_earlier_ones(spark, data, replay
     assert len(lists) == 10 * data.personas.select(*PREFERENCES).distinct().count()
     for persona in data.personas.select(*PREFERENCES).take(3):
         expected = recommend.for_persona(data.aligned_reviews, persona.asDict(), data.scorer)
-        assert sorted(row[4:] for row in lists if row[:4] == persona) == expected.select("rank_no", "review_id", "recommend_score").collect()
+        streamed = sorted(row[4:] for row in lists if row[:4] == persona)
+        assert streamed == expected.select("rank_no", "review_id", "recommend_score").collect()
 
 
 def test_only_a_newer_change_revives_a_withdrawn_review(spark, data, table, replay):
@@ -120,7 +142,12 @@ def test_only_a_newer_change_revives_a_withdrawn_review(spark, data, table, repl
 
     reviews = table(schemas.REVIEWS, *((review_id, *content("start")) for review_id in (1, 2, 3)))
     first = table(schemas.REVIEW_CHANGES, change(1, 1, NOON, None), change(2, 2, NOON, None), change(4, 4, NOON, "new"))
-    late = [change(5, 1, NOON - DAY, "stale"), change(6, 2, NOON + DAY, "back"), change(3, 4, NOON, "tie"), change(7, 9, NOON, None)]
+    late = [
+        change(5, 1, NOON - DAY, "stale"),
+        change(6, 2, NOON + DAY, "back"),
+        change(3, 4, NOON, "tie"),
+        change(7, 9, NOON, None),
+    ]
     folder = replay([first, table(schemas.REVIEW_CHANGES, *late)], catalogs.apply_review_changes, reviews, data.bridge)
     kept = catalogs.aligned_catalog(spark, folder).select("review_id", "title", "country_norm", "change_id")
     assert sorted(kept.collect()) == [(2, "back", "Spain", 6), (3, "start", "Spain", None), (4, "new", "Spain", 4)]

@@ -20,7 +20,9 @@ def dense_matrix(data_dir):
 
 
 def test_three_hand_worked_documents(spark, table, tmp_path):
-    documents = table("review_id long, title string, description string", (1, "a", "red fruit"), (2, "b", "red oak"), (3, "c", None))
+    documents = table(
+        "review_id long, title string, description string", (1, "a", "red fruit"), (2, "b", "red oak"), (3, "c", None)
+    )
     fitted = tfidf.Vectorizer.fit(documents, tfidf.english_stop_words())
     fitted.save(str(tmp_path))
     loaded = tfidf.Vectorizer.load(spark, str(tmp_path))
@@ -49,7 +51,9 @@ def test_similar_reviews_are_close_to_brute_force(spark, request, folder):
 
 def test_a_mass_of_identical_vectors_all_get_neighbors(spark):
     is_copy = F.col("id") < 1000
-    indices = F.when(is_copy, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(1), (F.col("id") % 50 + 2).cast("int")))
+    indices = F.when(is_copy, F.array(F.lit(0), F.lit(1))).otherwise(
+        F.array(F.lit(1), (F.col("id") % 50 + 2).cast("int"))
+    )
     vectors = spark.range(3000).select("id", indices.alias("indices"), F.lit([0.6, 0.8]).alias("values"))
     count, mean = neighbors.nearest_neighbors(vectors, 5, block_size=64).agg(F.count("*"), F.avg("cosine")).first()
     assert count == 3000 * 5 and mean > 0.98
@@ -69,7 +73,9 @@ def test_heavy_hitters_keep_their_error_bound_with_few_counters(spark, table):
 
 def test_top_terms_are_exact_while_the_counters_suffice(spark, sample_dir):
     exact = run_sql(sample_dir, definition("tfidf_vocabulary")).select(["term", "total_count"])
-    assert_same_rows(text.approx_top_terms(spark, sample_dir).select("term", F.col("approx_count").alias("total_count")), exact)
+    assert_same_rows(
+        text.approx_top_terms(spark, sample_dir).select("term", F.col("approx_count").alias("total_count")), exact
+    )
 
 
 def test_colors_are_learned_from_descriptions(spark, sample_dir):
