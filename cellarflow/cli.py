@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,23 +12,39 @@ from cellarflow import presets
 from cellarflow.jobs import ingest, preprocess, refresh
 from cellarflow.jobs.create_ratings import create_ratings
 from cellarflow.jobs.train import train_and_recommend
-from cellarflow.plans import catalogs, collaborative, content, profiles, ratings, recommendations, sampling, text
+from cellarflow.plans import (
+    catalogs,
+    collaborative,
+    content,
+    profiles,
+    ratings,
+    recommendations,
+    sampling,
+    streams,
+    text,
+)
 from cellarflow.session import build_session
 from cellarflow.sources.tables import stop_list
+from cellarflow.streaming.runner import catch_up
 from cellarflow.workspace import store
 
 _SHOWN_ROWS = 30
+_PATHS = {
+    "shop_path": "the shop's UTF-16 export files",
+    "reviews_path": "review CSV files",
+    "ratings_path": "rating CSV files",
+    "output_path": "folder for the rating CSV files",
+    "prepared_folder": "the output of preprocess",
+    "output_folder": "folder for the results and reports",
+    "data_dir": "folder of the Parquet input tables",
+    "work_folder": "folder for the stored tables; use the same one to continue",
+    "inbox": "folder in which Parquet files arrive",
+}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every ready-made query by its name."""
-    topics = (catalogs, ratings, profiles, text, sampling, collaborative, content, recommendations)
-    return {
-        name: query
-        for topic in topics
-        for name, query in inspect.getmembers(topic, inspect.isfunction)
-        if query.__module__ == topic.__name__
-    }
+    return _functions_of(catalogs, ratings, profiles, text, sampling, collaborative, content, recommendations)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -48,9 +65,11 @@ def _preprocess(spark: SparkSession, **arguments) -> DataFrame:
     return preprocess.control_totals(preprocess.preprocess(spark, **arguments))
 
 
-def _recommend(spark: SparkSession, data_dir: str, user_id: str, n: int, **preferences: str | None) -> DataFrame:
+def _recommend(
+    spark: SparkSession, data_dir: str, user_id: str, n: int, forest: str | None, **preferences: str | None
+) -> DataFrame:
     persona = preferences if any(preferences.values()) else None
-    return recommendations.recommend_for_user(spark, data_dir, user_id, n, persona)
+    return recommendations.recommend_for_user(spark, data_dir, user_id, n, persona, forest)
 
 
 def _refresh(spark: SparkSession, data_dir: str, work_folder: str) -> DataFrame:
@@ -63,70 +82,70 @@ def _query(spark: SparkSession, name: str, data_dir: str, output: str | None) ->
     return store(result, output) if output else result
 
 
+def _stream(spark: SparkSession, name: str, data_dir: str, inbox: str, work_folder: str, follow: bool) -> None:
+    writer = _functions_of(streams)[name](spark, data_dir, inbox, work_folder)
+    if follow:
+        writer.start().awaitTermination()
+    else:
+        catch_up(writer)
+
+
+def _functions_of(*modules: ModuleType) -> dict[str, Callable]:
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="cellarflow", description="Wine catalog preparation and recommendation on Spark."
-    )
+    parser = argparse.ArgumentParser("cellarflow", description="Wine catalog preparation and recommendation on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable, summary: str, **paths: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(
-            name, help=summary, description=summary, formatter_class=argparse.ArgumentDefaultsHelpFormatter
-        )
+    def add(name: str, command: Callable, summary: str, *paths: str, menu: Mapping[str, Callable] | None = None):
+        """Declare a command with its path arguments; returns the function that declares its options."""
+        options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(command=command)
-        for path, meaning in paths.items():
-            options.add_argument(path, help=meaning)
-        return options
-
-    def add_list_options(options: argparse.ArgumentParser) -> None:
-        options.add_argument("--user", dest="user_id", default=presets.EXAMPLE_USER, help="whom to recommend to")
-        options.add_argument("-n", type=int, default=presets.LIST_LENGTH, help="length of the list")
-
-    shop = {"shop_path": "the shop's UTF-16 export files"}
-    raw_files = {**shop, "reviews_path": "review CSV files", "ratings_path": "rating CSV files"}
-    tables = {"data_dir": "folder of the Parquet input tables"}
-
-    options = add(
-        "create-ratings", create_ratings, "derive a rating file from the shop", **shop, output_path="CSV folder"
-    )
-    options.add_argument("--users", dest="n_users", type=int, default=presets.USER_COUNT, help="users to draw")
-    options.add_argument(
-        "--persona-weight", type=float, default=presets.PERSONA_WEIGHT, help="influence of the user's fit"
-    )
-    options.add_argument("--noise", type=float, default=presets.RATING_NOISE, help="standard deviation, in stars")
-    options.add_argument("--quota-factor", type=float, default=presets.QUOTA_FACTOR, help="raters per listed rating")
-    options.add_argument("--seed", type=int, default=presets.SEED, help="seed of all draws")
-
-    for options in (
-        add("preprocess", _preprocess, "clean, align and profile the raw files", **raw_files, output_folder="results"),
-        add("load", ingest.load_tables, "convert the raw files to the Parquet input tables", **raw_files, **tables),
+        options.formatter_class = argparse.ArgumentDefaultsHelpFormatter
+        if menu:
+            options.formatter_class = argparse.RawDescriptionHelpFormatter
+            options.epilog = "\n".join(f"{key}\n    {entry.__doc__.splitlines()[0]}" for key, entry in menu.items())
+            options.add_argument("name", choices=menu, metavar="name", help="one of those listed below")
+        for path in paths:
+            options.add_argument(path, help=_PATHS[path])
+        return options.add_argument
+
+    option = add("create-ratings", create_ratings, "derive a rating file from the shop", "shop_path", "output_path")
+    option("--users", dest="n_users", type=int, default=presets.USER_COUNT, help="users to draw")
+    option("--persona-weight", type=float, default=presets.PERSONA_WEIGHT, help="influence of the user's fit")
+    option("--noise", type=float, default=presets.RATING_NOISE, help="standard deviation, in stars")
+    option("--quota-factor", type=float, default=presets.QUOTA_FACTOR, help="raters per listed rating")
+    option("--seed", type=int, default=presets.SEED, help="seed of all draws")
+
+    raw_files = "shop_path", "reviews_path", "ratings_path"
+    for option in (
+        add("preprocess", _preprocess, "clean, align and profile the raw files", *raw_files, "output_folder"),
+        add("load", ingest.load_tables, "convert the raw files to the Parquet input tables", *raw_files, "data_dir"),
     ):
-        options.add_argument("--stop-words", help="text file with one word per line, in place of Spark's English list")
-
-    add_list_options(
-        add(
-            "train",
-            train_and_recommend,
-            "train and evaluate both models, and recommend to one user",
-            ratings_path=raw_files["ratings_path"],
-            prepared_folder="output of preprocess",
-            output_folder="models and reports",
-        )
-    )
-
-    options = add("recommend", _recommend, "recommend to a user or a persona by the pattern shares", **tables)
-    add_list_options(options)
+        option("--stop-words", help="text file with one word per line, in place of Spark's English list")
+
+    train_paths = "ratings_path", "prepared_folder", "output_folder"
+    train = add("train", train_and_recommend, "train and evaluate both models, and recommend to a user", *train_paths)
+    recommend = add("recommend", _recommend, "recommend to a user or a persona", "data_dir")
+    for option in (train, recommend):
+        option("--user", dest="user_id", default=presets.EXAMPLE_USER, help="whom to recommend to")
+        option("-n", type=int, default=presets.LIST_LENGTH, help="length of the list")
+    recommend("--forest", help="a stored forest to score with, in place of the pattern shares")
     for facet in presets.FACETS:
-        options.add_argument(f"--{facet.name}", dest=facet.preference, choices=facet.values, help="a preference to use")
-
-    add("refresh", _refresh, "bring every user's published list up to date", **tables, work_folder="stage outputs")
-
-    options = add("query", _query, "run a ready-made query; its help says what each one does")
-    options.formatter_class = argparse.RawDescriptionHelpFormatter
-    options.epilog = "\n".join(
-        f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in named_queries().items()
-    )
-    options.add_argument("name", choices=named_queries(), metavar="name", help="one of those listed below")
-    options.add_argument("data_dir", help=tables["data_dir"])
-    options.add_argument("--output", help="Parquet folder for the whole result")
+        recommend(f"--{facet.name}", dest=facet.preference, choices=facet.values, help="part of a persona to use")
+
+    add("refresh", _refresh, "bring every user's published list up to date", "data_dir", "work_folder")
+
+    option = add("query", _query, "run a ready-made query", "data_dir", menu=named_queries())
+    option("--output", help="Parquet folder for the whole result")
+
+    stream_paths = "data_dir", "inbox", "work_folder"
+    option = add("stream", _stream, "process the files that have arrived", *stream_paths, menu=_functions_of(streams))
+    option("--follow", action="store_true", help="keep running and wait for more files")
     return parser

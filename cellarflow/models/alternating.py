@@ -9,6 +9,7 @@ holds a large share of them. Here an id with many partners is cut into slices th
 blocks. Spark sums their normal equations, so the solution is the same as without slicing.
 """
 
+import itertools
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
@@ -28,6 +29,7 @@ OTHER_SIDE = {"user": "item", "item": "user"}
 
 _SLICES_PER_BLOCK = 4
 _PAIRS_PER_ROW = 16_384
+_ROUTES_AT_ONCE = 65_536
 _PASSES_PER_CHECKPOINT = 5
 _SOLVED_SCHEMA = "number long, solution array<{0}>, needed_by array<int>, terms array<double>"
 _PARCEL_SCHEMA = "block int, numbers array<long>, solutions array<{0}>"
@@ -42,7 +44,8 @@ class BlockedPairs:
 
     def __init__(self, pairs: DataFrame, n_pairs: int, most_partners: Mapping[str, int], block_size: int):
         slice_size = math.ceil(block_size / _SLICES_PER_BLOCK)
-        n_blocks = max(math.ceil(n_pairs / block_size), pairs.sparkSession.sparkContext.defaultParallelism)
+        n_cores = pairs.sparkSession.sparkContext.defaultParallelism
+        n_blocks = n_cores * (1 + n_pairs // (block_size * n_cores))
         self._n_tasks = task_count(pairs.sparkSession, n_blocks)
         self._sliced_sides = {side for side in OTHER_SIDE if most_partners[side] > slice_size}
 
@@ -75,7 +78,7 @@ class BlockedPairs:
                 if side in self._sliced_sides:
                     solved = _join_slices(solved, penalties[side])
                     solutions[side] = solved.dropDuplicates(["number"])
-                parcels = solved.mapInArrow(lambda batches: map(_address, batches), _typed(_PARCEL_SCHEMA, starts))
+                parcels = solved.mapInArrow(_address_all, _typed(_PARCEL_SCHEMA, starts))
             if pass_no in stops:
                 yield pass_no, {side: table.select("number", "solution") for side, table in solutions.items()}
             elif pass_no % _PASSES_PER_CHECKPOINT == 0 and not self._sliced_sides:
@@ -171,6 +174,14 @@ def _join_slices(solved: DataFrame, penalty: Penalty) -> DataFrame:
     return whole.unionByName(slices.select("number", "needed_by").join(solutions, "number"))
 
 
+def _address_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A popular wine is needed by very many blocks, so batches are addressed a limited number of routes at a time."""
+    for batch in batches:
+        _, firsts = np.unique(np.cumsum(kernels.lengths(batch["needed_by"])) // _ROUTES_AT_ONCE, return_index=True)
+        for first, end in itertools.pairwise([*firsts, len(batch)]):
+            yield _address(batch[first:end])
+
+
 def _address(solved: pa.RecordBatch) -> pa.RecordBatch:
     """One parcel for each block that needs any of these solutions."""
     wanted = kernels.flat(solved["needed_by"])

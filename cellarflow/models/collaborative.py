@@ -34,6 +34,8 @@ _STARTING_DEVIATION = 0.1
 _BLOCK_BYTES = 64 * 2**20
 _BYTES_PER_PAIR = 64
 _BYTES_PER_FACTOR = 4
+# Neither ids nor factors repeat, and trying a dictionary on them doubles the time to write.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
 _OVERALL_SCHEMA = "n_rows bigint, mean_rating double"
 
 
@@ -54,7 +56,7 @@ class RatingModel:
     def save(self, path: str) -> "RatingModel":
         """Replace the model stored at a path, and return it as read from there."""
         spark = self.sides["user"].sparkSession
-        writes = [partial(store, table, f"{path}/{side}s") for side, table in self.sides.items()]
+        writes = [partial(store, table, f"{path}/{side}s", **_WRITE_OPTIONS) for side, table in self.sides.items()]
         *tables, _ = run_together(spark, *writes, partial(store, self._overall(), f"{path}/overall"))
         return RatingModel(self.n_rows, self.mean, dict(zip(self.sides, tables, strict=True)))
 

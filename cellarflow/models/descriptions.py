@@ -53,10 +53,13 @@ def cluster_styles(reviews: DataFrame, n_styles: int = 20, seed: int = presets.S
     """Group the non-empty ``features`` by k-means; ``distance`` is squared, to the mean of the review's group."""
     vectors = materialize(reviews.select("review_id", "features"))
     vectors = vectors.where(F.size(F.unwrap_udt("features")["indices"]) > 0)
-    if vectors.isEmpty():
-        return vectors.select("review_id", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
-    k_means = KMeans(k=n_styles, maxIter=_MAX_STEPS, tol=_SETTLED_SHIFT, seed=seed, predictionCol="cluster_no")
-    grouped = k_means.fit(vectors).transform(vectors)
+    digest = F.xxhash64(F.unwrap_udt("features"))
+    if vectors.agg(F.min(digest) != F.max(digest)).first()[0]:
+        k_means = KMeans(k=n_styles, maxIter=_MAX_STEPS, tol=_SETTLED_SHIFT, seed=seed, predictionCol="cluster_no")
+        grouped = k_means.fit(vectors).transform(vectors)
+    else:
+        # MLlib fails on fewer than two different vectors.
+        grouped = vectors.withColumn("cluster_no", F.lit(0))
 
     # The fitted centers lag one step behind the final groups, so the means are taken again. They have
     # one coordinate per style and vocabulary term, whatever the number of reviews.

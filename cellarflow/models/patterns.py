@@ -7,12 +7,12 @@ winning everywhere. A fully grown, class-balanced forest converges to the same n
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarflow.functions import matching, stars
 from cellarflow.operators.evaluation import confusion_counts
-from cellarflow.operators.joins import lookup_join
+from cellarflow.operators.joins import lookup_join, measured
 from cellarflow.operators.ratings import rated
 from cellarflow.presets import STARS
 from cellarflow.workspace import small_table
@@ -58,7 +58,7 @@ def count_patterns(ratings: DataFrame, listings: DataFrame) -> DataFrame:
     """
     listed = listings.groupBy(F.col("wine_name").alias("item_id"), matching.profile_code().alias("profile")).count()
     coded = rated(ratings).select("rating_no", "item_id", "rating", matching.taste_code().alias("taste"))
-    rows = lookup_join(coded, listed, "item_id", spread_by="rating_no").select(
+    rows = lookup_join(coded, measured(listed), "item_id", spread_by="rating_no").select(
         matching.match_pattern(F.col("taste"), F.col("profile")).alias("pattern"),
         "rating",
         F.coalesce("count", F.lit(1)).alias("n_rows"),
@@ -73,11 +73,16 @@ def count_flagged(rows: DataFrame) -> DataFrame:
 
 def sum_counts(counts: DataFrame) -> DataFrame:
     """Add up ``n_rows`` into exactly one row for each of the 80 patterns and ratings."""
-    zeros = [(pattern, rating, 0) for pattern in range(matching.N_PATTERNS) for rating in STARS]
-    padded = counts.unionByName(small_table(counts.sparkSession, zeros, COUNTS_SCHEMA))
+    padded = counts.unionByName(zero_counts(counts.sparkSession))
     return padded.groupBy("pattern", "rating").agg(F.sum("n_rows").alias("n_rows"))
 
 
+def zero_counts(spark: SparkSession) -> DataFrame:
+    """The counts of no rows."""
+    zeros = [(pattern, rating, 0) for pattern in range(matching.N_PATTERNS) for rating in STARS]
+    return small_table(spark, zeros, COUNTS_SCHEMA)
+
+
 def balanced_shares(counts: DataFrame) -> DataFrame:
     """Each pattern's rating shares if every rating were equally common. An unseen pattern gets equal shares."""
     share_of_rating = F.try_divide("n_rows", "n_with_rating")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellarflow import presets
 from cellarflow.functions import labels, matching, stars
 from cellarflow.operators import profiles
-from cellarflow.operators.joins import lookup_join
+from cellarflow.operators.joins import lookup_join, measured
 from cellarflow.operators.shop import parse_lines
 from cellarflow.sources.schemas import SHOP_FIELDS
 
@@ -27,7 +27,7 @@ def line_problems(lines: DataFrame) -> DataFrame:
         .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("n_copies"))
         .where(F.col("n_copies") > 1)
     )
-    parsed = parse_lines(lookup_join(digested, repeated, "digest", spread_by="line_no"))
+    parsed = parse_lines(lookup_join(digested, measured(repeated), "digest", spread_by="line_no"))
     checks = {
         "too_few_fields": F.col("n_fields") < len(SHOP_FIELDS),
         "too_many_fields": F.col("n_fields") > len(SHOP_FIELDS),

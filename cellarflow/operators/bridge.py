@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cellarflow import presets
 from cellarflow.functions import labels, parsing
-from cellarflow.operators.joins import lookup_join
+from cellarflow.operators.joins import lookup_join, measured
 from cellarflow.operators.ranking import top_per_group
+from cellarflow.workspace import stage
 
 _LENT_VALUES = {"color_simple": presets.COLORS, "abv_level": presets.LEVELS}
 _WITHOUT_BRIDGE = {"color_simple": presets.UNKNOWN_COLOR, "abv_level": presets.DEFAULT_LEVEL}
@@ -33,7 +34,7 @@ def look_up_variety(bridge: DataFrame, variety: str = presets.EXAMPLE_VARIETY) -
 def align_reviews(reviews: DataFrame, bridge: DataFrame, row_id: str = "review_id") -> DataFrame:
     """Give reviews the shop's four attributes, none of them null. Further columns pass through."""
     aligned = (
-        lookup_join(reviews, bridge.select("variety", *_LENT_VALUES), "variety", spread_by=row_id)
+        lookup_join(reviews, measured(bridge.select("variety", *_LENT_VALUES)), "variety", spread_by=row_id)
         .fillna(_WITHOUT_BRIDGE)
         .withColumns({"price": parsing.finite(F.col("price")), "country": F.lower("country")})
         .withColumns(
@@ -48,7 +49,7 @@ def bridge_coverage(reviews: DataFrame, bridge: DataFrame) -> DataFrame:
     """For each reviewed variety: is it matched, missed only by case or padding, or unseen?"""
     spelling = F.lower(parsing.strip(F.col("variety")))
     reviewed = reviews.dropna(subset="variety").groupBy("variety").agg(F.count("*").alias("n_reviews"))
-    known = bridge.select("variety", "n_listings", spelling.alias("spelling"))
+    known = stage(bridge.select("variety", "n_listings", spelling.alias("spelling")))
     entry = F.struct("variety", "n_listings")
     usual = top_per_group(known, ["spelling"], [F.desc("n_listings"), "variety"], 1)
 

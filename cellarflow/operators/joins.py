@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellarflow.session import task_count
-from cellarflow.workspace import small_table
+from cellarflow.workspace import small_table, stage
 
 _SAMPLE_SHARE = 0.01
 _FEWEST_SAMPLED_PER_SLICE = 20
@@ -26,6 +26,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """An aggregated or filtered table whose size can be judged.
+
+    Spark takes such a table to be about as large as its input. If that rules out a broadcast, the
+    table is stored to learn its true size, which may spare a much larger one a shuffle.
+    """
+    return table if fits_broadcast(table) else stage(table)
+
+
 class HotKeys:
     """The keys of a table that are too frequent for one task, measured on first use.
 

@@ -1,5 +1,8 @@
 """Ratings: which are usable, whose they are, and what they become once they meet the catalog."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,10 @@ from cellarflow.functions import labels, matching, parsing, stars
 from cellarflow.operators.joins import HotKeys, fan_out_join, lookup_join
 from cellarflow.operators.ranking import number_rows
 from cellarflow.presets import ATTRIBUTES, FLAGS, PREFERENCES
+from cellarflow.session import run_together
+from cellarflow.workspace import store
+
+logger = logging.getLogger(__name__)
 
 ACCEPTED = "ok"
 
@@ -65,7 +72,10 @@ def first_tastes(ratings: DataFrame) -> DataFrame:
 def look_up_persona(ratings: DataFrame, user_id: str) -> dict[str, str | None] | None:
     """One user's first persona by column name, or None for a user without ratings."""
     first = ratings.where(F.col("user_id") == user_id).orderBy("rating_no").select(*PREFERENCES).first()
-    return None if first is None else first.asDict()
+    if first is None:
+        logger.warning("User %r has no ratings, so there is no persona to recommend for.", user_id)
+        return None
+    return first.asDict()
 
 
 def attach_personas(events: DataFrame, personas: DataFrame) -> DataFrame:
@@ -95,9 +105,15 @@ def flag_events(events: DataFrame, personas: DataFrame, listings: DataFrame) ->
     return flagged.select("event_id", "line_no", "user_id", "item_id", "rating", *FLAGS)
 
 
-def id_dictionary(ratings: DataFrame, id_column: str, index_column: str) -> DataFrame:
-    """Number the distinct ids of a column from 0, in text order."""
-    return number_rows(ratings.select(id_column).distinct(), [id_column], index_column, start=0)
+def with_indexes(ratings: DataFrame, folder: str) -> DataFrame:
+    """Add ``user_index`` and ``item_index``, dense from 0 in text order, and store the two dictionaries."""
+
+    def dictionary(side: str) -> DataFrame:
+        ids = ratings.select(f"{side}_id").distinct()
+        return store(number_rows(ids, ids.columns, f"{side}_index", start=0), f"{folder}/{side}s")
+
+    users, items = run_together(ratings.sparkSession, partial(dictionary, "user"), partial(dictionary, "item"))
+    return attach_both_sides(ratings, users, items, "rating_no").select(*ratings.columns, "user_index", "item_index")
 
 
 def attach_both_sides(pairs: DataFrame, users: DataFrame, items: DataFrame, row_id: str | None = None) -> DataFrame:

@@ -1,7 +1,5 @@
 """The collaborative model: fitting, evaluating and using it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,21 +9,13 @@ from cellarflow.models.top_wines import top_wines
 from cellarflow.operators import co_ratings, neighbors, ratings
 from cellarflow.operators.evaluation import regression_errors
 from cellarflow.plans.inputs import Inputs
-from cellarflow.session import run_together
-from cellarflow.workspace import new_folder, store
+from cellarflow.workspace import new_folder
 
 
 def index_interactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The usable ratings with dense user and wine indexes; the two dictionaries are stored."""
     usable = ratings.usable(Inputs(spark, data_dir).ratings).select("rating_no", "user_id", "item_id", "rating")
-    output = output or new_folder(spark, "dictionaries")
-
-    def dictionary(side: str) -> DataFrame:
-        return store(ratings.id_dictionary(usable, f"{side}_id", f"{side}_index"), f"{output}/{side}s")
-
-    users, items = run_together(spark, partial(dictionary, "user"), partial(dictionary, "item"))
-    indexed = ratings.attach_both_sides(usable, users, items, "rating_no")
-    return indexed.select(*usable.columns, "user_index", "item_index")
+    return ratings.with_indexes(usable, output or new_folder(spark, "dictionaries"))
 
 
 def rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ WITH scored AS (
     JOIN feed_bias_predictions USING (event_id)
 ),
 ranked AS (
-    SELECT *, rank() OVER (PARTITION BY scorer ORDER BY value)
+    SELECT *, rank() OVER (PARTITION BY scorer ORDER BY value NULLS FIRST)
               + (count(*) OVER (PARTITION BY scorer, value) - 1) / 2 AS mid_rank
     FROM scored
 )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellarflow import presets
 from cellarflow.jobs.reporting import report
-from cellarflow.models.forest import ForestStudy
+from cellarflow.models.forest import ForestStudy, load_scorer
 from cellarflow.models.top_wines import top_wines
 from cellarflow.operators import recommend
 from cellarflow.operators.ratings import look_up_persona
@@ -20,14 +20,17 @@ def recommend_for_user(
     user_id: str = presets.EXAMPLE_USER,
     n: int = presets.LIST_LENGTH,
     persona: recommend.Persona | None = None,
+    forest: str | None = None,
 ) -> DataFrame:
     """The n reviewed wines that one user is most likely to give four stars or more.
 
     The user's first persona is looked up unless one is given, as for a visitor without ratings.
+    The pattern shares give the scores, unless ``forest`` is the path of a stored one.
     """
     data = Inputs(spark, data_dir)
     persona = look_up_persona(data.ratings, user_id) if persona is None else persona
-    return recommend.for_user(data.aligned_reviews, user_id, persona, data.scorer, n)
+    scorer = data.scorer if forest is None else load_scorer(spark, forest)
+    return recommend.for_user(data.aligned_reviews, user_id, persona, scorer, n)
 
 
 def analyze_user_recommendations(

@@ -1,7 +1,8 @@
 """The queries' definitions in DuckDB SQL, written for clarity and not for speed.
 
 The tests hold the Spark code to them. A file may select from the input tables and from any other
-file by its name.
+file by its name. DuckDB lower-cases letter by letter, so it departs from Spark's full Unicode rules
+on a dotted capital I and a final capital sigma.
 """
 
 import re

@@ -51,9 +51,9 @@ def replaceable(spark: SparkSession, path: str, own_files: str = "{part-*,_*}")
     return path
 
 
-def store(table: DataFrame, path: str) -> DataFrame:
+def store(table: DataFrame, path: str, **options: str) -> DataFrame:
     """Replace the Parquet table at a path and return it as read back."""
-    table.write.parquet(replaceable(table.sparkSession, path), mode="overwrite")
+    table.write.options(**options).parquet(replaceable(table.sparkSession, path), mode="overwrite")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

@@ -13,7 +13,7 @@ from tests.support import NO_BROADCAST, settings
 def spark(tmp_path_factory):
     session = build_session(
         "cellarflow-tests",
-        "local[4]",
+        "local[4,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",

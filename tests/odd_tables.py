@@ -59,9 +59,9 @@ VARIETIES = ["Merlot", "Merlot", "Merlot", "Riesling", "Syrah", "merlot", " MERL
 PLACES = ["Napa", "France", "Rioja", "Austria", "south africa", "Chile ", "", None]
 
 
-def build() -> dict[str, list[tuple]]:
+def build(seed: int = 7) -> dict[str, list[tuple]]:
     """Rows by table name. One wine and one user each hold about a third of the ratings."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     pick = rng.choice
 
     def listing(name: str) -> str:

@@ -8,8 +8,10 @@ import pytest
 
 from cellarflow import cli
 from cellarflow.jobs import preprocess, refresh
+from cellarflow.plans.recommendations import recommend_for_user
 from cellarflow.plans.sql import definition, with_definitions
 from cellarflow.sources import csv_files, schemas
+from cellarflow.streaming.catalogs import variety_bridge
 from tests import odd_tables
 from tests.support import assert_same_rows, read_records, run_sql, write_records
 
@@ -77,7 +79,10 @@ def test_training_reports_both_models_and_recommends_by_the_forest(spark, folder
     """
     reported = spark.read.parquet(f"{tmp_path}/reports/pattern_scores")
     expected = run_sql(f"{folder}/tables", with_definitions(statement), reported=reported)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/recommendations").select(expected.column_names), expected)
+    listed = spark.read.parquet(f"{tmp_path}/recommendations")
+    assert_same_rows(listed.select(expected.column_names), expected)
+    from_stored_forest = recommend_for_user(spark, f"{folder}/tables", "user_7", 4, forest=f"{tmp_path}/content/forest")
+    assert_same_rows(from_stored_forest, listed)
 
 
 def test_queries_and_persona_lists_from_the_command_line(spark, folder, tmp_path, capsys):
@@ -87,6 +92,12 @@ def test_queries_and_persona_lists_from_the_command_line(spark, folder, tmp_path
     assert capsys.readouterr().out.count("visitor") == 2
 
 
+def test_a_stream_from_the_command_line(spark, folder, tmp_path):
+    tables = f"{folder}/tables"
+    cli.main(["stream", "variety_bridge", tables, f"{tables}/shop_lines.parquet", str(tmp_path)], spark)
+    assert_same_rows(variety_bridge(spark, str(tmp_path)).read(), run_sql(tables, definition("build_variety_bridge")))
+
+
 def test_refresh_resumes_and_redoes_only_what_changed(spark, tmp_path):
     rows, work = odd_tables.build(), str(tmp_path / "work")
     data = odd_tables.write(tmp_path, rows)

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cellarflow.models import descriptions
 from cellarflow.operators import heavy_hitters, neighbors, tfidf
 from cellarflow.plans import text
 from cellarflow.plans.sql import definition
@@ -89,6 +90,15 @@ def test_colors_are_learned_from_descriptions(spark, sample_dir):
     assert (test.predicted_color == test.color_simple).mean() > majority + 0.05
 
 
+def test_identical_descriptions_form_one_style_and_one_color(table):
+    reviews = table(
+        "review_id long, color_simple string, description string", *((n, "Red Wine", "oak") for n in range(3))
+    )
+    vectors = tfidf.Vectorizer.fit(reviews, []).with_features(reviews)
+    assert sorted(descriptions.cluster_styles(vectors).collect()) == [(n, 0, 0) for n in range(3)]
+    assert {row[3:] for row in descriptions.predict_colors(vectors).collect()} == {("Red Wine", 1)}
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "larger_dir"])
 def test_style_clusters_have_settled(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
