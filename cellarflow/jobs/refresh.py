@@ -38,7 +38,8 @@ def _score_patterns(training_table: DataFrame) -> DataFrame:
 
 
 def _recommend(ratings: DataFrame, reviews: DataFrame, scores: DataFrame) -> DataFrame:
-    return recommend.for_all_users(first_tastes(ratings), reviews, patterns.PatternScorer.from_table(scores))
+    scorer = patterns.PatternScorer.from_table(scores)
+    return recommend.for_all_users(first_tastes(ratings), recommend.Shortlist.of_reviews(reviews), scorer)
 
 
 def _publish(ratings: DataFrame, recommendations: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cellarflow import presets
 from cellarflow.jobs.reporting import report
 from cellarflow.models.forest import ForestStudy, load_scorer
+from cellarflow.models.patterns import PatternScorer
 from cellarflow.models.top_wines import top_wines
 from cellarflow.operators import recommend
 from cellarflow.operators.ratings import look_up_persona
+from cellarflow.operators.recommend import Shortlist
 from cellarflow.operators.unrated import unrated_listings
 from cellarflow.plans.inputs import Inputs
 from cellarflow.session import run_together
@@ -28,9 +30,12 @@ def recommend_for_user(
     The pattern shares give the scores, unless ``forest`` is the path of a stored one.
     """
     data = Inputs(spark, data_dir)
-    persona = look_up_persona(data.ratings, user_id) if persona is None else persona
-    scorer = data.scorer if forest is None else load_scorer(spark, forest)
-    return recommend.for_user(data.aligned_reviews, user_id, persona, scorer, n)
+    found, scorer = run_together(
+        spark,
+        lambda: look_up_persona(data.ratings, user_id) if persona is None else persona,
+        lambda: data.scorer if forest is None else load_scorer(spark, forest),
+    )
+    return recommend.for_user(data.aligned_reviews, user_id, found, scorer, n)
 
 
 def analyze_user_recommendations(
@@ -38,15 +43,15 @@ def analyze_user_recommendations(
 ) -> DataFrame:
     """One user's list counted by country, color and price level, beside what the user prefers."""
     data = Inputs(spark, data_dir)
-    persona = look_up_persona(data.ratings, user_id)
-    wines = recommend.for_user(data.aligned_reviews, user_id, persona, data.scorer, n)
+    persona, scorer = run_together(spark, lambda: look_up_persona(data.ratings, user_id), lambda: data.scorer)
+    wines = recommend.for_user(data.aligned_reviews, user_id, persona, scorer, n)
     return recommend.compare_with_persona(wines, persona)
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str, n: int = presets.LIST_LENGTH) -> DataFrame:
     """Every user's n best reviewed wines by the pattern shares."""
     data = Inputs(spark, data_dir)
-    return recommend.for_all_users(data.user_tastes, data.aligned_reviews, data.scorer, n).drop(*presets.FLAGS)
+    return recommend.for_all_users(data.user_tastes, *_shortlist_and_scorer(data, n)).drop(*presets.FLAGS)
 
 
 def forest_recommend_all_users(
@@ -54,21 +59,23 @@ def forest_recommend_all_users(
 ) -> DataFrame:
     """Every user's n best reviewed wines by the forest, whose 16 pattern scores are reported."""
     data = Inputs(spark, data_dir)
-    study = ForestStudy.run(data.training_rows)
+    shortlist, study = run_together(
+        spark, lambda: Shortlist.of_reviews(data.aligned_reviews, n), lambda: ForestStudy.run(data.training_rows)
+    )
     report(spark, output or new_folder(spark, "forest"), {"pattern_scores": lambda: study.probabilities})
-    return recommend.for_all_users(data.user_tastes, data.aligned_reviews, study.scorer, n).drop("title")
+    return recommend.for_all_users(data.user_tastes, shortlist, study.scorer).drop("title")
 
 
 def recommendation_persona_fit(spark: SparkSession, data_dir: str, n: int = presets.LIST_LENGTH) -> DataFrame:
     """How closely each user's list follows their persona, and how varied it is."""
     data = Inputs(spark, data_dir)
-    return recommend.persona_fit(data.user_tastes, data.aligned_reviews, data.scorer, n)
+    return recommend.persona_fit(data.user_tastes, *_shortlist_and_scorer(data, n))
 
 
 def review_audience(spark: SparkSession, data_dir: str, n: int = presets.LIST_LENGTH) -> DataFrame:
     """For every reviewed wine, the users likely to enjoy it and the users actually shown it."""
     data = Inputs(spark, data_dir)
-    return recommend.audiences(data.user_tastes, data.aligned_reviews, data.scorer, n)
+    return recommend.audiences(data.user_tastes, data.aligned_reviews, *_shortlist_and_scorer(data, n))
 
 
 def recommend_unrated_listings(spark: SparkSession, data_dir: str, n: int = presets.LIST_LENGTH) -> DataFrame:
@@ -85,6 +92,10 @@ def blended_recommendations(
     shop_picks, review_picks = run_together(
         spark,
         lambda: top_wines(data.rating_model(stored), data.rating_rows, data.listings, n),
-        lambda: recommend.for_all_users(data.user_tastes, data.aligned_reviews, data.scorer, n),
+        lambda: recommend.for_all_users(data.user_tastes, *_shortlist_and_scorer(data, n)),
     )
     return recommend.blend(shop_picks, review_picks, n)
+
+
+def _shortlist_and_scorer(data: Inputs, n: int) -> tuple[Shortlist, PatternScorer]:
+    return tuple(run_together(data.spark, lambda: Shortlist.of_reviews(data.aligned_reviews, n), lambda: data.scorer))

@@ -37,20 +37,21 @@ def update_persona_lists(
 ) -> DataStreamWriter:
     """Publish the n best reviews so far for each distinct persona.
 
-    All that is remembered is the n lowest ids of each profile. Merging a batch into them twice
-    changes nothing, so a restart cannot list a review twice.
+    All that is remembered is a ``Shortlist``. Merging a batch into it twice changes nothing,
+    so a restart cannot list a review twice.
     """
     kept = VersionedTable(personas.sparkSession, f"{folder}/shortlist")
     published = persona_lists(personas.sparkSession, folder)
     kinds = materialize(personas.select(*presets.PREFERENCES).distinct().withColumn("taste", matching.taste_code()))
 
     def update(batch: DataFrame, _: int) -> None:
-        arrived = recommend.with_profile(align_reviews(batch, bridge), "review_id")
-        candidates = recommend.shortlist(arrived, "review_id", n)
+        wines = recommend.with_profile(align_reviews(batch, bridge), "review_id")
         if kept.latest():
-            candidates = recommend.shortlist(kept.read().unionByName(candidates).distinct(), "review_id", n)
-        kept.publish(candidates)
-        lists = kinds.join(F.broadcast(recommend.lists_by_taste(kept.read(), "review_id", scorer, n)), "taste")
+            known = kept.read()
+            wines = wines.join(F.broadcast(known), "review_id", "left_anti").unionByName(known)
+        shortlist = recommend.Shortlist.of(wines, "review_id", n)
+        kept.publish(shortlist.wines)
+        lists = kinds.join(F.broadcast(shortlist.by_taste(scorer)), "taste")
         published.publish(lists.select(*presets.PREFERENCES, "rank_no", "review_id", "recommend_score"))
 
     return for_each_batch(reviews, folder, update)
