@@ -46,8 +46,10 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 def replaceable(spark: SparkSession, path: str, own_files: str = "{part-*,_*}") -> str:
     """Return a path that is about to be overwritten, unless it holds anything but an earlier output."""
     files, folder = locate(spark, path)
-    if files.exists(folder) and len(files.listStatus(folder)) > len(files.globStatus(folder.suffix(f"/{own_files}"))):
-        raise FileExistsError(f"{path} holds files that are not an earlier output, so it is not replaced.")
+    if files.exists(folder):
+        earlier_output = files.globStatus(folder.suffix(f"/{own_files}")) or []
+        if len(files.listStatus(folder)) > len(earlier_output):
+            raise FileExistsError(f"{path} holds files that are not an earlier output, so it is not replaced.")
     return path
 
 

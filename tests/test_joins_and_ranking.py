@@ -56,7 +56,7 @@ def test_fan_out_with_one_key_hot_on_both_sides(spark, no_broadcast):
 @pytest.mark.parametrize("within", [None, "group"])
 def test_row_numbers_equal_a_window(spark, skewed, within):
     rows, order = skewed.where("row_no < 5000").withColumn("group", F.col("row_no") % 3), [F.desc("key"), "row_no"]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "4", "spark.sql.adaptive.enabled": "false"}):
         numbered = ranking.number_rows(rows, order, "n", within=within)
     window = Window.partitionBy(*filter(None, [within])).orderBy(*order)
     assert_same_rows(numbered, rows.withColumn("n", F.row_number().over(window)))
