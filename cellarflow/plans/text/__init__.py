@@ -9,6 +9,7 @@ from cellarflow.operators import heavy_hitters, tfidf
 from cellarflow.operators.bridge import align_reviews
 from cellarflow.operators.neighbors import nearest_neighbors
 from cellarflow.plans.inputs import Inputs
+from cellarflow.session import run_together
 from cellarflow.workspace import new_folder, store
 
 
@@ -28,8 +29,11 @@ def tfidf_vocabulary(spark: SparkSession, data_dir: str, output: str | None = No
 def tfidf_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the sparse TF-IDF matrix, whose rows have length 1, beside its vocabulary."""
     data, output = Inputs(spark, data_dir), output or new_folder(spark, "tfidf")
-    data.vectorizer.save(output)
-    return store(data.vectorizer.matrix(data.documents), f"{output}/matrix")
+    vectorizer = data.vectorizer
+    matrix, _ = run_together(
+        spark, lambda: store(vectorizer.matrix(data.documents), f"{output}/matrix"), lambda: vectorizer.save(output)
+    )
+    return matrix
 
 
 def tfidf_for_changed_reviews(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
