@@ -5,7 +5,7 @@ cells, so two things keep very active users in check:
 
 * Each wine *belongs* to its most active rater, and a user's own wines are never paired with each
   other. A pair needs two raters in common to count, so if it counts, another rater finds it, and
-  the owner's part is added there. The most active user of all therefore causes no work at all.
+  the owner's part is added there. The most active user of all therefore forms no pairs.
 * What is left of a basket is cut into pieces of bounded size that are multiplied in separate tasks.
 """
 

@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cellarflow.workspace import materialize, small_table
@@ -60,7 +60,7 @@ def running_total(
     are then summed separately, and only their totals meet.
     """
 
-    def up_to_here(partition: Sequence[str], ordering: Order):
+    def up_to_here(partition: Sequence[str], ordering: Order) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
 
     if chunk is None:

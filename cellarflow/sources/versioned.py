@@ -16,6 +16,8 @@ from cellarflow.workspace import locate, replaceable
 
 
 class Version(NamedTuple):
+    """A finished write. Versions compare by number."""
+
     number: int
     note: str
     path: str
