@@ -17,6 +17,21 @@ def lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(lists).to_numpy()
 
 
+def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long lists, a row each."""
+    return flat(lists).reshape(len(lists), -1)
+
+
+def positions(wanted: np.ndarray | pa.ChunkedArray, among: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Where each wanted value stands among others, or -1."""
+    return pc.index_in(wanted, among).fill_null(-1).to_numpy()
+
+
+def ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Several runs of consecutive integers, end to end."""
+    return np.repeat(firsts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 def list_column(elements: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """The inverse of ``flat`` and ``lengths``."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), elements.ravel())

@@ -6,7 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +24,8 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# With this many keys per task, hashing spreads them evenly enough by itself.
+_MANY_KEYS_PER_TASK = 16
 
 
 def build_session(
@@ -42,6 +45,19 @@ def task_count(spark: SparkSession, n_pieces: float = math.inf) -> int:
     return max(math.ceil(min(n_pieces, configured)), spark.sparkContext.defaultParallelism)
 
 
+def evenly_hashed(spark: SparkSession, n_pieces: int, n_tasks: int) -> Callable[[Column], Column]:
+    """Turns the numbers of a few equal pieces of work into keys that ``repartition`` deals out evenly.
+
+    A cogroup accepts only hash partitioning, under which consecutive numbers leave a third of the tasks idle.
+    """
+    if n_pieces >= _MANY_KEYS_PER_TASK * n_tasks:
+        return lambda number: number.cast("int")
+    candidates = spark.range(2 * _MANY_KEYS_PER_TASK * n_tasks, numPartitions=1).select(F.col("id").cast("int"))
+    turn = F.row_number().over(Window.partitionBy(F.pmod(F.hash("id"), F.lit(n_tasks))).orderBy("id"))
+    keys = [row.id for row in candidates.withColumn("turn", turn).orderBy("turn", "id").take(n_pieces)]
+    return lambda number: F.from_json(F.lit(str(keys)), "array<int>")[number.cast("int")]
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Repartition a file scan only if it has too few splits to occupy half of the cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -43,6 +43,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one full spelling of a path."""
+    files, located = locate(spark, path)
+    return files.makeQualified(located).toString()
+
+
 def replaceable(spark: SparkSession, path: str, own_files: str = "{part-*,_*}") -> str:
     """Return a path that is about to be overwritten, unless it holds anything but an earlier output."""
     files, folder = locate(spark, path)

@@ -10,7 +10,8 @@ from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cellarflow.sources import schemas
 
@@ -101,6 +102,47 @@ def read_records(folder: Path) -> list[dict[str, str]]:
     return records
 
 
+@contextmanager
+def stored_tables(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Collects every table that is checkpointed or written as Parquet, since a result's own plan hides those."""
+    tables, frame_type = [], type(spark.range(0))
+    checkpoint, parquet = frame_type.checkpoint, DataFrameWriter.parquet
+
+    def recorded_checkpoint(table: DataFrame) -> DataFrame:
+        tables.append(table)
+        return checkpoint(table)
+
+    def recorded_parquet(writer: DataFrameWriter, *arguments, **options) -> None:
+        tables.append(writer._df)
+        parquet(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "checkpoint", recorded_checkpoint)
+        patch.setattr(DataFrameWriter, "parquet", recorded_parquet)
+        yield tables
+
+
+def plan_of(table: DataFrame) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles_of(table: DataFrame) -> list[tuple[set[str], int]]:
+    """The columns of each shuffle in a table's plan, not counting cached inputs, and its rows if it has run."""
+    shuffles, pending = [], [table._jdf.queryExecution().executedPlan()]
+    while pending:
+        step = pending.pop()
+        name = step.nodeName()
+        if name == "Exchange":
+            shuffles.append((set(step.schema().fieldNames()), step.metrics().apply("shuffleRecordsWritten").value()))
+        if name == "AdaptiveSparkPlan":
+            pending.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(step.plan())
+        else:
+            pending += [step.children().apply(at) for at in range(step.children().size())]
+    return shuffles
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a while."""
