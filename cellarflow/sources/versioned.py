@@ -1,10 +1,11 @@
-"""Parquet tables that are replaced or updated without a reader ever seeing half of a write.
+"""Parquet tables that are replaced, extended or updated without a reader ever seeing half of a write.
 
 Every write goes to a new numbered folder and counts only once an empty marker file names it. A
 stopped write leaves no marker, and the next one takes its place. Each table has one writer. Old
 versions are never deleted here; ``superseded`` lists them for the storage's own retention.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 from cellarflow.operators.ranking import top_per_group
 from cellarflow.workspace import locate, replaceable
 
+_MARKER = "done-"
+_BASE = "base"
+
 
 class Version(NamedTuple):
-    """A finished write. Versions compare by number."""
+    """A finished write. Versions are numbered from 1 without gaps."""
 
     number: int
     note: str
@@ -30,16 +34,19 @@ class VersionedTable:
         self.spark = spark
         self.path = path
 
-    def versions(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        files, markers = locate(self.spark, f"{self.path}/_commits")
+    def version(self, number: int) -> Version | None:
+        """The version with this number, if it is finished."""
+        files, markers = locate(self.spark, f"{self.path}/_commits/{number:08d}")
         names = [status.getPath().getName() for status in files.listStatus(markers)] if files.exists(markers) else []
-        parts = (name.partition("-") for name in names)
-        return sorted(Version(int(number), note, self.folder(int(number))) for number, _, note in parts)
+        return Version(number, names[0].removeprefix(_MARKER), self.folder(number)) if names else None
 
     def latest(self) -> Version | None:
-        """The newest finished version, if there is one."""
-        return max(self.versions(), default=None)
+        """The newest finished version, if there is one. It is found by bisection, however long the history."""
+        beyond = 1
+        while self.version(beyond):
+            beyond *= 2
+        first_missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self.version(number))
+        return self.version(first_missing - 1)
 
     def folder(self, number: int) -> str:
         """Where a version's files are, or will be."""
@@ -47,73 +54,100 @@ class VersionedTable:
 
     def publish(self, table: DataFrame, note: str = "") -> Version:
         """Write the next version. The note is kept in the marker's file name."""
-        number = 1 + max((version.number for version in self.versions()), default=0)
+        number = latest.number + 1 if (latest := self.latest()) else 1
         table.write.parquet(replaceable(self.spark, self.folder(number)), mode="overwrite")
-        files, marker = locate(self.spark, f"{self.path}/_commits/{number:08d}-{note}")
+        files, marker = locate(self.spark, f"{self.path}/_commits/{number:08d}/{_MARKER}{note}")
         files.create(marker, False).close()
         return Version(number, note, self.folder(number))
 
     def read(self) -> DataFrame:
         """The table as of its newest finished version."""
-        return self.spark.read.parquet(self._in_use()[0].path)
+        return self._read(self._in_use())
 
     def superseded(self) -> list[Version]:
         """The versions that a new reader no longer needs."""
-        oldest_needed = self._in_use()[0]
-        return [version for version in self.versions() if version < oldest_needed]
+        needed = set(self._in_use())
+        return [self.version(number) for number in range(1, max(needed)) if number not in needed]
+
+    def _in_use(self) -> list[int]:
+        return [self._latest_or_fail().number]
+
+    def _read(self, numbers: Sequence[int]) -> DataFrame:
+        return self.spark.read.parquet(*map(self.folder, numbers))
+
+    def _latest_or_fail(self) -> Version:
+        if latest := self.latest():
+            return latest
+        raise FileNotFoundError(f"No finished version of the table at {self.path}.")
 
-    def _in_use(self) -> list[Version]:
-        return self._all_or_fail()[-1:]
 
-    def _all_or_fail(self) -> list[Version]:
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"No finished version of the table at {self.path}.")
-        return versions
+class GrowingTable(VersionedTable):
+    """A table that consists of all its finished batches."""
+
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """Add a batch, unless it is the last one coming again."""
+        latest = self.latest()
+        if latest is None or latest.note != str(batch_no):
+            self.publish(rows, str(batch_no))
+
+    def _in_use(self) -> list[int]:
+        return list(range(1, self._latest_or_fail().number + 1))
 
 
 class KeyedTable(VersionedTable):
     """A table with one row per key that takes upserts at the cost of the batch, not of the table.
 
-    A batch is stored beside the base, and reading lets the row that is highest in the ``precedence``
-    columns win (null is lowest). The order of batches, or applying one twice, thus changes nothing.
-    After ``max_batches`` they are folded into a new base.
+    The starting rows are written once and lose to any upsert. Batches are stored on top as layers, and
+    among them the row that is highest in the ``precedence`` columns wins (null is lowest). The order
+    of batches, or applying one twice, thus changes nothing. Beyond ``max_layers``, a layer is merged with
+    the newer ones once they outweigh it, so a row is rewritten only a logarithmic number of times.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], precedence: Sequence[str], max_batches: int = 16
+        self, spark: SparkSession, path: str, key: Sequence[str], precedence: Sequence[str], max_layers: int = 16
     ):
         super().__init__(spark, path)
         self.key = list(key)
         self.precedence = list(precedence)
-        self.max_batches = max_batches
+        self.max_layers = max_layers
 
     def start(self, rows: DataFrame, is_unique: bool = False) -> None:
         """Write the starting rows, unless an earlier run has. Say if they have one row per key already."""
         if self.latest() is None:
-            self.publish(rows if is_unique else self._winners(rows), "base")
+            self.publish(rows if is_unique else self._winners(rows), _BASE)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows with new keys, and replace stored rows of lower precedence."""
-        self.publish(self._winners(rows), "batch" if self.latest() else "base")
-        if len(self._in_use()) > self.max_batches:
-            self.publish(self.read(), "base")
+        self.start(rows.limit(0), is_unique=True)
+        stack = self._in_use()
+        stack.append(self._add_layer(rows, on_top_of=stack[-1]))
+        if len(stack) - 1 > self.max_layers:
+            sizes = [self._size(number) for number in stack[1:]]
+            outweighed = [at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])]
+            if outweighed:
+                self._add_layer(self._read(stack[outweighed[0] + 1 :]), on_top_of=stack[outweighed[0]])
 
     def read(self) -> DataFrame:
-        """The current row of every key. Only the keys that some batch touches are ranked."""
-        base_version, *batches = self._in_use()
-        base = self.spark.read.parquet(base_version.path)
-        if not batches:
-            return base
-        changes = self.spark.read.schema(base.schema).parquet(*(batch.path for batch in batches))
-        touched = changes.select(self.key)
-        contested = base.join(touched, self.key, "left_semi").unionByName(changes)
-        return base.join(touched, self.key, "left_anti").unionByName(self._winners(contested)).select(base.columns)
+        """The current row of every key. The starting rows are scanned once and never ranked."""
+        base, *layers = self._in_use()
+        rows = self._read([base])
+        if not layers:
+            return rows
+        changes = self.spark.read.schema(rows.schema).parquet(*map(self.folder, layers))
+        return rows.join(changes, self.key, "left_anti").unionByName(self._winners(changes)).select(rows.columns)
+
+    def _add_layer(self, rows: DataFrame, on_top_of: int) -> int:
+        return self.publish(self._winners(rows), note=str(on_top_of)).number
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return top_per_group(rows, self.key, [F.desc(name) for name in self.precedence], 1).drop("rank_no")
 
-    def _in_use(self) -> list[Version]:
-        versions = self._all_or_fail()
-        base = max(version for version in versions if version.note == "base")
-        return [version for version in versions if version >= base]
+    def _size(self, number: int) -> int:
+        files, folder = locate(self.spark, self.folder(number))
+        return files.getContentSummary(folder).getLength()
+
+    def _in_use(self) -> list[int]:
+        stack = [self._latest_or_fail()]
+        while stack[-1].note != _BASE:
+            stack.append(self.version(int(stack[-1].note)))
+        return [version.number for version in reversed(stack)]

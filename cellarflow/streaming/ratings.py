@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cellarflow.functions import stars
 from cellarflow.models import patterns
 from cellarflow.operators.ratings import flag_events, rated, usable
-from cellarflow.sources.versioned import KeyedTable, VersionedTable
+from cellarflow.sources.versioned import GrowingTable, KeyedTable, VersionedTable
 from cellarflow.streaming.runner import first_deliveries, for_each_batch
 from cellarflow.workspace import materialize
 
@@ -22,26 +22,26 @@ _LATE_AFTER_MICROS = _SECONDS_PER_DAY * 10**6
 def append_training_rows(feed: DataFrame, personas: DataFrame, listings: DataFrame, folder: str) -> DataStreamWriter:
     """Turn each event into training rows exactly once, and quarantine those without a rating on the scale.
 
-    Every batch owns one partition of both tables, so a repeated batch replaces its own rows.
+    Readers see a batch only once it is finished, and a repeated batch leaves finished rows as they are.
     """
 
     def append(batch: DataFrame, batch_no: int) -> None:
         events = materialize(batch)
         rejected = events.where(~stars.on_scale(F.col("rating")))
         for name, rows in (("training_rows", flag_events(events, personas, listings)), ("quarantine", rejected)):
-            rows.write.parquet(f"{folder}/{name}/batch_no={batch_no}", mode="overwrite")
+            GrowingTable(feed.sparkSession, f"{folder}/{name}").append(rows, batch_no)
 
     return for_each_batch(first_deliveries(feed, "event_id"), folder, append)
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that ``append_training_rows`` has written."""
-    return spark.read.parquet(f"{folder}/training_rows").drop("batch_no")
+    return GrowingTable(spark, f"{folder}/training_rows").read()
 
 
 def quarantined_events(spark: SparkSession, folder: str) -> DataFrame:
     """The events that ``append_training_rows`` has set aside."""
-    return spark.read.parquet(f"{folder}/quarantine").drop("batch_no")
+    return GrowingTable(spark, f"{folder}/quarantine").read()
 
 
 def update_pattern_scores(
