@@ -1,8 +1,9 @@
 """Alternating least squares over a rating matrix that no single task could hold.
 
-Every (user, wine) pair belongs to one block of users and one block of wines. To solve a side, the
-other side's solutions are sent once to each block that needs them, and each block solves its own
-regressions. A solution carries the list of those blocks with it, so no step needs a join.
+Every (user, wine) pair belongs to one block of users and one block of wines. The blocks are packed
+once and then stay where they are. To solve a side, the other side's solutions are sent once to each
+block that needs them, and each block solves its own regressions. A solution carries the list of
+those blocks with it, so no step needs a join.
 
 MLlib's ALS has no biases, and it keeps all ratings of a wine in one task, which fails when one wine
 holds a large share of them. Here an id with many partners is cut into slices that land in different
@@ -11,130 +12,133 @@ blocks. Spark sums their normal equations, so the solution is the same as withou
 
 import itertools
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarflow import kernels
 from cellarflow.models.ridge import Penalty, Regressions, solve_terms
-from cellarflow.session import run_together, task_count
+from cellarflow.session import evenly_hashed, task_count
 from cellarflow.workspace import materialize
 
 OTHER_SIDE = {"user": "item", "item": "user"}
 
 _SLICES_PER_BLOCK = 4
-_PAIRS_PER_ROW = 16_384
+_ROWS_PER_BLOCK = 8
 _ROUTES_AT_ONCE = 65_536
-_PASSES_PER_CHECKPOINT = 5
-_SOLVED_SCHEMA = "number long, solution array<{0}>, needed_by array<int>, terms array<double>"
-_PARCEL_SCHEMA = "block int, numbers array<long>, solutions array<{0}>"
+# The block of an id whose solution is held fixed.
+_NO_BLOCK = -1
+_SOLUTION_SCHEMA = "number long, solution array<float>, error double, penalty double"
+_SOLVED_SCHEMA = f"{_SOLUTION_SCHEMA}, needed_by array<int>, terms array<double>"
+_PARCEL_SCHEMA = "block int, numbers array<long>, solutions array<float>"
 
 
 class BlockedPairs:
-    """Distinct pairs, stored in blocks of about ``block_size`` for each side.
+    """Distinct pairs, cached in blocks of about ``block_size`` for each side until ``release`` is called.
 
-    Each pair has a ``weight`` and a ``target``, a ``user_hash``, and for both sides a number
-    (``user``, ``item``) and that id's count of partners (``user_partners``, ``item_partners``).
+    Each pair has a ``weight``, a ``target`` and a ``user_hash``. For both sides it has a number (``user``),
+    that id's count of partners (``user_partners``) and whether the id is to be solved (``user_is_free``).
+    A lost block is packed again from the checkpointed pairs.
     """
 
     def __init__(self, pairs: DataFrame, n_pairs: int, most_partners: Mapping[str, int], block_size: int):
-        slice_size = math.ceil(block_size / _SLICES_PER_BLOCK)
-        n_cores = pairs.sparkSession.sparkContext.defaultParallelism
+        spark, slice_size = pairs.sparkSession, math.ceil(block_size / _SLICES_PER_BLOCK)
+        n_cores = spark.sparkContext.defaultParallelism
         n_blocks = n_cores * (1 + n_pairs // (block_size * n_cores))
-        self._n_tasks = task_count(pairs.sparkSession, n_blocks)
+        self._n_tasks = task_count(spark, n_blocks)
         self._sliced_sides = {side for side in OTHER_SIDE if most_partners[side] > slice_size}
 
-        layout = []
+        layout, key_of_block = [], evenly_hashed(spark, n_blocks, self._n_tasks)
         for side, other in OTHER_SIDE.items():
             n_slices = F.ceil(F.col(f"{side}_partners") / slice_size)
-            block = F.pmod(F.xxhash64(side, F.pmod(F.xxhash64(other), n_slices)), F.lit(n_blocks))
-            layout += [side, block.cast("int").alias(f"{side}_block"), (n_slices > 1).alias(f"{side}_is_sliced")]
-        placed = materialize(pairs.select(*layout, "weight", "target", "user_hash"))
-        packed = run_together(pairs.sparkSession, *(partial(self._pack, placed, side) for side in OTHER_SIDE))
-        self._pairs = dict(zip(OTHER_SIDE, packed, strict=True))
+            chosen = key_of_block(F.pmod(F.xxhash64(side, F.pmod(F.xxhash64(other), n_slices)), F.lit(n_blocks)))
+            block = F.when(F.col(f"{side}_is_free"), chosen).otherwise(_NO_BLOCK)
+            layout += [side, block.alias(f"{side}_block"), (n_slices > 1).alias(f"{side}_is_sliced")]
+        self._placed = materialize(pairs.select(*layout, "weight", "target", "user_hash"))
+        self._packed = {side: self._pack(side).persist() for side in OTHER_SIDE}
 
-    def alternate(
-        self, penalties: Mapping[str, Penalty], starts: np.ndarray, stops: Sequence[int]
-    ) -> Iterator[tuple[int, dict[str, DataFrame]]]:
-        """Solve all wines and then all users, over and over.
+    def release(self) -> None:
+        """Free the executors' copies of the blocks."""
+        for packed in self._packed.values():
+            packed.unpersist()
 
-        Each user starts from the row of ``starts`` that their hash picks. After each number of
-        passes in ``stops``, yields that number and both sides' (``number``, ``solution``) tables.
+    def alternate(
+        self,
+        penalties: Mapping[str, Penalty],
+        starts: np.ndarray,
+        tolerance: float,
+        known: Mapping[str, DataFrame] | None = None,
+    ) -> Iterator[dict[str, DataFrame]]:
+        """Solve all free wines and then all free users; yields both (``number``, ``solution``) tables after each pass.
+
+        It ends when a pass changes the penalized error by no more than the share ``tolerance``. Ids start
+        from their ``known`` solution, which ids that are not free must have and keep. Other users start
+        from the row of ``starts`` that their hash picks.
         """
-        parcels = None
-        for pass_no in range(1, max(stops) + 1):
+        fixed = {side: materialize(self._send(side, table, is_free=False)) for side, table in (known or {}).items()}
+        parcels = self._send("user", known["user"], is_free=True) if known else None
+        objectives = []
+        while len(objectives) < 2 or abs(objectives[-2] - objectives[-1]) > tolerance * objectives[-2]:
             solutions = {}
             for side in ("item", "user"):
-                step = partial(self._solve, side, penalties[side], parcels, starts)
-                if pass_no not in stops and side not in self._sliced_sides:
-                    parcels = step(as_parcels=True)
-                    continue
-                solved = solutions[side] = materialize(step(as_parcels=False))
+                received = parcels.union(fixed[OTHER_SIDE[side]]) if fixed else parcels
+                solved = solutions[side] = materialize(self._solve(side, penalties[side], received, starts))
                 if side in self._sliced_sides:
-                    solved = _join_slices(solved, penalties[side])
-                    solutions[side] = solved.dropDuplicates(["number"])
-                parcels = solved.mapInArrow(_address_all, _typed(_PARCEL_SCHEMA, starts))
-            if pass_no in stops:
-                yield pass_no, {side: table.select("number", "solution") for side, table in solutions.items()}
-            elif pass_no % _PASSES_PER_CHECKPOINT == 0 and not self._sliced_sides:
-                parcels = materialize(parcels)
-
-    def _pack(self, placed: DataFrame, side: str) -> DataFrame:
-        """One side's view of the pairs, thousands to a row, so that each step moves arrays and not rows."""
+                    solutions[side], solved = _join_slices(solved, penalties[side])
+                parcels = _as_parcels(solved)
+            yield {side: table.select("number", "solution") for side, table in solutions.items()}
+            costs = solutions["user"].selectExpr("error + penalty AS cost").union(solutions["item"].select("penalty"))
+            objectives.append(costs.agg(F.sum("cost")).first()[0] or 0.0)
+
+    def _pack(self, side: str) -> DataFrame:
+        """One side's view of the pairs, thousands to a row, so that each step reads arrays and not rows."""
         other = OTHER_SIDE[side]
         roles = {
             f"{side}_block": "block",
             side: "number",
-            f"{side}_is_sliced": "is_sliced",
             other: "partner",
+            f"{side}_is_sliced": "is_sliced",
             f"{other}_block": "partner_block",
         }
-        rows = placed.select(*roles, "weight", "target", "user_hash").withColumnsRenamed(roles)
-        fields = dict(rows.drop("block").dtypes)
-
-        def pack(block: pa.Table) -> pa.Table:
-            block = block.sort_by([("number", "ascending"), ("partner", "ascending")])
-            firsts = np.arange(0, len(block), _PAIRS_PER_ROW)
-            sizes = np.diff(firsts, append=len(block))
-            lists = {name: kernels.list_column(block[name].to_numpy(), sizes) for name in fields}
-            return pa.table({"block": block["block"].take(firsts), **lists})
-
-        schema = ", ".join(["block int", *(f"{name} array<{kind}>" for name, kind in fields.items())])
-        return materialize(self._by_block(rows).applyInArrow(pack, schema))
-
-    def _solve(
-        self, side: str, penalty: Penalty, parcels: DataFrame | None, starts: np.ndarray, as_parcels: bool
-    ) -> DataFrame:
-        def solve(packed: pa.Table, partner_solutions: np.ndarray) -> pa.Table:
-            solved = _solve_block(packed, partner_solutions, penalty)
-            return pa.table(_address(solved) if as_parcels else solved)
-
+        rows = self._placed.select(*roles, "weight", "target", "user_hash").withColumnsRenamed(roles)
+        fields = rows.drop("block").columns
+        return (
+            rows.where(F.col("block") != _NO_BLOCK)
+            .repartition(self._n_tasks, "block")
+            .groupBy("block", F.col("number") % _ROWS_PER_BLOCK)
+            .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("pairs"))
+            .select("block", *(F.col("pairs")[name].alias(name) for name in fields))
+            .sortWithinPartitions("block")
+        )
+
+    def _send(self, side: str, solutions: DataFrame, is_free: bool) -> DataFrame:
+        """Parcels with the given solutions of one side's free ids, or of its other ids."""
+        own_block, partner_block = F.col(f"{side}_block"), F.col(f"{OTHER_SIDE[side]}_block")
+        routes = (
+            self._placed.where(((own_block != _NO_BLOCK) == is_free) & (partner_block != _NO_BLOCK))
+            .groupBy(F.col(side).alias("number"))
+            .agg(F.collect_set(partner_block).alias("needed_by"))
+        )
+        return _as_parcels(solutions.join(routes, "number"))
+
+    def _solve(self, side: str, penalty: Penalty, parcels: DataFrame | None, starts: np.ndarray) -> DataFrame:
         def from_starts(packed: pa.Table) -> pa.Table:
-            return solve(packed, starts[kernels.flat(packed["user_hash"]) % len(starts)])
+            return _solve_block(packed, starts[kernels.flat(packed["user_hash"]) % len(starts)], penalty)
 
         def from_parcels(packed: pa.Table, received: pa.Table) -> pa.Table:
-            return solve(packed, _unwrap(received, kernels.flat(packed["partner"])))
+            return _solve_block(packed, _unwrap(received, packed, starts), penalty)
 
-        blocks = self._by_block(self._pairs[side])
-        schema = _typed(_PARCEL_SCHEMA if as_parcels else _SOLVED_SCHEMA, starts)
+        blocks = self._packed[side].groupBy("block")
         if parcels is None:
-            return blocks.applyInArrow(from_starts, schema)
-        return blocks.cogroup(self._by_block(parcels)).applyInArrow(from_parcels, schema)
-
-    def _by_block(self, table: DataFrame) -> GroupedData:
-        return table.repartitionById(self._n_tasks, "block").groupBy("block")
+            return blocks.applyInArrow(from_starts, _SOLVED_SCHEMA)
+        delivered = parcels.repartition(self._n_tasks, "block").groupBy("block")
+        return blocks.cogroup(delivered).applyInArrow(from_parcels, _SOLVED_SCHEMA)
 
 
-def _typed(schema: str, solutions: np.ndarray) -> str:
-    return schema.format("float" if solutions.dtype == np.float32 else "double")
-
-
-def _solve_block(packed: pa.Table, partner_solutions: np.ndarray, penalty: Penalty) -> pa.RecordBatch:
+def _solve_block(packed: pa.Table, partner_solutions: np.ndarray, penalty: Penalty) -> pa.Table:
     """One row per id, with the blocks that its partners are in. A sliced id also gets this block's ``terms``."""
     pairs = {name: kernels.flat(packed[name]) for name in packed.column_names if name != "block"}
     block = Regressions(pairs, partner_solutions)
@@ -143,35 +147,43 @@ def _solve_block(packed: pa.Table, partner_solutions: np.ndarray, penalty: Penal
     for owner in np.unique(block.owners[pairs["is_sliced"]]):
         terms[owner] = block.terms(owner)
     # A route has the owner in its upper 32 bits and the partner's block in the lower ones.
-    routes = np.sort(block.owners << 32 | pairs["partner_block"])
+    routes = np.sort((block.owners << 32 | pairs["partner_block"])[pairs["partner_block"] != _NO_BLOCK])
     routes = routes[np.diff(routes, prepend=-1) > 0]
-    return pa.record_batch(
+    n_routes = np.bincount(routes >> 32, minlength=len(solutions))
+    return pa.table(
         {
             "number": block.numbers,
             "solution": kernels.list_column(solutions, np.full(len(solutions), solutions.shape[1])),
-            "needed_by": kernels.list_column(routes.astype(np.int32), np.bincount(routes >> 32)),
+            "error": block.errors(solutions),
+            "penalty": penalty.charge(block.n_ratings, solutions),
+            "needed_by": kernels.list_column(routes.astype(np.int32), n_routes),
             "terms": pa.array(terms, pa.list_(pa.float64())),
         }
     )
 
 
-def _join_slices(solved: DataFrame, penalty: Penalty) -> DataFrame:
-    """Give every slice of an id the solution of the equations summed over all of them."""
+def _join_slices(solved: DataFrame, penalty: Penalty) -> tuple[DataFrame, DataFrame]:
+    """Solve each sliced id's summed equations. Returns all solutions once per id, and once per id and slice."""
 
     def solve(terms: pa.Table) -> pa.Table:
-        solution = solve_terms(terms.sort_by("place")["term"].to_numpy(), penalty)
-        return pa.table({"number": terms["number"][:1], "solution": [solution]})
+        solution, error, charge = solve_terms(terms.sort_by("place")["term"].to_numpy(), penalty)
+        found = {"solution": [solution.astype(np.float32)], "error": [error], "penalty": [charge]}
+        return pa.table({"number": terms["number"][:1], **found})
 
     slices, whole = solved.where(F.isnotnull("terms")), solved.where(F.isnull("terms")).drop("terms")
-    solutions = (
+    joined = materialize(
         slices.select("number", F.posexplode("terms").alias("place", "term"))
         .groupBy("number", "place")
         .agg(F.sum("term").alias("term"))
         .groupBy("number")
-        .applyInArrow(solve, "number long, solution array<double>")
-        .withColumn("solution", F.col("solution").cast(whole.schema["solution"].dataType))
+        .applyInArrow(solve, _SOLUTION_SCHEMA)
     )
-    return whole.unionByName(slices.select("number", "needed_by").join(solutions, "number"))
+    by_slice = slices.select("number", "needed_by").join(joined, "number")
+    return whole.drop("needed_by").unionByName(joined), whole.unionByName(by_slice)
+
+
+def _as_parcels(solved: DataFrame) -> DataFrame:
+    return solved.select("number", "solution", "needed_by").mapInArrow(_address_all, _PARCEL_SCHEMA)
 
 
 def _address_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +199,7 @@ def _address(solved: pa.RecordBatch) -> pa.RecordBatch:
     wanted = kernels.flat(solved["needed_by"])
     senders = np.repeat(np.arange(len(solved)), kernels.lengths(solved["needed_by"]))[np.argsort(wanted, kind="stable")]
     blocks, sizes = np.unique(wanted, return_counts=True)
-    solutions = kernels.flat(solved["solution"]).reshape(len(solved), -1)
+    solutions = kernels.matrix(solved["solution"])
     return pa.record_batch(
         {
             "block": blocks,
@@ -197,7 +209,10 @@ def _address(solved: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _unwrap(parcels: pa.Table, wanted: np.ndarray) -> np.ndarray:
-    """The solutions of the wanted numbers, a row each."""
-    numbers = kernels.flat(parcels["numbers"])
-    return kernels.flat(parcels["solutions"]).reshape(len(numbers), -1)[pc.index_in(wanted, pa.array(numbers))]
+def _unwrap(parcels: pa.Table, packed: pa.Table, starts: np.ndarray) -> np.ndarray:
+    """The solution of each pair's partner. A user who has none yet gets a starting vector."""
+    received = kernels.flat(parcels["solutions"]).reshape(-1, starts.shape[1])
+    places = kernels.positions(kernels.flat(packed["partner"]), pa.array(kernels.flat(parcels["numbers"])))
+    solutions = received[places] if len(received) else np.empty((len(places), starts.shape[1]), starts.dtype)
+    solutions[places < 0] = starts[kernels.flat(packed["user_hash"])[places < 0] % len(starts)]
+    return solutions

@@ -5,8 +5,10 @@ factors, damped biases alone, is the baseline that it has to beat.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
+from threading import Lock
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +16,21 @@ from pyspark.sql import functions as F
 
 from cellarflow import presets
 from cellarflow.functions import stars
+from cellarflow.models.affinities import affinities
 from cellarflow.models.alternating import OTHER_SIDE, BlockedPairs
+from cellarflow.models.biases import DAMPING, damped_biases
 from cellarflow.models.ridge import Penalty
+from cellarflow.operators.joins import lookup_join
 from cellarflow.operators.ratings import attach_both_sides, usable
 from cellarflow.session import run_together
 from cellarflow.workspace import materialize, new_folder, small_table, stage, store
 
 N_FACTORS = 100
-# Each pass solves both sides exactly, so a few come within a fraction of a percent of the final error.
-N_PASSES = 4
 REGULARIZATION = 0.05
+# Fitting ends when a pass improves the penalized error by no more than this share, or after this many passes.
+TOLERANCE = 1e-3
+MAX_PASSES = 30
 BIAS_PASSES = 10
-BIAS_DAMPING = {"item": 10, "user": 15}
 
 # Factors are penalized as if every id had this many ratings more, which shrinks rare ids hardest.
 _PRIOR_RATINGS = 80
@@ -36,29 +41,36 @@ _BYTES_PER_PAIR = 64
 _BYTES_PER_FACTOR = 4
 # Neither ids nor factors repeat, and trying a dictionary on them doubles the time to write.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
-_OVERALL_SCHEMA = "n_rows bigint, mean_rating double"
+_OVERALL_SCHEMA = "n_rows bigint, mean_rating double, n_factors int, n_events bigint"
 
 
 @dataclass(frozen=True)
 class RatingModel:
-    """The overall mean, and per side a table of ``entity_id``, ``n_rows``, ``mean_rating``, ``bias``, ``factors``."""
+    """Per side a table of ``entity_id``, ``n_rows``, ``mean_rating``, ``bias`` and ``factors``, and the overall mean.
 
+    ``n_events`` of the ``n_rows`` ratings were added by later updates.
+    """
+
+    sides: Mapping[str, DataFrame]
     n_rows: int
     mean: float | None
-    sides: Mapping[str, DataFrame]
+    n_factors: int
+    n_events: int = 0
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RatingModel":
         """Open a model that ``save`` wrote."""
         overall = spark.read.schema(_OVERALL_SCHEMA).parquet(f"{path}/overall").first()
-        return cls(*overall, {side: spark.read.parquet(f"{path}/{side}s") for side in OTHER_SIDE})
+        if overall.n_factors is None:
+            raise ValueError(f"The model at {path} was stored by an older version; fit it again.")
+        return cls({side: spark.read.parquet(f"{path}/{side}s") for side in OTHER_SIDE}, *overall)
 
     def save(self, path: str) -> "RatingModel":
         """Replace the model stored at a path, and return it as read from there."""
         spark = self.sides["user"].sparkSession
         writes = [partial(store, table, f"{path}/{side}s", **_WRITE_OPTIONS) for side, table in self.sides.items()]
         *tables, _ = run_together(spark, *writes, partial(store, self._overall(), f"{path}/overall"))
-        return RatingModel(self.n_rows, self.mean, dict(zip(self.sides, tables, strict=True)))
+        return replace(self, sides=dict(zip(self.sides, tables, strict=True)))
 
     def parameters(self) -> DataFrame:
         """One row per user and wine, and one of kind ``global`` whose bias is the mean."""
@@ -78,94 +90,135 @@ class RatingModel:
         """Add ``prediction`` to (user_id, item_id) rows. Unknown ids add nothing, and no row is dropped.
 
         ``known_user`` and ``known_item`` come with it, and for comparison the plain training means
-        ``global_mean``, ``user_mean`` and ``item_mean``. Unused ones cost nothing.
+        ``global_mean``, ``user_mean`` and ``item_mean``. The rows are joined with numbers only, never with vectors.
         """
         lookups = [
-            self.sides[side].select(
-                F.col("entity_id").alias(f"{side}_id"),
-                *(F.col(name).alias(f"_{side}_{name}") for name in ("mean_rating", "bias", "factors")),
-            )
+            self.sides[side].select("entity_id", "mean_rating", "bias").toDF(f"{side}_id", f"_{side}", f"_{side}_bias")
             for side in ("user", "item")
         ]
-        mean, zero = F.lit(self.mean).cast("double"), F.lit(0.0)
-        baseline = mean + F.coalesce("_user_bias", zero) + F.coalesce("_item_bias", zero)
-        products = F.zip_with("_user_factors", "_item_factors", lambda user, item: user.cast("double") * item)
-        affinity = F.coalesce(F.aggregate(products, zero, lambda total, product: total + product), zero)
-        return attach_both_sides(pairs, *lookups, row_id).select(
+        rows = attach_both_sides(self._with_affinity(pairs, row_id), *lookups, row_id, measured_on=pairs)
+        mean = F.lit(self.mean).cast("double")
+        score = sum((F.coalesce(term, F.lit(0.0)) for term in ("_user_bias", "_item_bias", "_affinity")), mean)
+        return rows.select(
             *pairs.columns,
             *(F.isnotnull(f"_{side}_bias").alias(f"known_{side}") for side in OTHER_SIDE),
             mean.alias("global_mean"),
-            *(F.coalesce(f"_{side}_mean_rating", mean).alias(f"{side}_mean") for side in OTHER_SIDE),
-            F.when(mean.isNotNull(), stars.clip(baseline + affinity)).alias("prediction"),
+            *(F.coalesce(f"_{side}", mean).alias(f"{side}_mean") for side in OTHER_SIDE),
+            F.when(mean.isNotNull(), stars.clip(score)).alias("prediction"),
         )
 
+    def _with_affinity(self, pairs: DataFrame, row_id: str) -> DataFrame:
+        if not self.n_factors:
+            return pairs.withColumn("_affinity", F.lit(0.0))
+        pair = F.to_json(F.array("user_id", "item_id")).alias("_pair")
+        products = stage(affinities(pairs, self.sides).select(pair, F.col("affinity").alias("_affinity")))
+        return lookup_join(pairs.select("*", pair), products, "_pair", spread_by=row_id)
+
     def _overall(self) -> DataFrame:
-        return small_table(self.sides["user"].sparkSession, [(self.n_rows, self.mean)], _OVERALL_SCHEMA)
+        overall = self.n_rows, self.mean, self.n_factors, self.n_events
+        return small_table(self.sides["user"].sparkSession, [overall], _OVERALL_SCHEMA)
 
 
 class RatingMatrix:
-    """The usable ratings, prepared once for fitting any number of models of up to ``max_factors``."""
+    """The usable ratings, prepared once for fitting any number of models of up to ``max_factors``.
 
-    def __init__(self, ratings: DataFrame, max_factors: int = N_FACTORS, block_size: int | None = None):
+    Use it in a ``with`` block, which frees its cached blocks. To refit only part of a model, give
+    that model's ``mean`` and, per side, a table of the ``entity_id`` values that are ``free`` to change.
+    """
+
+    def __init__(
+        self,
+        ratings: DataFrame,
+        max_factors: int = N_FACTORS,
+        block_size: int | None = None,
+        mean: float | None = None,
+        free: Mapping[str, DataFrame] | None = None,
+    ):
         # Repeated ratings of a pair become its weight, so even a pair that is repeated often is one row.
         pairs = usable(ratings).groupBy("user_id", "item_id")
         pairs = materialize(pairs.agg(F.count("*").alias("weight"), F.sum("rating").alias("stars")))
         totals = pairs.agg(F.count("*"), F.coalesce(F.sum("weight"), F.lit(0)), F.sum("stars") / F.sum("weight"))
-        (users, most_wines), (items, most_raters), (n_pairs, self._n_rows, self._mean) = run_together(
-            ratings.sparkSession, partial(_describe, pairs, "user"), partial(_describe, pairs, "item"), totals.first
+        (users, most_wines), (items, most_raters), (self._n_pairs, self._n_rows, own_mean) = run_together(
+            ratings.sparkSession, *(partial(_describe, pairs, side, free) for side in OTHER_SIDE), totals.first
         )
-        self._sides = {"user": users, "item": items}
+        self._sides, self._most_partners = {"user": users, "item": items}, {"user": most_wines, "item": most_raters}
+        self._mean = own_mean if mean is None else mean
+        self._block_size = block_size or _BLOCK_BYTES // (_BYTES_PER_PAIR + _BYTES_PER_FACTOR * max_factors)
 
         lookups = (
-            entities.select("entity_id", "number", "n_partners").toDF(f"{side}_id", side, f"{side}_partners")
+            entities.drop("n_rows", "mean_rating").toDF(f"{side}_id", f"{side}_partners", f"{side}_is_free", side)
             for side, entities in self._sides.items()
         )
         target = F.col("stars") / F.col("weight") - (self._mean or 0.0)
-        self._pairs = BlockedPairs(
-            attach_both_sides(pairs, *lookups).withColumns({"target": target, "user_hash": F.hash("user_id")}),
-            n_pairs,
-            {"user": most_wines, "item": most_raters},
-            block_size or _BLOCK_BYTES // (_BYTES_PER_PAIR + _BYTES_PER_FACTOR * max_factors),
-        )
+        numbered = attach_both_sides(pairs, *lookups).withColumns({"target": target, "user_hash": F.hash("user_id")})
+        self._pairs = stage(numbered.drop("user_id", "item_id", "stars"))
+        self._blocks, self._blocks_lock = None, Lock()
+
+    def __enter__(self) -> "RatingMatrix":
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._blocks:
+            self._blocks.release()
 
     def fit_biases(self, passes: int = BIAS_PASSES) -> RatingModel:
-        """Starting from 0, set all wine biases and then all user biases to their damped mean error, in turn."""
-        penalties = {side: Penalty(damping) for side, damping in BIAS_DAMPING.items()}
-        _, model = next(self._fit(penalties, np.zeros((1, 1)), [passes]))
-        return model.save(new_folder(self._sides["user"].sparkSession, "biases"))
+        """The model without factors."""
+        biases = damped_biases(self._pairs, self._n_pairs, self._most_partners, passes, self._block_size)
+        no_factors = F.array().cast("array<float>")
+        model = self._model({side: table.withColumn("factors", no_factors) for side, table in biases.items()}, 0)
+        return model.save(new_folder(self._pairs.sparkSession, "biases"))
 
     def fit_factors(
         self,
         n_factors: int = N_FACTORS,
         regularization: float = REGULARIZATION,
-        stops: Sequence[int] = (N_PASSES,),
+        stops: Sequence[int] = (MAX_PASSES,),
         seed: int = presets.SEED,
+        tolerance: float = TOLERANCE,
+        start: RatingModel | None = None,
     ) -> Iterator[tuple[int, RatingModel]]:
-        """Fit biases and factors together, yielding the model after each number of passes in ``stops``."""
+        """Fit biases and factors of the free ids together, from random vectors or from the model ``start``.
+
+        For each rising limit in ``stops`` it yields the passes made, fewer if the fit converged, and the model.
+        """
+        if stops[0] < 1:
+            raise ValueError("A fit needs at least one pass.")
         starts = np.random.default_rng(seed).normal(0, _STARTING_DEVIATION, (_STARTING_VECTORS, 1 + n_factors))
         starts[:, 0] = 0
         penalties = {
-            side: Penalty(damping, regularization * _PRIOR_RATINGS, regularization)
-            for side, damping in BIAS_DAMPING.items()
+            side: Penalty(damping, regularization * _PRIOR_RATINGS, regularization) for side, damping in DAMPING.items()
+        }
+        solution = F.array_prepend("factors", F.col("bias").cast("float")).alias("solution")
+        known = start and {
+            side: start.sides[side].join(entities.select("entity_id", "number"), "entity_id").select("number", solution)
+            for side, entities in self._sides.items()
         }
-        return self._fit(penalties, starts.astype(np.float32), stops)
+        passes = enumerate(self._blocked().alternate(penalties, starts.astype(np.float32), tolerance, known), 1)
 
-    def _fit(
-        self, penalties: Mapping[str, Penalty], starts: np.ndarray, stops: Sequence[int]
-    ) -> Iterator[tuple[int, RatingModel]]:
         bias = F.col("solution")[0].cast("double").alias("bias")
         factors = F.slice("solution", 2, F.size("solution")).alias("factors")
-        for passes, solved in self._pairs.alternate(penalties, starts, stops):
-            sides = {
-                side: entities.join(solved[side], "number").select("entity_id", "n_rows", "mean_rating", bias, factors)
-                for side, entities in self._sides.items()
-            }
-            yield passes, RatingModel(self._n_rows, self._mean, sides)
+        n_passes, solved = 0, {}
+        for stop in stops:
+            *_, (n_passes, solved) = (n_passes, solved), *islice(passes, stop - n_passes)
+            parameters = {side: table.select("number", bias, factors) for side, table in solved.items()}
+            yield n_passes, self._model(parameters, n_factors)
+
+    def _blocked(self) -> BlockedPairs:
+        with self._blocks_lock:
+            if self._blocks is None:
+                self._blocks = BlockedPairs(self._pairs, self._n_pairs, self._most_partners, self._block_size)
+        return self._blocks
+
+    def _model(self, parameters: Mapping[str, DataFrame], n_factors: int) -> RatingModel:
+        columns = "entity_id", "n_rows", "mean_rating", "bias", "factors"
+        sides = {side: ids.join(parameters[side], "number").select(*columns) for side, ids in self._sides.items()}
+        return RatingModel(sides, self._n_rows, self._mean, n_factors)
 
 
 def fit_biases(ratings: DataFrame) -> RatingModel:
     """Fit the baseline on the usable ratings."""
-    return RatingMatrix(ratings, max_factors=0).fit_biases()
+    with RatingMatrix(ratings, max_factors=0) as matrix:
+        return matrix.fit_biases()
 
 
 def fit_factorization(
@@ -173,20 +226,27 @@ def fit_factorization(
     path: str,
     n_factors: int = N_FACTORS,
     regularization: float = REGULARIZATION,
-    passes: int = N_PASSES,
+    max_passes: int = MAX_PASSES,
     seed: int = presets.SEED,
+    tolerance: float = TOLERANCE,
 ) -> RatingModel:
     """Fit the full model on the usable ratings and store it at a path."""
-    _, model = next(RatingMatrix(ratings, n_factors).fit_factors(n_factors, regularization, [passes], seed))
+    with RatingMatrix(ratings, n_factors) as matrix:
+        _, model = next(matrix.fit_factors(n_factors, regularization, [max_passes], seed, tolerance))
     return model.save(path)
 
 
-def _describe(pairs: DataFrame, side: str) -> tuple[DataFrame, int]:
+def _describe(pairs: DataFrame, side: str, free: Mapping[str, DataFrame] | None) -> tuple[DataFrame, int]:
     """One side's ids with a unique number each, and the most partners that any of them has."""
     entities = pairs.groupBy(F.col(f"{side}_id").alias("entity_id")).agg(
         F.sum("weight").alias("n_rows"),
         (F.sum("stars") / F.sum("weight")).alias("mean_rating"),
         F.count("*").alias("n_partners"),
     )
+    is_free = F.lit(True).alias("is_free")
+    if free is None:
+        entities = entities.select("*", is_free)
+    else:
+        entities = entities.join(free[side].select("entity_id", is_free), "entity_id", "left")
     numbered = stage(entities.sortWithinPartitions("entity_id").withColumn("number", F.monotonically_increasing_id()))
     return numbered, numbered.agg(F.max("n_partners")).first()[0] or 0

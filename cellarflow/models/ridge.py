@@ -1,6 +1,6 @@
 """The regressions that one task solves: a block of users given their wines, or the reverse.
 
-A solution is an id's bias followed by its factors, if it has any.
+A solution is an id's bias followed by its factors.
 """
 
 import math
@@ -14,13 +14,17 @@ class Penalty(NamedTuple):
     """Ridge penalties for an id with n ratings: ``bias``, and ``factor + n * factor_per_rating`` on each factor."""
 
     bias: float
-    factor: float = 0.0
-    factor_per_rating: float = 0.0
+    factor: float
+    factor_per_rating: float
 
     def of(self, n_ratings: np.ndarray, width: int) -> np.ndarray:
         """One row of penalties per id."""
         return np.where(np.arange(width) == 0, self.bias, self.factor + self.factor_per_rating * n_ratings[:, None])
 
+    def charge(self, n_ratings: np.ndarray, solutions: np.ndarray) -> np.ndarray:
+        """What each id's solution costs."""
+        return np.sum(self.of(n_ratings, solutions.shape[1]) * solutions**2, axis=1)
+
 
 class Regressions:
     """The weighted data of a block. ``owners`` says for each pair which of the sorted ``numbers`` it belongs to."""
@@ -36,9 +40,6 @@ class Regressions:
     def solve(self, penalty: Penalty) -> np.ndarray:
         """Every id's solution. Ids with equally many pairs are solved as one batch."""
         width, precision = self.features.shape[1], self.features.dtype
-        if width == 1:
-            errors = np.bincount(self.owners, self.features[:, 0] * self.responses)
-            return (errors / (self.n_ratings + penalty.bias)).astype(precision)[:, None]
         # In these units every penalty is 1.
         units = penalty.of(self.n_ratings, width).astype(precision) ** -0.5
         solutions = np.empty_like(units)
@@ -57,15 +58,22 @@ class Regressions:
             solutions[batch] = solved[..., 0]
         return solutions * units
 
+    def errors(self, solutions: np.ndarray) -> np.ndarray:
+        """Each id's weighted sum of squared errors."""
+        residuals = self.responses - np.einsum("ij,ij->i", self.features, solutions[self.owners])
+        return np.bincount(self.owners, residuals**2)
+
     def terms(self, owner: int) -> np.ndarray:
-        """This block's part of one id's normal equations: X'X, then X'y, then its number of ratings."""
+        """This block's part of one id's equations: the Gram matrix of [X y], then its number of ratings."""
         rows = self.owners == owner
-        x, y = self.features[rows].astype(np.float64), self.responses[rows]
-        return np.concatenate([(x.T @ x).ravel(), x.T @ y, [self.n_ratings[owner]]])
+        data = np.column_stack([self.features[rows], self.responses[rows]]).astype(np.float64)
+        return np.append(data.T @ data, self.n_ratings[owner])
 
 
-def solve_terms(terms: np.ndarray, penalty: Penalty) -> np.ndarray:
-    """The solution of an id whose ``terms`` have been summed over all blocks."""
-    width = math.isqrt(len(terms) - 1)
-    gram, moments, n_ratings = np.split(terms, [width * width, width * width + width])
-    return np.linalg.solve(gram.reshape(width, width) + np.diag(penalty.of(n_ratings, width)[0]), moments)
+def solve_terms(terms: np.ndarray, penalty: Penalty) -> tuple[np.ndarray, float, float]:
+    """The solution, squared error and penalty of an id whose ``terms`` have been summed over all blocks."""
+    width, n_ratings = math.isqrt(len(terms) - 1) - 1, terms[-1:]
+    gram = terms[:-1].reshape(width + 1, width + 1)
+    solution = np.linalg.solve(gram[:-1, :-1] + np.diag(penalty.of(n_ratings, width)[0]), gram[:-1, -1])
+    residual = np.append(solution, -1)
+    return solution, residual @ gram @ residual, penalty.charge(n_ratings, solution[None])[0]

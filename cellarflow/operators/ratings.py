@@ -116,10 +116,18 @@ def with_indexes(ratings: DataFrame, folder: str) -> DataFrame:
     return attach_both_sides(ratings, users, items, "rating_no").select(*ratings.columns, "user_index", "item_index")
 
 
-def attach_both_sides(pairs: DataFrame, users: DataFrame, items: DataFrame, row_id: str | None = None) -> DataFrame:
+def attach_both_sides(
+    pairs: DataFrame,
+    users: DataFrame,
+    items: DataFrame,
+    row_id: str | None = None,
+    measured_on: DataFrame | None = None,
+) -> DataFrame:
     """Add the columns of a per-user and of a per-wine table to (user, wine) rows; unknown ids stay.
 
-    Without a ``row_id`` the pairs must be distinct: a hot id is then spread by its partners.
+    Without a ``row_id`` the pairs must be distinct: a hot id is then spread by its partners. Hot ids
+    are ``measured_on`` a table with the same ids, if one is cheaper to read.
     """
-    with_users = lookup_join(pairs, users, "user_id", spread_by=row_id or "item_id")
-    return lookup_join(with_users, items, "item_id", spread_by=row_id or "user_id", hot=HotKeys(pairs, "item_id"))
+    ids = pairs if measured_on is None else measured_on
+    with_users = lookup_join(pairs, users, "user_id", spread_by=row_id or "item_id", hot=HotKeys(ids, "user_id"))
+    return lookup_join(with_users, items, "item_id", spread_by=row_id or "user_id", hot=HotKeys(ids, "item_id"))

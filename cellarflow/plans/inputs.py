@@ -78,9 +78,13 @@ class Inputs(InputTables):
         """The vocabulary of all descriptions."""
         return Vectorizer.fit(self.documents, self.stop_words)
 
+    @cached_property
+    def fitted_model_path(self) -> str:
+        """Where the collaborative model is stored after being fitted on all ratings."""
+        path = new_folder(self.spark, "model")
+        fit_factorization(self.ratings, path)
+        return path
+
     def rating_model(self, stored: str | None) -> RatingModel:
-        """Load the collaborative model from a path. Without one, it is first fitted on all ratings and stored."""
-        if stored is None:
-            stored = new_folder(self.spark, "model")
-            fit_factorization(self.ratings, stored)
-        return RatingModel.load(self.spark, stored)
+        """Load the collaborative model from a path. Without one, it is fitted first."""
+        return RatingModel.load(self.spark, stored or self.fitted_model_path)
