@@ -1,18 +1,27 @@
 """Exact wine-to-wine similarity from the users who rated both.
 
-This is the sparse product of the rating matrix with itself. A user with d wines contributes to d^2
-cells, so two things keep very active users in check:
+This is the sparse product of the rating matrix with itself. Wines are dealt into blocks, and a task
+multiplies two blocks, a *tile*, and returns only each wine's best k. So ratings are shuffled, once
+for each block that their user touches, and pairs are not. Two things keep hot ids in check:
 
-* Each wine *belongs* to its most active rater, and a user's own wines are never paired with each
-  other. A pair needs two raters in common to count, so if it counts, another rater finds it, and
-  the owner's part is added there. The most active user of all therefore forms no pairs.
-* What is left of a basket is cut into pieces of bounded size that are multiplied in separate tasks.
+* Each wine *belongs* to its most active rater, and a user's own wines are never multiplied. A pair
+  needs two raters in common to count, so if it counts, another rater finds it, and the owner's part
+  is added there. The most active user of all therefore costs no products.
+* A tile that holds a very popular wine is sliced by user, and its slices return their partial sums.
 """
 
+import itertools
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarflow.functions.stars import comparable
+from cellarflow import kernels
+from cellarflow.functions.stars import DECIMALS, comparable
 from cellarflow.operators.joins import lookup_join
 from cellarflow.operators.ranking import number_rows, top_per_group
 from cellarflow.operators.ratings import usable
@@ -21,9 +30,19 @@ from cellarflow.workspace import materialize, stage
 
 MIN_COMMON_RATERS = 2
 
+_PRODUCTS_AT_ONCE = 2**18
+# A tile is sliced once it holds this many times the planned number of ratings.
+_OVERSIZE = 4
+_CELL_SCHEMA = "wine long, neighbor long, found double, n_found long, skipped double"
+
+_Entries = dict[str, np.ndarray]
+
 
-def co_rated_neighbors(ratings: DataFrame, k: int = 10, piece_size: int = 2048) -> DataFrame:
-    """For each wine, the k others with the highest cosine of mean ratings and at least two common raters."""
+def co_rated_neighbors(ratings: DataFrame, k: int = 10, tile_size: int = 500_000) -> DataFrame:
+    """For each wine, the k others with the highest cosine of mean ratings and at least two common raters.
+
+    ``tile_size`` is the number of ratings that a task should multiply at once.
+    """
     values = materialize(usable(ratings).groupBy("user_id", "item_id").agg(F.avg("rating").alias("value")))
     users = values.groupBy("user_id").agg(F.count("*").alias("n_wines"))
     users = stage(users.withColumn("user", F.monotonically_increasing_id()))
@@ -41,50 +60,110 @@ def co_rated_neighbors(ratings: DataFrame, k: int = 10, piece_size: int = 2048)
         (F.col("busiest.value") / F.col("length")).alias("owner_value"),
     )
     wines = stage(number_rows(wines, ["item_id"], "wine"))
-    entries = lookup_join(values, wines, "item_id", spread_by="user", how="inner")
-    pairs = _cosines(entries.withColumn("value", F.col("value") / F.col("length")), piece_size)
+    entries = lookup_join(values.where(F.col("n_wines") > 1), wines, "item_id", spread_by="user", how="inner")
+    entries = entries.withColumn("value", F.col("value") / F.col("length"))
 
-    directions = F.array(
-        F.struct(F.col("low").alias("wine"), F.col("high").alias("neighbor")),
-        F.struct(F.col("high").alias("wine"), F.col("low").alias("neighbor")),
+    cells = _multiply_tiles(entries, _block_count(users, tile_size), tile_size, k)
+    pairs = cells.groupBy("wine", "neighbor").agg(
+        (F.sum("found") + F.max("skipped")).alias("cosine"),
+        (F.sum("n_found") + (F.max("skipped") > 0).cast("long")).alias("n_common"),
     )
-    directed = pairs.select(F.inline(directions), "cosine", "n_common")
-    best = materialize(top_per_group(directed, ["wine"], [comparable(F.col("cosine")).desc(), "neighbor"], k))
+    pairs = pairs.where(F.col("n_common") >= MIN_COMMON_RATERS)
+    best = materialize(top_per_group(pairs, ["wine"], [comparable(F.col("cosine")).desc(), "neighbor"], k))
     names = wines.select("wine", "item_id")
     named = lookup_join(best, names.toDF("neighbor", "neighbor_id"), "neighbor", spread_by="wine").join(names, "wine")
     return named.select("item_id", "rank_no", "neighbor_id", "cosine", "n_common")
 
 
-def _cosines(entries: DataFrame, piece_size: int) -> DataFrame:
-    """One row per qualifying pair of wine numbers, ``low`` < ``high``."""
-    piece = F.pmod(F.xxhash64("wine"), F.ceil(F.col("n_wines") / piece_size)).alias("piece")
+def _block_count(users: DataFrame, tile_size: int) -> int:
+    """The fewest blocks that occupy the cores and keep the average tile within its size."""
+    fewest = math.ceil(2 * math.sqrt(users.sparkSession.sparkContext.defaultParallelism))
+    choices = [math.ceil(fewest * 1.5**step) for step in range(32)]
+    shuffled = users.agg(*(F.sum(F.col("n_wines") * F.least("n_wines", F.lit(float(n)))) for n in choices)).first()
+    return next(n for n, n_copies in zip(choices, shuffled, strict=True) if (n_copies or 0) <= tile_size * n * n / 2)
+
+
+def _multiply_tiles(entries: DataFrame, n_blocks: int, tile_size: int, k: int) -> DataFrame:
+    """Send each piece of a basket to the tiles in which it meets the basket's pieces, and multiply those."""
+    block = F.pmod(F.xxhash64("wine"), F.lit(n_blocks)).alias("block")
     entry = F.struct("wine", "value", "owner", "owner_value")
-    pieces = materialize(
-        entries.where(F.col("n_wines") > 1).groupBy("user", piece).agg(F.collect_list(entry).alias("all"))
-    )
-    borrowed = pieces.select(
-        "user",
-        F.col("piece").alias("borrowed_piece"),
-        F.filter("all", lambda wine: wine["owner"] != F.col("user")).alias("borrowed"),
-    ).where(F.size("borrowed") > 0)
-
-    a, b = F.col("a"), F.col("b")
-    products = (
-        borrowed.join(pieces, "user")
-        .repartition(task_count(entries.sparkSession), "user", "borrowed_piece", "piece")
-        .withColumn("a", F.explode("borrowed"))
-        .withColumn("b", F.explode("all"))
-        .where((b["owner"] == F.col("user")) | (a["wine"] < b["wine"]))
+    pieces = stage(entries.groupBy("user", block).agg(F.collect_list(entry).alias("entries"), F.count("*").alias("n")))
+    touched = pieces.groupBy("user").agg(F.collect_list("block").alias("touched"))
+    sent = (
+        lookup_join(pieces, touched, "user", spread_by="block", how="inner")
+        .withColumn("other", F.explode("touched"))
+        .where((F.col("other") != F.col("block")) | (F.col("n") > 1))
+        .select(*pieces.columns, (F.least("block", "other") * n_blocks + F.greatest("block", "other")).alias("tile"))
     )
-    low, high = F.least(a["wine"], b["wine"]), F.greatest(a["wine"], b["wine"])
-    sums = products.groupBy(low.alias("low"), high.alias("high")).agg(
-        F.sum(a["value"] * b["value"]).alias("found"),
-        F.count("*").alias("n_found"),
-        F.max(F.when(a["owner"] == b["owner"], a["owner_value"] * b["owner_value"])).alias("skipped"),
+    sizes = sent.groupBy("tile").agg(F.ceil(F.sum("n") / (_OVERSIZE * tile_size)).alias("n_slices"))
+    oversized = stage(sizes.where(F.col("n_slices") > 1))
+    sliced = lookup_join(sent, oversized, "tile", spread_by="user")
+
+    def multiply(keys: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, (tile_no, slice_no) = pa.Table.from_batches(batches), (key.as_py() for key in keys)
+        sides = [_entries_of(tile, block_no) for block_no in set(divmod(tile_no, n_blocks))]
+        for rows, columns in zip(sides, reversed(sides), strict=True):
+            for cells in _products(rows, columns):
+                yield pa.record_batch(_best_cells(cells, k) if slice_no is None else cells)
+
+    return (
+        sliced.select("tile", F.pmod(F.xxhash64("user"), F.col("n_slices")).alias("slice"), "user", "block", "entries")
+        .repartition(task_count(entries.sparkSession, n_blocks**2), "tile", "slice")
+        .groupBy("tile", "slice")
+        .applyInArrow(multiply, _CELL_SCHEMA)
     )
-    return sums.select(
-        "low",
-        "high",
-        (F.col("found") + F.coalesce("skipped", F.lit(0.0))).alias("cosine"),
-        (F.col("n_found") + F.isnotnull("skipped").cast("long")).alias("n_common"),
-    ).where(F.col("n_common") >= MIN_COMMON_RATERS)
+
+
+def _entries_of(tile: pa.Table, block_no: int) -> _Entries:
+    pieces = tile.filter(pc.field("block") == block_no)
+    entries = pa.Table.from_struct_array(pc.list_flatten(pieces["entries"]))
+    users = np.repeat(pieces["user"].to_numpy(), kernels.lengths(pieces["entries"]))
+    return {"user": users, **{name: entries[name].to_numpy() for name in entries.column_names}}
+
+
+def _products(rows: _Entries, columns: _Entries) -> Iterator[_Entries]:
+    """The non-zero cells between two blocks, by wine and neighbor, a few wines at a time."""
+    rows = _take(rows, np.lexsort((rows["user"], rows["wine"])))
+    columns = _take(columns, np.lexsort((columns["wine"], columns["owner"] == columns["user"], columns["user"])))
+    # In a user's run of columns the borrowed wines come first. An own wine meets only those.
+    firsts, ends = (np.searchsorted(columns["user"], rows["user"], side) for side in ("left", "right"))
+    borrowed_before = np.append(0, np.cumsum(columns["owner"] != columns["user"]))
+    n_partners = np.where(rows["owner"] == rows["user"], borrowed_before[ends] - borrowed_before[firsts], ends - firsts)
+
+    row_numbers, column_numbers = (np.unique(side["wine"], return_inverse=True)[1] for side in (rows, columns))
+    wine_starts = _run_starts(row_numbers)
+    cuts = wine_starts[_run_starts((np.cumsum(n_partners) - n_partners)[wine_starts] // _PRODUCTS_AT_ONCE)]
+    for first, end in itertools.pairwise([*cuts, len(n_partners)]):
+        ours = np.repeat(np.arange(first, end), n_partners[first:end])
+        theirs = kernels.ranges(firsts[first:end], n_partners[first:end])
+        cell_keys = row_numbers[ours] << 32 | column_numbers[theirs]
+        order = np.argsort(cell_keys, kind="stable")
+        ours, theirs, starts = ours[order], theirs[order], _run_starts(cell_keys[order])
+        row, column = ours[starts], theirs[starts]
+        share_owner = rows["owner"][row] == columns["owner"][column]
+        cells = {
+            "wine": rows["wine"][row],
+            "neighbor": columns["wine"][column],
+            "found": np.add.reduceat(rows["value"][ours] * columns["value"][theirs], starts),
+            "n_found": np.diff(starts, append=len(order)),
+            "skipped": share_owner * rows["owner_value"][row] * columns["owner_value"][column],
+        }
+        is_other = cells["wine"] != cells["neighbor"]
+        yield cells if is_other.all() else _take(cells, np.flatnonzero(is_other))
+
+
+def _best_cells(cells: _Entries, k: int) -> _Entries:
+    """Each wine's k best qualifying cells, in the order that the final ranking uses."""
+    qualifying = np.flatnonzero(cells["n_found"] + (cells["skipped"] > 0) >= MIN_COMMON_RATERS)
+    cosines, wines = (cells["found"] + cells["skipped"])[qualifying], cells["wine"][qualifying]
+    ranked = qualifying[np.lexsort((-cosines.round(DECIMALS), wines))]
+    starts = _run_starts(wines)
+    return _take(cells, ranked[kernels.ranges(starts, np.diff(starts, append=len(wines)).clip(max=k))])
+
+
+def _run_starts(ascending: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(ascending, prepend=-1))
+
+
+def _take(entries: _Entries, places: np.ndarray) -> _Entries:
+    return {name: values[places] for name, values in entries.items()}
