@@ -1,4 +1,4 @@
-"""Approximate nearest neighbors by cosine, with work in proportion to the number of vectors.
+"""Approximate nearest neighbors of sparse, non-negative vectors, with work in proportion to their number.
 
 Vectors that are alike share heavy features. Each vector is filed under its few heaviest, the
 filings are sorted by that feature and then by the vector's other heavy ones, and the sorted order
@@ -6,7 +6,8 @@ is cut into blocks of equal size. True cosines are computed within each block. A
 a mass of identical vectors just fills more blocks.
 
 The quality is measured against the exact neighbors of a few probe vectors, and the search is
-repeated with twice as many filings while it falls short.
+repeated with more filings, and then with larger blocks, while it falls short. It fails rather than
+return lists that it has measured as too poor.
 """
 
 import logging
@@ -14,71 +15,51 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellarflow import kernels
 from cellarflow.functions.stars import comparable
 from cellarflow.operators.ranking import number_rows, top_per_group
-from cellarflow.session import run_together, task_count
+from cellarflow.session import task_count
 from cellarflow.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-_FILINGS = (4, 8, 16, 32, 64)
+# Filings per vector and multiples of the block size, in the order in which they are tried.
+_WIDTHS = ((4, 1), (8, 1), (16, 1), (32, 2), (64, 4), (128, 8), (256, 16))
 _FILINGS_PER_TASK = 50_000
 _SORT_FEATURES = 3
 _N_PROBES = 200
 
 
-def unit_vectors(table: DataFrame, row_id: Column, dense: Column) -> DataFrame:
-    """Dense arrays in the form that ``nearest_neighbors`` takes. A zero vector has no direction and no row."""
-    length = F.sqrt(F.aggregate(dense, F.lit(0.0), lambda total, value: total + value.cast("double") * value))
-    return (
-        table.withColumn("_length", length)
-        .where(F.col("_length") > 0)
-        .select(
-            row_id.alias("id"),
-            F.sequence(F.lit(0), F.size(dense) - 1).alias("indices"),
-            F.zip_with(dense, F.array_repeat("_length", F.size(dense)), lambda value, by: value / by).alias("values"),
-        )
-    )
-
-
-def nearest_neighbors(vectors: DataFrame, k: int, quality: float = 0.92, block_size: int = 256) -> DataFrame:
+def nearest_neighbors(
+    vectors: DataFrame, k: int, quality: float = 0.92, coverage: float = 0.98, block_size: int = 256
+) -> DataFrame:
     """Up to k others with positive cosine for each unit vector of (``id``, ``indices``, ``values``).
 
-    ``quality`` is the wanted sum of the listed cosines as a share of the best possible sum.
+    ``quality`` is the wanted sum of the listed cosines as a share of the best possible sum, and
+    ``coverage`` the wanted share of vectors with a list among those that have any neighbor.
     """
     vectors = materialize(vectors).where(F.size("indices") > 0)
     probes = vectors.orderBy(F.xxhash64("id"), "id").limit(_N_PROBES).toArrow()
     is_probe, n_vectors = F.col("id").isin(probes["id"].to_pylist()), vectors.count()
-
-    def attempt(n_filings: int) -> tuple[DataFrame, float]:
+    best_sum, n_listable = _totals(_exact(vectors, probes, k, block_size))
+    for n_filings, enlargement in _WIDTHS:
         n_tasks = task_count(vectors.sparkSession, n_vectors * n_filings / _FILINGS_PER_TASK)
-        found = materialize(_search(vectors, k, n_filings, block_size, n_tasks))
-        return found, _cosine_sum(found.where(is_probe))
-
-    best_possible, (neighbors, achieved) = run_together(
-        vectors.sparkSession, lambda: _cosine_sum(_exact(vectors, probes, k, block_size)), lambda: attempt(_FILINGS[0])
-    )
-    for n_filings in _FILINGS[1:]:
-        if achieved < quality * best_possible:
-            neighbors, achieved = attempt(n_filings)
-    level = logging.WARNING if achieved < quality * best_possible else logging.INFO
-    logger.log(level, "The probes' neighbors have a cosine sum of %.1f, of a possible %.1f.", achieved, best_possible)
-    return neighbors.select("id", "rank_no", "neighbor_id", "cosine")
+        found = materialize(_search(vectors, k, n_filings, block_size * enlargement, n_tasks))
+        cosine_sum, n_listed = _totals(found.where(is_probe))
+        outcome = f"{n_listed} of {n_listable} probes have a list, with a cosine sum of {cosine_sum:g} of {best_sum:g}."
+        logger.info(outcome)
+        if cosine_sum >= quality * best_sum and n_listed >= coverage * n_listable:
+            return found.select("id", "rank_no", "neighbor_id", "cosine")
+    raise RuntimeError(f"Even the widest search falls short: {outcome}")
 
 
 def _search(vectors: DataFrame, k: int, n_filings: int, block_size: int, n_tasks: int) -> DataFrame:
-    # A feature with a negative value is a different thing to share than with a positive one.
-    signed = F.zip_with(
-        "indices",
-        "values",
-        lambda index, value: F.struct(-F.abs(value), F.when(value < 0, -index - 1).otherwise(index).alias("feature")),
-    )
-    filings = vectors.select("id", F.slice(F.sort_array(signed), 1, n_filings)["feature"].alias("heaviest"))
+    weighed = F.zip_with("indices", "values", lambda index, value: F.struct(-value, index.alias("feature")))
+    filings = vectors.select("id", F.slice(F.sort_array(weighed), 1, n_filings)["feature"].alias("heaviest"))
     filings = filings.withColumn("feature", F.explode_outer("heaviest")).select(
         "id", "feature", F.slice(F.array_remove("heaviest", F.col("feature")), 1, _SORT_FEATURES).alias("others")
     )
@@ -127,8 +108,9 @@ def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     return top_per_group(pairs, ["id"], [comparable(F.col("cosine")).desc(), "neighbor_id"], k)
 
 
-def _cosine_sum(pairs: DataFrame) -> float:
-    return pairs.agg(F.sum("cosine")).first()[0] or 0.0
+def _totals(lists: DataFrame) -> tuple[float, int]:
+    """The sum of the cosines, and the number of lists."""
+    return lists.agg(F.coalesce(F.sum("cosine"), F.lit(0.0)), F.count_if(F.col("rank_no") == 1)).first()
 
 
 def _pair_schema(vectors: DataFrame) -> StructType:

@@ -1,12 +1,14 @@
 """The collaborative model: fitting, evaluating and using it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellarflow import presets
-from cellarflow.models import collaborative, validation
+from cellarflow.models import collaborative, updating, validation
 from cellarflow.models.top_wines import top_wines
-from cellarflow.operators import co_ratings, neighbors, ratings
+from cellarflow.operators import co_ratings, ratings
+from cellarflow.operators.dense_neighbors import dense_neighbors
 from cellarflow.operators.evaluation import regression_errors
 from cellarflow.plans.inputs import Inputs
 from cellarflow.workspace import new_folder
@@ -50,9 +52,26 @@ def factorization_holdout_metrics(spark: SparkSession, data_dir: str, output: st
     return validation.holdout_errors(Inputs(spark, data_dir).rating_rows, output or new_folder(spark, "holdout"))
 
 
-def tune_factorization(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Validation errors by factor count, regularization and passes; the winner is refitted and stored."""
-    return validation.tune(Inputs(spark, data_dir).rating_rows, output or new_folder(spark, "model"))
+def tune_factorization(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    factor_counts: Sequence[int] = validation.FACTOR_COUNTS,
+    regularizations: Sequence[float] = validation.REGULARIZATIONS,
+    pass_limits: Sequence[int] = validation.PASS_LIMITS,
+) -> DataFrame:
+    """Validation errors by factor count, regularization and pass limit; the winner is refitted and stored."""
+    grid = factor_counts, regularizations, pass_limits
+    return validation.tune(Inputs(spark, data_dir).rating_rows, output or new_folder(spark, "model"), *grid)
+
+
+def update_factorization(
+    spark: SparkSession, data_dir: str, stored: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Fold the feed into a ``stored`` model, refitting only whom it names; the result is stored and returned."""
+    data, output = Inputs(spark, data_dir), output or new_folder(spark, "model")
+    model = updating.update_model(stored or data.fitted_model_path, data.ratings, data.rating_feed, output)
+    return updating.with_event_counts(model.parameters(), updating.absorbed_events(spark, output))
 
 
 def factorization_score_feed(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
@@ -70,11 +89,13 @@ def factorization_top_wines(
     return top_wines(data.rating_model(stored), data.rating_rows, data.listings, n)
 
 
-def factor_neighbors(spark: SparkSession, data_dir: str, k: int = 10, stored: str | None = None) -> DataFrame:
-    """For every wine, k wines whose factors point the same way, whether or not they share a rater."""
+def factor_neighbors(
+    spark: SparkSession, data_dir: str, k: int = 10, stored: str | None = None, recall: float = 0.95
+) -> DataFrame:
+    """For every wine, the k wines whose factors point most the same way, whether or not they share a rater."""
     wines = Inputs(spark, data_dir).rating_model(stored).sides["item"]
-    vectors = neighbors.unit_vectors(wines, F.col("entity_id"), F.col("factors"))
-    return neighbors.nearest_neighbors(vectors, k, quality=0.85).withColumnRenamed("id", "item_id")
+    vectors = wines.select("entity_id", "factors").toDF("id", "vector")
+    return dense_neighbors(vectors, k, recall).withColumnRenamed("id", "item_id")
 
 
 def co_rated_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -60,6 +60,14 @@ def test_a_mass_of_identical_vectors_all_get_neighbors(spark):
     assert count == 3000 * 5 and mean > 0.98
 
 
+def test_a_search_that_stays_short_of_its_quality_fails(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "_WIDTHS", ((1, 1), (2, 1)))
+    indices = F.array(F.col("id"), F.col("id") + 100, F.col("id") % 10 + 200).cast("array<int>")
+    vectors = spark.range(100).select("id", indices.alias("indices"), F.lit([0.8, 0.48, 0.36]).alias("values"))
+    with pytest.raises(RuntimeError, match="0 of 100 probes have a list"):
+        neighbors.nearest_neighbors(vectors, 5, block_size=4)
+
+
 def test_heavy_hitters_keep_their_error_bound_with_few_counters(spark, table):
     rng = np.random.default_rng(0)
     rows = [[f"t{number}" for number in rng.zipf(1.3, 20)] for _ in range(2000)] + [[]]
