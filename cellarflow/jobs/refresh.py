@@ -94,6 +94,11 @@ def published_lists(spark: SparkSession, work_folder: str) -> DataFrame:
     return stage_output(spark, work_folder, STAGES[-1].name).read()
 
 
+def stored_scorer(spark: SparkSession, work_folder: str) -> patterns.PatternScorer:
+    """The pattern scores of the last refresh."""
+    return patterns.PatternScorer.from_table(stage_output(spark, work_folder, "pattern_scores").read())
+
+
 def _file_fingerprint(spark: SparkSession, path: str) -> str:
     """Changes when a file under the path is added, removed or rewritten. No file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

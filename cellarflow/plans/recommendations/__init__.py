@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarflow import presets
+from cellarflow.jobs import refresh
 from cellarflow.jobs.reporting import report
 from cellarflow.models.forest import ForestStudy, load_scorer
 from cellarflow.models.patterns import PatternScorer
 from cellarflow.models.top_wines import top_wines
 from cellarflow.operators import recommend
+from cellarflow.operators.backtest import Backtest
 from cellarflow.operators.ratings import look_up_persona
 from cellarflow.operators.recommend import Shortlist
 from cellarflow.operators.unrated import unrated_listings
@@ -23,17 +25,23 @@ def recommend_for_user(
     n: int = presets.LIST_LENGTH,
     persona: recommend.Persona | None = None,
     forest: str | None = None,
+    refreshed: str | None = None,
 ) -> DataFrame:
     """The n reviewed wines that one user is most likely to give four stars or more.
 
     The user's first persona is looked up unless one is given, as for a visitor without ratings.
-    The pattern shares give the scores, unless ``forest`` is the path of a stored one.
+    The scores are those of a stored ``forest``, or the pattern shares kept in the work folder of a
+    refresh (``refreshed``). Given neither, the shares are counted from all ratings.
     """
     data = Inputs(spark, data_dir)
+
+    def scores() -> PatternScorer:
+        if forest:
+            return load_scorer(spark, forest)
+        return refresh.stored_scorer(spark, refreshed) if refreshed else data.scorer
+
     found, scorer = run_together(
-        spark,
-        lambda: look_up_persona(data.ratings, user_id) if persona is None else persona,
-        lambda: data.scorer if forest is None else load_scorer(spark, forest),
+        spark, lambda: look_up_persona(data.ratings, user_id) if persona is None else persona, scores
     )
     return recommend.for_user(data.aligned_reviews, user_id, found, scorer, n)
 
@@ -97,5 +105,27 @@ def blended_recommendations(
     return recommend.blend(shop_picks, review_picks, n)
 
 
+def backtest_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    n: int = presets.LIST_LENGTH,
+    stored: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """How well collaborative, content and merely popular lists foresee what users liked; the lists are stored."""
+    data = Inputs(spark, data_dir)
+    backtest = Backtest(data.ratings, data.rating_feed, data.listings, data.personas)
+    judged = data.personas.join(backtest.users, "user_id", "left_semi")
+    collaborative, content, popular = run_together(
+        spark,
+        lambda: top_wines(data.rating_model(stored), data.rating_rows, data.listings, n),
+        lambda: unrated_listings(judged, data.listings, data.ratings, data.scorer, n),
+        lambda: backtest.popular_lists(n),
+    )
+    by_name = content.withColumnRenamed("wine_name", "item_id")
+    lists = {"collaborative": collaborative, "content": by_name, "popular": popular}
+    return backtest.judge(lists, n, output or new_folder(spark, "backtest"))
+
+
 def _shortlist_and_scorer(data: Inputs, n: int) -> tuple[Shortlist, PatternScorer]:
     return tuple(run_together(data.spark, lambda: Shortlist.of_reviews(data.aligned_reviews, n), lambda: data.scorer))
