@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
@@ -9,9 +10,11 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarflow import presets
-from cellarflow.jobs import ingest, preprocess, refresh
+from cellarflow.jobs import ingest, preprocess, refresh, workflow
 from cellarflow.jobs.create_ratings import create_ratings
 from cellarflow.jobs.train import train_and_recommend
+from cellarflow.models.collaborative import MAX_PASSES, TOLERANCE
+from cellarflow.models.forest import MAX_LOTS
 from cellarflow.plans import (
     catalogs,
     collaborative,
@@ -66,10 +69,16 @@ def _preprocess(spark: SparkSession, **arguments) -> DataFrame:
 
 
 def _recommend(
-    spark: SparkSession, data_dir: str, user_id: str, n: int, forest: str | None, **preferences: str | None
+    spark: SparkSession,
+    data_dir: str,
+    user_id: str,
+    n: int,
+    forest: str | None,
+    refreshed: str | None,
+    **preferences: str | None,
 ) -> DataFrame:
     persona = preferences if any(preferences.values()) else None
-    return recommendations.recommend_for_user(spark, data_dir, user_id, n, persona, forest)
+    return recommendations.recommend_for_user(spark, data_dir, user_id, n, persona, forest, refreshed)
 
 
 def _refresh(spark: SparkSession, data_dir: str, work_folder: str) -> DataFrame:
@@ -77,11 +86,34 @@ def _refresh(spark: SparkSession, data_dir: str, work_folder: str) -> DataFrame:
     return refresh.published_lists(spark, work_folder)
 
 
-def _query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> DataFrame:
-    result = named_queries()[name](spark, data_dir)
+def _query(spark: SparkSession, name: str, data_dir: str, output: str | None, settings: Sequence[str]) -> DataFrame:
+    query = named_queries()[name]
+    result = query(spark, data_dir, **dict(_parse_setting(query, setting) for setting in settings))
     return store(result, output) if output else result
 
 
+def _parse_setting(query: Callable, setting: str) -> tuple[str, object]:
+    """``name=value`` as an argument of a query. Texts are taken as they are, and other values as JSON."""
+    name, _, value = setting.partition("=")
+    parameters = _optional_parameters(query)
+    if name not in parameters:
+        raise SystemExit(f"{query.__name__} has no parameter {name!r}; it has: {', '.join(parameters) or 'none'}.")
+    try:
+        return name, value if parameters[name].annotation in (str, str | None) else json.loads(value)
+    except json.JSONDecodeError:
+        raise SystemExit(f"{name} takes a number, a list or an object in JSON, not {value!r}.") from None
+
+
+def _optional_parameters(function: Callable) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(function).parameters
+    return {name: parameter for name, parameter in parameters.items() if parameter.default is not parameter.empty}
+
+
+def _menu_entry(name: str, function: Callable) -> str:
+    parameters = "".join(f" [{parameter}]" for parameter in _optional_parameters(function))
+    return f"{name}{parameters}\n    {function.__doc__.splitlines()[0]}"
+
+
 def _stream(spark: SparkSession, name: str, data_dir: str, inbox: str, work_folder: str, follow: bool) -> None:
     writer = _functions_of(streams)[name](spark, data_dir, inbox, work_folder)
     if follow:
@@ -110,33 +142,46 @@ def _parser() -> argparse.ArgumentParser:
         options.formatter_class = argparse.ArgumentDefaultsHelpFormatter
         if menu:
             options.formatter_class = argparse.RawDescriptionHelpFormatter
-            options.epilog = "\n".join(f"{key}\n    {entry.__doc__.splitlines()[0]}" for key, entry in menu.items())
+            options.epilog = "\n".join(_menu_entry(key, entry) for key, entry in menu.items())
             options.add_argument("name", choices=menu, metavar="name", help="one of those listed below")
         for path in paths:
             options.add_argument(path, help=_PATHS[path])
         return options.add_argument
 
-    option = add("create-ratings", create_ratings, "derive a rating file from the shop", "shop_path", "output_path")
-    option("--users", dest="n_users", type=int, default=presets.USER_COUNT, help="users to draw")
-    option("--persona-weight", type=float, default=presets.PERSONA_WEIGHT, help="influence of the user's fit")
-    option("--noise", type=float, default=presets.RATING_NOISE, help="standard deviation, in stars")
-    option("--quota-factor", type=float, default=presets.QUOTA_FACTOR, help="raters per listed rating")
-    option("--seed", type=int, default=presets.SEED, help="seed of all draws")
+    run_paths = "shop_path", "reviews_path", "output_folder"
+    run = add("run", workflow.run_workflow, "create ratings, preprocess and train in one go", *run_paths)
+    answer = add("answer", workflow.answer_request, "recommend to a user from what run stored", "output_folder")
+
+    create = add("create-ratings", create_ratings, "derive a rating file from the shop", "shop_path", "output_path")
+    for option in (create, run):
+        option("--users", dest="n_users", type=int, default=presets.USER_COUNT, help="users to draw")
+        option("--persona-weight", type=float, default=presets.PERSONA_WEIGHT, help="influence of the user's fit")
+        option("--noise", type=float, default=presets.RATING_NOISE, help="standard deviation, in stars")
+        option("--quota-factor", type=float, default=presets.QUOTA_FACTOR, help="raters per listed rating")
 
     raw_files = "shop_path", "reviews_path", "ratings_path"
     for option in (
         add("preprocess", _preprocess, "clean, align and profile the raw files", *raw_files, "output_folder"),
         add("load", ingest.load_tables, "convert the raw files to the Parquet input tables", *raw_files, "data_dir"),
+        run,
     ):
         option("--stop-words", help="text file with one word per line, in place of Spark's English list")
 
     train_paths = "ratings_path", "prepared_folder", "output_folder"
     train = add("train", train_and_recommend, "train and evaluate both models, and recommend to a user", *train_paths)
     recommend = add("recommend", _recommend, "recommend to a user or a persona", "data_dir")
-    for option in (train, recommend):
+    for option in (create, train, run):
+        option("--seed", type=int, default=presets.SEED, help="seed of all draws")
+    for option in (train, run):
+        option("--max-passes", type=int, default=MAX_PASSES, help="most passes of the factorization")
+        option("--tolerance", type=float, default=TOLERANCE, help="relative gain of a pass at which it has converged")
+        option("--max-lots", type=int, default=MAX_LOTS, help="most lots of equal rows for the forest's bootstrap")
+    for option in (train, recommend, answer):
         option("--user", dest="user_id", default=presets.EXAMPLE_USER, help="whom to recommend to")
-        option("-n", type=int, default=presets.LIST_LENGTH, help="length of the list")
+    for option in (train, recommend, answer, run):
+        option("-n", type=int, default=presets.LIST_LENGTH, help="length of a list")
     recommend("--forest", help="a stored forest to score with, in place of the pattern shares")
+    recommend("--refreshed", help="the work folder of refresh, to reuse its pattern shares")
     for facet in presets.FACETS:
         recommend(f"--{facet.name}", dest=facet.preference, choices=facet.values, help="part of a persona to use")
 
@@ -144,6 +189,14 @@ def _parser() -> argparse.ArgumentParser:
 
     option = add("query", _query, "run a ready-made query", "data_dir", menu=named_queries())
     option("--output", help="Parquet folder for the whole result")
+    option(
+        "--set",
+        dest="settings",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the query; its own 'output' names the folder for what it stores, 'stored' one to load",
+    )
 
     stream_paths = "data_dir", "inbox", "work_folder"
     option = add("stream", _stream, "process the files that have arrived", *stream_paths, menu=_functions_of(streams))

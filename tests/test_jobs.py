@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from cellarflow import cli
-from cellarflow.jobs import preprocess, refresh
+from cellarflow.jobs import preprocess, refresh, workflow
 from cellarflow.plans.recommendations import recommend_for_user
 from cellarflow.plans.sql import definition, with_definitions
 from cellarflow.sources import csv_files, schemas
@@ -66,9 +66,11 @@ def test_prepared_files_equal_their_definitions(spark, folder):
 
 def test_training_reports_both_models_and_recommends_by_the_forest(spark, folder, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "cellarflow"):
-        cli.main(
-            ["train", f"{folder}/ratings", f"{folder}/prepared", str(tmp_path), "--user", "user_7", "-n", "4"], spark
-        )
+        options = "--user user_7 -n 4 --max-passes 2 --tolerance 0 --max-lots 64".split()
+        cli.main(["train", f"{folder}/ratings", f"{folder}/prepared", str(tmp_path), *options], spark)
+    assert "took 2 of at most 2 passes" in caplog.text
+    shapes = pd.read_parquet(tmp_path / "reports" / "input_shapes").set_index("dataset")
+    assert len(shapes) == 3 and shapes.n_rows.ratings == len(read_records(folder / "ratings"))
     for name in ("factorization_errors", "classification_report", "confusion_matrix", "list_against_persona"):
         assert name in caplog.text and len(pd.read_parquet(tmp_path / "reports" / name)) >= 3
     statement = """
@@ -92,6 +94,44 @@ def test_queries_and_persona_lists_from_the_command_line(spark, folder, tmp_path
     assert capsys.readouterr().out.count("visitor") == 2
 
 
+def test_a_model_stored_by_one_query_is_used_by_the_next(spark, odd_dir, tmp_path):
+    grid = ["--set=factor_counts=[2]", "--set=regularizations=[0.05]", "--set=pass_limits=[1]"]
+    cli.main(["query", "tune_factorization", odd_dir, f"--set=output={tmp_path}/model", *grid], spark)
+    feed_only = odd_tables.write(tmp_path, {"rating_feed": odd_tables.build()["rating_feed"]})
+    options = [f"--set=stored={tmp_path}/model", f"--output={tmp_path}/scored"]
+    cli.main(["query", "factorization_score_feed", feed_only, *options], spark)
+    scored = pd.read_parquet(tmp_path / "scored")
+    assert scored.known_user.mean() > 0.9 and scored.prediction.between(1, 5).all()
+    for setting, complaint in ("colour=red", "has no parameter"), ("k=many", "JSON"):
+        with pytest.raises(SystemExit, match=complaint):
+            cli.main(["query", "search_descriptions", odd_dir, "--set", setting], spark)
+
+
+def test_the_whole_workflow_and_a_later_request(spark, folder, tmp_path):
+    options = f"--users 25 --quota-factor 0.02 --max-passes 1 --stop-words {folder}/stop.txt".split()
+    cli.main(["run", f"{folder}/shop.csv", f"{folder}/reviews.csv", str(tmp_path), *options], spark)
+    created, again = (pd.DataFrame(read_records(root / "ratings")).value_counts() for root in (folder, tmp_path))
+    assert created.to_dict() == again.to_dict()
+    paths = pd.read_parquet(tmp_path / "reports" / "outputs").path
+    assert len(paths) == 9 and all(Path(path).is_dir() for path in paths)
+
+    statement = """
+        SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY f.score DESC, review_id) AS place,
+               review_id, f.score AS recommend_score
+        FROM ranked_reviews JOIN numbered_personas USING (persona)
+        JOIN reported f USING (country_match, color_match, price_match, abv_match)
+        QUALIFY place <= 10
+    """
+    reported = spark.read.parquet(f"{tmp_path}/models/reports/pattern_scores")
+    expected = run_sql(f"{folder}/tables", with_definitions(statement), reported=reported)
+    lists = spark.read.parquet(f"{tmp_path}/lists").withColumnRenamed("rank_no", "place")
+    assert_same_rows(lists.select(expected.column_names), expected)
+
+    by_forest = recommend_for_user(spark, f"{folder}/tables", "user_7", 15, forest=f"{tmp_path}/models/content/forest")
+    assert_same_rows(workflow.answer_request(spark, str(tmp_path), "user_7", 15), by_forest)
+    assert workflow.answer_request(spark, str(tmp_path), "nobody").isEmpty()
+
+
 def test_a_stream_from_the_command_line(spark, folder, tmp_path):
     tables = f"{folder}/tables"
     cli.main(["stream", "variety_bridge", tables, f"{tables}/shop_lines.parquet", str(tmp_path)], spark)
@@ -118,6 +158,13 @@ def test_refresh_resumes_and_redoes_only_what_changed(spark, tmp_path):
     assert_same_rows(refresh.published_lists(spark, work), run_sql(data, with_definitions(statement)))
     assert refresh.refresh(spark, data, work) == []
 
+    (tmp_path / "unrated").mkdir()
+    unrated, persona = odd_tables.write(tmp_path / "unrated", {**rows, "wine_ratings": []}), {"persona_price": "low"}
+    assert_same_rows(
+        recommend_for_user(spark, unrated, persona=persona, refreshed=work),
+        recommend_for_user(spark, data, persona=persona),
+    )
+
     odd_tables.write_table(tmp_path, "wine_reviews", [])
     assert refresh.refresh(spark, data, work) == ["aligned_reviews", "recommendations", "published_lists"]
     assert refresh.published_lists(spark, work).drop("user_id").distinct().collect() == [([], None)]
