@@ -1,26 +1,35 @@
 """Every ready-made query against its SQL definition, and the plans that they run with."""
 
+import re
+
 import pytest
 
 from cellarflow.cli import named_queries
 from cellarflow.plans import sql
-from tests.support import NO_BROADCAST, assert_same_rows, run_all, run_sql, settings
+from tests.support import NO_BROADCAST, assert_same_rows, plan_of, run_all, run_sql, settings, stored_tables
 
 QUERIES = named_queries()
 DEFINED = {name: query for name, query in QUERIES.items() if name in sql.names()}
-UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+UNWANTED_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 # The queries without SQL that have rows even when the tables have none.
 FIXED_SIZES = {
     "factorization_holdout_metrics": 3,
-    "tune_factorization": 8,
+    "tune_factorization": 12,
+    "backtest_recommendations": 3,
     "forest_pattern_probabilities": 16,
     "forest_confusion_matrix": 25,
 }
 
 
 @pytest.fixture(scope="module")
-def on_sample(spark, sample_dir):
-    return run_all(spark, DEFINED, sample_dir)
+def sample_run(spark, sample_dir):
+    with stored_tables(spark) as steps:
+        return run_all(spark, QUERIES, sample_dir), steps
+
+
+@pytest.fixture(scope="module")
+def on_sample(sample_run):
+    return sample_run[0]
 
 
 @pytest.fixture(scope="module")
@@ -35,12 +44,26 @@ def on_nothing(spark, empty_dir):
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_sql_on_sample_data(on_sample, sample_dir, name, capsys):
+def test_query_equals_its_sql_on_sample_data(on_sample, sample_dir, name):
+    assert_same_rows(on_sample[name].result().rows, run_sql(sample_dir, sql.definition(name)))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_gives_rows_on_sample_data_without_unwanted_steps(on_sample, name):
     table, rows = on_sample[name].result()
-    assert_same_rows(rows, run_sql(sample_dir, sql.definition(name)))
-    table.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in UNWANTED_STEPS if step in plan]
+    assert len(rows) and not UNWANTED_STEPS.search(plan_of(table))
+
+
+def test_no_intermediate_table_has_unwanted_steps(sample_run):
+    _, steps = sample_run
+    assert len(steps) > len(QUERIES) and not [plan for plan in map(plan_of, steps) if UNWANTED_STEPS.search(plan)]
+
+
+def test_the_best_regularization_lies_inside_the_default_grid(on_sample):
+    trials = on_sample["tune_factorization"].result().rows.to_pandas()
+    (best,) = trials.regularization[trials.is_best]
+    assert trials.regularization.min() < best < trials.regularization.max()
+    assert trials.regularization.max() >= 10 * trials.regularization.min() and trials.max_passes.max() == 30
 
 
 @pytest.mark.parametrize("name", DEFINED)
