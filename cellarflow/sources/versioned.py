@@ -42,6 +42,9 @@ class VersionedTable:
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is one. It is found by bisection, however long the history."""
+        files, flat_markers = locate(self.spark, f"{self.path}/_commits/00000001-*")
+        if not self.version(1) and files.globStatus(flat_markers):
+            raise ValueError(f"The table at {self.path} was written by version 0.1; build it again in a new folder.")
         beyond = 1
         while self.version(beyond):
             beyond *= 2
