@@ -6,6 +6,7 @@ The scan is tolerant and linear: stray end tags are skipped, and whatever is lef
 import html
 import re
 from collections import Counter
+from itertools import groupby
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -39,15 +40,20 @@ _NOISE_WORDS = frozenset(
 )
 # Class names that tell a state or a topic, like has-sidebar or tag-social, rather than what an element is.
 _INCIDENTAL = ("has-", "no-", "with-", "is-", "tag-", "category-")
+# This many links with no word between them are a menu, whatever their markup says.
+_MENU_LINKS = 3
+_WORD_CHARACTER = re.compile(r"\w")
+# Deeper containers share their ancestor's path.
 _DEEPEST_PATH = 32
 
 
 class Block(NamedTuple):
-    """``path`` reads like ``/div.page/article/``. ``n_prose`` counts the characters outside links."""
+    """``path`` reads like ``/div.page/article/``. ``n_prose`` counts the characters outside links, if any is a word."""
 
     path: str
     text: str
     n_prose: int
+    n_links: int
     is_title: bool
 
 
@@ -71,25 +77,32 @@ def read_blocks(page: str) -> list[Block]:
             reader.open(found["tag"].lower(), found["attributes"])
     reader.add_text(page[position:])
     reader.end_block()
-    return reader.blocks
+    runs = (list(run) for _, run in groupby(reader.blocks, lambda block: block.n_links > 0 and not block.n_prose))
+    return [block for run in runs if not _is_menu(run) for block in run]
+
+
+def _is_menu(run: list[Block]) -> bool:
+    return not any(block.n_prose for block in run) and sum(block.n_links for block in run) >= _MENU_LINKS
 
 
 class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
         self._stack, self._n_open = [_Element()], Counter()
-        self._texts, self._n_linked = [], 0
+        self._texts, self._unlinked, self._n_links = [], [], 0
 
     def add_text(self, text: str) -> None:
         if not self._stack[-1].in_noise:
             self._texts.append(html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
-            self._n_linked += len(self._texts[-1]) if self._n_open["a"] else 0
+            if not self._n_open["a"]:
+                self._unlinked.append(self._texts[-1])
 
     def end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
-            within = self._stack[-1]
-            self.blocks.append(Block(within.path, text, max(len(text) - self._n_linked, 0), within.block_tag == "h1"))
-        self._texts, self._n_linked = [], 0
+            prose = text if len(self._unlinked) == len(self._texts) else " ".join("".join(self._unlinked).split())
+            n_prose, within = len(prose) if _WORD_CHARACTER.search(prose) else 0, self._stack[-1]
+            self.blocks.append(Block(within.path, text, n_prose, self._n_links, within.block_tag == "h1"))
+        self._texts, self._unlinked, self._n_links = [], [], 0
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -108,6 +121,7 @@ class _Reader:
         in_noise = tag != "main" and (in_noise or is_noise or tag in _NOISE)
         self._stack.append(_Element(tag, path, tag if tag in _BLOCKS else block_tag, in_noise))
         self._n_open[tag] += 1
+        self._n_links += tag == "a" and not in_noise
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:

@@ -25,7 +25,9 @@ PAGES = "page_id long, url string, html string"
         ('<form><div class="sidebar-layout"><main>yes</main>no</div></form>', ["yes"]),
         ('<b><div class="ad">no</b>no</div>yes<svg/>!<svg><text>no</text></svg>', ["yes!"]),
         ('<ul><li class="ad">no<li>yes</ul><p>cut <a href="x', ["yes", "cut"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("<p>a<ul><li><a>no</a> | <a>no</a><li><a>no</a></ul><p>b<p><a>c</a><p>***", ["a", "b", "c", "***"]),
+        ("<p><a>a</a>, <a>b</a> and <a>c</a>", ["a, b and c"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000 + "<!--" * 50_000, ["deep"]),
     ],
     ids=lambda value: str(value)[:20],
@@ -62,6 +64,7 @@ def test_the_host_outvotes_a_misleading_page(table, no_broadcast):
 def test_odd_rows_and_clashing_columns(table):
     long = "<article>" + "<p>line</p>" * 50_000
     rows = [(1, None, None), (2, "", ""), (3, "no url", "<nav>menu</nav>"), (None, "http://a.example", "text")] * 2
-    pages = table(f"{PAGES}, host int, winners int, text int", *((*row, 1, None, 3) for row in [*rows, (4, "//", long)]))
+    rows.append((4, "//", long))
+    pages = table(f"{PAGES}, host int, winners int, text int", *((*row, 1, None, 3) for row in rows))
     found = sorted((row.page_id or 0, row.text) for row in extract_main_text(pages).collect())
     assert found == sorted([(0, "text"), (1, ""), (2, ""), (3, "")] * 2 + [(4, "\n".join(["line"] * 50_000))])
