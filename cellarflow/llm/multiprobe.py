@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarflow import kernels
 from cellarflow.llm.vectors import TILE_VALUES, as_matrix, best_others, finite_vectors, lowest, search_in_tiles
 
 logger = logging.getLogger(__name__)
@@ -114,13 +115,12 @@ def approximate_neighbors(
         keys = np.concatenate([tables.locate(part)[0].ravel() for part in parts])
         members = np.argsort(keys) // hashing.n_tables
         buckets, sizes = np.unique(keys, return_counts=True)
-        ends = np.cumsum(sizes)
+        firsts = np.cumsum(sizes) - sizes
         for query in block.astype(np.float64):
             probes = np.sort(tables.probes(query))
             at = np.searchsorted(buckets, probes).clip(max=len(buckets) - 1)
             hit = at[buckets[at] == probes]
-            entries = np.repeat(ends[hit] - np.cumsum(sizes[hit]), sizes[hit]) + np.arange(sizes[hit].sum())
-            candidates = np.flatnonzero(np.bincount(members[entries]))
+            candidates = np.flatnonzero(np.bincount(members[kernels.ranges(firsts[hit], sizes[hit])]))
             # A query far from everything hits too few rows to fill its list, and reads the shard instead.
             yield _nearest(matrix, candidates if len(candidates) > k else np.arange(len(matrix)), query, k + 1)
 

@@ -28,7 +28,7 @@ def finite_vectors(table: DataFrame) -> DataFrame:
 
 def as_matrix(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The ascending ids and the vectors of a table of one dimension. A repeated id keeps its smallest vector."""
-    ids, matrix = table["vec_id"].to_numpy(), kernels.flat(table["embedding"]).reshape(len(table), -1)
+    ids, matrix = table["vec_id"].to_numpy(), kernels.matrix(table["embedding"])
     order = np.lexsort(matrix.T[::-1]) if len(np.unique(ids)) < len(ids) else np.arange(len(ids))
     ids, firsts = np.unique(ids[order], return_index=True)
     return ids, matrix[order[firsts]]

@@ -29,10 +29,6 @@ def write_corpus(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
-def plan_of(table: DataFrame) -> str:
-    return table._jdf.queryExecution().executedPlan().toString()
-
-
 def plain_spans(text: str | None, rules: Rules) -> list[tuple[str, int, int]]:
     """The (kind, start, end) that Python's own regular expressions find and the rules' tests accept."""
     found = [

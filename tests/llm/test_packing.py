@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 from cellarflow.llm import queries, recipe
 from cellarflow.llm.packing import pack, piece_lengths, to_sequences
 from cellarflow.llm.tokens import Encoder
-from tests.llm.support import load, plan_of
+from tests.llm.support import load
+from tests.support import plan_of
 
 
 def tokenizer_file(name=recipe.TOKENIZER_FILE):
@@ -41,7 +42,7 @@ def gapless_totals(pieces, key, position):
 
 @pytest.mark.parametrize("name", [recipe.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_encoding_word_by_word_equals_the_tokenizer(name):
-    pieces = [" ", "  ", "\n", "\r", "\t", " ", " ", " ", "　", "᠎", "\x85", "\x1c", "\0"]
+    pieces = [" ", "  ", "\n", "\r", "\t", "\u00a0", "\u2003", "\u2028", "\u3000", "\u180e", "\x85", "\x1c", "\0"]
     pieces += [".", ",", "...", "'", "'s", "'ll", "the", "It", "é", "à", "12", "😀", "漢字", "<|endoftext|>"]
     draw = random.Random(8)
     texts = [None, ""] + ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(4000)]
@@ -88,7 +89,8 @@ def test_odd_rows_come_back_whole_from_the_padded_sequences(table):
     sequences = {row.sequence_id: row for row in to_sequences(packed, pad_id=0, capacity=100).collect()}
     restored = defaultdict(list)
     for piece in sorted(packed.collect(), key=lambda piece: piece.start):
-        restored[piece.doc_id, piece.epoch] += unpacked(sequences[piece.sequence_id].ids)[piece.offset :][: piece.length]
+        ids = unpacked(sequences[piece.sequence_id].ids)
+        restored[piece.doc_id, piece.epoch] += ids[piece.offset : piece.offset + piece.length]
     assert restored == {row[:2]: [*ids, 1] for row, ids in zip(rows, plain_ids(row[2] for row in rows), strict=True)}
     for sequence in sequences.values():
         n_pads = 0 if sequence.n_tokens.bit_count() == 1 else 100 - sequence.n_tokens

@@ -4,7 +4,8 @@ import random
 import re
 
 from cellarflow.llm import pii, queries
-from tests.llm.support import assert_report_matches, load, plain_spans, plan_of
+from tests.llm.support import assert_report_matches, load, plain_spans
+from tests.support import plan_of
 
 
 def digits_of(match):
@@ -75,7 +76,7 @@ def test_redaction_replaces_spans_and_keeps_everything_else(table):
         (None, None),
         ("", ""),
         ("nothing 12 here", "nothing 12 here"),
-        ("😀 a@b.example﻿é 10.0.0.1", "😀 [EMAIL]﻿é [IP]"),
+        ("😀 a@b.example\ufeffé 10.0.0.1", "😀 [EMAIL]\ufeffé [IP]"),
         ("10.0.0.1@mail.example, +1 555 010 0199.", "[EMAIL], [PHONE]."),
         ("a@1.2.3.4111 1111 1111 1111!", "[EMAIL]!"),
     ]
