@@ -20,10 +20,10 @@ from cellarflow.operators.joins import lookup_join
 from cellarflow.operators.ranking import top_per_group
 from cellarflow.workspace import stage
 
-# A container beats its parent if it holds four fifths of the parent's prose; less will do for the page's
-# declared article or for the container with the title.
-_DEPTH_GAIN, _TITLE_GAIN = 1.25, 1.5
-_TAG_GAINS = {"article": 8.0, "main": 2.0}
+# A container beats its parent if it holds four fifths of the parent's prose. Less will do if its tag declares it
+# the article, or if it is the smallest to hold both a title and a third of the page's prose.
+_NARROWING_GAIN, _TITLE_GAIN, _TITLED_SHARE = 1.25, 3.0, 1 / 3
+_TAG_GAINS = {"article": 4.0, "main": 1.5}
 
 
 def extract_main_text(pages: DataFrame, min_votes: int = 2, max_templates: int = 16) -> DataFrame:
@@ -86,18 +86,24 @@ def host_of(url: Column) -> Column:
 
 def rank_containers(blocks: Sequence[Block]) -> list[str]:
     """The paths that hold text on a page, the likeliest article first. Containers with one path count together."""
-    own_prose, prose, titles = Counter(), Counter(), {block.path for block in blocks if block.is_title}
-    titled = set()
+    own_prose, prose = Counter(), Counter()
     for block in blocks:
         own_prose[block.path] += block.n_prose
     for path, n_prose in own_prose.items():
-        enclosing = [path[: at + 1] for at, character in enumerate(path) if character == "/"]
-        prose.update(dict.fromkeys(enclosing, n_prose))
-        titled.update(enclosing if path in titles else ())
+        prose.update(dict.fromkeys(_lineage(path), n_prose))
+    titled = {path for block in blocks if block.is_title for path in _lineage(block.path)[1:]}
+    headed = max(sorted(path for path in titled if prose[path] >= _TITLED_SHARE * prose["/"]), key=len, default=None)
 
     def score(path: str) -> float:
+        # A wrapper around the same prose narrows nothing down, however deeply a site nests.
+        n_narrowings = len({prose[outer] for outer in _lineage(path)})
         tag = path[:-1].rpartition("/")[2].partition(".")[0]
-        gain = _DEPTH_GAIN ** path.count("/") * _TAG_GAINS.get(tag, 1) * (_TITLE_GAIN if path in titled else 1)
+        gain = _NARROWING_GAIN**n_narrowings * _TAG_GAINS.get(tag, 1) * (_TITLE_GAIN if path == headed else 1)
         return prose[path] * gain
 
-    return sorted(prose, key=lambda path: (-score(path), path))
+    return sorted(prose, key=lambda path: (-score(path), -len(path), path))
+
+
+def _lineage(path: str) -> list[str]:
+    """A path's ancestors and itself."""
+    return [path[: at + 1] for at, character in enumerate(path) if character == "/"]

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from cellarflow.llm import queries
-from cellarflow.llm.main_text import extract_main_text
+from cellarflow.llm.main_text import extract_main_text, rank_containers
 from cellarflow.llm.markup import read_blocks
 from tests.llm.support import load
 
@@ -36,6 +36,22 @@ def test_blocks(page, expected):
     assert [block.text for block in read_blocks(page)] == expected
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=story><h1>T</h1>{60}</div><div class=talk>{40}</div>",
+        "<div class=story><h1>T</h1><div><div><div><div><div><div><div>{100}",
+        "<div class=story>{85}</div><div><div><div><div><div><div><div><div><div>{15}",
+        "<div class=story><div>{30}</div><div>{30}</div><section>{40}</section></div>",
+        "<h1>Site</h1><div class=story>{90}</div><div><article>{10}</article></div>",
+        "<article class=story>{25}</article><div class=talk>{75}</div>",
+    ],
+)
+def test_a_page_alone_finds_its_article_in_unmarked_layouts(layout):
+    page = re.sub(r"\{(\d+)\}", lambda n_words: f"<p>{'word ' * int(n_words[1])}</p>", layout)
+    assert rank_containers(read_blocks(page))[0].endswith(".story/")
+
+
 def test_the_sample_pages_give_their_articles(spark, larger_dir):
     expected = []
     for page in load(larger_dir, "pages").to_pylist():
