@@ -13,14 +13,14 @@ END_OF_DOCUMENT = 1
 
 # The sources of the two curated domains. Every other source counts as web text.
 DOMAIN_SOURCES = {
-    "reference": ("src1", "src2", "src3"),
+    "wiki": ("src1", "src2", "src3"),
     "books": ("src4", "src5", "src6", "src7", "src8"),
 }
 # Curated text and the smaller languages get more than their natural share.
 WEIGHTS = {
     ("web",): 0.5,
     ("books",): 0.3,
-    ("reference",): 0.2,
+    ("wiki",): 0.2,
     (ANY, "en"): 8,
     (ANY, "de"): 3,
     (ANY, "fr"): 3,

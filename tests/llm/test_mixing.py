@@ -64,6 +64,6 @@ def test_the_balanced_mixture_meets_its_weights(spark, larger_dir):
         by_domain[row.domain] += len(row.text.split()) / supply
         by_language[row.lang] += len(row.text.split()) / supply
         uses[row.doc_id] += 1
-    targets = {"web": 0.5, "books": 0.3, "reference": 0.2, "en": 0.5, "de": 3 / 16, "fr": 3 / 16, "es": 1 / 8}
+    targets = {"web": 0.5, "books": 0.3, "wiki": 0.2, "en": 0.5, "de": 3 / 16, "fr": 3 / 16, "es": 1 / 8}
     assert all(abs((by_domain + by_language)[name] - share) < 0.02 for name, share in targets.items())
     assert max(uses.values()) == 3
