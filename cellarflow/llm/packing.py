@@ -21,7 +21,7 @@ from cellarflow.llm.tokens import ID_BYTES, Encoder
 
 CAPACITY = 2048
 _PIECE_COLUMNS = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 2**23
 _TOKENS_PER_BATCH = 2**20
 _SEQUENCE_COUNTER_BITS = 33
 

@@ -13,8 +13,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from cellarflow.llm.batches import text_slices
+
 ID_BYTES = 4
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 2**19, 48
+_MEMORY_BYTES = 2**25
+_BYTES_PER_CALL = 2**11
 _LAST_WHITE_SPACE = 0x3000
 
 
@@ -23,7 +26,7 @@ class Encoder:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
         """Each text's ids as little-endian 32-bit integers, without added special tokens. Null is empty."""
@@ -31,16 +34,22 @@ class Encoder:
         is_cut = _word_ends(data) if self._splits_at_words else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = _binary_array(cuts, data).dictionary_encode()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        distinct_ids = [self._known.get(word) or self._learn(word) for word in words.dictionary.to_numpy(False)]
-        id_offsets, ids = _buffers(pa.array(distinct_ids, pa.large_binary()).take(words.indices))
+        n_known = len(self._known_words)
+        words = pa.concat_arrays([self._known_words, _binary_array(cuts, data)]).dictionary_encode()
+        new_words = words.dictionary[n_known:]
+        learned = (self._learn(new_words[rows]) for rows in text_slices(new_words, _BYTES_PER_CALL))
+        word_ids = pa.concat_arrays([self._known_ids, *learned])
+        # Common words turn up early, so when memory runs out it is the latest words that are forgotten.
+        n_kept = len(word_ids) * _MEMORY_BYTES // max(words.dictionary.nbytes + word_ids.nbytes, _MEMORY_BYTES)
+        self._known_words, self._known_ids = words.dictionary[:n_kept], word_ids[:n_kept]
+        id_offsets, ids = _buffers(word_ids.take(words.indices[n_known:]))
         return _binary_array(id_offsets[np.searchsorted(cuts, offsets)], ids)
 
-    def _learn(self, word: bytes) -> bytes:
-        ids = np.array(self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids, "<u4")
-        return self._known.setdefault(word, ids.tobytes()) if len(word) <= _LONGEST_REMEMBERED else ids.tobytes()
+    def _learn(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        offsets = ID_BYTES * np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
+        return _binary_array(offsets, np.array(encoding.ids, "<u4"))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
