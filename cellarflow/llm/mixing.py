@@ -22,8 +22,9 @@ from cellarflow.operators.ranking import running_total
 from cellarflow.workspace import stage
 
 ANY = "*"
-# An epoch's order is cut into 2^14 ranges, of which only one per leaf is ever sorted.
-_DRAW_BITS, _RANGE_BITS = 62, 48
+_DRAW_BITS = 62
+# The end of a prefix is narrowed down to ranges of draws with these many free bits, 128 times finer each time.
+_RANGE_BITS = (55, 48)
 
 
 @dataclass(frozen=True)
@@ -66,14 +67,15 @@ def mix(docs: DataFrame, levels: Sequence[Column | str], mixture: Mixture, token
     text, all count and are selected together. An empty table gives no rows. A column named ``epoch``
     is replaced; no other name can clash.
     """
+    has_tokens = F.col("text").rlike(r"\S") if tokens is None else tokens > 0
     tokens = F.regexp_count("text", F.lit(r"\S+")) if tokens is None else tokens
-    placed = docs.select(
+    placed = docs.where(has_tokens).select(
         F.struct("*").alias("document"),
         F.to_json(F.array(*levels).cast("array<string>")).alias("leaf"),
         F.coalesce("doc_id", F.xxhash64("text")).alias("identity"),
         tokens.cast("long").alias("tokens"),
     )
-    sizes = stage(placed.drop("document")).where(F.col("tokens") > 0)
+    sizes = stage(placed.drop("document"))
     hot_leaves = HotKeys(sizes, "leaf")
 
     supply = stage(sizes.groupBy("leaf").agg(F.sum("tokens").alias("supply")))
@@ -84,7 +86,7 @@ def mix(docs: DataFrame, levels: Sequence[Column | str], mixture: Mixture, token
     plan = stage(epochs.join(_prefix_ends(last_epoch.where(F.col("rest") > 0), hot_leaves), "leaf", "left"))
 
     n_uses = F.col("whole_epochs") + F.when(draw < F.col("prefix_end"), 1).otherwise(0)
-    uses = F.when((n_uses > 0) & (F.col("tokens") > 0), F.sequence(F.lit(0), n_uses.cast("int") - 1))
+    uses = F.when(n_uses > 0, F.sequence(F.lit(0), n_uses.cast("int") - 1))
     selected = lookup_join(placed, plan, "leaf", "identity", "inner", hot_leaves).withColumn("epoch", F.explode(uses))
     return selected.select(F.col("document").withField("epoch", F.col("epoch")).alias("used")).select("used.*")
 
@@ -92,16 +94,21 @@ def mix(docs: DataFrame, levels: Sequence[Column | str], mixture: Mixture, token
 def allocate(leaves: DataFrame, n_levels: int, mixture: Mixture) -> DataFrame:
     """Add each leaf's ``quota`` of tokens to a table of its ``path`` and ``supply``. Excluded leaves have no row."""
     depths = range(1, n_levels + 1)
-    total = F.sum("supply") * mixture.share if mixture.total_tokens is None else F.lit(float(mixture.total_tokens))
-    budgets = leaves.agg(total.alias("budget")).withColumn("node", F.array().cast("array<string>"))
+    total = mixture.total_tokens
+    if total is None:
+        total = mixture.share * (leaves.agg(F.sum("supply")).first()[0] or 0)
     wanted = leaves.where(reduce(operator.and_, (mixture.weight(F.col("path"), depth) > 0 for depth in depths)))
-    for depth in depths:
-        children = (
+
+    def nodes_at(depth: int) -> DataFrame:
+        return (
             wanted.groupBy(F.slice("path", 1, depth).alias("node"))
             .agg((F.sum("supply") * mixture.max_epochs).alias("capacity"))
             .withColumns({"parent": F.slice("node", 1, depth - 1), "weight": mixture.weight(F.col("node"), depth)})
         )
-        budgets = _share_among_siblings(children.join(budgets.withColumnRenamed("node", "parent"), "parent"))
+
+    budgets = _share_among_siblings(nodes_at(1).withColumn("budget", F.lit(float(total))))
+    for depth in depths[1:]:
+        budgets = _share_among_siblings(nodes_at(depth).join(budgets.withColumnRenamed("node", "parent"), "parent"))
     quotas = budgets.select(F.col("node").alias("path"), F.round("budget").cast("long").alias("quota"))
     return wanted.join(quotas, "path")
 
@@ -124,14 +131,16 @@ def _share_among_siblings(children: DataFrame) -> DataFrame:
 def _prefix_ends(drawn: DataFrame, hot_leaves: HotKeys) -> DataFrame:
     """Per leaf, the draw below which the documents' tokens come nearest to its ``rest``."""
 
-    def tokens_up_to(table: DataFrame, *order: str) -> DataFrame:
-        totals = table.groupBy("leaf", "rest", *order).agg(F.sum("tokens").alias("tokens"))
-        return running_total(totals, ["leaf"], order, F.col("tokens"), "reached")
+    def tokens_up_to(table: DataFrame, order: str) -> DataFrame:
+        totals = table.groupBy("leaf", "rest", order).agg(F.sum("tokens").alias("tokens"))
+        return running_total(totals, ["leaf"], [order], F.col("tokens"), "reached")
 
-    drawn = drawn.withColumn("range", F.shiftright("draw", _RANGE_BITS))
-    crossing = tokens_up_to(drawn, "range").where("reached - tokens < rest AND rest <= reached")
-    last_ranges = stage(crossing.select("leaf", F.col("range").alias("last_range")))
-    near_the_end = lookup_join(drawn, last_ranges, "leaf", "identity", "inner", hot_leaves).where("range = last_range")
+    for free_bits in _RANGE_BITS:
+        drawn = drawn.withColumn("range", F.shiftright("draw", free_bits))
+        crossing = tokens_up_to(drawn, "range").where("reached - tokens < rest AND rest <= reached")
+        last_ranges = stage(crossing.selectExpr("leaf", "range AS last_range", "rest - reached + tokens AS rest"))
+        drawn = lookup_join(drawn.drop("rest"), last_ranges, "leaf", "identity", "inner", hot_leaves)
+        drawn = drawn.where("range = last_range").drop("last_range")
     first_left_out = F.min(F.when(2 * F.col("reached") - F.col("tokens") >= 2 * F.col("rest"), F.col("draw")))
-    prefix_end = F.coalesce(first_left_out, F.shiftleft(F.max("range") + 1, _RANGE_BITS))
-    return tokens_up_to(near_the_end, "range", "draw").groupBy("leaf").agg(prefix_end.alias("prefix_end"))
+    prefix_end = F.coalesce(first_left_out, F.max("draw") + 1)
+    return tokens_up_to(drawn, "draw").groupBy("leaf").agg(prefix_end.alias("prefix_end"))
