@@ -59,6 +59,7 @@ def damped_biases(
                 .groupBy(F.col("partner").alias("number"))
                 .agg(mean_error.alias("bias"), n_slices(F.count("*")).alias("n_slices"))
             )
+            # Both final sides are among the checkpoints, so that they outlive the cache.
             biases[side] = materialize(solved) if n_left == 0 or n_left % _HALF_PASSES_PER_CHECKPOINT == 1 else solved
     finally:
         for table in dealt.values():

@@ -7,7 +7,6 @@ factors, damped biases alone, is the baseline that it has to beat.
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import islice
 from threading import Lock
 
 import numpy as np
@@ -181,7 +180,7 @@ class RatingMatrix:
 
         For each rising limit in ``stops`` it yields the passes made, fewer if the fit converged, and the model.
         """
-        if stops[0] < 1:
+        if min(stops) < 1:
             raise ValueError("A fit needs at least one pass.")
         starts = np.random.default_rng(seed).normal(0, _STARTING_DEVIATION, (_STARTING_VECTORS, 1 + n_factors))
         starts[:, 0] = 0
@@ -193,15 +192,19 @@ class RatingMatrix:
             side: start.sides[side].join(entities.select("entity_id", "number"), "entity_id").select("number", solution)
             for side, entities in self._sides.items()
         }
-        passes = enumerate(self._blocked().alternate(penalties, starts.astype(np.float32), tolerance, known), 1)
+        passes = self._blocked().alternate(penalties, starts.astype(np.float32), tolerance, known)
 
         bias = F.col("solution")[0].cast("double").alias("bias")
         factors = F.slice("solution", 2, F.size("solution")).alias("factors")
-        n_passes, solved = 0, {}
-        for stop in stops:
-            *_, (n_passes, solved) = (n_passes, solved), *islice(passes, stop - n_passes)
-            parameters = {side: table.select("number", bias, factors) for side, table in solved.items()}
-            yield n_passes, self._model(parameters, n_factors)
+
+        def model_of(solved: Mapping[str, DataFrame]) -> RatingModel:
+            return self._model({side: solved[side].select("number", bias, factors) for side in solved}, n_factors)
+
+        for n_passes, solved in enumerate(passes, 1):
+            yield from ((n_passes, model_of(solved)) for stop in stops if stop == n_passes)
+            if n_passes == max(stops):
+                break
+        yield from ((n_passes, model_of(solved)) for stop in stops if stop > n_passes)
 
     def _blocked(self) -> BlockedPairs:
         with self._blocks_lock:
