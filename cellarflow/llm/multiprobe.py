@@ -13,7 +13,6 @@ import heapq
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +39,6 @@ class Hashing:
     n_probes: int = 1024
     seed: int = 0
 
-    @cached_property
     def border_sets(self) -> np.ndarray:
         """The sets of slot borders worth crossing, as 0/1 columns over a table's borders from nearest to farthest.
 
@@ -62,8 +60,8 @@ class HashTables:
     """The hash functions for vectors of one dimension. A bucket's key is a random linear form of its slots."""
 
     def __init__(self, hashing: Hashing, dimension: int, width: float):
-        random, self._hashing = np.random.default_rng(hashing.seed), hashing
-        shape = (hashing.n_tables, hashing.n_hashes)
+        random, shape = np.random.default_rng(hashing.seed), (hashing.n_tables, hashing.n_hashes)
+        self._n_probes, self._border_sets = hashing.n_probes, hashing.border_sets()
         self._directions = random.standard_normal((dimension, np.prod(shape))) / width
         self._shifts = random.random(shape)
         self._slot_keys = random.integers(-(2**63), 2**63, shape)
@@ -80,10 +78,10 @@ class HashTables:
         """The buckets to visit, over all tables, by rising squared distance to the borders that they lie across."""
         (keys,), (places,) = self.locate(query[None])
         gaps, steps = np.hstack([places, 1 - places]), np.hstack([-self._slot_keys, self._slot_keys])
-        nearest_first, sets = np.argsort(gaps, axis=1), self._hashing.border_sets
+        nearest_first, sets = np.argsort(gaps, axis=1), self._border_sets
         costs = np.take_along_axis(gaps, nearest_first, axis=1) ** 2 @ sets
         buckets = keys[:, None] + np.take_along_axis(steps, nearest_first, axis=1) @ sets
-        return buckets.ravel()[np.argsort(costs, axis=None)[: self._hashing.n_probes]]
+        return buckets.ravel()[np.argsort(costs, axis=None)[: self._n_probes]]
 
 
 def approximate_neighbors(
