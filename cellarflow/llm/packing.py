@@ -17,11 +17,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellarflow.llm.batches import small_batches
-from cellarflow.llm.tokens import ID_BYTES, Encoder
+from cellarflow.llm.tokens import ID_BYTES, shared_encoder
 
 CAPACITY = 2048
 _PIECE_COLUMNS = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 2**22
 _TOKENS_PER_BATCH = 2**20
 _SEQUENCE_COUNTER_BITS = 33
 
@@ -53,7 +53,7 @@ def pack(
     order of a hash of their keys, so a task that is run again packs alike. Other columns are
     ignored, and an empty table gives no rows.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file))
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file)
     ending = end_id.to_bytes(ID_BYTES, "little")
     ordered = (
         docs.select(F.struct(*keys).alias("document"), "text")
@@ -65,7 +65,7 @@ def pack(
 
     def cut_into_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[_Piece]:
         for batch in small_batches(batches, _SLICE_BYTES):
-            for document, encoded in zip(batch["document"].to_pylist(), encoder.value.encode(batch["text"])):
+            for document, encoded in zip(batch["document"].to_pylist(), encoder().encode(batch["text"])):
                 ids, start = encoded.as_py() + ending, 0
                 n_tokens = len(ids) // ID_BYTES
                 for length in piece_lengths(n_tokens, capacity, slack):

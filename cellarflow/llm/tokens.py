@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded only once.
+"""Token ids from a ``tokenizers`` file, with the ids of common words remembered.
 
 A byte-level tokenizer first splits a text by a fixed pattern and never merges across those splits.
 The ids of a text are therefore those of its words, end to end, and most words have been seen before.
@@ -6,26 +6,30 @@ The ids of a text are therefore those of its words, end to end, and most words h
 
 import json
 import string
-from functools import cached_property
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from cellarflow.llm.batches import text_slices
 
 ID_BYTES = 4
-_MEMORY_BYTES = 2**25
+_MEMORY_BYTES = 2**24
 _BYTES_PER_CALL = 2**11
 _LAST_WHITE_SPACE = 0x3000
 
 
 class Encoder:
-    """Holds a tokenizer's definition, so that it can be broadcast to executors that lack the file."""
+    """A tokenizer, given by its JSON definition, together with the words that it has already encoded."""
 
-    def __init__(self, path: str):
-        self._definition = Path(path).read_text(encoding="utf-8")
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._splits_at_words = _splits_at_words(json.loads(definition))
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
@@ -43,6 +47,7 @@ class Encoder:
         n_kept = len(word_ids) * _MEMORY_BYTES // max(words.dictionary.nbytes + word_ids.nbytes, _MEMORY_BYTES)
         self._known_words, self._known_ids = words.dictionary[:n_kept], word_ids[:n_kept]
         id_offsets, ids = _buffers(word_ids.take(words.indices[n_known:]))
+        pa.default_memory_pool().release_unused()
         return _binary_array(id_offsets[np.searchsorted(cuts, offsets)], ids)
 
     def _learn(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
@@ -51,24 +56,31 @@ class Encoder:
         offsets = ID_BYTES * np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
         return _binary_array(offsets, np.array(encoding.ids, "<u4"))
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _splits_at_words(self) -> bool:
-        """Whether this tokenizer is known to split at every word end. Any other gets whole texts."""
-        definition = json.loads(self._definition)
-        splitter = definition["pre_tokenizer"] or {}
-        is_plain = splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
-        spans_words = (
-            token["rstrip"] or _word_ends(np.frombuffer(token["content"].encode(), np.uint8)).any()
-            for token in definition["added_tokens"]
-        )
-        return is_plain and definition["normalizer"] is None and not any(spans_words)
+
+def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
+    """Send a tokenizer file to the executors. Calling the result in a task gives its Python worker's own encoder.
+
+    A worker keeps a broadcast value between tasks, and with it the words that the encoder has learned.
+    """
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
+def _splits_at_words(definition: dict) -> bool:
+    """Whether a tokenizer is known to split at every word end. Any other gets whole texts."""
+    splitter = definition["pre_tokenizer"] or {}
+    is_plain = splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
+    spans_words = (
+        token["rstrip"] or _word_ends(np.frombuffer(token["content"].encode(), np.uint8)).any()
+        for token in definition["added_tokens"]
+    )
+    return is_plain and definition["normalizer"] is None and not any(spans_words)
 
 
 def _white_space_endings() -> np.ndarray:

@@ -46,7 +46,7 @@ def test_encoding_word_by_word_equals_the_tokenizer(name):
     pieces += [".", ",", "...", "'", "'s", "'ll", "the", "It", "é", "à", "12", "😀", "漢字", "<|endoftext|>"]
     draw = random.Random(8)
     texts = [None, ""] + ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(4000)]
-    encoder, column = Encoder(tokenizer_file(name)), pa.array(texts)
+    encoder, column = Encoder(Tokenizer.from_file(tokenizer_file(name)).to_str()), pa.array(texts)
     encoded = [ids for part in (column[:2], column[2:900], column[900:]) for ids in encoder.encode(part).to_pylist()]
     assert list(map(unpacked, encoded)) == plain_ids(texts, name)
 
