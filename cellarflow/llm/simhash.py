@@ -10,7 +10,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarflow.llm.components import connected_components
@@ -71,19 +71,23 @@ def drop_near_duplicates(
 
     It is the row with the smallest ``doc_id``, nulls last. Ties go by a hash of the text, and of rows
     equal in both id and text any one stays.
+
+    The ids that leave grow with the corpus, so they are never broadcast. Texts are shuffled once to meet
+    them, and not sorted.
     """
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    prints = docs.select(
-        "doc_id", identity.alias("identity"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    )
-    firsts = link_fingerprints(stage(prints), max_distance).groupBy("label").agg(F.min("identity").alias("identity"))
-    return (
-        docs.select(F.struct("*").alias("document"), identity.alias("identity"))
-        .join(stage(firsts.select("identity")), "identity", "left_semi")
-        .withColumn("copy_no", F.row_number().over(Window.partitionBy("identity").orderBy("identity")))
-        .where("copy_no = 1")
-        .select("document.*")
-    )
+    identity = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("identity")
+    prints = stage(docs.select("doc_id", identity, fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
+    versions = link_fingerprints(prints, max_distance).groupBy("label", "doc_id", "identity").count()
+    first = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "identity", "count")).alias("first")
+    firsts = stage(versions.groupBy("label").agg(first).select("first.identity", "first.count"))
+    leaving = stage(prints.select("identity").distinct().join(firsts.where("count = 1"), "identity", "left_anti"))
+
+    rows = docs.select(F.struct("*").alias("document"), identity)
+    kept = rows.join(leaving.hint("shuffle_hash"), "identity", "left_anti")
+    repeated = firsts.where("count > 1")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows.join(repeated, "identity", "left_semi").dropDuplicates(["identity"]))
+    return kept.select("document.*")
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int, shard_size: int | None = None) -> DataFrame:
