@@ -33,7 +33,8 @@ _ROUTES_AT_ONCE = 65_536
 _NO_BLOCK = -1
 _SOLUTION_SCHEMA = "number long, solution array<float>, error double, penalty double"
 _SOLVED_SCHEMA = f"{_SOLUTION_SCHEMA}, needed_by array<int>, terms array<double>"
-_PARCEL_SCHEMA = "block int, numbers array<long>, solutions array<float>"
+# Spark only carries the solutions in a parcel, so they are raw 32-bit floats that it need not convert one by one.
+_PARCEL_SCHEMA = "block int, numbers array<long>, solutions binary"
 
 
 class BlockedPairs:
@@ -199,19 +200,19 @@ def _address(solved: pa.RecordBatch) -> pa.RecordBatch:
     wanted = kernels.flat(solved["needed_by"])
     senders = np.repeat(np.arange(len(solved)), kernels.lengths(solved["needed_by"]))[np.argsort(wanted, kind="stable")]
     blocks, sizes = np.unique(wanted, return_counts=True)
-    solutions = kernels.matrix(solved["solution"])
+    *contents, _ = np.split(kernels.matrix(solved["solution"])[senders], np.cumsum(sizes))
     return pa.record_batch(
         {
             "block": blocks,
             "numbers": kernels.list_column(solved["number"].to_numpy()[senders], sizes),
-            "solutions": kernels.list_column(solutions[senders], sizes * solutions.shape[1]),
+            "solutions": pa.array([content.tobytes() for content in contents], pa.binary()),
         }
     )
 
 
 def _unwrap(parcels: pa.Table, packed: pa.Table, starts: np.ndarray) -> np.ndarray:
     """The solution of each pair's partner. A user who has none yet gets a starting vector."""
-    received = kernels.flat(parcels["solutions"]).reshape(-1, starts.shape[1])
+    received = np.frombuffer(b"".join(parcels["solutions"].to_pylist()), np.float32).reshape(-1, starts.shape[1])
     places = kernels.positions(kernels.flat(packed["partner"]), pa.array(kernels.flat(parcels["numbers"])))
     solutions = received[places] if len(received) else np.empty((len(places), starts.shape[1]), starts.dtype)
     solutions[places < 0] = starts[kernels.flat(packed["user_hash"])[places < 0] % len(starts)]
