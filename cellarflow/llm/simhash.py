@@ -4,7 +4,6 @@ Texts are read once to be fingerprinted. Equal fingerprints are then counted int
 of copies costs the search no more than a single document.
 """
 
-from collections.abc import Iterator
 from itertools import islice, repeat
 
 import numpy as np

@@ -30,7 +30,8 @@ def plain_components(fingerprints, reach):
 
 def test_the_query_equals_brute_force_on_sample_and_odd_texts(spark, sample_dir, tmp_path):
     texts = load(sample_dir, "documents")["text"].to_pylist()
-    texts += [None, "", " \t\n", "One", "one\x0b\x0c", "one TWO", "É\u00a0é\x1c\x85😀 x y", "a b c " * 12_000 + "z " * 36_000]
+    texts += [None, "", " \t\n", "One", "one\x0b\x0c", "one TWO", "É\u00a0é\x1c\x85😀 x y"]
+    texts.append("a b c " * 12_000 + "z " * 36_000)
     folder = write_corpus(tmp_path, documents=[(at, text, None, None, None) for at, text in enumerate(texts)])
     prints = [plain_fingerprint(text) for text in texts]
     expected = list(zip(range(len(texts)), (f"{value:016x}" for value in prints), plain_components(prints, 2)))
