@@ -6,6 +6,7 @@ The scan is tolerant and linear: stray end tags are skipped, and whatever is lef
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
 from itertools import groupby
 from typing import NamedTuple
 
@@ -32,12 +33,17 @@ _BLOCKS = _CONTAINERS | _NOISE_BLOCKS | frozenset(
     " summary table th tr ul".split()
 )
 _ENDED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
-# Words in a class, id or role that mark something other than the article.
-_NOISE_WORDS = frozenset(
+# Words in a class, id or role that mark something other than the article. Those for a page's layout also turn up
+# on wrappers around the article, as in content-sidebar-wrap.
+_LAYOUT_WORDS = frozenset("footer header menu nav navbar navigation sidebar".split())
+_NOISE_WORDS = _LAYOUT_WORDS | frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination"
-    " popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+    " contentinfo cookie cookies masthead modal newsletter notice pagination popup promo related replies share social"
+    " sponsor sponsored subscribe widget".split()
 )
+# A form or layout element is a wrapper if it holds a title, and paragraphs of this many characters that outweigh
+# the text outside it so many times over. Each wrapper costs another reading of the page.
+_WRAPPED_CHARS, _WRAPPED_LEAD, _MOST_WRAPPERS = 200, 4, 4
 # Class names that tell a state or a topic, like has-sidebar or tag-social, rather than what an element is.
 _INCIDENTAL = ("has-", "no-", "with-", "is-", "tag-", "category-")
 # This many links with no word between them are a menu, whatever their markup says.
@@ -62,11 +68,27 @@ class _Element(NamedTuple):
     path: str = "/"
     block_tag: str = ""
     in_noise: bool = False
+    # Where the surrounding noise starts on the page, if it may prove to be a wrapper.
+    suspect: int | None = None
 
 
 def read_blocks(page: str) -> list[Block]:
     """The non-empty blocks of a page in order, without those that their markup shows to be no part of an article."""
-    reader, position = _Reader(), 0
+    wrappers = []
+    reader = _read(page, wrappers)
+    while len(wrappers) < _MOST_WRAPPERS and (wrapper := reader.mistaken_wrapper()) is not None:
+        wrappers.append(wrapper)
+        reader = _read(page, wrappers)
+    runs = (list(run) for _, run in groupby(reader.blocks, lambda block: block.n_links > 0 and not block.n_prose))
+    return [block for run in runs if not _is_menu(run) for block in run]
+
+
+def _is_menu(run: list[Block]) -> bool:
+    return not any(block.n_prose for block in run) and sum(block.n_links for block in run) >= _MENU_LINKS
+
+
+def _read(page: str, wrappers: Collection[int]) -> "_Reader":
+    reader, position = _Reader(wrappers), 0
     for found in _MARKUP.finditer(page):
         if found.start() > position:
             reader.add_text(page[position : found.start()])
@@ -74,20 +96,16 @@ def read_blocks(page: str) -> list[Block]:
         if found["closes"]:
             reader.close(found["tag"].lower())
         elif found["tag"]:
-            reader.open(found["tag"].lower(), found["attributes"])
+            reader.open(found["tag"].lower(), found["attributes"], found.start())
     reader.add_text(page[position:])
     reader.end_block()
-    runs = (list(run) for _, run in groupby(reader.blocks, lambda block: block.n_links > 0 and not block.n_prose))
-    return [block for run in runs if not _is_menu(run) for block in run]
-
-
-def _is_menu(run: list[Block]) -> bool:
-    return not any(block.n_prose for block in run) and sum(block.n_links for block in run) >= _MENU_LINKS
+    return reader
 
 
 class _Reader:
-    def __init__(self):
+    def __init__(self, wrappers: Collection[int]):
         self.blocks: list[Block] = []
+        self._wrappers, self._suspect_prose, self._titled_suspects = wrappers, Counter(), set()
         self._stack, self._n_open = [_Element()], Counter()
         self._texts, self._unlinked, self._n_links = [], [], 0
 
@@ -96,6 +114,14 @@ class _Reader:
             self._texts.append(html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             if not self._n_open["a"]:
                 self._unlinked.append(self._texts[-1])
+        elif self._stack[-1].block_tag == "p" and not self._n_open["a"]:
+            self._suspect_prose[self._stack[-1].suspect] += len(text.strip())
+
+    def mistaken_wrapper(self) -> int | None:
+        """The position of an element that was skipped as noise although it holds the article."""
+        suspect = max(sorted(self._titled_suspects), key=self._suspect_prose.__getitem__, default=None)
+        needed = max(_WRAPPED_CHARS, _WRAPPED_LEAD * sum(block.n_prose for block in self.blocks))
+        return suspect if self._suspect_prose[suspect] >= needed else None
 
     def end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
@@ -104,7 +130,7 @@ class _Reader:
             self.blocks.append(Block(within.path, text, n_prose, self._n_links, within.block_tag == "h1"))
         self._texts, self._unlinked, self._n_links = [], [], 0
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, position: int) -> None:
         if tag in _BLOCKS:
             self.end_block()
             if self._stack[-1].block_tag == "p" and tag != "br":
@@ -113,13 +139,18 @@ class _Reader:
                 self.close(self._stack[-1].block_tag)
         if tag in _VOID or tag in _PAGE_FRAME or (attributes.endswith("/") and tag != "a"):
             return
-        _, path, block_tag, in_noise = self._stack[-1]
-        classes, is_noise = _describe(attributes) if attributes and not in_noise else ("", False)
+        _, path, block_tag, in_noise, suspect = self._stack[-1]
+        classes, marks = _describe(attributes) if attributes and not in_noise else ("", frozenset())
         if tag in _CONTAINERS and path.count("/") <= _DEEPEST_PATH:
             path = f"{path}{tag}{classes}/"
-        # Some sites wrap the whole page in a form or a "sidebar layout"; the main element overrules that.
-        in_noise = tag != "main" and (in_noise or is_noise or tag in _NOISE)
-        self._stack.append(_Element(tag, path, tag if tag in _BLOCKS else block_tag, in_noise))
+        if tag == "main":
+            in_noise, suspect = False, None
+        elif not in_noise and (marks or tag in _NOISE) and position not in self._wrappers:
+            may_wrap = marks <= _LAYOUT_WORDS and (tag == "form" or tag in _CONTAINERS)
+            in_noise, suspect = True, position if may_wrap else None
+        if tag == "h1" and suspect is not None:
+            self._titled_suspects.add(suspect)
+        self._stack.append(_Element(tag, path, tag if tag in _BLOCKS else block_tag, in_noise, suspect))
         self._n_open[tag] += 1
         self._n_links += tag == "a" and not in_noise
 
@@ -134,12 +165,12 @@ class _Reader:
                 break
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
-    """An element's first classes without their numbers, like ``.entry.post``, and whether it is marked as noise."""
+def _describe(attributes: str) -> tuple[str, frozenset[str]]:
+    """An element's first classes without their numbers, like ``.entry.post``, and the words that mark it as noise."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = [name for name in values.get("class", "").split() if not name.startswith(_INCIDENTAL)]
     words = re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join([*classes, values.get("id", ""), values.get("role", "")]))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     general = {re.sub("[^a-z]+", "-", name.lower()).strip("-")[:32] for name in classes[:3]} - {""}
-    is_noise = is_hidden or not _NOISE_WORDS.isdisjoint(map(str.lower, words))
-    return "".join(f".{name}" for name in sorted(general)), is_noise
+    marks = frozenset(["hidden"]) if is_hidden else _NOISE_WORDS.intersection(map(str.lower, words))
+    return "".join(f".{name}" for name in sorted(general)), marks

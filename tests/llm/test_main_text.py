@@ -52,6 +52,28 @@ def test_a_page_alone_finds_its_article_in_unmarked_layouts(layout):
     assert rank_containers(read_blocks(page))[0].endswith(".story/")
 
 
+@pytest.mark.parametrize(
+    "opening, is_wrapper",
+    [
+        ("<form id=page>", True),
+        ("<form><div class=content-sidebar-wrap><section id=below-header>", True),
+        ("<div id=comments>", False),
+        ("<div class=sidebar-ads>", False),
+        ("<div class=sidebar hidden>", False),
+        ("<aside>", False),
+        (f"<p>{'story ' * 20}</p><div class=sidebar>", False),
+    ],
+)
+def test_a_wrapper_that_looks_like_noise_keeps_its_article(opening, is_wrapper):
+    page = f"{opening}<nav>no</nav><h1>T</h1><p>{'word ' * 50}</p><div class=sidebar><p>no</p></div>"
+    texts = [block.text for block in read_blocks(page) if not block.text.startswith("story")]
+    assert texts == (["T", " ".join(["word"] * 50)] if is_wrapper else [])
+
+
+def test_a_masthead_or_a_long_form_is_no_article():
+    assert not read_blocks(f"<div class=header><h1>Site</h1><p>A motto</p></div><form><p>{'terms ' * 100}</p></form>")
+
+
 def test_the_sample_pages_give_their_articles(spark, larger_dir):
     expected = []
     for page in load(larger_dir, "pages").to_pylist():
