@@ -5,6 +5,7 @@ of every conversation, and an anti-join keeps the conversations that are nobody'
 Only Spark's own functions are used, and texts are shuffled once, to be rendered.
 """
 
+import operator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from cellarflow.operators.ranking import running_total
 from cellarflow.workspace import stage
 
 _UNNUMBERED = 2**63 - 1
+_DIGEST_BYTES = 12
+_HASH_TYPE = "decimal(38)"
 
 
 @dataclass(frozen=True)
@@ -41,52 +44,69 @@ def format_chats(turns: DataFrame, template: Template = Template(), part_size: i
     different rows with one number are ordered by role and the text's SHA-256. Long texts stay whole,
     other columns are ignored, and an empty table gives no rows.
     """
-    text = F.coalesce("text", F.lit(""))
     turns = (
         turns.where(F.col("conv_id").isNotNull())
         .select(
             "conv_id",
             F.coalesce("turn", F.lit(_UNNUMBERED)).alias("turn"),
             F.coalesce("role", F.lit("unknown")).alias("role"),
-            F.unhex(F.sha2(text, 256)).alias("digest"),
-            text.alias("text"),
+            F.coalesce("text", F.lit("")).alias("text"),
         )
         .withColumn("part", F.expr(f"turn div {part_size}"))
     )
-    prefixes = stage(_prefix_hashes(stage(turns.drop("text").distinct())))
-    parts = prefixes.groupBy("conv_id", "part").agg((F.min("length") - 1).alias("first_turn"))
-    kept_parts = stage(parts.join(_maximal(prefixes), "conv_id"))
-    said = F.sort_array(F.collect_set(F.struct("turn", "role", F.hex("digest").alias("digest"), "text")))
+
+    def sortable(turn: Column) -> Column:
+        digest = _digest(turn["text"]).alias("digest")
+        return F.struct(turn["turn"], turn["role"].alias("role"), digest, turn["text"].alias("text"))
+
+    said = F.sort_array(F.transform(F.collect_set(F.struct("turn", "role", "text")), sortable))
     return (
-        turns.join(kept_parts, ["conv_id", "part"])
+        turns.join(stage(_maximal_parts(_prefix_hashes(turns))), ["conv_id", "part"])
         .groupBy("conv_id", "part", "first_turn", "n_copies")
         .agg(said.alias("said"))
         .select("conv_id", "first_turn", F.size("said").alias("n_turns"), "n_copies", *_render(F.col("said"), template))
     )
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 2 * _DIGEST_BYTES))
+
+
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """For each turn the ``length`` and ``hash`` of the prefix that it ends, and the ``term`` that it adds.
+    """Each part's ``first_turn``, and the ``hashes`` of the conversation before it and after each of its turns.
 
-    The hash is a sum of 94-bit terms, each from a turn and its position, so the parts of a huge
+    A hash is a sum of 94-bit terms, each from a turn and its position, so the parts of a huge
     conversation can be summed apart.
     """
 
-    def rolled(table: DataFrame, amount: Column, name: str) -> DataFrame:
-        return running_total(table, ["conv_id"], ["turn", "role", "digest"], amount, name, chunk=F.col("part"))
-
-    high, low = F.xxhash64("length", "role", "digest"), F.xxhash64("digest", "role", "length")
-    term = (high.cast("decimal(19)") * 2**30 + F.pmod(low, F.lit(2**30))).cast("decimal(28)")
-    placed = rolled(turns, F.lit(1), "length").withColumn("term", term)
-    return rolled(placed, F.col("term"), "hash").select("conv_id", "part", "length", "hash", "term")
-
-
-def _maximal(prefixes: DataFrame) -> DataFrame:
-    """One ``conv_id`` for each distinct conversation that no other continues, and its ``n_copies``."""
-    whole = prefixes.groupBy("conv_id").agg(F.max("length").alias("length"), F.max_by("hash", "length").alias("hash"))
-    distinct = whole.groupBy("length", "hash").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    continued = prefixes.where("length > 1").selectExpr("length - 1 AS length", "hash - term AS hash").distinct()
-    return distinct.join(continued, ["length", "hash"], "left_anti").select("conv_id", "n_copies")
+    def term(turn: Column, at: Column) -> Column:
+        fields = [F.col("first_turn") + at, turn["role"], turn["digest"]]
+        high, low = F.xxhash64(*fields), F.xxhash64(*reversed(fields))
+        return (high.cast("decimal(19)") * 2**30 + F.pmod(low, F.lit(2**30))).cast(_HASH_TYPE)
+
+    said = F.sort_array(F.collect_set(F.struct("turn", "role", _digest(F.col("text")).alias("digest"))))
+    parts = stage(turns.groupBy("conv_id", "part").agg(said.alias("said"), F.size(said).alias("n_turns")))
+    placed = _with_sum_before(parts, F.col("n_turns"), "first_turn").withColumn("terms", F.transform("said", term))
+    rolled = _with_sum_before(placed, F.aggregate("terms", F.lit(0).cast(_HASH_TYPE), operator.add), "first_hash")
+    hashes = accumulate(F.array_prepend("terms", F.col("first_hash")))
+    return rolled.select("conv_id", "part", "first_turn", hashes.alias("hashes"))
+
+
+def _with_sum_before(parts: DataFrame, amount: Column, name: str) -> DataFrame:
+    """Add the sum of an amount over the conversation's earlier parts. Only parts that have any are looked up."""
+    amounts = parts.select("conv_id", "part", amount.alias("own"))
+    reached = running_total(amounts, ["conv_id"], ["part"], F.col("own"), "reached")
+    later = stage(reached.where("reached <> own").selectExpr("conv_id", "part", f"reached - own AS {name}"))
+    return parts.join(later, ["conv_id", "part"], "left").withColumn(name, F.coalesce(name, F.lit(0)))
+
+
+def _maximal_parts(parts: DataFrame) -> DataFrame:
+    """The parts of one ``conv_id`` for each distinct conversation that no other continues, with its ``n_copies``."""
+    whole = parts.groupBy("conv_id").agg(F.max_by(F.element_at("hashes", -1), "part").alias("hash"))
+    distinct = whole.groupBy("hash").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    continued = parts.select(F.explode(F.slice("hashes", 1, F.size("hashes") - 1)).alias("hash")).distinct()
+    maximal = distinct.join(continued, "hash", "left_anti")
+    return parts.join(maximal, "conv_id").select("conv_id", "part", "first_turn", "n_copies")
 
 
 def _render(said: Column, template: Template) -> list[Column]:
