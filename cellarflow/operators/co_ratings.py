@@ -2,8 +2,10 @@
 
 This is the sparse product of the rating matrix with itself. Wines are dealt into blocks, and a task
 multiplies two blocks, a *tile*, and returns only each wine's best k. So ratings are shuffled, once
-for each block that their user touches, and pairs are not. Two things keep hot ids in check:
+for each block that their user touches, and pairs are not. Three things keep hot ids in check:
 
+* Wines with the same raters and ratings are *twins*, as most wines of a few huge baskets are. Only the
+  first k + 1 can be anyone's neighbor, so only they are multiplied, and the rest take the last one's list.
 * Each wine *belongs* to its most active rater, and a user's own wines are never multiplied. A pair
   needs two raters in common to count, so if it counts, another rater finds it, and the owner's part
   is added there. The most active user of all therefore costs no products.
@@ -48,19 +50,24 @@ def co_rated_neighbors(ratings: DataFrame, k: int = 10, tile_size: int = 500_000
     users = stage(users.withColumn("user", F.monotonically_increasing_id()))
     values = materialize(lookup_join(values, users, "user_id", spread_by="item_id", how="inner").drop("user_id"))
 
+    digests = F.bit_xor(F.xxhash64("user", "value")), F.bit_xor(F.xxhash64("value", "user"))
     wines = values.groupBy("item_id").agg(
+        F.concat_ws(":", *digests).alias("twins"),
         F.count("*").alias("n_raters"),
         F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length"),
         F.max(F.struct("n_wines", "user", "value")).alias("busiest"),
     )
     wines = wines.where(F.col("n_raters") >= MIN_COMMON_RATERS).select(
         "item_id",
+        "twins",
         "length",
         F.col("busiest.user").alias("owner"),
         (F.col("busiest.value") / F.col("length")).alias("owner_value"),
     )
     wines = stage(number_rows(wines, ["item_id"], "wine"))
-    entries = lookup_join(values.where(F.col("n_wines") > 1), wines, "item_id", spread_by="user", how="inner")
+    firsts = stage(top_per_group(wines, ["twins"], ["wine"], k + 1))
+    multiplied = firsts.drop("twins", "rank_no")
+    entries = lookup_join(values.where(F.col("n_wines") > 1), multiplied, "item_id", spread_by="user", how="inner")
     entries = entries.withColumn("value", F.col("value") / F.col("length"))
 
     cells = _multiply_tiles(entries, _block_count(users, tile_size), tile_size, k)
@@ -70,11 +77,19 @@ def co_rated_neighbors(ratings: DataFrame, k: int = 10, tile_size: int = 500_000
     )
     pairs = pairs.where(F.col("n_common") >= MIN_COMMON_RATERS)
     best = materialize(top_per_group(pairs, ["wine"], [comparable(F.col("cosine")).desc(), "neighbor"], k))
-    names = wines.select("wine", "item_id")
-    named = lookup_join(best, names.toDF("neighbor", "neighbor_id"), "neighbor", spread_by="wine").join(names, "wine")
+    names = firsts.selectExpr("wine AS neighbor", "item_id AS neighbor_id")
+    lists = lookup_join(best, names, "neighbor", spread_by="wine")
+    named = lookup_join(_list_sources(wines, firsts, k), lists, "wine", spread_by="item_id", how="inner")
     return named.select("item_id", "rank_no", "neighbor_id", "cosine", "n_common")
 
 
+def _list_sources(wines: DataFrame, firsts: DataFrame, k: int) -> DataFrame:
+    """For each ``item_id`` the ``wine`` whose list it gets: itself, or the last of its twins that was multiplied."""
+    lasts = firsts.where(F.col("rank_no") > k).selectExpr("twins", "wine AS last_twin")
+    matched = lookup_join(wines, lasts, "twins", spread_by="wine")
+    return matched.select("item_id", F.least("wine", "last_twin").alias("wine"))
+
+
 def _block_count(users: DataFrame, tile_size: int) -> int:
     """The fewest blocks that occupy the cores and keep the average tile within its size."""
     fewest = math.ceil(2 * math.sqrt(users.sparkSession.sparkContext.defaultParallelism))
