@@ -13,13 +13,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarflow import kernels
 from cellarflow.llm.batches import small_batches, text_slices
 from cellarflow.llm.pu_learning import BUCKET_BITS, SparseRows, TermHasher, fit_weights, sigmoid
-from cellarflow.workspace import stage
+from cellarflow.workspace import small_table, stage
 
 THRESHOLD = 0.5
 _SLICE_BYTES = 2**17
@@ -28,6 +28,7 @@ _MIN_LIFT, _MIN_EVIDENCE = 2, 5.0
 # Added to every text's length, so that one word does not make a very short text extreme.
 _PADDING_WORDS = 50
 _SMALLEST_PRIOR = 1e-6
+_MODEL_SCHEMA = "buckets array<long>, weights array<double>, intercept double"
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,17 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Open a model that ``save`` wrote."""
+        stored = spark.read.schema(_MODEL_SCHEMA).parquet(path).first()
+        return cls(np.array(stored.buckets, np.int64), np.array(stored.weights, np.float64), stored.intercept)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model at a new path, so that later corpora can be scored without labels."""
+        parameters = self.buckets.tolist(), self.weights.tolist(), self.intercept
+        small_table(spark, [parameters], _MODEL_SCHEMA).write.parquet(path)
+
     def score(self, text: Column) -> Column:
         """The chance that a whole text is toxic. Null and empty texts get the lowest score, never null."""
 
