@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cellarflow import kernels
 from cellarflow.llm.vectors import TILE_VALUES, as_matrix, best_others, finite_vectors, lowest, search_in_tiles
+from cellarflow.workspace import stage
 
 logger = logging.getLogger(__name__)
 
@@ -83,6 +84,19 @@ class HashTables:
         buckets = keys[:, None] + np.take_along_axis(steps, nearest_first, axis=1) @ sets
         return buckets.ravel()[np.argsort(costs, axis=None)[: self._n_probes]]
 
+    def candidates(self, matrix: np.ndarray, block: np.ndarray) -> Iterator[np.ndarray]:
+        """Index a shard, and give for each query of a block the ascending rows in any bucket that it visits."""
+        parts = np.split(matrix, range(_ROWS_AT_ONCE, len(matrix), _ROWS_AT_ONCE))
+        keys = np.concatenate([self.locate(part)[0].ravel() for part in parts])
+        members = np.argsort(keys) // len(self._table_keys)
+        buckets, sizes = np.unique(keys, return_counts=True)
+        firsts = np.cumsum(sizes) - sizes
+        for query in block:
+            probes = np.sort(self.probes(query))
+            at = np.searchsorted(buckets, probes).clip(max=len(buckets) - 1)
+            hit = at[buckets[at] == probes]
+            yield np.flatnonzero(np.bincount(members[kernels.ranges(firsts[hit], sizes[hit])]))
+
 
 def approximate_neighbors(
     vectors: DataFrame,
@@ -97,7 +111,8 @@ def approximate_neighbors(
 
     Both tables have ``vec_id`` and ``embedding``. Every row is indexed. The slot width is the
     narrowest at which at most ``n_trials`` sampled queries find the share ``recall`` of their true
-    neighbors, which one brute-force scan of all rows supplies.
+    neighbors, which one brute-force scan of all rows supplies. A query so far from everything that
+    its buckets hold fewer than k other rows, over all shards, is answered by an exact scan instead.
 
     A query never finds its own id, and ties go to the smaller id. Rows without an id, and vectors that
     are null, zero or hold a null or non-finite component, take no part. Only vectors of equal length
@@ -107,22 +122,21 @@ def approximate_neighbors(
     vectors, queries = finite_vectors(vectors).where(is_not_zero), finite_vectors(queries).where(is_not_zero)
     width = _narrowest_width(_true_neighbors(vectors, queries, k, n_trials), hashing, recall)
 
-    def search(matrix: np.ndarray, block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        tables = HashTables(hashing, matrix.shape[1], width)
-        parts = np.split(matrix, range(_ROWS_AT_ONCE, len(matrix), _ROWS_AT_ONCE))
-        keys = np.concatenate([tables.locate(part)[0].ravel() for part in parts])
-        members = np.argsort(keys) // hashing.n_tables
-        buckets, sizes = np.unique(keys, return_counts=True)
-        firsts = np.cumsum(sizes) - sizes
-        for query in block.astype(np.float64):
-            probes = np.sort(tables.probes(query))
-            at = np.searchsorted(buckets, probes).clip(max=len(buckets) - 1)
-            hit = at[buckets[at] == probes]
-            candidates = np.flatnonzero(np.bincount(members[kernels.ranges(firsts[hit], sizes[hit])]))
-            # A query far from everything hits too few rows to fill its list, and reads the shard instead.
-            yield _nearest(matrix, candidates if len(candidates) > k else np.arange(len(matrix)), query, k + 1)
-
-    return best_others(search_in_tiles(vectors, queries, search, "double", tile_values), F.asc("score"), k)
+    def probe(matrix: np.ndarray, block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        tables, block = HashTables(hashing, matrix.shape[1], width), block.astype(np.float64)
+        for query, candidates in zip(block, tables.candidates(matrix, block), strict=True):
+            yield _nearest(matrix, candidates, query, k + 1)
+
+    def scan(matrix: np.ndarray, block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return (_nearest(matrix, np.arange(len(matrix)), query, k + 1) for query in block.astype(np.float64))
+
+    found = stage(best_others(search_in_tiles(vectors, queries, probe, "double", tile_values), F.asc("score"), k))
+    served = found.where(F.col("rank") == k).select("query_id")
+    isolated = stage(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
+    if isolated.isEmpty():
+        return found
+    scanned = best_others(search_in_tiles(vectors, isolated, scan, "double", tile_values), F.asc("score"), k)
+    return found.join(served, "query_id", "left_semi").unionByName(scanned)
 
 
 def _nearest(matrix: np.ndarray, candidates: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -55,6 +55,20 @@ def test_probes_start_at_home_and_grow_less_likely():
     assert np.isin(near, probes).any(axis=1).mean() > 0.95 and np.isin(far, probes).any(axis=1).mean() < 0.05
 
 
+def test_a_shard_without_close_rows_offers_no_candidates():
+    tables, shard = HashTables(Hashing(), 16, width=16.0), gaussian(3000, 16)
+    near, far = tables.candidates(shard, np.stack([shard[7], shard[7] + 100]).astype(np.float64))
+    assert 7 in near and len(near) < len(shard) and len(far) == 0
+
+
+def test_an_isolated_query_gets_its_exact_list_beside_those_of_clustered_ones(table):
+    matrix = 30 * np.repeat(gaussian(100, 8, seed=3), 15, axis=0) + gaussian(1500, 8)
+    matrix[30] = 1e4
+    vectors = table(FLOATS, *enumerate(matrix.tolist()))
+    found = approximate_neighbors(vectors, vectors.where("vec_id % 15 = 0"), tile_values=8 * 200).collect()
+    assert recall_of(found, matrix, [30]) == 1 and recall_of(found, matrix, range(0, 1500, 15)) >= 0.9
+
+
 def test_odd_vectors_in_the_approximate_search(table):
     rows = [(0, [1.0, 0.0]), (3, [1.0, 1.0]), (2, [1.0, -1.0]), (2, [1.0, -1.0]), (4, [3e38, 0.0]), (None, [1.0, 0.0])]
     rows += [(5, [0.0, 0.0]), (6, [1.0, 0.0, 0.0]), *enumerate(UNUSABLE, 10)]
