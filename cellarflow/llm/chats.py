@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarflow.llm.spans import accumulate
+from cellarflow.operators.joins import fits_broadcast
 from cellarflow.operators.ranking import running_total
 from cellarflow.workspace import stage
 
@@ -59,11 +60,15 @@ def format_chats(turns: DataFrame, template: Template = Template(), part_size: i
         digest = _digest(turn["text"]).alias("digest")
         return F.struct(turn["turn"], turn["role"].alias("role"), digest, turn["text"].alias("text"))
 
-    said = F.sort_array(F.transform(F.collect_set(F.struct("turn", "role", "text")), sortable))
+    kept = stage(_maximal_parts(_prefix_hashes(turns)))
+    if fits_broadcast(kept):
+        turns = turns.join(F.broadcast(kept), ["conv_id", "part"], "left_semi")
+    # Gathering the turns before the join lets them travel a part to a row, and the join finds them in place.
     return (
-        turns.join(stage(_maximal_parts(_prefix_hashes(turns))), ["conv_id", "part"])
-        .groupBy("conv_id", "part", "first_turn", "n_copies")
-        .agg(said.alias("said"))
+        turns.groupBy("conv_id", "part")
+        .agg(F.collect_set(F.struct("turn", "role", "text")).alias("said"))
+        .join(kept.hint("shuffle_hash"), ["conv_id", "part"])
+        .withColumn("said", F.sort_array(F.transform("said", sortable)))
         .select("conv_id", "first_turn", F.size("said").alias("n_turns"), "n_copies", *_render(F.col("said"), template))
     )
 

@@ -1,6 +1,7 @@
 """The chat turns in this file are made up for the test."""
 
 import random
+import re
 
 from cellarflow.llm import queries
 from cellarflow.llm.chats import Template, format_chats
@@ -36,6 +37,12 @@ def test_a_huge_conversation_is_hashed_and_rendered_in_parts(table, no_broadcast
     assert whole == "".join(f"{role}:{text};" for _, _, role, text in log(2, *texts))
 
 
+def test_texts_are_shuffled_once_and_a_part_to_a_row_when_nothing_is_broadcast(table, no_broadcast, capsys):
+    format_chats(table(TURNS, *log(1, "hi", "yo"), *log(2, "hi"))).explain("formatted")
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput.*", capsys.readouterr().out)
+    assert len(shuffled) == 2 and not any("text#" in columns for columns in shuffled)
+
+
 def test_the_query_equals_its_sql_on_sample_and_odd_rows(spark, sample_dir, tmp_path):
     draw = random.Random(5)
     rows = [tuple(row.values()) for row in load(sample_dir, "conversations").to_pylist()]
