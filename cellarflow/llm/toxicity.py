@@ -25,9 +25,12 @@ THRESHOLD = 0.5
 _SLICE_BYTES = 2**17
 # A term must be twice as common in confirmed examples, with a log-likelihood ratio that chance rarely reaches.
 _MIN_LIFT, _MIN_EVIDENCE = 2, 5.0
+# When terms are chosen, a longer text is read whole but weighs as much as one of this many words.
+_FULL_WEIGHT_WORDS = 500
 # Added to every text's length, so that one word does not make a very short text extreme.
 _PADDING_WORDS = 50
 _SMALLEST_PRIOR = 1e-6
+_USE_COUNTS = "n_uses", "n_positive_uses", "n_positives"
 _MODEL_SCHEMA = "buckets array<long>, weights array<double>, intercept double"
 
 
@@ -97,7 +100,7 @@ def fit_toxicity(
 
     sample = verdicts.where("toxic = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_positives)
     positive_ids = sample.toArrow()["doc_id"].combine_chunks()
-    buckets = _telling_terms(docs, positive_ids, len(positive_ids) / n_docs, max_terms) if n_confirmed else []
+    buckets = _telling_terms(docs, positive_ids, max_terms) if n_confirmed else []
     if not len(buckets):
         return ToxicityModel(np.empty(0, int), np.empty(0), math.log(prior / (1 - prior)))
 
@@ -131,33 +134,38 @@ class _Features:
         return SparseRows(len(texts), counts.rows[known], terms[known], np.sqrt(rates).astype(np.float32))
 
 
-def _telling_terms(docs: DataFrame, positive_ids: pa.Array, positive_share: float, max_terms: int) -> np.ndarray:
-    """The hash buckets that positives use most surprisingly often, given their use in the whole corpus."""
+def _telling_terms(docs: DataFrame, positive_ids: pa.Array, max_terms: int) -> np.ndarray:
+    """The hash buckets that positives use most surprisingly often, given their use in the whole corpus.
 
-    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, (n_docs, n_positive) = TermHasher(), np.zeros((2, 2**BUCKET_BITS), np.int32)
+    Uses are counted rather than documents: a long clean text holds almost any word once, while a
+    toxic one repeats it. So that no single text decides, the uses in a long one are scaled down, and
+    a term must occur in several positives.
+    """
+
+    def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, totals = TermHasher(), np.zeros((3, 2**BUCKET_BITS), np.float32)
+        n_uses, n_positive_uses, n_positives = totals
         for batch in small_batches(batches, _SLICE_BYTES):
-            counts, _ = hasher.count(batch["text"])
-            is_positive = pc.is_in(batch["doc_id"], positive_ids).to_numpy(zero_copy_only=False)
-            np.add.at(n_docs, counts.columns, np.int32(1))
-            np.add.at(n_positive, counts.columns[is_positive[counts.rows]], np.int32(1))
-        seen = np.flatnonzero(n_docs)
-        yield pa.record_batch({"bucket": seen, "n_docs": n_docs[seen], "n_positive": n_positive[seen]})
+            counts, n_words = hasher.count(batch["text"])
+            uses = (counts.values / np.maximum(n_words / _FULL_WEIGHT_WORDS, 1)[counts.rows]).astype(np.float32)
+            in_positive = pc.is_in(batch["doc_id"], positive_ids).to_numpy(zero_copy_only=False)[counts.rows]
+            np.add.at(n_uses, counts.columns, uses)
+            np.add.at(n_positive_uses, counts.columns[in_positive], uses[in_positive])
+            np.add.at(n_positives, counts.columns[in_positive], np.float32(1))
+        seen = np.flatnonzero(n_uses)
+        yield pa.record_batch([seen, *totals[:, seen]], ["bucket", *_USE_COUNTS])
+
+    counted = docs.mapInArrow(count_uses, "bucket long, n_uses float, n_positive_uses float, n_positives float")
+    terms = stage(counted.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in _USE_COUNTS)))
+    positive_share = terms.selectExpr("sum(n_positive_uses) / sum(n_uses)").first()[0] or 0.0
 
     def surprise(count: Column, share: float) -> Column:
-        return F.coalesce(count * F.log(F.try_divide(count, F.col("n_docs") * share)), F.lit(0.0))
-
-    n_positive = F.col("n_positive")
-    evidence = surprise(n_positive, positive_share) + surprise(F.col("n_docs") - n_positive, 1 - positive_share)
-    overused = (n_positive > 1) & (n_positive > _MIN_LIFT * positive_share * F.col("n_docs"))
-    telling = (
-        docs.mapInArrow(count_documents, "bucket long, n_docs int, n_positive int")
-        .groupBy("bucket")
-        .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_positive").alias("n_positive"))
-        .where(overused & (evidence >= _MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "bucket")
-        .limit(max_terms)
-    )
+        return F.coalesce(count * F.log(F.try_divide(count, F.col("n_uses") * share)), F.lit(0.0))
+
+    by_positives = F.col("n_positive_uses")
+    evidence = surprise(by_positives, positive_share) + surprise(F.col("n_uses") - by_positives, 1 - positive_share)
+    overused = (F.col("n_positives") > 1) & (by_positives > _MIN_LIFT * positive_share * F.col("n_uses"))
+    telling = terms.where(overused & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "bucket").limit(max_terms)
     return np.sort(telling.toArrow()["bucket"].to_numpy())
 
 
