@@ -2,10 +2,10 @@
 
 On its own a page can mislead: a short article loses to a long box of teasers. But a host's pages
 share their templates. Each page scores its containers and votes for the best one's tag and class
-path, Spark counts the votes per host, and every page is then read again under the winning paths.
+path, Spark counts the votes per host, and every page is then read again under its best-voted winner.
 
-Votes are summed within each task before they are shuffled. Pages move only if the table of hosts
-is too large to broadcast, and a hot host is then salted.
+Votes are summed within each task before they are shuffled, and a hot host's paths are salted when they
+meet the winners. Pages move only if the table of outvoted pages is too large to broadcast.
 """
 
 from collections import Counter
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from cellarflow.llm.markup import Block, read_blocks
 from cellarflow.operators.joins import lookup_join
-from cellarflow.operators.ranking import top_per_group
 from cellarflow.workspace import stage
 
 # A container beats its parent if it holds four fifths of the parent's prose. Less will do if its tag declares it
@@ -26,57 +25,65 @@ _NARROWING_GAIN, _TITLE_GAIN, _TITLED_SHARE = 1.25, 3.0, 1 / 3
 _TAG_GAINS = {"article": 4.0, "main": 1.5}
 
 
-def extract_main_text(pages: DataFrame, min_votes: int = 2, max_templates: int = 16) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
     """Each page's ``page_id``, ``url``, main ``text``, and the ``content_path`` under which it was found.
 
     The text is the blocks under that path in page order, one per line, with references decoded and
     white space collapsed. Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
-    comments are left out. The path is the first of the host's ``winning_paths`` that holds text on the page,
-    or else the page's own best, as it is for a page without a host.
+    comments are left out. The path is the best-voted of all the host's winning paths that hold text on the page,
+    alphabetically the first in a tie, or else the page's own best, as it is for a page without a host.
 
     Null or empty ``html`` gives an empty text and a null path. Long and malformed pages are read
     whole. Every row gives one row and one vote, also if it repeats another or has no id. Other
     columns are ignored, and an empty table gives no rows.
     """
 
-    def extract(page: str | None, winners: list[str] | None) -> tuple[str, str | None]:
+    def extract(page: str | None, winner: str | None) -> tuple[str, str | None]:
         blocks = read_blocks(page or "")
-        own = rank_containers(blocks)
-        path = next((path for path in (winners or []) + own if path in own), None)
+        path = winner or next(iter(rank_containers(blocks)), None)
         return "\n".join(block.text for block in blocks if block.path.startswith(path)), path
 
     @F.arrow_udf("text string, content_path string")
     def main_text(html: pa.Array, winners: pa.Array) -> pa.Array:
-        found = [extract(page.as_py(), paths.as_py()) for page, paths in zip(html, winners, strict=True)]
+        found = [extract(page.as_py(), winner.as_py()) for page, winner in zip(html, winners, strict=True)]
         return pa.array(found, pa.struct({"text": pa.string(), "content_path": pa.string()}))
 
-    hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    informed = lookup_join(hosted, stage(winning_paths(pages, min_votes, max_templates)), "host", spread_by="page_id")
-    extracted = informed.select("page_id", "url", main_text("html", "winners").alias("found"))
+    # Ids may repeat or be null, so a page is known by all that decides its path: its host and its markup.
+    host = host_of(F.col("url"))
+    digest = F.sha2(F.concat(host, F.lit("/"), "html"), 256)
+    hosted = pages.select("page_id", "url", "html", host.alias("host"), digest.alias("digest"))
+    informed = lookup_join(hosted, stage(_outvoted_pages(hosted, min_votes)), "digest", spread_by="page_id")
+    extracted = informed.select("page_id", "url", main_text("html", "winner").alias("found"))
     return extracted.select("page_id", "url", "found.*")
 
 
-def winning_paths(pages: DataFrame, min_votes: int = 2, max_templates: int = 16) -> DataFrame:
-    """Per ``host`` its ``winners``, one for each of its templates, by falling votes and then alphabetically.
+def _outvoted_pages(hosted: DataFrame, min_votes: int) -> DataFrame:
+    """The ``digest`` and best-voted ``winner`` of each distinct page that would choose another path on its own.
 
-    A path wins with ``min_votes`` votes and the votes of most of the pages on which it holds text.
+    A path wins on its host with ``min_votes`` votes and the votes of most of the pages on which it holds text.
     """
 
     @F.arrow_udf("array<string>")
     def containers(html: pa.Array) -> pa.Array:
         return pa.array([rank_containers(read_blocks(page.as_py() or "")) for page in html], pa.list_(pa.string()))
 
-    tallies = (
-        pages.select(host_of(F.col("url")).alias("host"), "html")
-        .where(F.col("host").isNotNull())
-        .select("host", F.posexplode(containers("html")).alias("choice", "path"))
-        .groupBy("host", "path")
+    ranked = hosted.where(F.col("host").isNotNull()).select("digest", "host", containers("html").alias("paths"))
+    ballots = stage(ranked.withColumn("row", F.monotonically_increasing_id()))
+    choices = ballots.select("row", "digest", "host", F.posexplode("paths").alias("choice", "path"))
+    candidates = choices.withColumn("template", F.concat("host", "path"))
+    winners = (
+        candidates.groupBy("template")
         .agg(F.count_if(F.col("choice") == 0).alias("n_votes"), F.count("*").alias("n_pages"))
         .where((F.col("n_votes") >= min_votes) & (2 * F.col("n_votes") > F.col("n_pages")))
+        .drop("n_pages")
+    )
+    return (
+        lookup_join(candidates, stage(winners), "template", spread_by="row", how="inner")
+        .groupBy("digest")
+        .agg(F.min(F.struct(-F.col("n_votes"), "path", "choice")).alias("best"))
+        .where(F.col("best.choice") > 0)
+        .select("digest", F.col("best.path").alias("winner"))
     )
-    ranked = top_per_group(tallies, ["host"], [F.desc("n_votes"), "path"], max_templates)
-    winners = F.sort_array(F.collect_list(F.struct("rank_no", "path")))["path"]
-    return ranked.groupBy("host").agg(winners.alias("winners"))
 
 
 def host_of(url: Column) -> Column:

@@ -9,6 +9,7 @@ from cellarflow.llm import queries
 from cellarflow.llm.main_text import extract_main_text, rank_containers
 from cellarflow.llm.markup import read_blocks
 from tests.llm.support import load
+from tests.support import NO_BROADCAST, settings
 
 PAGES = "page_id long, url string, html string"
 
@@ -99,6 +100,22 @@ def test_the_host_outvotes_a_misleading_page(table, no_broadcast):
     assert [found[at].text for at in (3, 5, 6)] == ["caption", "caption", "own"]
 
 
+@pytest.mark.parametrize("conf", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_every_template_of_a_host_outvotes_its_misleading_pages(spark, table, conf):
+    def story(name, text):
+        return f'<div class="p"><div class="s-{name}"><h1>T</h1><div>{text}</div></div><div>{"more " * 8}</div></div>'
+
+    names = [f"x{first}{second}" for first in "abcdefgh" for second in "abcde"]
+    rows = [(1, "http://news.example/long", story(name, "word " * 100)) for name in names] * 3
+    rows += [(None, "http://news.example/brief", story(name, name)) for name in names] * 2
+    rows += [(2, "http://other.example/brief", story(name, name)) for name in names]
+    with settings(spark, conf):
+        found = extract_main_text(table(PAGES, *rows)).collect()
+    briefs = sorted((row.text, row.content_path) for row in found if row.page_id is None)
+    assert briefs == sorted((f"T\n{name}", f"/div.p/div.s-{name}/") for name in names * 2)
+    assert len(found) == len(rows) and all(("more" in row.text) == (row.page_id == 2) for row in found)
+
+
 def test_odd_rows_and_clashing_columns(table):
     long = "<article>" + "<p>line</p>" * 50_000
     rows = [(1, None, None), (2, "", ""), (3, "no url", "<nav>menu</nav>"), (None, "http://a.example", "text")] * 2
