@@ -6,7 +6,8 @@ The scan is tolerant and linear: stray end tags are skipped, and whatever is lef
 import html
 import re
 from collections import Counter
-from collections.abc import Collection
+from dataclasses import dataclass, field
+from heapq import heappop, heappush
 from itertools import groupby
 from typing import NamedTuple
 
@@ -42,8 +43,8 @@ _NOISE_WORDS = _LAYOUT_WORDS | frozenset(
     " sponsor sponsored subscribe widget".split()
 )
 # A form or layout element is a wrapper if it holds a title, and paragraphs of this many characters that outweigh
-# the text outside it so many times over. Each wrapper costs another reading of the page.
-_WRAPPED_CHARS, _WRAPPED_LEAD, _MOST_WRAPPERS = 200, 4, 4
+# the text outside it so many times over.
+_WRAPPED_CHARS, _WRAPPED_LEAD = 200, 4
 # Class names that tell a state or a topic, like has-sidebar or tag-social, rather than what an element is.
 _INCIDENTAL = ("has-", "no-", "with-", "is-", "tag-", "category-")
 # This many links with no word between them are a menu, whatever their markup says.
@@ -68,18 +69,29 @@ class _Element(NamedTuple):
     path: str = "/"
     block_tag: str = ""
     in_noise: bool = False
-    # Where the surrounding noise starts on the page, if it may prove to be a wrapper.
-    suspect: int | None = None
+    # The number of the innermost suspect around it.
+    suspect: int = 0
+
+
+@dataclass(slots=True)
+class _Suspect:
+    """A form or layout element, which is noise unless it proves to be a wrapper. Number 0 is the page itself.
+
+    ``n_prose`` counts its own blocks only; ``inner`` has the numbers of the suspects directly inside it.
+    """
+
+    n_prose: int = 0
+    n_paragraph_chars: int = 0
+    is_titled: bool = False
+    inner: list[int] = field(default_factory=list)
 
 
 def read_blocks(page: str) -> list[Block]:
     """The non-empty blocks of a page in order, without those that their markup shows to be no part of an article."""
-    wrappers = []
-    reader = _read(page, wrappers)
-    while len(wrappers) < _MOST_WRAPPERS and (wrapper := reader.mistaken_wrapper()) is not None:
-        wrappers.append(wrapper)
-        reader = _read(page, wrappers)
-    runs = (list(run) for _, run in groupby(reader.blocks, lambda block: block.n_links > 0 and not block.n_prose))
+    reader = _read(page)
+    wrappers = _wrappers(reader.suspects)
+    blocks = (block for suspect, block in reader.blocks if suspect in wrappers)
+    runs = (list(run) for _, run in groupby(blocks, lambda block: block.n_links > 0 and not block.n_prose))
     return [block for run in runs if not _is_menu(run) for block in run]
 
 
@@ -87,8 +99,26 @@ def _is_menu(run: list[Block]) -> bool:
     return not any(block.n_prose for block in run) and sum(block.n_links for block in run) >= _MENU_LINKS
 
 
-def _read(page: str, wrappers: Collection[int]) -> "_Reader":
-    reader, position = _Reader(wrappers), 0
+def _wrappers(suspects: list[_Suspect]) -> set[int]:
+    """The numbers of the page and of the suspects that hold its article, judged from the outside in, longest first."""
+    n_chars, is_titled = {}, {}
+    for number, suspect in reversed(list(enumerate(suspects))):
+        n_chars[number] = suspect.n_paragraph_chars + sum(n_chars[inner] for inner in suspect.inner)
+        is_titled[number] = suspect.is_titled or any(is_titled[inner] for inner in suspect.inner)
+    wrappers, n_outside, waiting = set(), 0, [(0, 0)]
+    while waiting:
+        _, number = heappop(waiting)
+        if number and n_chars[number] < max(_WRAPPED_CHARS, _WRAPPED_LEAD * n_outside):
+            break
+        wrappers.add(number)
+        n_outside += suspects[number].n_prose
+        for inner in filter(is_titled.get, suspects[number].inner):
+            heappush(waiting, (-n_chars[inner], inner))
+    return wrappers
+
+
+def _read(page: str) -> "_Reader":
+    reader, position = _Reader(), 0
     for found in _MARKUP.finditer(page):
         if found.start() > position:
             reader.add_text(page[position : found.start()])
@@ -96,16 +126,16 @@ def _read(page: str, wrappers: Collection[int]) -> "_Reader":
         if found["closes"]:
             reader.close(found["tag"].lower())
         elif found["tag"]:
-            reader.open(found["tag"].lower(), found["attributes"], found.start())
+            reader.open(found["tag"].lower(), found["attributes"])
     reader.add_text(page[position:])
     reader.end_block()
     return reader
 
 
 class _Reader:
-    def __init__(self, wrappers: Collection[int]):
-        self.blocks: list[Block] = []
-        self._wrappers, self._suspect_prose, self._titled_suspects = wrappers, Counter(), set()
+    def __init__(self):
+        self.blocks: list[tuple[int, Block]] = []
+        self.suspects = [_Suspect()]
         self._stack, self._n_open = [_Element()], Counter()
         self._texts, self._unlinked, self._n_links = [], [], 0
 
@@ -114,23 +144,19 @@ class _Reader:
             self._texts.append(html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             if not self._n_open["a"]:
                 self._unlinked.append(self._texts[-1])
-        elif self._stack[-1].block_tag == "p" and not self._n_open["a"]:
-            self._suspect_prose[self._stack[-1].suspect] += len(text.strip())
-
-    def mistaken_wrapper(self) -> int | None:
-        """The position of an element that was skipped as noise although it holds the article."""
-        suspect = max(sorted(self._titled_suspects), key=self._suspect_prose.__getitem__, default=None)
-        needed = max(_WRAPPED_CHARS, _WRAPPED_LEAD * sum(block.n_prose for block in self.blocks))
-        return suspect if self._suspect_prose[suspect] >= needed else None
+        if self._stack[-1].suspect and self._stack[-1].block_tag == "p" and not self._n_open["a"]:
+            self.suspects[self._stack[-1].suspect].n_paragraph_chars += len(text.strip())
 
     def end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
             prose = text if len(self._unlinked) == len(self._texts) else " ".join("".join(self._unlinked).split())
             n_prose, within = len(prose) if _WORD_CHARACTER.search(prose) else 0, self._stack[-1]
-            self.blocks.append(Block(within.path, text, n_prose, self._n_links, within.block_tag == "h1"))
+            block = Block(within.path, text, n_prose, self._n_links, within.block_tag == "h1")
+            self.blocks.append((within.suspect, block))
+            self.suspects[within.suspect].n_prose += n_prose
         self._texts, self._unlinked, self._n_links = [], [], 0
 
-    def open(self, tag: str, attributes: str, position: int) -> None:
+    def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
             if self._stack[-1].block_tag == "p" and tag != "br":
@@ -144,12 +170,16 @@ class _Reader:
         if tag in _CONTAINERS and path.count("/") <= _DEEPEST_PATH:
             path = f"{path}{tag}{classes}/"
         if tag == "main":
-            in_noise, suspect = False, None
-        elif not in_noise and (marks or tag in _NOISE) and position not in self._wrappers:
-            may_wrap = marks <= _LAYOUT_WORDS and (tag == "form" or tag in _CONTAINERS)
-            in_noise, suspect = True, position if may_wrap else None
-        if tag == "h1" and suspect is not None:
-            self._titled_suspects.add(suspect)
+            in_noise, suspect = False, 0
+        elif not in_noise and (marks or tag in _NOISE):
+            if marks <= _LAYOUT_WORDS and (tag == "form" or tag in _CONTAINERS):
+                self.suspects[suspect].inner.append(len(self.suspects))
+                suspect = len(self.suspects)
+                self.suspects.append(_Suspect())
+            else:
+                in_noise = True
+        if tag == "h1":
+            self.suspects[suspect].is_titled = True
         self._stack.append(_Element(tag, path, tag if tag in _BLOCKS else block_tag, in_noise, suspect))
         self._n_open[tag] += 1
         self._n_links += tag == "a" and not in_noise
@@ -159,6 +189,8 @@ class _Reader:
             self.end_block()
         # A misplaced inline end tag does not end the blocks that were opened inside it.
         while self._n_open[tag] and (tag in _BLOCKS or tag in _NOISE or self._stack[-1].tag not in _BLOCKS):
+            if self._stack[-1].suspect != self._stack[-2].suspect:
+                self.end_block()
             closed = self._stack.pop().tag
             self._n_open[closed] -= 1
             if closed == tag:

@@ -71,6 +71,13 @@ def test_a_wrapper_that_looks_like_noise_keeps_its_article(opening, is_wrapper):
     assert texts == (["T", " ".join(["word"] * 50)] if is_wrapper else [])
 
 
+@pytest.mark.parametrize("depth", [5, 20_000])
+@pytest.mark.parametrize("wrapper", ["<form>", "<div class=content-sidebar-wrap><div class=menu><p>no</div>"])
+def test_an_article_is_kept_inside_any_number_of_wrappers(wrapper, depth):
+    page = f"{wrapper * depth}<h1>T</h1><p>{'word ' * 50}</p><div class=sidebar><h1>no</h1><p>{'no ' * 100}</p></div>"
+    assert [block.text for block in read_blocks(page)] == ["T", " ".join(["word"] * 50)]
+
+
 def test_a_masthead_or_a_long_form_is_no_article():
     assert not read_blocks(f"<div class=header><h1>Site</h1><p>A motto</p></div><form><p>{'terms ' * 100}</p></form>")
 
