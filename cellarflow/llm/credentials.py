@@ -1,14 +1,14 @@
 """Secret scanning that links the parts of a credential: who, with what secret, and where.
 
 Some parts give themselves away, like a long token in an assignment. A user name, a short password
-or a host name does not, and is reported only when a part that completes it stands nearby in the
+or a host name does not, and is reported only when a part that completes it stands in the
 same scope. Only Spark's own functions are used, and only offsets are stored or shuffled, never text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarflow.llm.spans import Finder, accumulate, find_spans, let, matches
@@ -96,13 +96,13 @@ PARTS = (
 )
 
 
-def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 300) -> DataFrame:
+def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int | None = None) -> DataFrame:
     """Each row's ``doc_id`` and the ``spans`` of secrets in its whole ``text``, however long.
 
     A span is (kind, start, end, role, partner_start); they are sorted by start and then in the order
-    of ``parts``. A secret and an identifier or endpoint are partners if they lie in one scope, at
-    most ``reach`` characters apart. ``partner_start`` locates the nearest partner, the earlier in a
-    tie. Without one it is null, and a weak part is left out.
+    of ``parts``. A secret and an identifier or endpoint are partners if they lie in one scope, however
+    far apart, unless a ``reach`` in characters is given. ``partner_start`` locates the nearest partner,
+    the earlier in a tie. Without one it is null, and a weak part is left out.
 
     Every row gives one row, also if it repeats another or its id is null, and rows never lend each
     other partners. A null or empty text has no spans, and an empty table no rows. Other columns are ignored.
@@ -137,27 +137,28 @@ def _with_scopes(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, scoped).otherwise(F.array())
 
 
-def _with_partners(candidates: DataFrame, reach: int) -> DataFrame:
-    """The interval join. Parts meet only within cells of the text as wide as the reach, which few of them fit."""
-
-    def cells(margin: int) -> Column:
-        first, last = F.col("start") - margin, F.col("end") + margin
-        return F.explode(F.sequence(F.floor(first / (reach + 1)), F.floor(last / (reach + 1)))).alias("cell")
+def _with_partners(candidates: DataFrame, reach: int | None) -> DataFrame:
+    """The interval join, as a sweep over each scope in both directions, so that no pairs are formed.
 
+    A part seeks from its start and is offered at its end. Its nearest partner is either the last to
+    end before it starts, or the first to start among the rest, which include all that overlap it.
+    """
     is_secret = F.col("role") == "secret"
-    seeking = candidates.select("*", cells(0), (~is_secret).alias("partner_is_secret"))
-    offered = candidates.select(
-        "row",
-        "scope",
-        cells(reach),
-        is_secret.alias("partner_is_secret"),
-        F.col("start").alias("partner_start"),
-        F.col("end").alias("partner_end"),
-    )
-    gap = F.greatest(F.col("partner_start") - F.col("end"), F.col("start") - F.col("partner_end"))
-    nearest = F.min(F.when(gap <= reach, F.struct(F.greatest(gap, F.lit(0)), "partner_start")))
-    return (
-        seeking.join(offered, ["row", "scope", "cell", "partner_is_secret"], "left")
-        .groupBy(*candidates.columns)
-        .agg(nearest["partner_start"].alias("partner_start"))
+    seeking = candidates.withColumns({"at": F.col("start"), "is_offer": F.lit(False), "partner_is_secret": ~is_secret})
+    offered = candidates.withColumns({"at": F.col("end"), "is_offer": F.lit(True), "partner_is_secret": is_secret})
+    scope = Window.partitionBy("row", "scope", "partner_is_secret")
+
+    def best_passed(direction: Callable[[str], Column], rank: Column) -> Column:
+        passed = scope.orderBy(direction("at"), direction("is_offer")).rowsBetween(Window.unboundedPreceding, 0)
+        return F.min(F.when(F.col("is_offer"), F.struct(rank.alias("rank"), "start", "end"))).over(passed)
+
+    def with_gap(partner: Column) -> Column:
+        gap = F.greatest(partner["start"] - F.col("end"), F.col("start") - partner["end"], F.lit(0))
+        return F.when(partner.isNotNull(), F.struct(gap.alias("gap"), partner["start"].alias("start")))
+
+    swept = seeking.unionByName(offered).withColumns(
+        {"previous": best_passed(F.asc, -F.col("end")), "next": best_passed(F.desc, F.col("start"))}
     )
+    nearest = F.least(with_gap(F.col("previous")), with_gap(F.col("next")))
+    partner_start = nearest["start"] if reach is None else F.when(nearest["gap"] <= reach, nearest["start"])
+    return swept.where(~F.col("is_offer")).select(*candidates.columns, partner_start.alias("partner_start"))
