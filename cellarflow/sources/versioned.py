@@ -16,7 +16,7 @@ from cellarflow.operators.ranking import top_per_group
 from cellarflow.workspace import locate, replaceable
 
 _MARKER = "done-"
-_BASE = "base"
+_BASE, _MERGED = "base", "merged"
 
 
 class Version(NamedTuple):
@@ -98,12 +98,12 @@ class GrowingTable(VersionedTable):
 
 
 class KeyedTable(VersionedTable):
-    """A table with one row per key that takes upserts at the cost of the batch, not of the table.
+    """A table with one row per key that takes upserts without rewriting its starting rows.
 
     The starting rows are written once and lose to any upsert. Batches are stored on top as layers, and
     among them the row that is highest in the ``precedence`` columns wins (null is lowest). The order
-    of batches, or applying one twice, thus changes nothing. Beyond ``max_layers``, a layer is merged with
-    the newer ones once they outweigh it, so a row is rewritten only a logarithmic number of times.
+    of batches, or applying one twice, thus changes nothing. Beyond ``max_layers``, one job rewrites
+    the layers as one, at the cost of all keys that were ever upserted.
     """
 
     def __init__(
@@ -122,13 +122,10 @@ class KeyedTable(VersionedTable):
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows with new keys, and replace stored rows of lower precedence."""
         self.start(rows.limit(0), is_unique=True)
-        stack = self._in_use()
-        stack.append(self._add_layer(rows, on_top_of=stack[-1]))
-        if len(stack) - 1 > self.max_layers:
-            sizes = [self._size(number) for number in stack[1:]]
-            outweighed = [at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])]
-            if outweighed:
-                self._add_layer(self._read(stack[outweighed[0] + 1 :]), on_top_of=stack[outweighed[0]])
+        self.publish(self._winners(rows))
+        _, *layers = self._in_use()
+        if len(layers) > self.max_layers:
+            self.publish(self._winners(self._read(layers)), _MERGED)
 
     def read(self) -> DataFrame:
         """The current row of every key. The starting rows are scanned once and never ranked."""
@@ -139,18 +136,10 @@ class KeyedTable(VersionedTable):
         changes = self.spark.read.schema(rows.schema).parquet(*map(self.folder, layers))
         return rows.join(changes, self.key, "left_anti").unionByName(self._winners(changes)).select(rows.columns)
 
-    def _add_layer(self, rows: DataFrame, on_top_of: int) -> int:
-        return self.publish(self._winners(rows), note=str(on_top_of)).number
-
     def _winners(self, rows: DataFrame) -> DataFrame:
         return top_per_group(rows, self.key, [F.desc(name) for name in self.precedence], 1).drop("rank_no")
 
-    def _size(self, number: int) -> int:
-        files, folder = locate(self.spark, self.folder(number))
-        return files.getContentSummary(folder).getLength()
-
     def _in_use(self) -> list[int]:
-        stack = [self._latest_or_fail()]
-        while stack[-1].note != _BASE:
-            stack.append(self.version(int(stack[-1].note)))
-        return [version.number for version in reversed(stack)]
+        last = self._latest_or_fail().number
+        first = next((number for number in range(last, 1, -1) if self.version(number).note == _MERGED), 2)
+        return [1, *range(first, last + 1)]
