@@ -5,7 +5,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarflow.llm import credentials, pii, recipe, spans, toxicity
+from cellarflow.llm import credentials, pii, quality, recipe, spans, toxicity
 from cellarflow.llm.chats import format_chats
 from cellarflow.llm.exact_search import quantize, top_inner_products
 from cellarflow.llm.main_text import extract_main_text
@@ -77,6 +77,15 @@ def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's main counts, whether the quality rules keep it, and which of them it breaks."""
+    assessed = quality.assess_quality(read_table(spark, data_dir, "documents"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    base_failed = F.arrays_overlap("broken_rules", F.lit([rule.name for rule in quality.BASE_RULES]))
+    broken = F.array_join("broken_rules", ",").alias("broken_rules")
+    return assessed.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", broken)
+
+
 def definition(name: str) -> str:
     """The DuckDB SQL that states a query's result, for the queries that have a ``.sql`` file here."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
