@@ -68,6 +68,10 @@ def _preprocess(spark: SparkSession, **arguments) -> DataFrame:
     return preprocess.control_totals(preprocess.preprocess(spark, **arguments))
 
 
+def _convert(spark: SparkSession, **paths: str) -> DataFrame:
+    return ingest.list_records(ingest.convert_files(spark, **paths))
+
+
 def _recommend(
     spark: SparkSession,
     data_dir: str,
@@ -167,6 +171,8 @@ def _parser() -> argparse.ArgumentParser:
     ):
         option("--stop-words", help="text file with one word per line, in place of Spark's English list")
 
+    add("convert", _convert, "store only the raw files' records, numbered by position", *raw_files, "data_dir")
+
     train_paths = "ratings_path", "prepared_folder", "output_folder"
     train = add("train", train_and_recommend, "train and evaluate both models, and recommend to a user", *train_paths)
     recommend = add("recommend", _recommend, "recommend to a user or a persona", "data_dir")
