@@ -1,11 +1,13 @@
 """Cleaning the shop catalog, aligning the review catalog with it, and auditing both steps."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarflow import presets
 from cellarflow.functions.parsing import has_open_quote
-from cellarflow.operators import audits, bridge, shop
+from cellarflow.operators import audits, bridge, modes, shop
 from cellarflow.operators.catalog_profiles import side_by_side
 from cellarflow.plans.inputs import Inputs
 from cellarflow.sources.schemas import SHOP_FIELDS
@@ -77,3 +79,11 @@ def catalog_attribute_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the attribute mix of the reviews differs from that of the shop."""
     data = Inputs(spark, data_dir)
     return audits.attribute_shift(data.listings, data.aligned_reviews)
+
+
+def fill_by_group_mode(
+    spark: SparkSession, data_dir: str, group: str = "variety", columns: Sequence[str] = ("country", "price", "points")
+) -> DataFrame:
+    """Every review with its missing country, price and points taken from what is usual for its variety."""
+    reviews = Inputs(spark, data_dir).reviews.select("review_id", group, *columns)
+    return modes.fill_by_group_mode(reviews, group, columns, row_id="review_id")

@@ -1,11 +1,11 @@
-"""The steps by which ratings are derived from a catalog, and the train/test splits."""
+"""The steps by which ratings are derived from a catalog, weighted samples, and the train/test splits."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarflow import presets
 from cellarflow.models import forest, validation
-from cellarflow.operators import sampling, tastes
+from cellarflow.operators import sampling, tastes, weighted
 from cellarflow.plans.inputs import Inputs
 
 
@@ -28,6 +28,20 @@ def sample_raters(spark: SparkSession, data_dir: str, seed: int = presets.SEED)
     return picks.select("line_no", "pick_no", "user_id", "n_matches")
 
 
+def weighted_sample(
+    spark: SparkSession,
+    data_dir: str,
+    group: str = "variety",
+    weight: str = "price",
+    one_in: int = 10,
+    seed: int = presets.SEED,
+) -> DataFrame:
+    """A tenth of each variety's reviews, drawn without replacement in proportion to their price."""
+    reviews = Inputs(spark, data_dir).reviews.select("review_id", group, weight)
+    picks = weighted.weighted_sample(reviews, "review_id", group, weight, F.ceil(F.count("*") / one_in), seed)
+    return picks.select(group, "pick_no", "quota", "review_id", weight)
+
+
 def blend_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating beside the noise-free blend of the wine's listed average and its fit to the user."""
     data = Inputs(spark, data_dir)
