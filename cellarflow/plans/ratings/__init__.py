@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellarflow.functions import matching
 from cellarflow.jobs.ingest import export_ratings
-from cellarflow.operators import ratings
+from cellarflow.operators import personas, ratings
 from cellarflow.plans.inputs import Inputs
 from cellarflow.presets import FLAGS
-from cellarflow.workspace import new_folder
+from cellarflow.workspace import new_folder, store
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,13 @@ def first_user_personas(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.first_personas(Inputs(spark, data_dir).ratings)
 
 
+def learn_personas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each user's persona as the liked wines suggest it, stored as a table that can stand in for the stated ones."""
+    data = Inputs(spark, data_dir)
+    learned = personas.compare_with_stated(personas.learn_personas(data.ratings, data.listings), data.personas)
+    return store(learned, output or new_folder(spark, "personas"))
+
+
 def attach_personas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event of the feed once, with its user's current persona if there is an account."""
     data = Inputs(spark, data_dir)

@@ -15,6 +15,7 @@ from cellarflow.operators.recommend import Shortlist
 from cellarflow.operators.unrated import unrated_listings
 from cellarflow.plans.inputs import Inputs
 from cellarflow.session import run_together
+from cellarflow.sources import schemas
 from cellarflow.workspace import new_folder
 
 
@@ -86,10 +87,16 @@ def review_audience(spark: SparkSession, data_dir: str, n: int = presets.LIST_LE
     return recommend.audiences(data.user_tastes, data.aligned_reviews, *_shortlist_and_scorer(data, n))
 
 
-def recommend_unrated_listings(spark: SparkSession, data_dir: str, n: int = presets.LIST_LENGTH) -> DataFrame:
-    """For every account, the n shop listings that best fit its current persona and that it has not rated."""
+def recommend_unrated_listings(
+    spark: SparkSession, data_dir: str, n: int = presets.LIST_LENGTH, personas: str | None = None
+) -> DataFrame:
+    """For every account, the n shop listings that best fit its current persona and that it has not rated.
+
+    ``personas`` names a table to use in place of the accounts, such as the one that ``learn_personas`` stores.
+    """
     data = Inputs(spark, data_dir)
-    return unrated_listings(data.personas, data.listings, data.ratings, data.scorer, n)
+    users = spark.read.schema(schemas.PERSONAS).parquet(personas) if personas else data.personas
+    return unrated_listings(users, data.listings, data.ratings, data.scorer, n)
 
 
 def blended_recommendations(
