@@ -14,7 +14,7 @@ from cellarflow.operators.ranking import top_per_group
 from cellarflow.workspace import stage
 
 _LENT_VALUES = {"color_simple": presets.COLORS, "abv_level": presets.LEVELS}
-_WITHOUT_BRIDGE = {"color_simple": presets.UNKNOWN_COLOR, "abv_level": presets.DEFAULT_LEVEL}
+WITHOUT_BRIDGE = {"color_simple": presets.UNKNOWN_COLOR, "abv_level": presets.DEFAULT_LEVEL}
 
 
 def build_bridge(listings: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def align_reviews(reviews: DataFrame, bridge: DataFrame, row_id: str = "review_i
     """Give reviews the shop's four attributes, none of them null. Further columns pass through."""
     aligned = (
         lookup_join(reviews, measured(bridge.select("variety", *_LENT_VALUES)), "variety", spread_by=row_id)
-        .fillna(_WITHOUT_BRIDGE)
+        .fillna(WITHOUT_BRIDGE)
         .withColumns({"price": parsing.finite(F.col("price")), "country": F.lower("country")})
         .withColumns(
             {"country_norm": labels.country_label(F.col("country")), "price_level": labels.price_level(F.col("price"))}
@@ -75,7 +75,7 @@ def leave_one_out(listings: DataFrame) -> DataFrame:
     """
     has_others = F.col("n_listings") > 1
     outcomes = []
-    for attribute, fallback in _WITHOUT_BRIDGE.items():
+    for attribute, fallback in WITHOUT_BRIDGE.items():
         votes = _votes(attribute)
         for actual, own_votes in votes.items():
             predicted = F.when(has_others, labels.largest({**votes, actual: own_votes - 1})).otherwise(fallback)

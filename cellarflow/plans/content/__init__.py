@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellarflow import presets
 from cellarflow.functions import matching, stars
-from cellarflow.models import patterns
+from cellarflow.models import cold_start, patterns
 from cellarflow.models.collaborative import fit_biases
 from cellarflow.models.forest import ForestStudy
 from cellarflow.operators import evaluation
@@ -79,3 +79,9 @@ def feed_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         {"matches": matching.match_count(pattern), "pattern": scorer.score(pattern), "biases": F.col("prediction")}
     )
     return evaluation.area_under_curve(scored, stars.is_liked(F.col("rating")), ["matches", "pattern", "biases"])
+
+
+def evaluate_cold_start(spark: SparkSession, data_dir: str, n_folds: int = cold_start.N_FOLDS) -> DataFrame:
+    """How well content scores rank the ratings of unseen wines, with listed, borrowed or default attributes."""
+    data = Inputs(spark, data_dir)
+    return cold_start.evaluate_cold_start(data.ratings, data.listings, n_folds)
