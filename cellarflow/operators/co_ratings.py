@@ -9,7 +9,8 @@ for each block that their user touches, and pairs are not. Three things keep hot
 * Each wine *belongs* to its most active rater, and a user's own wines are never multiplied. A pair
   needs two raters in common to count, so if it counts, another rater finds it, and the owner's part
   is added there. The most active user of all therefore costs no products.
-* A tile that holds a very popular wine is sliced by user, and its slices return their partial sums.
+* Very popular wines have a block of their own. Its tiles are sliced by user and return partial sums,
+  so only the pairs with such a wine are ever shuffled.
 """
 
 import itertools
@@ -61,6 +62,7 @@ def co_rated_neighbors(ratings: DataFrame, k: int = 10, tile_size: int = 500_000
         "item_id",
         "twins",
         "length",
+        (F.col("n_raters") > tile_size).alias("is_hot"),
         F.col("busiest.user").alias("owner"),
         (F.col("busiest.value") / F.col("length")).alias("owner_value"),
     )
@@ -98,9 +100,10 @@ def _block_count(users: DataFrame, tile_size: int) -> int:
     return next(n for n, n_copies in zip(choices, shuffled, strict=True) if (n_copies or 0) <= tile_size * n * n / 2)
 
 
-def _multiply_tiles(entries: DataFrame, n_blocks: int, tile_size: int, k: int) -> DataFrame:
+def _multiply_tiles(entries: DataFrame, n_ordinary_blocks: int, tile_size: int, k: int) -> DataFrame:
     """Send each piece of a basket to the tiles in which it meets the basket's pieces, and multiply those."""
-    block = F.pmod(F.xxhash64("wine"), F.lit(n_blocks)).alias("block")
+    n_blocks, ordinary = n_ordinary_blocks + 1, F.pmod(F.xxhash64("wine"), F.lit(n_ordinary_blocks))
+    block = F.when(F.col("is_hot"), n_ordinary_blocks).otherwise(ordinary).alias("block")
     entry = F.struct("wine", "value", "owner", "owner_value")
     pieces = stage(entries.groupBy("user", block).agg(F.collect_list(entry).alias("entries"), F.count("*").alias("n")))
     touched = pieces.groupBy("user").agg(F.collect_list("block").alias("touched"))
