@@ -8,40 +8,33 @@ Votes are summed within each task before they are shuffled, and a hot host's pat
 meet the winners. Pages move only if the table of outvoted pages is too large to broadcast.
 """
 
-from collections import Counter
-from collections.abc import Sequence
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarflow.llm.markup import Block, read_blocks
+from cellarflow.llm.containers import Page
 from cellarflow.operators.joins import lookup_join
 from cellarflow.workspace import stage
 
-# A container beats its parent if it holds four fifths of the parent's prose. Less will do if its tag declares it
-# the article, or if it is the smallest to hold both a title and a third of the page's prose.
-_NARROWING_GAIN, _TITLE_GAIN, _TITLED_SHARE = 1.25, 3.0, 1 / 3
-_TAG_GAINS = {"article": 4.0, "main": 1.5}
-
 
 def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
     """Each page's ``page_id``, ``url``, main ``text``, and the ``content_path`` under which it was found.
 
-    The text is the blocks under that path in page order, one per line, with references decoded and
-    white space collapsed. Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
-    comments are left out. The path is the best-voted of all the host's winning paths that hold text on the page,
-    alphabetically the first in a tie, or else the page's own best, as it is for a page without a host.
+    The path is the best-voted of all the host's winning paths that hold text on the page, by hash in a
+    tie, or else the page's own best, as it is for a page without a host. A name like that of noise only
+    lowers a path's score. The text is the blocks under the path in page order, one per line, with
+    references decoded and white space collapsed, less the menus, footers, sidebars, notices, adverts,
+    forms, scripts and reader comments inside it.
 
-    Null or empty ``html`` gives an empty text and a null path. Long and malformed pages are read
-    whole. Every row gives one row and one vote, also if it repeats another or has no id. Other
-    columns are ignored, and an empty table gives no rows.
+    Null or empty ``html``, or nothing but noise, gives an empty text and a null path. Long, deep and
+    malformed pages are read whole. Every row gives one row and one vote, also if it repeats another or
+    has no id. Other columns are ignored, and an empty table gives no rows.
     """
 
-    def extract(page: str | None, winner: str | None) -> tuple[str, str | None]:
-        blocks = read_blocks(page or "")
-        path = winner or next(iter(rank_containers(blocks)), None)
-        return "\n".join(block.text for block in blocks if block.path.startswith(path)), path
+    def extract(html: str | None, winner: int | None) -> tuple[str, str | None]:
+        page = Page(html or "")
+        path = page.own_choice() if winner is None else page.paths[winner]
+        return (page.text_under(path), str(path)) if path else ("", None)
 
     @F.arrow_udf("text string, content_path string")
     def main_text(html: pa.Array, winners: pa.Array) -> pa.Array:
@@ -58,30 +51,37 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
 
 
 def _outvoted_pages(hosted: DataFrame, min_votes: int) -> DataFrame:
-    """The ``digest`` and best-voted ``winner`` of each distinct page that would choose another path on its own.
+    """The ``digest`` and best-voted ``winner`` of each distinct page that would choose otherwise on its own.
 
     A path wins on its host with ``min_votes`` votes and the votes of most of the pages on which it holds text.
     """
 
-    @F.arrow_udf("array<string>")
-    def containers(html: pa.Array) -> pa.Array:
-        return pa.array([rank_containers(read_blocks(page.as_py() or "")) for page in html], pa.list_(pa.string()))
+    def fill_in(html: str | None) -> tuple[int | None, list[int]]:
+        page = Page(html or "")
+        choice = page.own_choice()
+        return choice.key if choice else None, page.candidates()
+
+    @F.arrow_udf("choice long, paths array<long>")
+    def ballot(html: pa.Array) -> pa.Array:
+        fields = {"choice": pa.int64(), "paths": pa.list_(pa.int64())}
+        return pa.array([fill_in(page.as_py()) for page in html], pa.struct(fields))
 
-    ranked = hosted.where(F.col("host").isNotNull()).select("digest", "host", containers("html").alias("paths"))
-    ballots = stage(ranked.withColumn("row", F.monotonically_increasing_id()))
-    choices = ballots.select("row", "digest", "host", F.posexplode("paths").alias("choice", "path"))
-    candidates = choices.withColumn("template", F.concat("host", "path"))
+    cast = hosted.where(F.col("host").isNotNull()).select("digest", "host", ballot("html").alias("ballot"))
+    ballots = stage(cast.withColumn("row", F.monotonically_increasing_id()))
+    candidates = ballots.withColumn("path", F.explode("ballot.paths")).selectExpr(
+        "row", "digest", "path", "path <=> ballot.choice AS is_choice", "concat(host, '/', path) AS template"
+    )
     winners = (
         candidates.groupBy("template")
-        .agg(F.count_if(F.col("choice") == 0).alias("n_votes"), F.count("*").alias("n_pages"))
+        .agg(F.count_if("is_choice").alias("n_votes"), F.count("*").alias("n_pages"))
         .where((F.col("n_votes") >= min_votes) & (2 * F.col("n_votes") > F.col("n_pages")))
         .drop("n_pages")
     )
     return (
         lookup_join(candidates, stage(winners), "template", spread_by="row", how="inner")
         .groupBy("digest")
-        .agg(F.min(F.struct(-F.col("n_votes"), "path", "choice")).alias("best"))
-        .where(F.col("best.choice") > 0)
+        .agg(F.min(F.struct(-F.col("n_votes"), "path", "is_choice")).alias("best"))
+        .where(~F.col("best.is_choice"))
         .select("digest", F.col("best.path").alias("winner"))
     )
 
@@ -89,28 +89,3 @@ def _outvoted_pages(hosted: DataFrame, min_votes: int) -> DataFrame:
 def host_of(url: Column) -> Column:
     """A URL's host in lower case, without port or leading ``www.``; null if it has none."""
     return F.nullif(F.regexp_extract(F.lower(url), r"^[^/?#]*//(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)", 1), F.lit(""))
-
-
-def rank_containers(blocks: Sequence[Block]) -> list[str]:
-    """The paths that hold text on a page, the likeliest article first. Containers with one path count together."""
-    own_prose, prose = Counter(), Counter()
-    for block in blocks:
-        own_prose[block.path] += block.n_prose
-    for path, n_prose in own_prose.items():
-        prose.update(dict.fromkeys(_lineage(path), n_prose))
-    titled = {path for block in blocks if block.is_title for path in _lineage(block.path)[1:]}
-    headed = max(sorted(path for path in titled if prose[path] >= _TITLED_SHARE * prose["/"]), key=len, default=None)
-
-    def score(path: str) -> float:
-        # A wrapper around the same prose narrows nothing down, however deeply a site nests.
-        n_narrowings = len({prose[outer] for outer in _lineage(path)})
-        tag = path[:-1].rpartition("/")[2].partition(".")[0]
-        gain = _NARROWING_GAIN**n_narrowings * _TAG_GAINS.get(tag, 1) * (_TITLE_GAIN if path == headed else 1)
-        return prose[path] * gain
-
-    return sorted(prose, key=lambda path: (-score(path), -len(path), path))
-
-
-def _lineage(path: str) -> list[str]:
-    """A path's ancestors and itself."""
-    return [path[: at + 1] for at, character in enumerate(path) if character == "/"]

@@ -1,16 +1,20 @@
-"""Reading one page's HTML as blocks of text, each with the generalized path of its container.
+"""Reading one page's HTML as a tree of containers and the blocks of text in them.
 
-The scan is tolerant and linear: stray end tags are skipped, and whatever is left open ends with its parent.
+Nothing visible is discarded here. Tags and names only say how suspect a container is; which one is
+the article, and what is noise inside it, is decided later. The scan is tolerant and linear: stray end
+tags are skipped, and whatever is left open ends with its parent.
 """
 
 import html
 import re
 from collections import Counter
-from dataclasses import dataclass, field
-from heapq import heappop, heappush
-from itertools import groupby
+from dataclasses import dataclass
 from typing import NamedTuple
 
+# How suspect a container is: not at all; named like page layout, as wrappers around an article may be;
+# named in part like foreign matter; or declared to be something other than the article.
+PLAIN, LAYOUT, FOREIGN, DECLARED = range(4)
+
 _MARKUP = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
@@ -21,103 +25,73 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_TELLING_ATTRIBUTE = re.compile("class|id|role|style", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_WORD_CHARACTER = re.compile(r"\w")
 
 # HTML elements by their effect on the text.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PAGE_FRAME = frozenset("html head body".split())
 _CONTAINERS = frozenset("article center div main section td".split())
-_NOISE_BLOCKS = frozenset("aside dialog footer form header menu nav".split())
-_NOISE = _NOISE_BLOCKS | frozenset("audio button canvas object select svg template video".split())
-_BLOCKS = _CONTAINERS | _NOISE_BLOCKS | frozenset(
-    "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre"
-    " summary table th tr ul".split()
-)
+_FURNITURE = frozenset("aside dialog footer header menu nav".split())
+_BOXES = _CONTAINERS | _FURNITURE | frozenset("details dl fieldset figure form li ol p table ul".split())
+_NO_TEXT = frozenset("audio button canvas object select svg template video".split())
+_BLOCKS = _BOXES | HEADINGS | frozenset("address blockquote br caption dd dt figcaption hr pre summary th tr".split())
 _ENDED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
-# Words in a class, id or role that mark something other than the article. Those for a page's layout also turn up
-# on wrappers around the article, as in content-sidebar-wrap.
-_LAYOUT_WORDS = frozenset("footer header menu nav navbar navigation sidebar".split())
-_NOISE_WORDS = _LAYOUT_WORDS | frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies masthead modal newsletter notice pagination popup promo related replies share social"
-    " sponsor sponsored subscribe widget".split()
+
+# Words in a class, id or role. An article has a header and widgets of its own, so there those two say nothing.
+_OWN_PART_WORDS = frozenset(["header", "widget"])
+_LAYOUT_WORDS = _OWN_PART_WORDS | frozenset("footer menu nav navbar navigation sidebar".split())
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement".split())
+_FOREIGN_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus"
+    " masthead modal newsletter notice pagination popup promo related replies share social sponsor sponsored"
+    " subscribe".split()
 )
-# A form or layout element is a wrapper if it holds a title, and paragraphs of this many characters that outweigh
-# the text outside it so many times over.
-_WRAPPED_CHARS, _WRAPPED_LEAD = 200, 4
-# Class names that tell a state or a topic, like has-sidebar or tag-social, rather than what an element is.
-_INCIDENTAL = ("has-", "no-", "with-", "is-", "tag-", "category-")
-# This many links with no word between them are a menu, whatever their markup says.
-_MENU_LINKS = 3
-_WORD_CHARACTER = re.compile(r"\w")
-# Deeper containers share their ancestor's path.
-_DEEPEST_PATH = 32
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
+# Words that leave the meaning of a name as it is, as in comment-list or site-footer.
+_FILLER_WORDS = frozenset(
+    "area articles bar block bottom box buttons container left links list posts right section site slot thread"
+    " top".split()
+)
+# Class names that tell a state or a topic, like has-sidebar or comments-open, rather than what an element is.
+_INCIDENTAL = re.compile("(?:has|no|with|is|tag|category)-.*|.*-(?:open|closed|enabled|disabled|free)")
+
+
+@dataclass(slots=True, eq=False)
+class Container:
+    """An element that may be the article or noise. ``name`` is its tag and classes without their numbers."""
+
+    parent: "Container | None" = None
+    tag: str = ""
+    name: str = ""
+    exact_name: str = ""
+    suspicion: int = PLAIN
+    in_article: bool = False
+    has_title: bool = False
 
 
 class Block(NamedTuple):
-    """``path`` reads like ``/div.page/article/``. ``n_prose`` counts the characters outside links, if any is a word."""
+    """A run of text, with the tag of its block. ``n_prose`` counts the characters outside links, if any is a word."""
 
-    path: str
+    container: Container
+    tag: str
     text: str
     n_prose: int
     n_links: int
-    is_title: bool
 
 
 class _Element(NamedTuple):
-    tag: str = ""
-    path: str = "/"
-    block_tag: str = ""
-    in_noise: bool = False
-    # The number of the innermost suspect around it.
-    suspect: int = 0
-
-
-@dataclass(slots=True)
-class _Suspect:
-    """A form or layout element, which is noise unless it proves to be a wrapper. Number 0 is the page itself.
-
-    ``n_prose`` counts its own blocks only; ``inner`` has the numbers of the suspects directly inside it.
-    """
-
-    n_prose: int = 0
-    n_paragraph_chars: int = 0
-    is_titled: bool = False
-    inner: list[int] = field(default_factory=list)
-
-
-def read_blocks(page: str) -> list[Block]:
-    """The non-empty blocks of a page in order, without those that their markup shows to be no part of an article."""
-    reader = _read(page)
-    wrappers = _wrappers(reader.suspects)
-    blocks = (block for suspect, block in reader.blocks if suspect in wrappers)
-    runs = (list(run) for _, run in groupby(blocks, lambda block: block.n_links > 0 and not block.n_prose))
-    return [block for run in runs if not _is_menu(run) for block in run]
-
-
-def _is_menu(run: list[Block]) -> bool:
-    return not any(block.n_prose for block in run) and sum(block.n_links for block in run) >= _MENU_LINKS
-
-
-def _wrappers(suspects: list[_Suspect]) -> set[int]:
-    """The numbers of the page and of the suspects that hold its article, judged from the outside in, longest first."""
-    n_chars, is_titled = {}, {}
-    for number, suspect in reversed(list(enumerate(suspects))):
-        n_chars[number] = suspect.n_paragraph_chars + sum(n_chars[inner] for inner in suspect.inner)
-        is_titled[number] = suspect.is_titled or any(is_titled[inner] for inner in suspect.inner)
-    wrappers, n_outside, waiting = set(), 0, [(0, 0)]
-    while waiting:
-        _, number = heappop(waiting)
-        if number and n_chars[number] < max(_WRAPPED_CHARS, _WRAPPED_LEAD * n_outside):
-            break
-        wrappers.add(number)
-        n_outside += suspects[number].n_prose
-        for inner in filter(is_titled.get, suspects[number].inner):
-            heappush(waiting, (-n_chars[inner], inner))
-    return wrappers
-
-
-def _read(page: str) -> "_Reader":
+    tag: str
+    block_tag: str
+    container: Container
+    is_unseen: bool
+
+
+def read_page(page: str) -> tuple[list[Container], list[Block]]:
+    """A page's containers and non-empty blocks, both in page order. The first container is the page itself."""
     reader, position = _Reader(), 0
     for found in _MARKUP.finditer(page):
         if found.start() > position:
@@ -129,31 +103,26 @@ def _read(page: str) -> "_Reader":
             reader.open(found["tag"].lower(), found["attributes"])
     reader.add_text(page[position:])
     reader.end_block()
-    return reader
+    return reader.containers, reader.blocks
 
 
 class _Reader:
     def __init__(self):
-        self.blocks: list[tuple[int, Block]] = []
-        self.suspects = [_Suspect()]
-        self._stack, self._n_open = [_Element()], Counter()
+        self.containers, self.blocks = [Container()], []
+        self._stack, self._n_open = [_Element("", "", self.containers[0], False)], Counter()
         self._texts, self._unlinked, self._n_links = [], [], 0
 
     def add_text(self, text: str) -> None:
-        if not self._stack[-1].in_noise:
+        if not self._stack[-1].is_unseen:
             self._texts.append(html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             if not self._n_open["a"]:
                 self._unlinked.append(self._texts[-1])
-        if self._stack[-1].suspect and self._stack[-1].block_tag == "p" and not self._n_open["a"]:
-            self.suspects[self._stack[-1].suspect].n_paragraph_chars += len(text.strip())
 
     def end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
             prose = text if len(self._unlinked) == len(self._texts) else " ".join("".join(self._unlinked).split())
             n_prose, within = len(prose) if _WORD_CHARACTER.search(prose) else 0, self._stack[-1]
-            block = Block(within.path, text, n_prose, self._n_links, within.block_tag == "h1")
-            self.blocks.append((within.suspect, block))
-            self.suspects[within.suspect].n_prose += n_prose
+            self.blocks.append(Block(within.container, within.block_tag, text, n_prose, self._n_links))
         self._texts, self._unlinked, self._n_links = [], [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -165,44 +134,69 @@ class _Reader:
                 self.close(self._stack[-1].block_tag)
         if tag in _VOID or tag in _PAGE_FRAME or (attributes.endswith("/") and tag != "a"):
             return
-        _, path, block_tag, in_noise, suspect = self._stack[-1]
-        classes, marks = _describe(attributes) if attributes and not in_noise else ("", frozenset())
-        if tag in _CONTAINERS and path.count("/") <= _DEEPEST_PATH:
-            path = f"{path}{tag}{classes}/"
-        if tag == "main":
-            in_noise, suspect = False, 0
-        elif not in_noise and (marks or tag in _NOISE):
-            if marks <= _LAYOUT_WORDS and (tag == "form" or tag in _CONTAINERS):
-                self.suspects[suspect].inner.append(len(self.suspects))
-                suspect = len(self.suspects)
-                self.suspects.append(_Suspect())
-            else:
-                in_noise = True
-        if tag == "h1":
-            self.suspects[suspect].is_titled = True
-        self._stack.append(_Element(tag, path, tag if tag in _BLOCKS else block_tag, in_noise, suspect))
+        _, block_tag, container, is_unseen = self._stack[-1]
+        found = _ATTRIBUTE.findall(attributes) if _TELLING_ATTRIBUTE.search(attributes) else ()
+        values = {name.lower(): "".join(value) for name, *value in found}
+        is_unseen = is_unseen or tag in _NO_TEXT or (bool(values) and _is_unseen(tag, values))
+        if tag in _BOXES and not is_unseen and not self._n_open["pre"]:
+            container = self._enter(container, tag, values)
+        container.has_title |= tag == "h1"
+        self._stack.append(_Element(tag, tag if tag in _BLOCKS else block_tag, container, is_unseen))
         self._n_open[tag] += 1
-        self._n_links += tag == "a" and not in_noise
+        self._n_links += tag == "a" and not is_unseen
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
         # A misplaced inline end tag does not end the blocks that were opened inside it.
-        while self._n_open[tag] and (tag in _BLOCKS or tag in _NOISE or self._stack[-1].tag not in _BLOCKS):
-            if self._stack[-1].suspect != self._stack[-2].suspect:
-                self.end_block()
+        while self._n_open[tag] and (tag in _BLOCKS or tag in _NO_TEXT or self._stack[-1].tag not in _BLOCKS):
             closed = self._stack.pop().tag
             self._n_open[closed] -= 1
             if closed == tag:
                 break
 
-
-def _describe(attributes: str) -> tuple[str, frozenset[str]]:
-    """An element's first classes without their numbers, like ``.entry.post``, and the words that mark it as noise."""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    classes = [name for name in values.get("class", "").split() if not name.startswith(_INCIDENTAL)]
-    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join([*classes, values.get("id", ""), values.get("role", "")]))
+    def _enter(self, parent: Container, tag: str, values: dict[str, str]) -> Container:
+        """A new container for an element, or its parent's if it is an ordinary paragraph, list or the like."""
+        classes = sorted({name for name in values.get("class", "").split() if not _INCIDENTAL.fullmatch(name)})
+        suspicion = _suspicion(tag, classes, values, parent)
+        if tag not in _CONTAINERS and not suspicion:
+            return parent
+        general = sorted({re.sub(r"[\W\d_]+", "-", name.lower()).strip("-") for name in classes} - {""})
+        # A section's id is the anchor of its heading, and no part of the template.
+        identity = f"#{values['id']}" if values.get("id") and tag != "section" else ""
+        names = ".".join([tag, *general]), ".".join([tag, *classes]) + identity
+        self.containers.append(Container(parent, tag, *names, suspicion, parent.in_article or tag == "article"))
+        return self.containers[-1]
+
+
+def _is_unseen(tag: str, values: dict[str, str]) -> bool:
+    """Hidden elements, and inline ones that are called an advert and nothing else."""
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    general = {re.sub("[^a-z]+", "-", name.lower()).strip("-")[:32] for name in classes[:3]} - {""}
-    marks = frozenset(["hidden"]) if is_hidden else _NOISE_WORDS.intersection(map(str.lower, words))
-    return "".join(f".{name}" for name in sorted(general)), marks
+    return is_hidden or (tag not in _BLOCKS and values.get("class") in _ADVERT_WORDS)
+
+
+def _suspicion(tag: str, classes: list[str], values: dict[str, str], parent: Container) -> int:
+    is_part_of_article = parent.in_article or parent.tag == "main" or (parent.has_title and parent.parent is not None)
+    if tag in _FURNITURE and tag != "header":
+        return DECLARED
+
+    def of_name(name: str) -> int:
+        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        if is_part_of_article or words & _ARTICLE_WORDS:
+            words -= _OWN_PART_WORDS
+        marks = (words & _FOREIGN_WORDS) | (words & _LAYOUT_WORDS)
+        if marks - {"widget"} and words - marks <= _FILLER_WORDS:
+            return DECLARED
+        return FOREIGN if marks & _FOREIGN_WORDS else LAYOUT if marks else PLAIN
+
+    if tag == "header":
+        return DECLARED if of_name(" ".join([tag, *classes])) else PLAIN
+    suspicion = max(map(of_name, classes), default=PLAIN)
+    if "id" in values or "role" in values:
+        # Within an article, an id like social-history is far more often an anchor than a description.
+        by_id = of_name(values.get("id", ""))
+        is_anchor = by_id != DECLARED and (is_part_of_article or tag == "section")
+        suspicion = max(suspicion, PLAIN if is_anchor else by_id, of_name(values.get("role", "")))
+    if _ARTICLE_WORDS.intersection(classes):
+        suspicion = min(suspicion, FOREIGN)
+    return max(suspicion, LAYOUT) if tag == "form" else suspicion

@@ -1,17 +1,29 @@
 """The pages in this file, including the deliberately broken ones, are made up for the test."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 
 from cellarflow.llm import queries
-from cellarflow.llm.main_text import extract_main_text, rank_containers
-from cellarflow.llm.markup import read_blocks
-from tests.llm.support import load
+from cellarflow.llm.containers import Page
+from cellarflow.llm.main_text import extract_main_text
+from tests.llm.support import load, write_corpus
 from tests.support import NO_BROADCAST, settings
 
 PAGES = "page_id long, url string, html string"
+NOISE = (
+    f"<nav><a>no</a></nav><div class=google-ad>{'no ' * 40}</div><aside><h1>no</h1><p>{'no ' * 40}</aside>"
+    f"<section id=comments><h2>no</h2><article><p>{'no ' * 200}</article></section><form><p>{'no ' * 200}</form>"
+)
+
+
+def lines_of(markup):
+    """What a page gives on its own."""
+    page = Page(markup)
+    return page.text_under(page.own_choice()).split("\n") if page.own_choice() else []
 
 
 @pytest.mark.parametrize(
@@ -34,7 +46,7 @@ PAGES = "page_id long, url string, html string"
     ids=lambda value: str(value)[:20],
 )
 def test_blocks(page, expected):
-    assert [block.text for block in read_blocks(page)] == expected
+    assert lines_of(page) == expected
 
 
 @pytest.mark.parametrize(
@@ -50,7 +62,7 @@ def test_blocks(page, expected):
 )
 def test_a_page_alone_finds_its_article_in_unmarked_layouts(layout):
     page = re.sub(r"\{(\d+)\}", lambda n_words: f"<p>{'word ' * int(n_words[1])}</p>", layout)
-    assert rank_containers(read_blocks(page))[0].endswith(".story/")
+    assert str(Page(page).own_choice()).endswith(".story/")
 
 
 @pytest.mark.parametrize(
@@ -67,7 +79,7 @@ def test_a_page_alone_finds_its_article_in_unmarked_layouts(layout):
 )
 def test_a_wrapper_that_looks_like_noise_keeps_its_article(opening, is_wrapper):
     page = f"{opening}<nav>no</nav><h1>T</h1><p>{'word ' * 50}</p><div class=sidebar><p>no</p></div>"
-    texts = [block.text for block in read_blocks(page) if not block.text.startswith("story")]
+    texts = [line for line in lines_of(page) if not line.startswith("story")]
     assert texts == (["T", " ".join(["word"] * 50)] if is_wrapper else [])
 
 
@@ -75,11 +87,76 @@ def test_a_wrapper_that_looks_like_noise_keeps_its_article(opening, is_wrapper):
 @pytest.mark.parametrize("wrapper", ["<form>", "<div class=content-sidebar-wrap><div class=menu><p>no</div>"])
 def test_an_article_is_kept_inside_any_number_of_wrappers(wrapper, depth):
     page = f"{wrapper * depth}<h1>T</h1><p>{'word ' * 50}</p><div class=sidebar><h1>no</h1><p>{'no ' * 100}</p></div>"
-    assert [block.text for block in read_blocks(page)] == ["T", " ".join(["word"] * 50)]
+    assert lines_of(page) == ["T", " ".join(["word"] * 50)]
+
+
+@pytest.mark.parametrize(
+    "article, expected",
+    [
+        ('<article class="post comments-open"><h1>T</h1><p>a</p>{}</article>', "T|a"),
+        ('<div class="post sponsored"><h1>T</h1><p>a</p>{}</div>', "T|a"),
+        ("<article><h1>T</h1><div class=widget-container><p>a</p></div>{}</article>", "T|a"),
+        ("<div class=story><h1>T</h1><div class=widget-container><p>a</p></div>{}</div>", "T|a"),
+        ("<div class=content-sidebar-wrap><h2>T</h2><p>a</p><div class=sidebar>no</div>{}</div>", "T|a"),
+        ("<article><section id=social-history><p>a</section><h2 id=related-work>b</h2>{}</article>", "a|b"),
+        ("<article><pre>a <span class=hljs-comment># b</span></pre><p><i class=comment>c</i>{}</article>", "a # b|c"),
+        ("<article><header><h1>T</h1><p>lead</header><p>a</p><footer>no</footer>{}</article>", "T|lead|a"),
+        ("<div class=post><header class=entry-header><h1>T</h1></header><p>all of it</p>{}</div>", "T|all of it"),
+        ("<article><p>a<h2>Sources</h2><ul><li><a>b</a><li><a>c</a><li><a>d</a></ul>{}</article>", "a|Sources|b|c|d"),
+        ("<div><a>no</a> <a>no</a> <a>no</a><p>a<ul><li><a>b</a><li><a>c</a><li><a>d</a></ul></div>", "a|b|c|d"),
+        ("<form id=page><article><p>Just twenty letters.</p>{}</article></form>", "Just twenty letters."),
+        ("<main hidden><h1>no</h1><p>no no no</main><main><p>a</main>", "a"),
+    ],
+)
+def test_an_article_comes_whole_whatever_its_parts_are_called(article, expected):
+    assert lines_of(f"<header><h1>no</h1></header>{NOISE}{article.format(NOISE)}{NOISE}") == expected.split("|")
+
+
+@pytest.mark.parametrize(
+    "wrappers, story, teaser",
+    [
+        ("<div>" * 200, "class=story", "class=teaser"),
+        ("", 'class="a b c d story"', 'class="a b c d teaser"'),
+        ("", f"class={'x' * 50}-story", f"class={'x' * 50}-teaser"),
+        ("<div class=row>", "class=col-md-8", "class=col-md-4"),
+        ("", "id=first", "id=second"),
+    ],
+    ids=["deep", "many classes", "long classes", "columns", "ids"],
+)
+def test_a_box_beside_the_article_has_a_path_of_its_own(wrappers, story, teaser):
+    page = f"{wrappers}<div {story}><h1>T</h1><p>{'word ' * 50}</div><div {teaser}><p>{'no ' * 30}</div>"
+    assert lines_of(page) == ["T", " ".join(["word"] * 50)]
+
+
+def test_the_query_equals_a_plain_vote_over_several_templates_per_host(spark, tmp_path):
+    templates = [
+        "<div class=row><div class=col-8><p>{0}</div><div class=col-4><p>{1}</div></div>",
+        "<form id=page>{2}<p>{0}</p></form><div class=motto>ten letters</div>",
+        "<div class=content-sidebar-wrap><div class=story-{3}>{2}<p>{0}</div><div class=box>{1}</div></div>",
+        "<table><tr><td class=left>{1}<td class=body>{0}</table>",
+    ]
+    draw, pages = random.Random(1), []
+    for at in range(600):
+        story, title = f"story {at} " * draw.choice([1, 60, 60, 60]), draw.choice(["", *["<h1>T</h1>"] * 4])
+        host = "big" if at % 3 else f"h{draw.randrange(30)}"
+        pages.append((at, f"http://{host}.example/", draw.choice(templates).format(story, "more " * 9, title, at)))
+    read = [(url, Page(markup)) for _, url, markup in pages]
+    votes = Counter((url, page.own_choice().key) for url, page in read)
+    holders = Counter((url, key) for url, page in read for key in page.candidates())
+
+    def text_by_vote(url, page):
+        winners = [key for key in page.candidates() if votes[url, key] >= 2 and 2 * votes[url, key] > holders[url, key]]
+        best = min(winners, key=lambda key: (-votes[url, key], key), default=page.own_choice().key)
+        return page.text_under(page.paths[best])
+
+    found = sorted(queries.page_texts(spark, write_corpus(tmp_path, pages=pages)).collect())
+    assert [row.text for row in found] == [text_by_vote(*page) for page in read]
+    is_right = {row: f"story {row.page_id}" in row.text and "more" not in row.text for row in found}
+    assert all(is_right[row] for row in found if "big" in row.url) and not all(is_right.values())
 
 
 def test_a_masthead_or_a_long_form_is_no_article():
-    assert not read_blocks(f"<div class=header><h1>Site</h1><p>A motto</p></div><form><p>{'terms ' * 100}</p></form>")
+    assert not lines_of(f"<div class=header><h1>Site</h1><p>A motto</p></div><form><p>{'terms ' * 100}</p></form>")
 
 
 def test_the_sample_pages_give_their_articles(spark, larger_dir):
