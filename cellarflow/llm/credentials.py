@@ -79,7 +79,7 @@ PARTS = (
         role="secret",
         weak=True,
         pattern="(?<![A-Za-z0-9+/.])[A-Za-z0-9+/]{32,}+={0,2}",
-        confirm=lambda value: (F.length(value) <= 88) & value.rlike("^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
+        confirm=lambda value: value.rlike("^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
         clue="[0-9]",
     ),
     Part(
