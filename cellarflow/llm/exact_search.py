@@ -9,13 +9,17 @@ one. Coarse summaries rule out what they can, finer ones follow, and only surviv
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarflow.llm.vectors import TILE_VALUES, best_others, finite_vectors, lowest, search_in_tiles
 
-# Just below 2^63: between vectors of smaller squared length no inner product overflows.
-_LARGEST_SQUARED_LENGTH = 9e18
+# Just below 2^63: if two lengths multiply to less, no partial sum of the inner product overflows.
+_SAFE_PRODUCT = 9e18
+# Stands for every score that is too large for 64 bits, until it is known whether one would be listed.
+_OVERFLOW = 2**63 - 1
+# From here on every double is a whole number.
+_ALWAYS_WHOLE = 2.0**52
 # Far above the rounding error of a bound, relative to the product of the two lengths.
 _ROUNDING_MARGIN = 1e-9
 # How many of the most promising rows, per row wanted, are scored early to raise the bar for the others.
@@ -23,9 +27,16 @@ _SCOUTS = 8
 
 
 def quantize(table: DataFrame, scale: float) -> DataFrame:
-    """``vec_id`` and ``embedding`` of the finite vectors, each component x turned into floor(scale * x)."""
-    whole = F.transform("embedding", lambda value: F.floor(value.cast("double") * scale))
-    return finite_vectors(table).withColumn("embedding", whole)
+    """``vec_id`` and ``embedding`` of the finite vectors, each component x turned into floor(scale * x).
+
+    The whole numbers are doubles, which hold them exactly at any size.
+    """
+
+    def whole(value: Column) -> Column:
+        scaled = value.cast("double") * scale
+        return F.when(F.abs(scaled) < _ALWAYS_WHOLE, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    return finite_vectors(table).withColumn("embedding", F.transform("embedding", whole))
 
 
 def top_inner_products(
@@ -37,22 +48,36 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's k highest inner products as (``query_id``, ``rank``, ``vec_id``, ``score``), exactly.
 
-    Both tables have ``vec_id`` and an integer ``embedding``; see ``quantize``. A query never finds its
-    own id, and ties go to the smaller id. Rows without an id, and vectors that are null, empty, hold a
-    null or are too large for a 64-bit score, take no part; zero vectors do. Only vectors of equal
-    length are compared, and a repeated id counts once. Other columns are ignored; empty tables give no rows.
+    Both tables have ``vec_id`` and an ``embedding`` of whole numbers; see ``quantize``. A query never
+    finds its own id, and ties go to the smaller id. Rows without an id, and vectors that are null, empty
+    or hold a null, take no part; zero vectors and huge ones do. The search fails only if a listed score
+    itself does not fit 64 bits. Only vectors of equal length are compared, and a repeated id counts once.
+    Other columns are ignored; empty tables give no rows.
     """
-    squared_length = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-    vectors, queries = (finite_vectors(t).where(squared_length < _LARGEST_SQUARED_LENGTH) for t in (vectors, queries))
 
     def search(matrix: np.ndarray, block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        matrix, block = matrix.astype(np.int64, copy=False), block.astype(np.int64, copy=False)
         for query, rows in zip(block, survivors(matrix, block, k + 1, segment_sizes), strict=True):
-            scores = matrix[rows] @ query
+            scores = _exact_scores(matrix[rows], query)
             best = lowest(-scores, k + 1)
             yield rows[best], scores[best]
 
-    return best_others(search_in_tiles(vectors, queries, search, "long", tile_values), F.desc("score"), k)
+    found = search_in_tiles(finite_vectors(vectors), finite_vectors(queries), search, "long", tile_values)
+    complaint = F.format_string("The inner product of %d and %d does not fit 64 bits.", "query_id", "vec_id")
+    checked = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(F.raise_error(complaint))
+    return best_others(found, F.desc("score"), k).withColumn("score", checked)
+
+
+def _exact_scores(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """In 64 bits where that is safe, and otherwise in Python's unbounded integers."""
+    lengths = np.linalg.norm(rows.astype(np.float64), axis=1).clip(min=1)
+    is_safe = lengths * max(np.linalg.norm(query.astype(np.float64)), 1) < _SAFE_PRODUCT
+    scores = np.empty(len(rows), np.int64)
+    if is_safe.any():
+        scores[is_safe] = rows[is_safe].astype(np.int64) @ query.astype(np.int64)
+    for at in np.flatnonzero(~is_safe):
+        exact = sum(int(one) * int(other) for one, other in zip(rows[at], query, strict=True))
+        scores[at] = max(-_OVERFLOW, min(exact, _OVERFLOW))
+    return scores
 
 
 def summarize(matrix: np.ndarray, segment_size: int) -> np.ndarray:
@@ -66,6 +91,7 @@ def summarize(matrix: np.ndarray, segment_size: int) -> np.ndarray:
 
 def survivors(matrix: np.ndarray, block: np.ndarray, k: int, segment_sizes: Sequence[int]) -> Iterator[np.ndarray]:
     """For each query of a block, the ascending rows that no bound keeps out of its best k, ties included."""
+    matrix, block = matrix.astype(np.float64, copy=False), block.astype(np.float64, copy=False)
     levels = [(summarize(matrix, size), summarize(block, size)) for size in segment_sizes]
     margins = _ROUNDING_MARGIN * np.linalg.norm(block, axis=1) * np.linalg.norm(matrix, axis=1).max()
     for at, query in enumerate(block):
