@@ -5,14 +5,19 @@ is one slot of each of a table's hashes. A neighbor that misses the query's buck
 just across the slot borders nearest to the query, so those buckets are visited too, likeliest first
 (Lv, Josephson, Wang, Charikar and Li, 2007). The rows found in any table are ranked by true distance.
 
-Every shard indexes its own rows under the same hashes, so vectors are not copied per table and a
-crowded bucket is spread over all shards.
+Every vector is hashed once and shuffled once, to a shard that is chosen by its id, which salts a crowded
+bucket over all shards. Probes are joined to a directory of the shards that hold each bucket, and a query
+travels only to the shards where it has a hit. There the tables' candidates are merged and ranked, so
+pairs of a query and a candidate are never shuffled.
 """
 
 import heapq
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +26,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarflow import kernels
-from cellarflow.llm.vectors import TILE_VALUES, as_matrix, best_others, finite_vectors, lowest, search_in_tiles
+from cellarflow.llm.vectors import (
+    TILE_VALUES,
+    as_matrix,
+    best_others,
+    finite_vectors,
+    lowest,
+    one_row_per_id,
+    search_in_tiles,
+    shard_count,
+)
+from cellarflow.operators.joins import lookup_join
+from cellarflow.session import task_count
 from cellarflow.workspace import stage
 
 logger = logging.getLogger(__name__)
@@ -84,18 +100,21 @@ class HashTables:
         buckets = keys[:, None] + np.take_along_axis(steps, nearest_first, axis=1) @ sets
         return buckets.ravel()[np.argsort(costs, axis=None)[: self._n_probes]]
 
-    def candidates(self, matrix: np.ndarray, block: np.ndarray) -> Iterator[np.ndarray]:
-        """Index a shard, and give for each query of a block the ascending rows in any bucket that it visits."""
-        parts = np.split(matrix, range(_ROWS_AT_ONCE, len(matrix), _ROWS_AT_ONCE))
-        keys = np.concatenate([self.locate(part)[0].ravel() for part in parts])
-        members = np.argsort(keys) // len(self._table_keys)
-        buckets, sizes = np.unique(keys, return_counts=True)
-        firsts = np.cumsum(sizes) - sizes
-        for query in block:
-            probes = np.sort(self.probes(query))
-            at = np.searchsorted(buckets, probes).clip(max=len(buckets) - 1)
-            hit = at[buckets[at] == probes]
-            yield np.flatnonzero(np.bincount(members[kernels.ranges(firsts[hit], sizes[hit])]))
+
+class Shard:
+    """Some vectors of one dimension, looked up by the ``buckets`` that were stored with them."""
+
+    def __init__(self, rows: pa.Table):
+        rows = rows.take(one_row_per_id(rows))
+        self.ids, self.matrix = rows["vec_id"].to_numpy(), kernels.matrix(rows["embedding"])
+        buckets = kernels.matrix(rows["buckets"])
+        order = np.argsort(buckets, axis=None)
+        self._buckets, self._members = buckets.ravel()[order], order // buckets.shape[1]
+
+    def candidates(self, buckets: np.ndarray) -> np.ndarray:
+        """The ascending rows that lie in any of some buckets, each once."""
+        firsts, ends = (np.searchsorted(self._buckets, buckets, side) for side in ("left", "right"))
+        return np.flatnonzero(np.bincount(self._members[kernels.ranges(firsts, ends - firsts)]))
 
 
 def approximate_neighbors(
@@ -122,15 +141,22 @@ def approximate_neighbors(
     vectors, queries = finite_vectors(vectors).where(is_not_zero), finite_vectors(queries).where(is_not_zero)
     width = _narrowest_width(_true_neighbors(vectors, queries, k, n_trials), hashing, recall)
 
-    def probe(matrix: np.ndarray, block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        tables, block = HashTables(hashing, matrix.shape[1], width), block.astype(np.float64)
-        for query, candidates in zip(block, tables.candidates(matrix, block), strict=True):
-            yield _nearest(matrix, candidates, query, k + 1)
+    def hashed(table: DataFrame, buckets_of: Callable[[HashTables, np.ndarray], np.ndarray]) -> DataFrame:
+        return _with_buckets(table, lambda dimension: HashTables(hashing, dimension, width), buckets_of)
 
     def scan(matrix: np.ndarray, block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         return (_nearest(matrix, np.arange(len(matrix)), query, k + 1) for query in block.astype(np.float64))
 
-    found = stage(best_others(search_in_tiles(vectors, queries, probe, "double", tile_values), F.asc("score"), k))
+    n_shards = shard_count(vectors, tile_values)
+    n_tasks = task_count(vectors.sparkSession, 4 * n_shards)
+    shard = F.size("embedding").cast("long") * n_shards + F.pmod(F.xxhash64("vec_id"), F.lit(n_shards))
+    index = stage(hashed(vectors, lambda tables, matrix: tables.locate(matrix)[0]).withColumn("shard", shard))
+    queries = stage(queries.repartition(n_tasks, "vec_id").groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+    probing = hashed(queries, lambda tables, matrix: np.stack([tables.probes(query) for query in matrix]))
+    probes = stage(probing.select("vec_id", F.explode("buckets").alias("bucket")))
+
+    visits = _hits(probes, index, n_tasks).join(queries, "vec_id")
+    found = stage(best_others(_rerank(index, visits, k + 1, n_tasks), F.asc("score"), k))
     served = found.where(F.col("rank") == k).select("query_id")
     isolated = stage(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
     if isolated.isEmpty():
@@ -139,6 +165,69 @@ def approximate_neighbors(
     return found.join(served, "query_id", "left_semi").unionByName(scanned)
 
 
+def _with_buckets(
+    table: DataFrame,
+    make_tables: Callable[[int], HashTables],
+    buckets_of: Callable[[HashTables, np.ndarray], np.ndarray],
+) -> DataFrame:
+    def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = cache(make_tables)
+        for batch in (big.slice(at, _ROWS_AT_ONCE) for big in batches for at in range(0, len(big), _ROWS_AT_ONCE)):
+            dimensions = kernels.lengths(batch["embedding"])
+            for dimension in set(dimensions.tolist()):
+                rows = batch.filter(dimensions == dimension)
+                keys = buckets_of(tables(dimension), kernels.matrix(rows["embedding"]).astype(np.float64))
+                yield rows.append_column("buckets", kernels.list_column(keys, np.full(len(keys), keys.shape[1])))
+
+    return table.mapInArrow(add_buckets, f"{table.schema.toDDL()}, buckets array<long>")
+
+
+def _hits(probes: DataFrame, index: DataFrame, n_tasks: int) -> DataFrame:
+    """For each query and ``shard``, the probed ``buckets`` that have rows there."""
+    directory = stage(
+        index.select("shard", F.explode("buckets").alias("bucket"))
+        .groupBy("bucket")
+        .agg(F.collect_set("shard").alias("shards"))
+    )
+    return (
+        lookup_join(probes, directory, "bucket", spread_by="vec_id", how="inner")
+        .repartition(n_tasks, "vec_id")
+        .withColumn("shard", F.explode("shards"))
+        .groupBy("vec_id", "shard")
+        .agg(F.collect_list("bucket").alias("buckets"))
+    )
+
+
+def _rerank(index: DataFrame, visits: DataFrame, k: int, n_tasks: int) -> DataFrame:
+    """Each visit's k nearest candidates. A task holds one shard at a time, while that shard's visits stream past."""
+
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            turns = batch["turn"].to_numpy()
+            for first, end in pairwise([0, *np.flatnonzero(np.diff(turns)) + 1, len(turns)]):
+                yield turns[first], batch.slice(first, end - first)
+
+    def answer(shard: Shard, batch: pa.RecordBatch) -> pa.RecordBatch:
+        asked = zip(kernels.matrix(batch["embedding"]).astype(np.float64), batch["buckets"], strict=True)
+        found = [_nearest(shard.matrix, shard.candidates(hit.values.to_numpy()), query, k) for query, hit in asked]
+        rows, distances = map(np.concatenate, zip(*found, strict=True))
+        askers = np.repeat(batch["vec_id"].to_numpy(), [len(nearest) for nearest, _ in found])
+        return pa.record_batch({"query_id": askers, "vec_id": shard.ids[rows], "score": distances})
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = None
+        for turn, run in groupby(runs(batches), itemgetter(0)):
+            if turn % 2 == 0:
+                shard = Shard(pa.Table.from_batches(batch for _, batch in run))
+            else:
+                yield from (answer(shard, batch) for _, batch in run)
+
+    rows_first = index.withColumn("turn", 2 * F.col("shard"))
+    both = rows_first.unionByName(visits.withColumn("turn", 2 * F.col("shard") + 1))
+    dealt = both.repartition(n_tasks, "shard").sortWithinPartitions("turn")
+    return dealt.mapInArrow(serve, "query_id long, vec_id long, score double")
+
+
 def _nearest(matrix: np.ndarray, candidates: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     differences = matrix[candidates] - query
     distances = np.sqrt(np.square(differences, out=differences).sum(axis=1))

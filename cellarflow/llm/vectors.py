@@ -27,11 +27,27 @@ def finite_vectors(table: DataFrame) -> DataFrame:
 
 
 def as_matrix(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending ids and the vectors of a table of one dimension. A repeated id keeps its smallest vector."""
-    ids, matrix = table["vec_id"].to_numpy(), kernels.matrix(table["embedding"])
-    order = np.lexsort(matrix.T[::-1]) if len(np.unique(ids)) < len(ids) else np.arange(len(ids))
-    ids, firsts = np.unique(ids[order], return_index=True)
-    return ids, matrix[order[firsts]]
+    """The ids and the vectors of ``one_row_per_id``."""
+    rows = one_row_per_id(table)
+    return table["vec_id"].to_numpy()[rows], kernels.matrix(table["embedding"])[rows]
+
+
+def one_row_per_id(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The rows of a table of one dimension by ascending id. A repeated id keeps its smallest vector."""
+    ids = table["vec_id"].to_numpy()
+    has_repeats = len(np.unique(ids)) < len(ids)
+    order = np.lexsort(kernels.matrix(table["embedding"]).T[::-1]) if has_repeats else np.arange(len(ids))
+    return order[np.unique(ids[order], return_index=True)[1]]
+
+
+def shard_count(vectors: DataFrame, tile_values: int) -> int:
+    """Enough shards that each holds about ``tile_values`` numbers at most, and that the cores have work."""
+    size = _value_count(vectors)
+    return math.ceil(max(size / tile_values, min(size / _FEWEST_VALUES_PER_SHARD, task_count(vectors.sparkSession))))
+
+
+def _value_count(vectors: DataFrame) -> int:
+    return vectors.agg(F.sum(F.size("embedding"))).first()[0] or 1
 
 
 def lowest(values: np.ndarray, k: int) -> np.ndarray:
@@ -50,13 +66,8 @@ def search_in_tiles(
     Shards and blocks are dealt by a hash of the id, so equal vectors never pile up, and hold about
     ``tile_values`` numbers at most. Nothing is broadcast: the queries may grow with the table.
     """
-
-    def n_values(table: DataFrame) -> int:
-        return table.agg(F.sum(F.size("embedding"))).first()[0] or 1
-
-    spark, size = vectors.sparkSession, n_values(vectors)
-    n_shards = math.ceil(max(size / tile_values, min(size / _FEWEST_VALUES_PER_SHARD, task_count(spark))))
-    n_blocks = math.ceil(n_values(queries) / tile_values)
+    spark, n_shards = vectors.sparkSession, shard_count(vectors, tile_values)
+    n_blocks = math.ceil(_value_count(queries) / tile_values)
 
     def tiled(table: DataFrame, shard: Column, block: Column):
         keys = {"dimension": F.size("embedding"), "shard": shard, "block": block}

@@ -1,13 +1,14 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cellarflow.llm import queries
 from cellarflow.llm.exact_search import quantize, summarize, survivors, top_inner_products
-from cellarflow.llm.multiprobe import Hashing, HashTables, approximate_neighbors
+from cellarflow.llm.multiprobe import Hashing, HashTables, Shard, approximate_neighbors
 from tests.llm.support import load, write_corpus
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, shuffles_of, stored_tables
 
 FLOATS = "vec_id long, embedding array<float>"
 UNUSABLE = [None, [], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
@@ -57,10 +58,26 @@ def test_probes_start_at_home_and_grow_less_likely():
 
 def test_a_shard_without_close_rows_offers_no_candidates():
     tables, shard = HashTables(Hashing(), 16, width=16.0), gaussian(3000, 16)
-    near, far = tables.candidates(shard, np.stack([shard[7], shard[7] + 100]).astype(np.float64))
+    rows = Shard(pa.table({"vec_id": range(3000), "embedding": list(shard), "buckets": list(tables.locate(shard)[0])}))
+    near, far = (rows.candidates(tables.probes(query)) for query in (shard[7], shard[7] + 100))
     assert 7 in near and len(near) < len(shard) and len(far) == 0
 
 
+def test_on_clustered_vectors_the_shuffle_grows_like_the_table(spark, table):
+    def n_vectors_shuffled(n_rows):
+        matrix = 100 * np.repeat(gaussian(n_rows // 15, 16, seed=3), 15, axis=0) + gaussian(n_rows, 16)
+        vectors = table(FLOATS, *enumerate(matrix.tolist()))
+        with stored_tables(spark) as steps:
+            found = approximate_neighbors(vectors, vectors.where("vec_id % 20 = 0"), n_trials=40, tile_values=16 * 50)
+        assert recall_of(found.collect(), matrix, range(0, n_rows, 20)) >= 0.9
+        (search,) = (step for step in steps if "score" in step.columns)
+        search.collect()
+        return sum(n for columns, n in shuffles_of(search) if {"embedding", "shard"} <= columns)
+
+    small, large = n_vectors_shuffled(1500), n_vectors_shuffled(6000)
+    assert 1500 < small < 2 * 1500 and large < 2 * 6000
+
+
 def test_an_isolated_query_gets_its_exact_list_beside_those_of_clustered_ones(table):
     matrix = 30 * np.repeat(gaussian(100, 8, seed=3), 15, axis=0) + gaussian(1500, 8)
     matrix[30] = 1e4
@@ -99,9 +116,15 @@ def test_exact_lists_across_many_tiles_with_ties_and_a_mass_of_copies(table):
     assert sorted(found.collect()) == expected
 
 
-def test_a_vector_too_large_for_any_score_takes_no_part(table):
-    vectors = quantize(table(FLOATS, (0, [1e6, 1.0]), (1, [1e6, -0.001]), (2, [1e30, 0.0])), 256)
-    assert top_inner_products(vectors, vectors.where("vec_id = 0"), 5).collect() == [(0, 1, 1, 256_000_000**2 - 256)]
+def test_huge_vectors_take_part_and_only_a_listed_overflow_fails(table):
+    rows = [[1.0, 0.0], [1.2e7, 0.0], [0.5, 3e38], [-3e38, 0.0], [1e6, -0.001], [1e6, 1.0]]
+    vectors = quantize(table(FLOATS, *enumerate(rows)), 256)
+    found = top_inner_products(vectors, vectors.where("vec_id = 0"), 4).select("vec_id", "score").collect()
+    assert found == [(1, 786_432_000_000), (4, 256**2 * 10**6), (5, 256**2 * 10**6), (2, 256 * 128)]
+    nearly_equal = vectors.where("vec_id > 3")
+    assert top_inner_products(nearly_equal, nearly_equal, 1).first().score == 256_000_000**2 - 256
+    with pytest.raises(Exception, match="0 and 3 does not fit 64 bits"):
+        top_inner_products(vectors, vectors.where("vec_id = 0"), 5).collect()
 
 
 def test_bounds_hold_tighten_and_prune():
