@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarflow.llm.conversations import PART_SIZE, place_turns, split_by_length
 from cellarflow.llm.spans import accumulate
 from cellarflow.operators.joins import fits_broadcast
 from cellarflow.operators.ranking import running_total
@@ -23,38 +24,46 @@ _HASH_TYPE = "decimal(38)"
 
 @dataclass(frozen=True)
 class Template:
-    """The marks around a turn, by default those of ChatML, and the role whose words are trained on."""
+    """The marks around a turn, by default those of ChatML, and the role whose words are trained on.
+
+    The ``reserved`` marks are those that a text must not be able to forge.
+    """
 
     before_role: str = "<|im_start|>"
     after_role: str = "\n"
     after_text: str = "<|im_end|>\n"
     trained_role: str = "assistant"
+    reserved: tuple[str, ...] = ("<|im_start|>", "<|im_end|>")
+
+    def escape(self, text: Column) -> Column:
+        """Break up each reserved mark with a backslash after its first character."""
+        for mark in self.reserved:
+            text = F.replace(text, F.lit(mark), F.lit(f"{mark[0]}\\{mark[1:]}"))
+        return text
 
 
-def format_chats(turns: DataFrame, template: Template = Template(), part_size: int = 1024) -> DataFrame:
+def format_chats(turns: DataFrame, template: Template = Template(), part_size: int = PART_SIZE) -> DataFrame:
     """Render the maximal conversations of a table of (``conv_id``, ``turn``, ``role``, ``text``).
 
     A conversation is dropped if its roles and texts begin a longer one, however its turns are
     numbered. Of equal conversations the smallest ``conv_id`` stays, and ``n_copies`` counts them all.
     ``trained_spans`` holds the (start, end), in code points of ``text``, of what the trained role
-    says, with its closing mark. So that no row grows without bound, a conversation has one row for
-    each run of ``part_size`` turn numbers; ``first_turn`` (from 0) and ``n_turns`` say which turns it holds.
+    says, with its closing mark. Reserved marks in roles and texts are escaped. A conversation is one
+    row, unless it has more than ``part_size`` turns: then there is a row for each run of that many, and
+    ``first_turn`` (a position, from 0) and ``n_turns`` say which it holds.
 
     Rows without a ``conv_id`` belong to no conversation. A null text is empty, a null role is
-    ``unknown``, and turns without a number come last, in a row of their own. Repeated rows count once;
+    ``unknown``, and turns without a number come last. Repeated rows count once;
     different rows with one number are ordered by role and the text's SHA-256. Long texts stay whole,
     other columns are ignored, and an empty table gives no rows.
     """
-    turns = (
-        turns.where(F.col("conv_id").isNotNull())
-        .select(
-            "conv_id",
-            F.coalesce("turn", F.lit(_UNNUMBERED)).alias("turn"),
-            F.coalesce("role", F.lit("unknown")).alias("role"),
-            F.coalesce("text", F.lit("")).alias("text"),
-        )
-        .withColumn("part", F.expr(f"turn div {part_size}"))
+    turns = turns.where(F.col("conv_id").isNotNull()).select(
+        "conv_id",
+        F.coalesce("turn", F.lit(_UNNUMBERED)).alias("turn"),
+        F.coalesce("role", F.lit("unknown")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
+    turns = _with_parts(turns, part_size)
 
     def sortable(turn: Column) -> Column:
         digest = _digest(turn["text"]).alias("digest")
@@ -73,6 +82,15 @@ def format_chats(turns: DataFrame, template: Template = Template(), part_size: i
     )
 
 
+def _with_parts(turns: DataFrame, part_size: int) -> DataFrame:
+    short, long = split_by_length(turns, part_size)
+    short = short.withColumn("part", F.lit(0).cast("long"))
+    if long is None:
+        return short
+    placed = place_turns(long.distinct(), ["turn", "role", _digest(F.col("text"))], part_size)
+    return short.union(placed.select(*short.columns))
+
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 2 * _DIGEST_BYTES))
 
@@ -116,10 +134,11 @@ def _maximal_parts(parts: DataFrame) -> DataFrame:
 
 def _render(said: Column, template: Template) -> list[Column]:
     def opening(turn: Column) -> Column:
-        return F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role))
+        role = F.replace(template.escape(turn["role"]), F.lit(template.after_role), F.lit(" "))
+        return F.concat(F.lit(template.before_role), role, F.lit(template.after_role))
 
     def body(turn: Column) -> Column:
-        return F.concat(turn["text"], F.lit(template.after_text))
+        return F.concat(template.escape(turn["text"]), F.lit(template.after_text))
 
     def trained(turn: Column, end: Column) -> Column:
         span = F.struct((end - F.length(body(turn))).alias("start"), end.alias("end"))

@@ -4,11 +4,12 @@ WITH turns AS (
     FROM conversations
     WHERE conv_id IS NOT NULL
 ), prefixes AS (
-    SELECT *, turn // 1024 AS part,
+    SELECT *, (row_number() OVER in_order - 1) // 1024 AS part,
            list((role, sha256(text))) OVER in_order AS prefix,
            lead(turn) OVER in_order IS NULL AS is_last,
-           '<|im_start|>' || role || chr(10) AS opening, text || '<|im_end|>' || chr(10) AS body
-    FROM turns
+           '<|im_start|>' || replace(regexp_replace(role, mark, escaped, 'g'), chr(10), ' ') || chr(10) AS opening,
+           regexp_replace(text, mark, escaped, 'g') || '<|im_end|>' || chr(10) AS body
+    FROM turns, (SELECT '<(\|im_(?:start|end)\|>)' AS mark, '<\\\1' AS escaped)
     WINDOW in_order AS (PARTITION BY conv_id ORDER BY turn, role, sha256(text))
 ), maximal AS (
     SELECT min(conv_id) AS conv_id, count(*) AS n_copies FROM prefixes GROUP BY prefix HAVING bool_and(is_last)
