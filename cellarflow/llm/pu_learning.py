@@ -1,5 +1,8 @@
 """What one task of the toxicity classifier does with NumPy: hash the terms of its texts, or fit its shard."""
 
+import math
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +13,11 @@ _STEM_LETTERS = 5
 # Odd 64-bit multipliers: the base of the polynomial word hash, and the mixer that follows it.
 _BASE, _MIXER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 _LAST_BASIC_POINT = 0xFFFF
+_WINDOW_CHARS = 2**17
+_UP_TO_LAST_GAP = re.compile(r".*[\W_]", re.DOTALL)
+# How many standard errors of doubt a threshold's estimate of the prior is charged when the threshold is chosen.
+_CAUTION = 2.0
+_RANKING_STEPS = 100
 # Penalties on the weights, as a share of one positive example's part in the risk.
 _L1, _L2 = 0.1, 0.01
 _LEARNING_RATE, _MOMENTUM, _SCALE_MEMORY = 0.2, 0.9, 0.999
@@ -27,6 +35,11 @@ class SparseRows(NamedTuple):
         """The product with a column vector."""
         return np.bincount(self.rows, self.values * weights[self.columns], self.n_rows)
 
+    def only(self, is_kept: np.ndarray) -> "SparseRows":
+        """Some of the rows, numbered anew."""
+        cells, numbers = is_kept[self.rows], np.cumsum(is_kept) - 1
+        return SparseRows(int(is_kept.sum()), numbers[self.rows[cells]], self.columns[cells], self.values[cells])
+
     def column_sums(self, row_weights: np.ndarray, n_columns: int) -> np.ndarray:
         """The weighted sum of the rows."""
         return np.bincount(self.columns, self.values * row_weights[self.rows], n_columns)
@@ -40,19 +53,33 @@ class TermHasher:
         self._powers = self._inverse_powers = np.empty(0, np.uint64)
 
     def count(self, texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
-        """How often each text has each term's hash bucket, and each text's number of words."""
-        lowered = [(text or "").lower() for text in texts.to_pylist()]
+        """How often each text has each term's hash bucket, and each text's number of words.
+
+        Long texts are hashed a window at a time, so the working arrays do not grow with them.
+        """
+        cells, counts, n_words = np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(len(texts), np.int64)
+        for rows, lowered in _windows(texts):
+            found, n_found = self._cells(rows, lowered)
+            np.add.at(n_words, rows, n_found)
+            if len(cells):
+                cells, places = np.unique(np.append(cells, found), return_inverse=True)
+                counts = np.bincount(places, np.append(counts, np.ones(len(found)))).astype(np.int64)
+            else:
+                cells, counts = np.unique(found, return_counts=True)
+        return SparseRows(len(texts), cells >> BUCKET_BITS, cells & (2**BUCKET_BITS - 1), counts), n_words
+
+    def _cells(self, rows: list[int], lowered: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The row and bucket of every use of a term, packed into one number, and each piece's number of words."""
         points = np.frombuffer(f" {' '.join(lowered)} ".encode("utf-32-le"), np.uint32)
         edges = np.flatnonzero(np.diff(self._in_word.take(points, mode="clip")))
         befores, lasts = edges[::2], edges[1::2]
         n_words = np.diff(np.searchsorted(befores, np.cumsum([0] + [len(text) + 1 for text in lowered])))
-        rows = np.repeat(np.arange(len(lowered)), n_words)
+        rows = np.repeat(rows, n_words)
 
         long = np.flatnonzero(lasts - befores > _STEM_LETTERS)
         rows, lasts = np.append(rows, rows[long]), np.append(lasts, befores[long] + _STEM_LETTERS)
         buckets = self._buckets(points, np.append(befores, befores[long]), lasts)
-        cells, counts = np.unique(rows << BUCKET_BITS | buckets, return_counts=True)
-        return SparseRows(len(lowered), cells >> BUCKET_BITS, cells & (2**BUCKET_BITS - 1), counts), n_words
+        return rows << BUCKET_BITS | buckets, n_words
 
     def _buckets(self, points: np.ndarray, befores: np.ndarray, lasts: np.ndarray) -> np.ndarray:
         """Hash the runs (before, last] of code points, as differences of one polynomial prefix sum."""
@@ -65,6 +92,25 @@ class TermHasher:
         return (((hashes ^ (hashes >> 32)) * _MIXER) >> (64 - BUCKET_BITS)).view(np.int64)
 
 
+def _windows(texts: pa.Array) -> Iterator[tuple[list[int], list[str]]]:
+    """Lower-cased pieces with their rows. A piece ends between two words, unless one word fills it."""
+    rows, pieces, n_chars = [], [], 0
+    for row, text in enumerate(texts.fill_null("").to_pylist()):
+        start = 0
+        while start < len(text):
+            end = start + _WINDOW_CHARS
+            if end < len(text) and (whole_words := _UP_TO_LAST_GAP.match(text, start, end)):
+                end = whole_words.end()
+            rows.append(row)
+            pieces.append(text[start:end].lower())
+            start, n_chars = end, n_chars + len(pieces[-1])
+            if n_chars >= 2 * _WINDOW_CHARS:
+                yield rows, pieces
+                rows, pieces, n_chars = [], [], 0
+    if rows:
+        yield rows, pieces
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(margins / 2)
@@ -86,8 +132,12 @@ def risk_slopes(margins: np.ndarray, is_positive: np.ndarray, prior: float) -> n
 
 
 def fit_weights(examples: SparseRows, is_positive: np.ndarray, n_terms: int, prior: float, n_steps: int) -> np.ndarray:
-    """Term weights, none below zero, followed by the intercept; by Adam with a falling step size."""
-    weights = np.append(np.zeros(n_terms), np.log(prior / (1 - prior)))
+    """Term weights, none below zero, followed by the intercept; by Adam with a falling step size.
+
+    A text without any of the terms cannot be likelier to be positive than the average one, which bounds the intercept.
+    """
+    prior_odds = math.log(prior / (1 - prior))
+    weights = np.append(np.zeros(n_terms), prior_odds)
     momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
     penalty = prior / is_positive.sum()
     for step in range(1, n_steps + 1):
@@ -98,4 +148,31 @@ def fit_weights(examples: SparseRows, is_positive: np.ndarray, n_terms: int, pri
         direction = momentum / (1 - _MOMENTUM**step) / (np.sqrt(scale / (1 - _SCALE_MEMORY**step)) + 1e-12)
         weights -= _LEARNING_RATE * (1 - step / (n_steps + 1)) * direction
         weights[:-1].clip(min=0, out=weights[:-1])
+        weights[-1] = min(weights[-1], prior_odds)
     return weights
+
+
+def estimate_prior(examples: SparseRows, is_positive: np.ndarray, n_terms: int, floor: float) -> float:
+    """The positive share of the unlabelled examples, known to be at least ``floor``, without any negative label.
+
+    Above a high enough score there is hardly a clean text, so the share of unlabelled examples there is
+    the prior times the share of positives there (Garg, Wu, Smola, Balakrishnan and Lipton, 2021). Each
+    half of the positives is scored by a model that was fitted on the other, or it would rank too high.
+    """
+    positives, shares = np.flatnonzero(is_positive), []
+    if len(positives) < 2:
+        return floor
+    for held_out in (positives[::2], positives[1::2]):
+        is_used = ~np.isin(np.arange(examples.n_rows), held_out)
+        ranker = fit_weights(examples.only(is_used), is_positive[is_used], n_terms, floor, _RANKING_STEPS)
+        margins = examples.times(ranker)
+        unlabelled = np.sort(margins[~is_positive])
+        shares.append(1 - np.searchsorted(unlabelled, margins[held_out][margins[held_out] > 0]) / len(unlabelled))
+    # Every positive with a telling term is tried as the threshold. Clean texts above one only raise its estimate.
+    unlabelled_share = np.sort(np.concatenate(shares))
+    if not len(unlabelled_share):
+        return floor
+    positive_share = np.arange(1, len(unlabelled_share) + 1) / len(positives)
+    estimates = unlabelled_share / positive_share
+    doubt = _CAUTION * np.median(estimates) / (positive_share * math.sqrt(len(positives)))
+    return max(floor, estimates[np.argmin(estimates + doubt)])

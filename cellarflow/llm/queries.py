@@ -15,10 +15,10 @@ from cellarflow.llm.simhash import near_duplicates
 from cellarflow.llm.tables import read_table
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, prior: float | None = None) -> DataFrame:
     """Every document's chance of being toxic, learned without the labels of the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")
-    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~recipe.is_held_out()))
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~recipe.is_held_out()), prior)
     scored = docs.select("doc_id", recipe.is_held_out().alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 

@@ -1,9 +1,9 @@
 """Toxicity scores learned from confirmed toxic examples and unlabelled text.
 
 Reports confirm some toxic documents, but the rest of a corpus is not thereby clean. It is treated as
-a mixture with a known share of toxic text, and the non-negative positive-unlabelled risk corrects
-for that share. One pass over the corpus finds the terms that the confirmed examples overuse. A second
-deals all documents, reduced to those terms, into shards; each shard fits a classifier, and these are averaged.
+a mixture with a given or estimated share of toxic text, and the non-negative positive-unlabelled risk
+corrects for that share. One pass over the corpus finds the terms that the confirmed examples overuse.
+A second deals all documents, reduced to those terms, into shards; each fits a classifier, and these are averaged.
 """
 
 import math
@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 
 from cellarflow import kernels
 from cellarflow.llm.batches import small_batches, text_slices
-from cellarflow.llm.pu_learning import BUCKET_BITS, SparseRows, TermHasher, fit_weights, sigmoid
+from cellarflow.llm.pu_learning import BUCKET_BITS, SparseRows, TermHasher, estimate_prior, fit_weights, sigmoid
 from cellarflow.workspace import small_table, stage
 
 THRESHOLD = 0.5
 _SLICE_BYTES = 2**17
 # A term must be twice as common in confirmed examples, with a log-likelihood ratio that chance rarely reaches.
 _MIN_LIFT, _MIN_EVIDENCE = 2, 5.0
-# When terms are chosen, a longer text is read whole but weighs as much as one of this many words.
-_FULL_WEIGHT_WORDS = 500
+# When terms are chosen, a text's weight grows smoothly with its length toward that of this many words.
+_SATURATION_WORDS = 500
 # Added to every text's length, so that one word does not make a very short text extreme.
 _PADDING_WORDS = 50
 _SMALLEST_PRIOR = 1e-6
@@ -75,41 +75,41 @@ def fit_toxicity(
     labels: DataFrame,
     prior: float | None = None,
     max_positives: int = 20_000,
-    max_terms: int = 20_000,
     shard_size: int = 50_000,
     n_steps: int = 200,
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``), where 1 confirms a document.
 
     The positives are a sample of at most ``max_positives`` confirmed documents. Every document is an
-    unlabelled example, with its whole text. ``prior`` is the toxic share of the corpus. Labels of 0
-    serve only to estimate it when it is not given; without any, the confirmed share stands in.
-
-    Null labels and labels of absent documents are ignored, and of conflicting labels 1 wins. A null
-    text is empty. Repeated rows all count, a row without an id is never confirmed, and other columns
-    are ignored. Terms with equal evidence are taken by hash. If no term tells the positives apart, as
-    with an empty table, every text scores the prior.
+    unlabelled example, with its whole text. ``prior`` is the toxic share of the corpus. If it is not
+    given, each shard estimates it from the positives and its unlabelled texts. Every telling term is
+    used; they are hash buckets, so there are at most 2^22.
+
+    Labels other than 1 and labels of absent documents are ignored, so the labelled rows need not be a
+    random sample. A null text is empty, and a long one is hashed in windows. Repeated rows all count, a
+    row without an id is never confirmed, and other columns are ignored. If no term tells the positives
+    apart, as with an empty table, every text scores the given prior or else the confirmed share.
     """
     docs = docs.select("doc_id", "text")
-    verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    verdicts = stage(verdicts.join(docs.select("doc_id"), "doc_id", "left_semi"))
-    n_docs, (n_labelled, n_confirmed) = docs.count(), verdicts.selectExpr("count(*)", "count_if(toxic = 1)").first()
-    if prior is None:
-        prior = n_confirmed / max(n_labelled if n_labelled > n_confirmed else n_docs, 1)
-    prior = min(max(prior, _SMALLEST_PRIOR), 1 - _SMALLEST_PRIOR)
-
-    sample = verdicts.where("toxic = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_positives)
+    confirmed = stage(labels.where("toxic = 1").select("doc_id").distinct().join(docs, "doc_id", "left_semi"))
+    n_docs, n_confirmed = docs.count(), confirmed.count()
+    known_share = _between_0_and_1(n_confirmed / max(n_docs, 1) if prior is None else prior)
+
+    sample = confirmed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_positives)
     positive_ids = sample.toArrow()["doc_id"].combine_chunks()
-    buckets = _telling_terms(docs, positive_ids, max_terms) if n_confirmed else []
+    buckets = _telling_terms(docs, positive_ids) if n_confirmed else []
     if not len(buckets):
-        return ToxicityModel(np.empty(0, int), np.empty(0), math.log(prior / (1 - prior)))
+        return ToxicityModel(np.empty(0, int), np.empty(0), math.log(known_share / (1 - known_share)))
 
     def fit_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("is_positive", "ascending"), ("doc_id", "ascending")])
         is_positive = shard["is_positive"].to_numpy()
         rows = np.repeat(np.arange(len(shard)), kernels.lengths(shard["terms"]))
         examples = SparseRows(len(shard), rows, kernels.flat(shard["terms"]), kernels.flat(shard["rates"]))
-        weights = np.empty(0) if is_positive.all() else fit_weights(examples, is_positive, len(buckets), prior, n_steps)
+        if is_positive.all():
+            return pa.table({})
+        share = estimate_prior(examples, is_positive, len(buckets), known_share) if prior is None else prior
+        weights = fit_weights(examples, is_positive, len(buckets), _between_0_and_1(share), n_steps)
         return pa.table({"term": np.arange(len(weights)), "weight": weights})
 
     shards = _deal(stage(_examples(docs, positive_ids, buckets)), math.ceil(n_docs / shard_size))
@@ -118,6 +118,10 @@ def fit_toxicity(
     return ToxicityModel(buckets, averaged.to_numpy()[:-1], averaged[-1].as_py())
 
 
+def _between_0_and_1(share: float) -> float:
+    return min(max(share, _SMALLEST_PRIOR), 1 - _SMALLEST_PRIOR)
+
+
 class _Features:
     """Reduces texts to the model's inputs."""
 
@@ -134,7 +138,7 @@ class _Features:
         return SparseRows(len(texts), counts.rows[known], terms[known], np.sqrt(rates).astype(np.float32))
 
 
-def _telling_terms(docs: DataFrame, positive_ids: pa.Array, max_terms: int) -> np.ndarray:
+def _telling_terms(docs: DataFrame, positive_ids: pa.Array) -> np.ndarray:
     """The hash buckets that positives use most surprisingly often, given their use in the whole corpus.
 
     Uses are counted rather than documents: a long clean text holds almost any word once, while a
@@ -147,7 +151,7 @@ def _telling_terms(docs: DataFrame, positive_ids: pa.Array, max_terms: int) -> n
         n_uses, n_positive_uses, n_positives = totals
         for batch in small_batches(batches, _SLICE_BYTES):
             counts, n_words = hasher.count(batch["text"])
-            uses = (counts.values / np.maximum(n_words / _FULL_WEIGHT_WORDS, 1)[counts.rows]).astype(np.float32)
+            uses = (counts.values / np.hypot(1, n_words / _SATURATION_WORDS)[counts.rows]).astype(np.float32)
             in_positive = pc.is_in(batch["doc_id"], positive_ids).to_numpy(zero_copy_only=False)[counts.rows]
             np.add.at(n_uses, counts.columns, uses)
             np.add.at(n_positive_uses, counts.columns[in_positive], uses[in_positive])
@@ -165,7 +169,7 @@ def _telling_terms(docs: DataFrame, positive_ids: pa.Array, max_terms: int) -> n
     by_positives = F.col("n_positive_uses")
     evidence = surprise(by_positives, positive_share) + surprise(F.col("n_uses") - by_positives, 1 - positive_share)
     overused = (F.col("n_positives") > 1) & (by_positives > _MIN_LIFT * positive_share * F.col("n_uses"))
-    telling = terms.where(overused & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "bucket").limit(max_terms)
+    telling = terms.where(overused & (evidence >= _MIN_EVIDENCE)).select("bucket")
     return np.sort(telling.toArrow()["bucket"].to_numpy())
 
 
