@@ -5,6 +5,7 @@ class holds exactly k pieces. No piece needs to know of any other, so every task
 partition while it tokenizes it, with one open sequence per class, and nothing is shuffled.
 """
 
+import operator
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, islice
@@ -87,14 +88,17 @@ def to_sequences(pieces: DataFrame, pad_id: int, capacity: int = CAPACITY) -> Da
     """One row per sequence of ``pack``, with its ``piece_lengths`` and ``ids``.
 
     The ids are padded to ``capacity``, unless their number is a power of two, which batches well as it is.
+    A repeated piece counts once, a piece with a null place or null ids is left out, and no pieces give no rows.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
+    in_order = F.sort_array(F.array_distinct(F.collect_list(F.struct("offset", "length", "ids"))))
     n_pads = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(capacity - F.col("n_tokens")).cast("int")
     padding = F.repeat(F.lit(pad_id.to_bytes(ID_BYTES, "little").hex()), n_pads)
     ids = F.unhex(F.concat_ws("", F.transform("pieces.ids", F.hex), padding))
     return (
-        pieces.groupBy("sequence_id")
-        .agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
+        pieces.dropna(subset=["sequence_id", "offset", "length", "ids"])
+        .groupBy("sequence_id")
+        .agg(in_order.alias("pieces"))
+        .withColumn("n_tokens", F.aggregate("pieces.length", F.lit(0).cast("long"), operator.add))
         .select("sequence_id", "n_tokens", F.col("pieces.length").alias("piece_lengths"), ids.alias("ids"))
     )
 

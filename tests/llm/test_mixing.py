@@ -1,13 +1,13 @@
 import itertools
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from cellarflow.functions.draws import random_bits
-from cellarflow.llm import queries
+from cellarflow.llm import queries, recipe
 from cellarflow.llm.mixing import ANY, Mixture, allocate, mix
-from tests.llm.support import load
+from tests.llm.support import load, write_corpus
 
 
 def quotas(table, supplies, mixture):
@@ -49,6 +49,38 @@ def test_each_leaf_takes_whole_epochs_and_the_nearest_prefix_of_the_next(table,
     assert selected(docs.repartition(5), repeating) == sorted(prefixes({"small": 3500, None: 3500}))
 
 
+def test_the_query_equals_a_plain_recursion_through_three_levels_with_shortages(spark, tmp_path):
+    draw, supply, longest = random.Random(9), Counter(), 9
+    domains = {source: name for name, sources in recipe.DOMAIN_SOURCES.items() for source in sources}
+    sources, languages = ["src0", "src9", "src1", "src2", "src4", "src5"], ["en", "de", "fr", "es", "nl"]
+    docs = []
+    for at in range(4000):
+        (source,), (language,) = draw.choices(sources, [70, 5, 3, 1, 18, 1]), draw.choices(languages, [9, 9, 1, 2, 5])
+        docs.append((at, "w " * draw.randint(1, longest), language, source, None))
+        supply[domains.get(source, "web"), language, source] += len(docs[-1][1].split())
+    exhausted = defaultdict(set)
+
+    def budgets(node, budget):
+        if len(node) == 3:
+            return {node: budget}
+        room, given = Counter(), {}
+        for leaf in (leaf for leaf in supply if leaf[: len(node)] == node):
+            room[leaf[: len(node) + 1]] += 3 * supply[leaf]
+        weights = {child: recipe.WEIGHTS.get(child, recipe.WEIGHTS.get((ANY, *child[1:]), 1)) for child in room}
+        while waiting := room.keys() - given.keys():
+            rate = (budget - sum(given.values())) / sum(weights[child] for child in waiting)
+            short = {child: room[child] for child in waiting if room[child] <= rate * weights[child]}
+            given |= short or {child: rate * weights[child] for child in waiting}
+            exhausted[len(node)] |= short.keys()
+        return {leaf: quota for child, share in given.items() for leaf, quota in budgets(child, share).items()}
+
+    drawn = Counter()
+    for row in queries.mixed_corpus(spark, write_corpus(tmp_path, documents=docs)).collect():
+        drawn[row.domain, row.lang, row.source] += len(row.text.split())
+    assert all(abs(drawn[leaf] - quota) <= longest / 2 + 1 for leaf, quota in budgets((), supply.total()).items())
+    assert all(exhausted[depth] for depth in range(3))
+
+
 def test_odd_rows_and_clashing_columns(table):
     texts = [(1, "a b"), (1, "a b"), (None, "c"), (2, None), (3, ""), (4, " \n"), (5, "word " * 200_000)]
     schema = "doc_id long, text string, lang string, leaf int, tokens int, `a.b` int, document int, Epoch string"

@@ -9,12 +9,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cellarflow.llm import queries, recipe
 from cellarflow.llm.packing import pack, piece_lengths, to_sequences
 from cellarflow.llm.tokens import Encoder
-from tests.llm.support import load
+from tests.llm.support import load, write_corpus
 from tests.support import plan_of
 
 
@@ -106,3 +107,30 @@ def test_a_task_packs_alike_whatever_the_order_of_its_rows(table):
     assert forward == backward
     n_ids = len(list(itertools.chain(*plain_ids(text for _, text in rows))))
     assert sum(piece.length for piece in forward) == n_ids + len(rows)
+
+
+def test_the_query_fills_the_bins_of_a_plain_harmonic_packer(spark, tmp_path):
+    draw = random.Random(10)
+    texts = [" word" * int(3000 ** draw.random()) for _ in range(600)]
+    folder = write_corpus(tmp_path, documents=[(at, text, None, None, None) for at, text in enumerate(texts)])
+    by_class, ids = defaultdict(list), plain_ids(texts)
+    for (at,) in spark.range(len(texts)).orderBy(F.xxhash64("id")).collect():
+        lengths = list(piece_lengths(len(ids[at]) + 1, 2048, 0.03))
+        for start, length in zip(itertools.accumulate(lengths, initial=0), lengths):
+            by_class[2048 // length].append((at, start, length))
+    bins = [(k, pieces[at : at + k]) for k, pieces in by_class.items() for at in range(0, len(pieces), k)]
+
+    sequences = defaultdict(list)
+    for piece in queries.packing_layout(spark, folder).orderBy("offset").collect():
+        sequences[piece.sequence_id].append((piece.doc_id, piece.start, piece.length))
+    closed = [pieces for k, pieces in bins if len(pieces) == k]
+    shared = [piece for pieces in sequences.values() if pieces not in closed for piece in pieces]
+    assert all(pieces in sequences.values() for pieces in closed) and len(closed) > 50
+    assert sorted(shared) == sorted(piece for k, pieces in bins if len(pieces) < k for piece in pieces)
+
+
+def test_sequences_from_no_pieces_and_from_null_and_repeated_ones(table):
+    schema, one, two = "sequence_id long, offset long, length long, ids binary", b"\1\0\0\0", b"\2\0\0\0"
+    pieces = [(0, 1, 2, two * 2), (0, 0, 1, one), (0, 0, 1, one), (0, 3, 1, None), (None, 0, 1, one)]
+    assert to_sequences(table(schema, *pieces), 0, capacity=4).collect() == [(0, 3, [1, 2], one + two * 2 + bytes(4))]
+    assert to_sequences(table(schema), 0).isEmpty()

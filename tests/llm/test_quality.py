@@ -15,7 +15,7 @@ def prose(n_words, pattern="the word{}", separator=" "):
 
 
 def test_the_report_equals_plain_counting_on_sample_and_tangled_texts(spark, sample_dir, tmp_path):
-    draw, pieces = random.Random(1), ["a ", "a ", "a ", "b ", "b\n", "\n", "\r\n", "\t", "#|", "😀", "\xa0", "\x85", "\x0b"]
+    draw, pieces = random.Random(1), [*["a "] * 3, "b ", "b\n", "\n", "\r\n", "\t", "#|", "😀", "\xa0", "\x85", "\x0b"]
     texts = load(sample_dir, "documents")["text"].to_pylist() + [None, "", " \n ", "a a a a a", "a a a a a a"]
     texts += ["".join(draw.choices(pieces, k=draw.randrange(120))) for _ in range(1500)]
     texts += ["same line\n" * 100_000, prose(300_000) + " the word7 the word8 the", "x" * 1_000_000]
@@ -64,7 +64,7 @@ def test_repeated_rows_stay_and_clashing_columns_are_replaced(table):
     docs = table(f"{DOCS}, KEPT int, row int, verdict int, `a.b` int", *[(None, prose(10), 1, 2, None, 4)] * 2)
     assessed = assess_quality(docs)
     assert assessed.columns[:6] == ["doc_id", "text", "row", "verdict", "a.b", "kept"]
-    assert [(*row[2:6], row.kept) for row in assessed.collect()] == [(2, None, 4, 10, True)] * 2
+    assert [(*row[2:6], row.n_words) for row in assessed.collect()] == [(2, None, 4, True, 10)] * 2
     assert drop_low_quality(docs).collect() == docs.collect() and assess_quality(table(DOCS)).isEmpty()
 
 
