@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarflow.llm import credentials, pii
 from cellarflow.llm.mixing import ANY, Mixture
 from cellarflow.llm.packing import pack
 
@@ -30,6 +31,14 @@ WEIGHTS = {
 BALANCED_MIXTURE = Mixture(WEIGHTS, share=1.0, max_epochs=3)
 # For a corpus that was just freed of copies: nothing is repeated, so balance comes from leaving a fifth out.
 SINGLE_EPOCH_MIXTURE = Mixture(WEIGHTS, share=0.8, max_epochs=1)
+# What is redacted: personal data, and the secrets that give themselves away without a second part.
+PRIVATE_DATA = (
+    *(
+        pii.Recognizer(kind="secret", pattern=part.pattern, confirm=part.confirm, clue=part.clue, score=1.0)
+        for part in credentials.BASE
+    ),
+    *pii.RECOGNIZERS,
+)
 
 
 def domain() -> Column:
