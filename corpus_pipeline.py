@@ -4,40 +4,62 @@ Each stage takes all that the stage before it kept, read back from Parquet in th
 a lost executor repeats part of one stage at most. All stages but the last return documents.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarflow.llm import mixing, pii, recipe, simhash, toxicity
 from cellarflow.llm.tables import read_table
+from cellarflow.session import build_session
 from cellarflow.workspace import new_folder, store
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the folder's labels and these documents, and drop those judged toxic.
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, prior: float | None = None) -> DataFrame:
+    """Learn toxicity from the folder's toxic labels and these documents, and drop those judged toxic.
 
-    Rows are judged by their whole text alone, so copies share a fate. Without a confirmed example all stay.
+    The toxic share is estimated unless a ``prior`` is given. Rows are judged by their whole text alone,
+    however long, so copies share a fate. Null and empty texts score lowest, and without a confirmed
+    example all rows stay. Other columns pass through, and an empty table stays empty.
     """
     labels = read_table(spark, sf_dir, "labels").where(~recipe.is_held_out())
-    return toxicity.fit_toxicity(docs, labels).drop_toxic(docs)
+    return toxicity.fit_toxicity(docs, labels, prior).drop_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates or repeated rows. Null and empty texts are one group."""
+    """Keep the smallest id of each group of near duplicates or repeated rows.
+
+    Null and empty texts are one group, and long ones are fingerprinted whole. Other columns pass
+    through, and an empty table stays empty.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by labels and count ``n_chars`` anew. All rows stay; a null text has a null count."""
-    return pii.redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data, passwords, tokens and keys by labels, and count ``n_chars`` anew.
+
+    All rows stay, repeated ones too, and a null text has a null count. Long texts are scanned whole.
+    Other columns pass through, and an empty table stays empty.
+    """
+    return pii.redact_personal_data(docs, recipe.PRIVATE_DATA).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the four fifths of the words that best meet the target weights. Documents without words go."""
+    """Keep the four fifths of the words that best meet the target weights.
+
+    Null and empty texts go, long ones are never cut, and repeated rows share a fate. A null source or
+    language is one of its own. Other columns pass through, except ``epoch``; an empty table stays empty.
+    """
     return mixing.mix(docs, recipe.mixing_levels(), recipe.SINGLE_EPOCH_MIXTURE).drop("epoch")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row in a sequence: one row per piece, with its ids. A null text is empty."""
+    """Place every token of every row in a sequence: one row per piece, with its ids.
+
+    A null text is empty, a long one is cut into pieces, and repeated rows are each packed in full.
+    Other columns are ignored, and an empty table gives no pieces.
+    """
     return recipe.packed_pieces(docs)
 
 
@@ -50,9 +72,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, prior: float | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder. An empty table gives no pieces."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, options = read_table(spark, sf_dir, "documents"), {drop_toxic: {"prior": prior}}
     for name, apply in STAGES:
-        docs = store(apply(spark, docs, sf_dir), new_folder(spark, name))
+        docs = store(apply(spark, docs, sf_dir, **options.get(apply, {})), new_folder(spark, name))
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """The command line: run all stages and write the packed pieces as Parquet."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder of the documents and labels")
+    parser.add_argument("output", help="folder for the pieces; it must not exist yet")
+    parser.add_argument("--prior", type=float, help="toxic share of the corpus; estimated if not given")
+    arguments = parser.parse_args(argv)
+    run(spark or build_session(), arguments.data_dir, arguments.prior).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
