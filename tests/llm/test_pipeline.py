@@ -9,7 +9,8 @@ import corpus_pipeline
 from cellarflow.llm import queries
 from cellarflow.llm.tables import SCHEMAS, read_table
 from cellarflow.workspace import stage
-from tests.llm.support import load, write_corpus
+from tests.llm.support import load, plain_spans, write_corpus
+from tests.llm.test_credentials import PLAIN_RULES as SECRETS
 from tests.support import run_all
 
 
@@ -35,6 +36,8 @@ def test_every_stage_takes_effect_on_the_sample(spark, larger_dir):
     changed = {at for at in unique if redacted[at] != unique[at]}
     assert changed and all(re.search("[0-9@]", unique[at]) for at in changed)
     assert not any("@" in text for text in redacted.values())
+    n_with_secrets = [sum(bool(plain_spans(text, SECRETS)) for text in texts.values()) for texts in (unique, redacted)]
+    assert n_with_secrets[0] > n_with_secrets[1] == 0
     assert all(row.n_chars == len(row.text) for row in kept[-1])
 
     n_before, n_after = (sum(len(text.split()) for text in texts.values()) for texts in (redacted, mixed))
@@ -61,3 +64,11 @@ def test_empty_tables_give_no_rows_in_any_query(spark, tmp_path):
     applied = {name: query for name, query in functions.items() if "data_dir" in inspect.signature(query).parameters}
     outcomes = run_all(spark, {"pipeline": corpus_pipeline.run, **applied}, write_corpus(tmp_path))
     assert [outcome.result().rows.num_rows for outcome in outcomes.values()] == [0] * 12
+
+
+def test_the_command_passes_its_prior_to_the_first_stage(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    folder = write_corpus(tmp_path, documents=[(1, "some words", None, None, None)])
+    for options, n_kept in ([], 1), (["--prior", "0.9"], 0):
+        corpus_pipeline.main([folder, str(tmp_path / str(n_kept)), *options], spark)
+        assert spark.read.parquet(str(tmp_path / str(n_kept))).count() == n_kept
