@@ -16,13 +16,13 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarflow import kernels
 from cellarflow.models.ridge import Penalty, Regressions, solve_terms
 from cellarflow.session import evenly_hashed, task_count
-from cellarflow.workspace import materialize
+from cellarflow.workspace import materialize, materialize_and_measure
 
 OTHER_SIDE = {"user": "item", "item": "user"}
 
@@ -42,7 +42,7 @@ class BlockedPairs:
 
     Each pair has a ``weight``, a ``target`` and a ``user_hash``. For both sides it has a number (``user``),
     that id's count of partners (``user_partners``) and whether the id is to be solved (``user_is_free``).
-    A lost block is packed again from the checkpointed pairs.
+    A lost block is packed again, so the pairs should be a stored table.
     """
 
     def __init__(self, pairs: DataFrame, n_pairs: int, most_partners: Mapping[str, int], block_size: int):
@@ -58,7 +58,7 @@ class BlockedPairs:
             chosen = key_of_block(F.pmod(F.xxhash64(side, F.pmod(F.xxhash64(other), n_slices)), F.lit(n_blocks)))
             block = F.when(F.col(f"{side}_is_free"), chosen).otherwise(_NO_BLOCK)
             layout += [side, block.alias(f"{side}_block"), (n_slices > 1).alias(f"{side}_is_sliced")]
-        self._placed = materialize(pairs.select(*layout, "weight", "target", "user_hash"))
+        self._placed = pairs.select(*layout, "weight", "target", "user_hash")
         self._packed = {side: self._pack(side).persist() for side in OTHER_SIDE}
 
     def release(self) -> None:
@@ -83,16 +83,19 @@ class BlockedPairs:
         parcels = self._send("user", known["user"], is_free=True) if known else None
         objectives = []
         while len(objectives) < 2 or abs(objectives[-2] - objectives[-1]) > tolerance * objectives[-2]:
-            solutions = {}
-            for side in ("item", "user"):
+            solutions, costs = {}, []
+            # Both sides report the error of all pairs, so only the later one's counts.
+            for side, cost in ("item", F.col("penalty")), ("user", F.col("error") + F.col("penalty")):
                 received = parcels.union(fixed[OTHER_SIDE[side]]) if fixed else parcels
-                solved = solutions[side] = materialize(self._solve(side, penalties[side], received, starts))
+                solving = self._solve(side, penalties[side], received, starts)
+                solved, whole_cost = materialize_and_measure(solving, F.sum(F.when(F.isnull("terms"), cost)))
+                solutions[side], sliced_cost = solved, None
                 if side in self._sliced_sides:
-                    solutions[side], solved = _join_slices(solved, penalties[side])
+                    solutions[side], solved, sliced_cost = _join_slices(solved, penalties[side], cost)
                 parcels = _as_parcels(solved)
+                costs += [whole_cost or 0.0, sliced_cost or 0.0]
+            objectives.append(sum(costs))
             yield {side: table.select("number", "solution") for side, table in solutions.items()}
-            costs = solutions["user"].selectExpr("error + penalty AS cost").union(solutions["item"].select("penalty"))
-            objectives.append(costs.agg(F.sum("cost")).first()[0] or 0.0)
 
     def _pack(self, side: str) -> DataFrame:
         """One side's view of the pairs, thousands to a row, so that each step reads arrays and not rows."""
@@ -163,8 +166,11 @@ def _solve_block(packed: pa.Table, partner_solutions: np.ndarray, penalty: Penal
     )
 
 
-def _join_slices(solved: DataFrame, penalty: Penalty) -> tuple[DataFrame, DataFrame]:
-    """Solve each sliced id's summed equations. Returns all solutions once per id, and once per id and slice."""
+def _join_slices(solved: DataFrame, penalty: Penalty, cost: Column) -> tuple[DataFrame, DataFrame, float | None]:
+    """Solve each sliced id's summed equations.
+
+    Returns all solutions once per id, the same once per id and slice, and the summed ``cost`` of the sliced ids.
+    """
 
     def solve(terms: pa.Table) -> pa.Table:
         solution, error, charge = solve_terms(terms.sort_by("place")["term"].to_numpy(), penalty)
@@ -172,15 +178,16 @@ def _join_slices(solved: DataFrame, penalty: Penalty) -> tuple[DataFrame, DataFr
         return pa.table({"number": terms["number"][:1], **found})
 
     slices, whole = solved.where(F.isnotnull("terms")), solved.where(F.isnull("terms")).drop("terms")
-    joined = materialize(
+    solving = (
         slices.select("number", F.posexplode("terms").alias("place", "term"))
         .groupBy("number", "place")
         .agg(F.sum("term").alias("term"))
         .groupBy("number")
         .applyInArrow(solve, _SOLUTION_SCHEMA)
     )
+    joined, total = materialize_and_measure(solving, F.sum(cost))
     by_slice = slices.select("number", "needed_by").join(joined, "number")
-    return whole.drop("needed_by").unionByName(joined), whole.unionByName(by_slice)
+    return whole.drop("needed_by").unionByName(joined), whole.unionByName(by_slice), total
 
 
 def _as_parcels(solved: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,14 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def materialize_and_measure(table: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
+    """Like ``materialize``, with the value of an aggregate that is taken along the way, for no further job."""
+    observed = table.observe("measure", aggregate)
+    kept = materialize(observed)
+    # An Observation would wait for a listener event, and a busy application may drop those.
+    return kept, observed._jdf.queryExecution().observedMetrics().apply("measure").get(0)
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """A path's Hadoop file system and its Hadoop form, so that any shared storage works."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
