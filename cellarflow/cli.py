@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellarflow import presets
 from cellarflow.jobs import ingest, preprocess, refresh, workflow
@@ -15,6 +16,8 @@ from cellarflow.jobs.create_ratings import create_ratings
 from cellarflow.jobs.train import train_and_recommend
 from cellarflow.models.collaborative import MAX_PASSES, TOLERANCE
 from cellarflow.models.forest import MAX_LOTS
+from cellarflow.operators.modes import fill_by_group_mode
+from cellarflow.operators.weighted import weighted_sample
 from cellarflow.plans import (
     catalogs,
     collaborative,
@@ -41,6 +44,8 @@ _PATHS = {
     "output_folder": "folder for the results and reports",
     "data_dir": "folder of the Parquet input tables",
     "work_folder": "folder for the stored tables; use the same one to continue",
+    "table": "any Parquet table",
+    "result": "Parquet folder for the result; it must not exist yet",
     "inbox": "folder in which Parquet files arrive",
 }
 
@@ -72,6 +77,17 @@ def _convert(spark: SparkSession, **paths: str) -> DataFrame:
     return ingest.list_records(ingest.convert_files(spark, **paths))
 
 
+def _sample(spark: SparkSession, table: str, result: str, quota: str, **arguments) -> DataFrame:
+    rows = spark.read.parquet(table)
+    weighted_sample(rows, quota=quota if quota in rows.columns else F.expr(quota), **arguments).write.parquet(result)
+    return spark.read.parquet(result)
+
+
+def _fill(spark: SparkSession, table: str, result: str, **arguments) -> DataFrame:
+    fill_by_group_mode(spark.read.parquet(table), **arguments).write.parquet(result)
+    return spark.read.parquet(result)
+
+
 def _recommend(
     spark: SparkSession,
     data_dir: str,
@@ -193,6 +209,17 @@ def _parser() -> argparse.ArgumentParser:
 
     add("refresh", _refresh, "bring every user's published list up to date", "data_dir", "work_folder")
 
+    option = add("sample", _sample, "draw weighted rows from each group of a table", "table", "result")
+    option("--key", nargs="+", required=True, help="columns that tell a group's rows apart")
+    option("--group", nargs="*", default=[], help="columns that make the groups")
+    option("--weight", required=True, help="column of the weights")
+    option("--quota", required=True, help="rows per group: a number, a column, or SQL such as 'ceil(count(*) / 10)'")
+    option("--seed", type=int, default=presets.SEED, help="seed of all draws")
+
+    option = add("fill", _fill, "fill a table's gaps with each group's most frequent value", "table", "result")
+    option("--group", required=True, help="column that makes the groups")
+    option("--columns", nargs="+", required=True, help="columns to fill")
+
     option = add("query", _query, "run a ready-made query", "data_dir", menu=named_queries())
     option("--output", help="Parquet folder for the whole result")
     option(

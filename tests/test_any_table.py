@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cellarflow import presets
+from cellarflow.cli import main
 from cellarflow.operators.modes import fill_by_group_mode, group_modes
 from cellarflow.operators.weighted import weighted_sample
 from cellarflow.plans import sampling
@@ -105,3 +106,12 @@ def test_modes_equal_counting_in_any_type_of_column(table, no_broadcast):
         expected = [value if is_there(value) else mode for value, mode in zip(values, usual[group], strict=True)]
         assert row == (group, *expected, extra, sum(map(is_there, expected)) - sum(map(is_there, values)))
     assert fill_by_group_mode(filled, "row", columns).agg(F.sum("n_filled")).first()[0] == 0
+
+
+def test_both_operators_from_the_command_line(spark, table, tmp_path):
+    source, filled, drawn = (str(tmp_path / name) for name in ("source", "filled", "drawn"))
+    rows = [(1, "a", 2.0), (2, "a", None), (3, "a", 2.0), (4, "b", None), (5, "c", 1.0)]
+    table("id int, shop string, stock double", *rows).write.parquet(source)
+    main(["fill", source, filled, "--group", "shop", "--columns", "stock"], spark)
+    main(["sample", filled, drawn, "--key", "id", "--group", "shop", "--weight", "stock", "--quota", "count(*)"], spark)
+    assert sorted(spark.read.parquet(drawn).select("id", "quota").collect()) == [(1, 3), (2, 3), (3, 3), (5, 1)]
