@@ -5,12 +5,13 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarflow.llm import credentials, pii, quality, recipe, spans, toxicity
+from cellarflow.llm import credentials, pii, quality, recipe, spans, spelling, toxicity
 from cellarflow.llm.chats import format_chats
 from cellarflow.llm.exact_search import quantize, top_inner_products
 from cellarflow.llm.main_text import extract_main_text
 from cellarflow.llm.mixing import mix
 from cellarflow.llm.multiprobe import approximate_neighbors
+from cellarflow.llm.repair import repair_conversations
 from cellarflow.llm.simhash import near_duplicates
 from cellarflow.llm.tables import read_table
 
@@ -77,6 +78,16 @@ def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every longer word of the documents, with the common word of which it is probably a misspelling."""
+    return spelling.group_variants(spelling.word_uses(read_table(spark, data_dir, "documents")))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with its faults, the cheapest edits that mend them, and its repaired turns."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's main counts, whether the quality rules keep it, and which of them it breaks."""
     assessed = quality.assess_quality(read_table(spark, data_dir, "documents"))

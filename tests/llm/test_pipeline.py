@@ -63,7 +63,7 @@ def test_empty_tables_give_no_rows_in_any_query(spark, tmp_path):
     functions = dict(inspect.getmembers(queries, inspect.isfunction))
     applied = {name: query for name, query in functions.items() if "data_dir" in inspect.signature(query).parameters}
     outcomes = run_all(spark, {"pipeline": corpus_pipeline.run, **applied}, write_corpus(tmp_path))
-    assert [outcome.result().rows.num_rows for outcome in outcomes.values()] == [0] * 12
+    assert [outcome.result().rows.num_rows for outcome in outcomes.values()] == [0] * 14
 
 
 def test_the_command_passes_its_prior_to_the_first_stage(spark, tmp_path, monkeypatch):
