@@ -15,8 +15,8 @@ _BASE, _MIXER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 _LAST_BASIC_POINT = 0xFFFF
 _WINDOW_CHARS = 2**17
 _UP_TO_LAST_GAP = re.compile(r".*[\W_]", re.DOTALL)
-# How many standard errors of doubt a threshold's estimate of the prior is charged when the threshold is chosen.
-_CAUTION = 2.0
+# The lowest of many estimates of the prior is too low by chance, so each is charged this many standard errors.
+_CAUTION = 8.0
 _RANKING_STEPS = 100
 # Penalties on the weights, as a share of one positive example's part in the risk.
 _L1, _L2 = 0.1, 0.01
@@ -157,15 +157,15 @@ def estimate_prior(examples: SparseRows, is_positive: np.ndarray, n_terms: int,
 
     Above a high enough score there is hardly a clean text, so the share of unlabelled examples there is
     the prior times the share of positives there (Garg, Wu, Smola, Balakrishnan and Lipton, 2021). Each
-    half of the positives is scored by a model that was fitted on the other, or it would rank too high.
+    half of the positives is scored by what the other half teaches, or it would rank too high.
     """
     positives, shares = np.flatnonzero(is_positive), []
     if len(positives) < 2:
         return floor
     for held_out in (positives[::2], positives[1::2]):
         is_used = ~np.isin(np.arange(examples.n_rows), held_out)
-        ranker = fit_weights(examples.only(is_used), is_positive[is_used], n_terms, floor, _RANKING_STEPS)
-        margins = examples.times(ranker)
+        taught = _strongest_terms(examples.only(is_used), is_positive[is_used], n_terms)
+        margins = examples.times(fit_weights(taught, is_positive[is_used], n_terms, floor, _RANKING_STEPS))
         unlabelled = np.sort(margins[~is_positive])
         shares.append(1 - np.searchsorted(unlabelled, margins[held_out][margins[held_out] > 0]) / len(unlabelled))
     # Every positive with a telling term is tried as the threshold. Clean texts above one only raise its estimate.
@@ -174,5 +174,22 @@ def estimate_prior(examples: SparseRows, is_positive: np.ndarray, n_terms: int,
         return floor
     positive_share = np.arange(1, len(unlabelled_share) + 1) / len(positives)
     estimates = unlabelled_share / positive_share
-    doubt = _CAUTION * np.median(estimates) / (positive_share * math.sqrt(len(positives)))
-    return max(floor, estimates[np.argmin(estimates + doubt)])
+    error = np.median(estimates) / (positive_share * math.sqrt(len(positives)))
+    best = np.argmin(estimates + _CAUTION * error)
+    # Too low a prior makes the fit call unconfirmed positives clean, while one slightly too high does little harm.
+    return max(floor, estimates[best] + error[best])
+
+
+def _strongest_terms(examples: SparseRows, is_positive: np.ndarray, n_terms: int) -> SparseRows:
+    """The examples with only those strongest terms that together carry half of the evidence.
+
+    All positives had a say in the choice of terms. The rare ones that a few of them share by chance
+    would therefore lift even held-out positives above the unconfirmed ones.
+    """
+    present = examples._replace(values=np.ones(len(examples.values)))
+    inside, outside = (present.column_sums(side / side.sum(), n_terms) for side in (is_positive, ~is_positive))
+    one_text = 1 / is_positive.sum()
+    evidence = (inside * np.log((inside + one_text) / (outside + one_text))).clip(min=0)
+    order = np.argsort(evidence, kind="stable")
+    is_kept = np.isin(examples.columns, order[np.cumsum(evidence[order]) > evidence.sum() / 2])
+    return SparseRows(examples.n_rows, *(cells[is_kept] for cells in examples[1:]))
