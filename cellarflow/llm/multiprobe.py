@@ -141,8 +141,8 @@ def approximate_neighbors(
     vectors, queries = finite_vectors(vectors).where(is_not_zero), finite_vectors(queries).where(is_not_zero)
     width = _narrowest_width(_true_neighbors(vectors, queries, k, n_trials), hashing, recall)
 
-    def hashed(table: DataFrame, buckets_of: Callable[[HashTables, np.ndarray], np.ndarray]) -> DataFrame:
-        return _with_buckets(table, lambda dimension: HashTables(hashing, dimension, width), buckets_of)
+    def make_tables(dimension: int) -> HashTables:
+        return HashTables(hashing, dimension, width)
 
     def scan(matrix: np.ndarray, block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         return (_nearest(matrix, np.arange(len(matrix)), query, k + 1) for query in block.astype(np.float64))
@@ -150,13 +150,14 @@ def approximate_neighbors(
     n_shards = shard_count(vectors, tile_values)
     n_tasks = task_count(vectors.sparkSession, 4 * n_shards)
     shard = F.size("embedding").cast("long") * n_shards + F.pmod(F.xxhash64("vec_id"), F.lit(n_shards))
-    index = stage(hashed(vectors, lambda tables, matrix: tables.locate(matrix)[0]).withColumn("shard", shard))
+    hashed = _with_buckets(vectors, make_tables, lambda tables, matrix: tables.locate(matrix)[0])
+    index = stage(hashed.withColumn("shard", shard))
     queries = stage(queries.repartition(n_tasks, "vec_id").groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
-    probing = hashed(queries, lambda tables, matrix: np.stack([tables.probes(query) for query in matrix]))
+    probing = _with_buckets(queries, make_tables, lambda tables, matrix: np.stack(list(map(tables.probes, matrix))))
     probes = stage(probing.select("vec_id", F.explode("buckets").alias("bucket")))
 
-    visits = _hits(probes, index, n_tasks).join(queries, "vec_id")
-    found = stage(best_others(_rerank(index, visits, k + 1, n_tasks), F.asc("score"), k))
+    visits = _routes(probes, index).join(queries, "vec_id")
+    found = stage(best_others(_rerank(index, visits, make_tables, k + 1, n_tasks), F.asc("score"), k))
     served = found.where(F.col("rank") == k).select("query_id")
     isolated = stage(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
     if isolated.isEmpty():
@@ -182,23 +183,22 @@ def _with_buckets(
     return table.mapInArrow(add_buckets, f"{table.schema.toDDL()}, buckets array<long>")
 
 
-def _hits(probes: DataFrame, index: DataFrame, n_tasks: int) -> DataFrame:
-    """For each query and ``shard``, the probed ``buckets`` that have rows there."""
-    directory = stage(
-        index.select("shard", F.explode("buckets").alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.collect_set("shard").alias("shards"))
-    )
-    return (
-        lookup_join(probes, directory, "bucket", spread_by="vec_id", how="inner")
-        .repartition(n_tasks, "vec_id")
-        .withColumn("shard", F.explode("shards"))
-        .groupBy("vec_id", "shard")
-        .agg(F.collect_list("bucket").alias("buckets"))
-    )
+def _routes(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Each query with every ``shard`` that has rows in a bucket that it probes.
+
+    The directory keeps a bucket's shards as bits, 64 to a word, so a query's hits merge without being listed.
+    """
+    members = index.selectExpr("explode(buckets) AS bucket", "shard div 64 AS word", "1L << int(shard % 64) AS bits")
+    merged = F.bit_or("bits").alias("bits")
+    directory = stage(members.groupBy("bucket", "word").agg(merged))
+    hits = lookup_join(probes, directory, "bucket", spread_by="vec_id", how="inner")
+    shards = "filter(sequence(64 * word, 64 * word + 63), (shard, place) -> getbit(bits, place) = 1)"
+    return hits.groupBy("vec_id", "word").agg(merged).selectExpr("vec_id", f"explode({shards}) AS shard")
 
 
-def _rerank(index: DataFrame, visits: DataFrame, k: int, n_tasks: int) -> DataFrame:
+def _rerank(
+    index: DataFrame, visits: DataFrame, make_tables: Callable[[int], HashTables], k: int, n_tasks: int
+) -> DataFrame:
     """Each visit's k nearest candidates. A task holds one shard at a time, while that shard's visits stream past."""
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -207,23 +207,24 @@ def _rerank(index: DataFrame, visits: DataFrame, k: int, n_tasks: int) -> DataFr
             for first, end in pairwise([0, *np.flatnonzero(np.diff(turns)) + 1, len(turns)]):
                 yield turns[first], batch.slice(first, end - first)
 
-    def answer(shard: Shard, batch: pa.RecordBatch) -> pa.RecordBatch:
-        asked = zip(kernels.matrix(batch["embedding"]).astype(np.float64), batch["buckets"], strict=True)
-        found = [_nearest(shard.matrix, shard.candidates(hit.values.to_numpy()), query, k) for query, hit in asked]
+    def answer(shard: Shard, tables: HashTables, batch: pa.RecordBatch) -> pa.RecordBatch:
+        # A query's probes are far larger than the query, so they are worked out again rather than sent along.
+        asked = kernels.matrix(batch["embedding"]).astype(np.float64)
+        found = [_nearest(shard.matrix, shard.candidates(tables.probes(query)), query, k) for query in asked]
         rows, distances = map(np.concatenate, zip(*found, strict=True))
         askers = np.repeat(batch["vec_id"].to_numpy(), [len(nearest) for nearest, _ in found])
         return pa.record_batch({"query_id": askers, "vec_id": shard.ids[rows], "score": distances})
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = None
+        shard, tables = None, cache(make_tables)
         for turn, run in groupby(runs(batches), itemgetter(0)):
             if turn % 2 == 0:
                 shard = Shard(pa.Table.from_batches(batch for _, batch in run))
             else:
-                yield from (answer(shard, batch) for _, batch in run)
+                yield from (answer(shard, tables(shard.matrix.shape[1]), batch) for _, batch in run)
 
     rows_first = index.withColumn("turn", 2 * F.col("shard"))
-    both = rows_first.unionByName(visits.withColumn("turn", 2 * F.col("shard") + 1))
+    both = rows_first.unionByName(visits.withColumn("turn", 2 * F.col("shard") + 1), allowMissingColumns=True)
     dealt = both.repartition(n_tasks, "shard").sortWithinPartitions("turn")
     return dealt.mapInArrow(serve, "query_id long, vec_id long, score double")
 
