@@ -70,13 +70,15 @@ def format_chats(turns: DataFrame, template: Template = Template(), part_size: i
         return F.struct(turn["turn"], turn["role"].alias("role"), digest, turn["text"].alias("text"))
 
     kept = stage(_maximal_parts(_prefix_hashes(turns)))
+    # As a key of its own, a part number that is always 0 would drop out of the join, and the texts would move twice.
+    turns, kept = (table.withColumn("key", F.concat_ws(":", "conv_id", "part")) for table in (turns, kept))
     if fits_broadcast(kept):
-        turns = turns.join(F.broadcast(kept), ["conv_id", "part"], "left_semi")
+        turns = turns.join(F.broadcast(kept), "key", "left_semi")
     # Gathering the turns before the join lets them travel a part to a row, and the join finds them in place.
     return (
-        turns.groupBy("conv_id", "part")
+        turns.groupBy("key")
         .agg(F.collect_set(F.struct("turn", "role", "text")).alias("said"))
-        .join(kept.hint("shuffle_hash"), ["conv_id", "part"])
+        .join(kept.hint("shuffle_hash"), "key")
         .withColumn("said", F.sort_array(F.transform("said", sortable)))
         .select("conv_id", "first_turn", F.size("said").alias("n_turns"), "n_copies", *_render(F.col("said"), template))
     )

@@ -4,10 +4,12 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from cellarflow.llm import queries
 from cellarflow.llm.chats import Template, format_chats
 from tests.llm.support import load, write_corpus
-from tests.support import assert_same_rows, run_sql
+from tests.support import NO_BROADCAST, assert_same_rows, run_sql, settings
 
 TURNS = "conv_id long, turn long, role string, text string"
 PLAIN = Template(before_role="", after_role=":", after_text=";")
@@ -63,8 +65,10 @@ def test_the_query_equals_comparing_all_conversations_however_they_are_numbered(
     assert_same_rows(found, stated)
 
 
-def test_texts_are_shuffled_once_and_a_part_to_a_row_when_nothing_is_broadcast(table, no_broadcast, capsys):
-    format_chats(table(TURNS, *log(1, "hi", "yo"), *log(2, "hi"))).explain("formatted")
+@pytest.mark.parametrize("conf", [{}, NO_BROADCAST])
+def test_texts_are_shuffled_once_and_a_part_to_a_row_with_and_without_broadcasts(spark, sample_dir, conf, capsys):
+    with settings(spark, conf):
+        queries.formatted_chats(spark, sample_dir).explain("formatted")
     shuffled = re.findall(r"\(\d+\) Exchange\nInput.*", capsys.readouterr().out)
     assert len(shuffled) == 2 and not any("text#" in columns for columns in shuffled)
 
