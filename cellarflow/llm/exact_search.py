@@ -6,7 +6,7 @@ vectors. That lower bound on distance makes the summaries' inner product an uppe
 one. Coarse summaries rule out what they can, finer ones follow, and only survivors are scored exactly.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -56,8 +56,9 @@ def top_inner_products(
     """
 
     def search(matrix: np.ndarray, block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        exact_scores = _exact_scorer(matrix)
         for query, rows in zip(block, survivors(matrix, block, k + 1, segment_sizes), strict=True):
-            scores = _exact_scores(matrix[rows], query)
+            scores = exact_scores(rows, query)
             best = lowest(-scores, k + 1)
             yield rows[best], scores[best]
 
@@ -67,17 +68,24 @@ def top_inner_products(
     return best_others(found, F.desc("score"), k).withColumn("score", checked)
 
 
-def _exact_scores(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """In 64 bits where that is safe, and otherwise in Python's unbounded integers."""
-    lengths = np.linalg.norm(rows.astype(np.float64), axis=1).clip(min=1)
-    is_safe = lengths * max(np.linalg.norm(query.astype(np.float64)), 1) < _SAFE_PRODUCT
-    scores = np.empty(len(rows), np.int64)
-    if is_safe.any():
-        scores[is_safe] = rows[is_safe].astype(np.int64) @ query.astype(np.int64)
-    for at in np.flatnonzero(~is_safe):
-        exact = sum(int(one) * int(other) for one, other in zip(rows[at], query, strict=True))
-        scores[at] = max(-_OVERFLOW, min(exact, _OVERFLOW))
-    return scores
+def _exact_scorer(matrix: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Scores some rows against a query: in 64 bits where that is safe, and otherwise in Python's unbounded integers."""
+
+    def with_lengths(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lengths = np.linalg.norm(vectors.astype(np.float64, copy=False), axis=1).clip(min=1)
+        return np.where(lengths[:, None] < _SAFE_PRODUCT, vectors, 0).astype(np.int64), lengths
+
+    integers, lengths = with_lengths(matrix)
+
+    def exact_scores(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        (query_integers,), (query_length,) = with_lengths(query[None])
+        scores = integers[rows] @ query_integers
+        for at in np.flatnonzero(lengths[rows] * query_length >= _SAFE_PRODUCT):
+            exact = sum(int(one) * int(other) for one, other in zip(matrix[rows[at]], query, strict=True))
+            scores[at] = max(-_OVERFLOW, min(exact, _OVERFLOW))
+        return scores
+
+    return exact_scores
 
 
 def summarize(matrix: np.ndarray, segment_size: int) -> np.ndarray:
