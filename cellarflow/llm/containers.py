@@ -9,8 +9,8 @@ import xxhash
 
 from cellarflow.llm.markup import DECLARED, FOREIGN, HEADINGS, LAYOUT, PLAIN, Block, Container, read_page
 
-# A path takes over its parent's claim if it holds this share of the prose. Less will do if its tag declares it the
-# article, or if it is the smallest to hold both a title and a third of the prose.
+# A path takes over the claim of a mere wrapper if it holds this share of the prose. Less will do if its tag declares it
+# the article, or if it is the smallest to hold both a title and a third of the prose.
 _NARROWING_SHARE, _TITLED_SHARE, _TITLE_GAIN = 0.8, 1 / 3, 3.0
 _TAG_GAINS = {"article": 6.0, "main": 2.5}
 # What is left of a suspect path's score: with a title, with a lesser sign of an article, and with neither.
@@ -33,6 +33,7 @@ class Path:
     key: int
     n_blocks: int = 0
     n_prose: int = 0
+    has_own_prose: bool = False
     n_titles: int = 0
     n_headings: int = 0
 
@@ -55,6 +56,7 @@ class Page:
             path = self._path_of[block.container]
             path.n_blocks += 1
             path.n_prose += block.n_prose
+            path.has_own_prose |= block.n_prose > 0
             path.n_titles += block.tag == "h1"
             path.n_headings += block.tag in HEADINGS
         for path in reversed(self.paths.values()):
@@ -87,7 +89,8 @@ class Page:
         zones, claims, suspicions = {}, {}, {None: PLAIN}
         for path in self.paths.values():
             zone = zones[path] = path if path.first.suspicion or not path.parent else zones[path.parent]
-            inherited = path.n_prose if zone is path else claims[path.parent]
+            is_wrapped = zone is not path and not (path.parent.parent and path.parent.has_own_prose)
+            inherited = claims[path.parent] if is_wrapped else path.n_prose
             claims[path] = inherited if path.n_prose >= _NARROWING_SHARE * inherited else path.n_prose
             if path.first.tag == "article" and path.n_titles == zone.n_titles == 1 < path.n_blocks:
                 claims[path] = zone.n_prose

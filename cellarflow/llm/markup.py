@@ -36,14 +36,14 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _PAGE_FRAME = frozenset("html head body".split())
 _CONTAINERS = frozenset("article center div main section td".split())
 _FURNITURE = frozenset("aside dialog footer header menu nav".split())
-_BOXES = _CONTAINERS | _FURNITURE | frozenset("details dl fieldset figure form li ol p table ul".split())
+_TELLING_TAGS = _CONTAINERS | _FURNITURE | {"form"}
+_BOXES = _TELLING_TAGS | frozenset("details dl fieldset figure li ol p table ul".split())
 _NO_TEXT = frozenset("audio button canvas object select svg template video".split())
 _BLOCKS = _BOXES | HEADINGS | frozenset("address blockquote br caption dd dt figcaption hr pre summary th tr".split())
 _ENDED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 
-# Words in a class, id or role. An article has a header and widgets of its own, so there those two say nothing.
-_OWN_PART_WORDS = frozenset(["header", "widget"])
-_LAYOUT_WORDS = _OWN_PART_WORDS | frozenset("footer menu nav navbar navigation sidebar".split())
+# Words in a class, id or role.
+_LAYOUT_WORDS = frozenset("footer header menu nav navbar navigation sidebar widget".split())
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement".split())
 _FOREIGN_WORDS = _ADVERT_WORDS | frozenset(
     "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus"
@@ -51,11 +51,16 @@ _FOREIGN_WORDS = _ADVERT_WORDS | frozenset(
     " subscribe".split()
 )
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
+# These also begin names for a topic, like share-price or cookie-recipe.
+_EVERYDAY_WORDS = frozenset("cookie cookies menu related share social".split())
 # Words that leave the meaning of a name as it is, as in comment-list or site-footer.
 _FILLER_WORDS = frozenset(
-    "area articles bar block bottom box buttons container left links list posts right section site slot thread"
-    " top".split()
+    "area articles bar block bottom box buttons container icons info items left links list media message posts right"
+    " section site slot stories this thread tools top".split()
 )
+_WRAPPER_WORDS = frozenset(["widget", "wrap", "wrapper"])
+# The words that say nothing inside an element, because it has such parts of its own.
+_OWN_PARTS = {"article": ("header", "widget"), "main": ("header",), "section": ("header",)}
 # Class names that tell a state or a topic, like has-sidebar or comments-open, rather than what an element is.
 _INCIDENTAL = re.compile("(?:has|no|with|is|tag|category)-.*|.*-(?:open|closed|enabled|disabled|free)")
 
@@ -70,6 +75,7 @@ class Container:
     exact_name: str = ""
     suspicion: int = PLAIN
     in_article: bool = False
+    own_parts: frozenset[str] = frozenset()
     has_title: bool = False
 
 
@@ -138,7 +144,7 @@ class _Reader:
         found = _ATTRIBUTE.findall(attributes) if _TELLING_ATTRIBUTE.search(attributes) else ()
         values = {name.lower(): "".join(value) for name, *value in found}
         is_unseen = is_unseen or tag in _NO_TEXT or (bool(values) and _is_unseen(tag, values))
-        if tag in _BOXES and not is_unseen and not self._n_open["pre"]:
+        if tag in (_BOXES if values else _TELLING_TAGS) and not is_unseen and not self._n_open["pre"]:
             container = self._enter(container, tag, values)
         container.has_title |= tag == "h1"
         self._stack.append(_Element(tag, tag if tag in _BLOCKS else block_tag, container, is_unseen))
@@ -165,37 +171,45 @@ class _Reader:
         # A section's id is the anchor of its heading, and no part of the template.
         identity = f"#{values['id']}" if values.get("id") and tag != "section" else ""
         names = ".".join([tag, *general]), ".".join([tag, *classes]) + identity
-        self.containers.append(Container(parent, tag, *names, suspicion, parent.in_article or tag == "article"))
+        tag = values["role"] if values.get("role") in ("article", "main") else tag
+        own_parts = parent.own_parts.union(_OWN_PARTS.get(tag, ()), ["widget"] if "widget" in names[0] else [])
+        in_article = parent.in_article or tag == "article"
+        self.containers.append(Container(parent, tag, *names, suspicion, in_article, own_parts))
         return self.containers[-1]
 
 
 def _is_unseen(tag: str, values: dict[str, str]) -> bool:
     """Hidden elements, and inline ones that are called an advert and nothing else."""
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
     return is_hidden or (tag not in _BLOCKS and values.get("class") in _ADVERT_WORDS)
 
 
 def _suspicion(tag: str, classes: list[str], values: dict[str, str], parent: Container) -> int:
-    is_part_of_article = parent.in_article or parent.tag == "main" or (parent.has_title and parent.parent is not None)
     if tag in _FURNITURE and tag != "header":
         return DECLARED
+    is_part_of_article = parent.in_article or (parent.has_title and parent.parent is not None)
 
     def of_name(name: str) -> int:
-        words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if is_part_of_article or words & _ARTICLE_WORDS:
-            words -= _OWN_PART_WORDS
-        marks = (words & _FOREIGN_WORDS) | (words & _LAYOUT_WORDS)
-        if marks - {"widget"} and words - marks <= _FILLER_WORDS:
+        words = [word.lower() for word in _NAME_WORD.findall(name)]
+        is_of_article = is_part_of_article or not _ARTICLE_WORDS.isdisjoint(words)
+        marks = {word for word in words if word in _FOREIGN_WORDS or word in _LAYOUT_WORDS}
+        marks = marks.difference(_OWN_PARTS["article"] if is_of_article else parent.own_parts)
+        others = [word for word in words if word not in marks and word not in _FILLER_WORDS]
+        if marks - {"widget"} and not others:
             return DECLARED
-        return FOREIGN if marks & _FOREIGN_WORDS else LAYOUT if marks else PLAIN
+        names_a_topic = others[-1:] == words[-1:] and (_ARTICLE_WORDS | _WRAPPER_WORDS).isdisjoint(words[-1:])
+        if not marks or (names_a_topic and marks <= _EVERYDAY_WORDS):
+            return PLAIN
+        return FOREIGN if marks & _FOREIGN_WORDS else LAYOUT
 
     if tag == "header":
-        return DECLARED if of_name(" ".join([tag, *classes])) else PLAIN
+        return DECLARED if of_name(" ".join([*classes, tag])) else PLAIN
     suspicion = max(map(of_name, classes), default=PLAIN)
     if "id" in values or "role" in values:
-        # Within an article, an id like social-history is far more often an anchor than a description.
-        by_id = of_name(values.get("id", ""))
-        is_anchor = by_id != DECLARED and (is_part_of_article or tag == "section")
+        # Within an article, an id like ad-hoc-methods is far more often an anchor than a description.
+        identity = values.get("id", "")
+        by_id, ending = of_name(identity), "".join(_NAME_WORD.findall(identity)[-1:]).lower()
+        is_anchor = by_id != DECLARED and ending not in _FOREIGN_WORDS and (is_part_of_article or tag == "section")
         suspicion = max(suspicion, PLAIN if is_anchor else by_id, of_name(values.get("role", "")))
     if _ARTICLE_WORDS.intersection(classes):
         suspicion = min(suspicion, FOREIGN)

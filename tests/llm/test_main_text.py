@@ -105,6 +105,10 @@ def test_an_article_is_kept_inside_any_number_of_wrappers(wrapper, depth):
         ("<article><p>a<h2>Sources</h2><ul><li><a>b</a><li><a>c</a><li><a>d</a></ul>{}</article>", "a|Sources|b|c|d"),
         ("<div><a>no</a> <a>no</a> <a>no</a><p>a<ul><li><a>b</a><li><a>c</a><li><a>d</a></ul></div>", "a|b|c|d"),
         ("<form id=page><article><p>Just twenty letters.</p>{}</article></form>", "Just twenty letters."),
+        ("<article><p class=share-price>a<div class=share-tools>no</div><div id=user-comments>no</div></article>", "a"),
+        ("<div class=post><h2>T</h2><div class=entry><p>nearly all of it</div>{}</div>", "T|nearly all of it"),
+        ("<div role=main><div><header><h1>T</h1></header><p>a</p>{}</div></div>", "T|a"),
+        ("<div class=widget-wrap><div class=widget-a><h1>T</h1></div><div class=widget-b>a b c</div></div>", "T|a b c"),
         ("<main hidden><h1>no</h1><p>no no no</main><main><p>a</main>", "a"),
     ],
 )
