@@ -7,14 +7,14 @@ from itertools import groupby
 
 import xxhash
 
-from cellarflow.llm.markup import DECLARED, FOREIGN, HEADINGS, LAYOUT, PLAIN, Block, Container, read_page
+from cellarflow.llm.markup import DECLARED, FOREIGN, HEADINGS, LAYOUT, PLAIN, SIDE_COLUMN, Block, Container, read_page
 
 # A path takes over the claim of a mere wrapper if it holds this share of the prose. Less will do if its tag declares it
 # the article, or if it is the smallest to hold both a title and a third of the prose.
 _NARROWING_SHARE, _TITLED_SHARE, _TITLE_GAIN = 0.8, 1 / 3, 3.0
 _TAG_GAINS = {"article": 6.0, "main": 2.5}
 # What is left of a suspect path's score: with a title, with a lesser sign of an article, and with neither.
-_TRUST = {PLAIN: (1, 1, 1), LAYOUT: (0.25, 0.25, 0.05), FOREIGN: (0.25, 0.02, 0)}
+_TRUST = {PLAIN: (1, 1, 1), LAYOUT: (0.25, 0.25, 0.05), FOREIGN: (0.25, 0.02, 0), SIDE_COLUMN: (0.05, 0.02, 0)}
 _DECLARED_TRUST = 0.01
 # This many links with no word between them look like a menu.
 _MENU_LINKS = 3
@@ -63,6 +63,7 @@ class Page:
             if path.parent and not path.first.suspicion:
                 path.parent.n_blocks += path.n_blocks
                 path.parent.n_prose += path.n_prose
+                path.parent.has_own_prose |= path.n_prose > 0 and path.n_headings == path.n_blocks
                 path.parent.n_titles += path.n_titles
                 path.parent.n_headings += path.n_headings
 
@@ -136,6 +137,6 @@ def _without_menus(blocks: Sequence[Block], is_whole_page: bool) -> Iterator[Blo
         run = list(run)
         is_introduced = last is not None and (last.tag in HEADINGS or last.text.endswith(":") or not is_whole_page)
         is_menu = is_bare and sum(block.n_links for block in run) >= _MENU_LINKS
-        if not is_menu or is_introduced or run[0].container.in_article:
+        if not is_menu or is_introduced or run[0].container.article:
             yield from run
             last = run[-1]

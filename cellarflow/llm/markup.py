@@ -11,9 +11,9 @@ from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
-# How suspect a container is: not at all; named like page layout, as wrappers around an article may be;
-# named in part like foreign matter; or declared to be something other than the article.
-PLAIN, LAYOUT, FOREIGN, DECLARED = range(4)
+# How suspect a container is: not at all; named in part like page layout, or like foreign matter; named as a side
+# column, which a wrapper like sidebar-right may also be; or declared to be something other than the article.
+PLAIN, LAYOUT, FOREIGN, SIDE_COLUMN, DECLARED = range(5)
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -43,12 +43,13 @@ _BLOCKS = _BOXES | HEADINGS | frozenset("address blockquote br caption dd dt fig
 _ENDED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 
 # Words in a class, id or role.
-_LAYOUT_WORDS = frozenset("footer header menu nav navbar navigation sidebar widget".split())
+_SIDE_WORDS = frozenset("menu nav navigation sidebar".split())
+_LAYOUT_WORDS = _SIDE_WORDS | frozenset("footer header navbar widget".split())
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement".split())
 _FOREIGN_WORDS = _ADVERT_WORDS | frozenset(
     "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus"
-    " masthead modal newsletter notice pagination popup promo related replies share social sponsor sponsored"
-    " subscribe".split()
+    " masthead modal newsletter notice pagination popup promo related relatedposts replies share sharing social"
+    " sponsor sponsored subscribe".split()
 )
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
 # These also begin names for a topic, like share-price or cookie-recipe.
@@ -67,14 +68,17 @@ _INCIDENTAL = re.compile("(?:has|no|with|is|tag|category)-.*|.*-(?:open|closed|e
 
 @dataclass(slots=True, eq=False)
 class Container:
-    """An element that may be the article or noise. ``name`` is its tag and classes without their numbers."""
+    """An element that may be the article or noise, and the innermost ``article`` element that it is or lies in.
+
+    ``name`` is its tag and classes without their numbers. ``exact_name`` has all that may tell it from a sibling.
+    """
 
     parent: "Container | None" = None
     tag: str = ""
     name: str = ""
     exact_name: str = ""
     suspicion: int = PLAIN
-    in_article: bool = False
+    article: "Container | None" = None
     own_parts: frozenset[str] = frozenset()
     has_title: bool = False
 
@@ -146,7 +150,10 @@ class _Reader:
         is_unseen = is_unseen or tag in _NO_TEXT or (bool(values) and _is_unseen(tag, values))
         if tag in (_BOXES if values else _TELLING_TAGS) and not is_unseen and not self._n_open["pre"]:
             container = self._enter(container, tag, values)
-        container.has_title |= tag == "h1"
+        if tag == "h1":
+            container.has_title = True
+            if container.article:
+                container.article.exact_name = container.article.exact_name.removesuffix(":titled") + ":titled"
         self._stack.append(_Element(tag, tag if tag in _BLOCKS else block_tag, container, is_unseen))
         self._n_open[tag] += 1
         self._n_links += tag == "a" and not is_unseen
@@ -173,21 +180,25 @@ class _Reader:
         names = ".".join([tag, *general]), ".".join([tag, *classes]) + identity
         tag = values["role"] if values.get("role") in ("article", "main") else tag
         own_parts = parent.own_parts.union(_OWN_PARTS.get(tag, ()), ["widget"] if "widget" in names[0] else [])
-        in_article = parent.in_article or tag == "article"
-        self.containers.append(Container(parent, tag, *names, suspicion, in_article, own_parts))
-        return self.containers[-1]
+        container = Container(parent, tag, *names, suspicion, parent.article, own_parts)
+        if tag == "article":
+            container.article = container
+        self.containers.append(container)
+        return container
 
 
 def _is_unseen(tag: str, values: dict[str, str]) -> bool:
-    """Hidden elements, and inline ones that are called an advert and nothing else."""
+    """Hidden elements, and inline ones with a whole class name that means advert."""
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
-    return is_hidden or (tag not in _BLOCKS and values.get("class") in _ADVERT_WORDS)
+    return is_hidden or (tag not in _BLOCKS and not _ADVERT_WORDS.isdisjoint(values.get("class", "").split()))
 
 
 def _suspicion(tag: str, classes: list[str], values: dict[str, str], parent: Container) -> int:
     if tag in _FURNITURE and tag != "header":
         return DECLARED
-    is_part_of_article = parent.in_article or (parent.has_title and parent.parent is not None)
+    if tag == "td" and parent.article:
+        return PLAIN
+    is_part_of_article = parent.article is not None or (parent.has_title and parent.parent is not None)
 
     def of_name(name: str) -> int:
         words = [word.lower() for word in _NAME_WORD.findall(name)]
@@ -196,7 +207,7 @@ def _suspicion(tag: str, classes: list[str], values: dict[str, str], parent: Con
         marks = marks.difference(_OWN_PARTS["article"] if is_of_article else parent.own_parts)
         others = [word for word in words if word not in marks and word not in _FILLER_WORDS]
         if marks - {"widget"} and not others:
-            return DECLARED
+            return SIDE_COLUMN if marks <= _SIDE_WORDS else DECLARED
         names_a_topic = others[-1:] == words[-1:] and (_ARTICLE_WORDS | _WRAPPER_WORDS).isdisjoint(words[-1:])
         if not marks or (names_a_topic and marks <= _EVERYDAY_WORDS):
             return PLAIN
@@ -209,7 +220,7 @@ def _suspicion(tag: str, classes: list[str], values: dict[str, str], parent: Con
         # Within an article, an id like ad-hoc-methods is far more often an anchor than a description.
         identity = values.get("id", "")
         by_id, ending = of_name(identity), "".join(_NAME_WORD.findall(identity)[-1:]).lower()
-        is_anchor = by_id != DECLARED and ending not in _FOREIGN_WORDS and (is_part_of_article or tag == "section")
+        is_anchor = by_id < SIDE_COLUMN and ending not in _FOREIGN_WORDS and (is_part_of_article or tag == "section")
         suspicion = max(suspicion, PLAIN if is_anchor else by_id, of_name(values.get("role", "")))
     if _ARTICLE_WORDS.intersection(classes):
         suspicion = min(suspicion, FOREIGN)

@@ -109,6 +109,10 @@ def test_an_article_is_kept_inside_any_number_of_wrappers(wrapper, depth):
         ("<div class=post><h2>T</h2><div class=entry><p>nearly all of it</div>{}</div>", "T|nearly all of it"),
         ("<div role=main><div><header><h1>T</h1></header><p>a</p>{}</div></div>", "T|a"),
         ("<div class=widget-wrap><div class=widget-a><h1>T</h1></div><div class=widget-b>a b c</div></div>", "T|a b c"),
+        ("<div class=sidebar-right><div><h2>T</h2><p>a</p>{}</div><div class=sidebar>no no no</div></div>", "T|a"),
+        ("<main><article><h1>T</h1><p>a</article><article><h3>no</h3><p>no</article></main>", "T|a"),
+        ("<div><div class=head><h2>T</h2></div><div class=body>nearly all of it</div></div>", "T|nearly all of it"),
+        ("<article><table><tr class=header><td class=comment>a<td class=share>5%</table>{}</article>", "a|5%"),
         ("<main hidden><h1>no</h1><p>no no no</main><main><p>a</main>", "a"),
     ],
 )
