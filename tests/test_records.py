@@ -74,6 +74,13 @@ def test_a_border_may_fall_on_every_byte_of_an_export(spark, tmp_path):
     assert sorted(export.collect()) == list(enumerate(lines, 1))
 
 
+@pytest.mark.parametrize("codec, encoding", [("utf-16-le", "UTF-16"), ("latin-1", "ISO-8859-1")])
+def test_files_without_a_byte_order_mark(spark, tmp_path, codec, encoding):
+    write_records(tmp_path / "a.csv", [["wine", "year"], ["Rhône\trosé", 2019]], codec, delimiter="\t")
+    found = csv_files.read_csv(spark, str(tmp_path), dialect=Dialect("\t", encoding))
+    assert [row.asDict() for row in found.collect()] == [{"wine": "Rhône\trosé", "year": 2019}]
+
+
 def test_a_quote_inside_a_bare_field_opens_nothing(spark, tmp_path):
     text = 'name,note\n12" platter,"two\nlines"\nplain,5" tall\n"quoted",last\n' + "x,y\n" * 3
     (tmp_path / "a.csv").write_text(text)
@@ -121,6 +128,7 @@ def test_our_own_files_read_the_same_whole_and_divided(spark, table, tmp_path):
     [
         (b',title\n1,"never closed\n2,b\n', csv_files.read_reviews, "inside a quoted field"),
         ("packed\r\nlisting".encode("utf-16")[:-1], csv_files.read_shop_export, "inside a character"),
+        (b"packed\r\nlisting in UTF-8", csv_files.read_shop_export, "not in UTF-16"),
         (b"user_id,rating,rating\n", csv_files.read_ratings, "once: item_id, rating"),
         (b"\n", csv_files.read_ratings, "header is missing"),
     ],
