@@ -230,9 +230,11 @@ def _edit(parts: DataFrame, steps: dict[str, Step], lead: int) -> DataFrame:
         return F.struct(role.alias("role"), text.alias("text"))
 
     kind = "struct<cost: long, audit: string, made: array<struct<at: int, role: string>>>"
-    planned = parts.withColumn("plan", _per_row(plan, kind, _REMEMBERED_PLANS)("symbols", "source", "target"))
-    repaired = F.transform("plan.made", rewritten).alias("turns")
-    return planned.select("conv_id", "part", "n_parts", "gaps", *FAULTS, "illegal", "plan.cost", "plan.audit", repaired)
+    decoded = _per_row(plan, kind, _REMEMBERED_PLANS)("symbols", "source", "target")
+    # As a plain column, the call could be merged with the lambdas that spell its input, and Spark then fails to run it.
+    planned = parts.select("*", F.inline(F.array(decoded)))
+    repaired = F.transform("made", rewritten).alias("turns")
+    return planned.select("conv_id", "part", "n_parts", "gaps", *FAULTS, "illegal", "cost", "audit", repaired)
 
 
 def _per_row(function: Callable, kind: str, n_remembered: int = 0) -> Callable[..., Column]:

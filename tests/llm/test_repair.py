@@ -99,3 +99,10 @@ def test_odd_rows_and_clashing_columns(table):
 def test_ordinary_conversations_are_shuffled_once_and_decoded_once(table):
     repaired = repair_conversations(table(TURNS, *random_turns(random.Random(5), 1, 5)))
     assert len(shuffles_of(repaired)) == 1 and plan_of(repaired).count("ArrowEvalPython") == 1
+
+
+def test_the_result_can_be_filtered_and_summed(table):
+    rows = [(1, 0, "user", "Hi."), (2, 0, "user", "Hi."), (2, 1, "assistant", "Yes?")]
+    repaired = repair_conversations(table(TURNS, *rows))
+    assert repaired.selectExpr("sum(cost)", "sum(size(turns))").collect() == [(3, 4)]
+    assert repaired.where("cost > 0").select("audit").collect() == [("KI",)]
