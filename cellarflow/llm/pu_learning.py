@@ -15,8 +15,10 @@ _BASE, _MIXER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 _LAST_BASIC_POINT = 0xFFFF
 _WINDOW_CHARS = 2**17
 _UP_TO_LAST_GAP = re.compile(r".*[\W_]", re.DOTALL)
-# The lowest of many estimates of the prior is too low by chance, so each is charged this many standard errors.
-_CAUTION = 8.0
+# An estimated prior above this says that the terms fail to tell the positives from the corpus.
+_HIGHEST_CREDIBLE_PRIOR = 0.5
+# Too low a prior makes the fit call unconfirmed positives clean, so this share and a standard error are added.
+_PRIOR_MARGIN = 0.05
 _RANKING_STEPS = 100
 # Penalties on the weights, as a share of one positive example's part in the risk.
 _L1, _L2 = 0.1, 0.01
@@ -157,7 +159,8 @@ def estimate_prior(examples: SparseRows, is_positive: np.ndarray, n_terms: int,
 
     Above a high enough score there is hardly a clean text, so the share of unlabelled examples there is
     the prior times the share of positives there (Garg, Wu, Smola, Balakrishnan and Lipton, 2021). Each
-    half of the positives is scored by what the other half teaches, or it would rank too high.
+    half of the positives is scored by what the other half teaches, or it would rank too high. If the
+    positives do not stand out at all, nothing more is known than the ``floor``.
     """
     positives, shares = np.flatnonzero(is_positive), []
     if len(positives) < 2:
@@ -168,16 +171,12 @@ def estimate_prior(examples: SparseRows, is_positive: np.ndarray, n_terms: int,
         margins = examples.times(fit_weights(taught, is_positive[is_used], n_terms, floor, _RANKING_STEPS))
         unlabelled = np.sort(margins[~is_positive])
         shares.append(1 - np.searchsorted(unlabelled, margins[held_out][margins[held_out] > 0]) / len(unlabelled))
-    # Every positive with a telling term is tried as the threshold. Clean texts above one only raise its estimate.
+    # Clean texts above a threshold only raise its estimate, so the lowest counts. Those that few positives reach
+    # would be lowest by chance, and are not tried.
     unlabelled_share = np.sort(np.concatenate(shares))
-    if not len(unlabelled_share):
-        return floor
-    positive_share = np.arange(1, len(unlabelled_share) + 1) / len(positives)
-    estimates = unlabelled_share / positive_share
-    error = np.median(estimates) / (positive_share * math.sqrt(len(positives)))
-    best = np.argmin(estimates + _CAUTION * error)
-    # Too low a prior makes the fit call unconfirmed positives clean, while one slightly too high does little harm.
-    return max(floor, estimates[best] + error[best])
+    estimates = unlabelled_share * len(positives) / np.arange(1, len(unlabelled_share) + 1)
+    prior = estimates[len(estimates) // 2 :].min(initial=1.0) * (1 + _PRIOR_MARGIN + 1 / math.sqrt(len(positives)))
+    return max(floor, prior) if prior < _HIGHEST_CREDIBLE_PRIOR else floor
 
 
 def _strongest_terms(examples: SparseRows, is_positive: np.ndarray, n_terms: int) -> SparseRows:

@@ -82,8 +82,8 @@ def fit_toxicity(
 
     The positives are a sample of at most ``max_positives`` confirmed documents. Every document is an
     unlabelled example, with its whole text. ``prior`` is the toxic share of the corpus. If it is not
-    given, each shard estimates it from the positives and its unlabelled texts. Every telling term is
-    used; they are hash buckets, so there are at most 2^22.
+    given, each shard estimates it from the positives and its unlabelled texts; a share above one half must
+    be given. Every telling term is used; they are hash buckets, so there are at most 2^22.
 
     Labels other than 1 and labels of absent documents are ignored, so the labelled rows need not be a
     random sample. A null text is empty, and a long one is hashed in windows. Repeated rows all count, a
