@@ -30,6 +30,9 @@ from cellarflow.plans import (
     text,
 )
 from cellarflow.session import build_session
+from cellarflow.sources.csv_audit import audit_csv
+from cellarflow.sources.csv_files import MISSING_MARKERS, read_csv
+from cellarflow.sources.dialects import Dialect
 from cellarflow.sources.tables import stop_list
 from cellarflow.streaming.runner import catch_up
 from cellarflow.workspace import store
@@ -45,6 +48,7 @@ _PATHS = {
     "data_dir": "folder of the Parquet input tables",
     "work_folder": "folder for the stored tables; use the same one to continue",
     "table": "any Parquet table",
+    "files": "any CSV file, folder or pattern, with a header",
     "result": "Parquet folder for the result; it must not exist yet",
     "inbox": "folder in which Parquet files arrive",
 }
@@ -77,6 +81,18 @@ def _convert(spark: SparkSession, **paths: str) -> DataFrame:
     return ingest.list_records(ingest.convert_files(spark, **paths))
 
 
+def _import_csv(
+    spark: SparkSession, files: str, result: str, schema: str | None, missing: Sequence[str], **dialect
+) -> DataFrame:
+    read_csv(spark, files, schema, Dialect(**dialect), missing).write.parquet(result)
+    return spark.read.parquet(result)
+
+
+def _audit_csv(spark: SparkSession, files: str, result: str, **dialect) -> DataFrame:
+    audit_csv(spark, files, Dialect(**dialect)).write.parquet(result)
+    return spark.read.parquet(result)
+
+
 def _sample(spark: SparkSession, table: str, result: str, quota: str, **arguments) -> DataFrame:
     rows = spark.read.parquet(table)
     weighted_sample(rows, quota=quota if quota in rows.columns else F.expr(quota), **arguments).write.parquet(result)
@@ -209,6 +225,16 @@ def _parser() -> argparse.ArgumentParser:
 
     add("refresh", _refresh, "bring every user's published list up to date", "data_dir", "work_folder")
 
+    load = add("import-csv", _import_csv, "store CSV files of any size as a typed table", "files", "result")
+    load("--schema", help="the columns, as in 'id long, name string'; inferred if not given")
+    load("--missing", nargs="*", default=MISSING_MARKERS, help="texts that stand for a missing value")
+    for option in (load, add("audit-csv", _audit_csv, "list the malformed records of CSV files", "files", "result")):
+        option("--separator", default=Dialect.separator, help="the character between fields")
+        option("--encoding", default=Dialect.encoding, help="such as UTF-16 or windows-1252")
+        option("--cr", dest="line_end", action="store_const", const="\r", default="\n", help="lines end in CR alone")
+        option("--single-line", dest="multi_line", action="store_false", help="every line is a record")
+        option("--max-record-bytes", type=int, default=Dialect.max_record_bytes, help="for a record of several lines")
+
     option = add("sample", _sample, "draw weighted rows from each group of a table", "table", "result")
     option("--key", nargs="+", required=True, help="columns that tell a group's rows apart")
     option("--group", nargs="*", default=[], help="columns that make the groups")

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from cellarflow.cli import main
 from cellarflow.jobs import ingest
 from cellarflow.sources import csv_files
-from cellarflow.sources.records import Dialect, read_records
+from cellarflow.sources.csv_audit import audit_csv
+from cellarflow.sources.dialects import Dialect
+from cellarflow.sources.records import read_records
 from cellarflow.sources.tables import InputTables
 from tests.support import assert_same_rows, settings, shuffles_of, stored_tables, write_records
 
 REVIEW_HEADER = ["", "title", "variety", "country", "price", "points", "description"]
-# In UTF-16 the bytes of the last five include those of a line feed or a quote, across two characters.
+# In UTF-16 the bytes of the last seven include those of a line end or a quote, across two characters.
 PIECES = ["\n", "\r\n", "\r", '"', '""', ",", ";", " ", "\\", "#", "a", "é", "🍷", "\ufeff"]
-PIECES += ["ਕ一", "一ਕ", "ਊĀ", "∀∀", "ਢ∀"]
+PIECES += ["a\uffff", "\ufdd0", "\ufdd0\ufdd2", "ക一", "一ക", "ਕ一", "一ਕ", "ਊĀ", "∀∀", "ਢ∀"]
 
 
 def splits_of(spark, n_bytes):
@@ -36,12 +38,14 @@ def n_splits(stored):
         ("utf-8", "UTF-8", "\r\n"),
         ("utf-16-le", "UTF-16", "\r\n"),
         ("utf-16-be", "UTF-16", "\n"),
+        ("utf-8", "UTF-8", "\r"),
+        ("utf-16-le", "UTF-16", "\r"),
     ],
 )
 def test_random_records_survive_in_order_when_many_tasks_share_a_file(spark, tmp_path, codec, encoding, line_end):
     draw, path = random.Random(line_end + codec), tmp_path / "one.csv"
     rows = [(*("".join(draw.choices(PIECES, k=draw.randint(1, 6))) for _ in "ab"), at) for at in range(1, 400)]
-    rows[200] = ("many\n\nlines, " * 300, "一ਕ一" * 400, 201)
+    rows[200] = (f"many{line_end[-1] * 2}lines, " * 300, "一ਕ一" * 400, 201)
 
     def line(row):
         fields = [text.replace('"', '""') for text in map(str, row)]
@@ -49,7 +53,7 @@ def test_random_records_survive_in_order_when_many_tasks_share_a_file(spark, tmp
 
     lines = [f"{line(row)}{line_end * draw.choice([1, 1, 1, 3])}" for row in [("a;\nb", "c", "no"), *rows]]
     path.write_bytes(("\ufeff" + "".join(lines).rstrip()).encode(codec))
-    dialect = Dialect(";", encoding)
+    dialect = Dialect(";", encoding, line_end=line_end[-1])
     with splits_of(spark, path.stat().st_size // 9 | 1), stored_tables(spark) as stored:
         header, records = read_records(spark, str(path), dialect)
         assert n_splits(stored) >= 8
@@ -126,7 +130,8 @@ def test_our_own_files_read_the_same_whole_and_divided(spark, table, tmp_path):
 @pytest.mark.parametrize(
     "content, read, complaint",
     [
-        (b',title\n1,"never closed\n2,b\n', csv_files.read_reviews, "inside a quoted field"),
+        (b',title\n1,"never closed\n2,b\n', csv_files.read_reviews, "inside a quoted field of its record 1"),
+        (b",title\r1,a\r", csv_files.read_reviews, "the right line end"),
         ("packed\r\nlisting".encode("utf-16")[:-1], csv_files.read_shop_export, "inside a character"),
         (b"packed\r\nlisting in UTF-8", csv_files.read_shop_export, "not in UTF-16"),
         (b"user_id,rating,rating\n", csv_files.read_ratings, "once: item_id, rating"),
@@ -155,3 +160,66 @@ def test_converted_files_serve_as_input_tables_and_a_bad_delivery_replaces_none(
     with pytest.raises(ValueError, match="CSV header"):
         main(["convert", *map(str, paths)], spark)
     assert sorted(InputTables(spark, str(folder)).shop_lines.collect()) == [(1, "NA"), (2, "b;\r")]
+
+
+@pytest.mark.parametrize("encoding", ["windows-1252", "mac-roman"])
+def test_every_byte_of_a_code_page_is_decoded(spark, tmp_path, encoding):
+    upper_half = bytes(range(128, 256))
+    (tmp_path / "a.csv").write_bytes(b'text\n"' + upper_half + b'\n"\n')
+    found = csv_files.read_csv(spark, str(tmp_path), "text string", Dialect(encoding=encoding))
+    assert found.collect() == [(upper_half.decode(encoding, "replace") + "\n",)]
+
+
+@pytest.mark.parametrize("option", [{"encoding": name} for name in ("shift_jis", "cp037", "none")] + [{"line_end": ";"}])
+def test_dialects_that_cannot_be_divided_are_refused(option):
+    with pytest.raises(ValueError, match="must be"):
+        Dialect(**option)
+
+
+def test_all_that_lies_between_two_stray_quotes_is_never_gathered(spark, tmp_path):
+    runaway = '2,"opened\n' + "3,swallowed\n" * 1000 + '4,closed"'
+    (tmp_path / "a.csv").write_text(f'no,text\n1,"two\nlines"\n{runaway}\n5,last\n')
+    with splits_of(spark, 3000):
+        with pytest.raises(ValueError, match="Record 2 of .*a.csv has over"):
+            read_records(spark, str(tmp_path), Dialect(max_record_bytes=len(runaway) - 1))
+        _, records = read_records(spark, str(tmp_path), Dialect(max_record_bytes=len(runaway)))
+        by_line = csv_files.read_csv(spark, str(tmp_path), "no int, text string", Dialect(multi_line=False))
+    assert sorted(records.collect())[1:] == [(2, runaway), (3, "5,last")]
+    assert by_line.count() == 1005 and {(2, "opened"), (4, 'closed"'), (5, "last")} < set(by_line.collect())
+
+
+def test_an_import_infers_types_past_missing_markers_and_makes_names_distinct(spark, tmp_path):
+    source, inferred, declared = (str(tmp_path / name) for name in ("a.csv", "inferred", "declared"))
+    (tmp_path / "a.csv").write_bytes(";price;Price;price_3\r1;NA;€5;-99\r2;2.5;n/a;7\r".encode("cp1252"))
+    options = ["--separator", ";", "--encoding", "windows-1252", "--cr"]
+    main(["import-csv", source, inferred, *options], spark)
+    found = spark.read.parquet(inferred)
+    assert found.dtypes == [("_1", "int"), ("price", "double"), ("Price_3_3", "string"), ("price_3", "int")]
+    assert sorted(found.collect()) == [(1, None, "€5", -99), (2, 2.5, None, 7)]
+
+    (tmp_path / "a.csv").write_text("name,stock\nNA,-99\n")
+    main(["import-csv", source, declared, "--schema", "name string, stock int", "--missing=-99"], spark)
+    assert spark.read.parquet(declared).collect() == [("NA", None)]
+
+
+def test_the_audit_names_every_fault_of_a_record(spark, tmp_path):
+    lines = [b"a,b", b'1,"x,\n""y"', b"1,2,3", b"1", b'5" tall,2', b'"x"y,2,\xff', b"", b'\xef\xbb\xbf"a",b', b","]
+    (tmp_path / "a.csv").write_bytes(b"\r\n".join(lines))
+    main(["audit-csv", str(tmp_path / "a.csv"), str(tmp_path / "faults")], spark)
+    assert sorted(spark.read.parquet(str(tmp_path / "faults")).collect()) == [
+        (2, 3, "extra_fields", "1,2,3"),
+        (3, 1, "missing_fields", "1"),
+        (4, 2, "stray_quote", '5" tall,2'),
+        (5, 3, "extra_fields,stray_quote,undecodable", '"x"y,2,\ufffd'),
+        (6, 2, "stray_quote,repeated_header", '\ufeff"a",b'),
+    ]
+
+
+def test_the_audit_counts_the_fields_of_tangled_lines_as_a_plain_parser_does(spark, tmp_path):
+    draw = random.Random(3)
+    lines = ["".join(draw.choices(['"', '""', "|", "|", "x", " "], k=draw.randint(1, 9))) for _ in range(3000)]
+    (tmp_path / "a.csv").write_text("\n".join(["a|b|c", *lines]))
+    with splits_of(spark, 5000):
+        found = audit_csv(spark, str(tmp_path), Dialect("|", multi_line=False)).where("faults LIKE '%fields%'")
+    counts = enumerate((len(next(csv.reader([line], delimiter="|"))) for line in lines), 1)
+    assert sorted(found.select("record_no", "n_fields").collect()) == [pair for pair in counts if pair[1] != 3]
