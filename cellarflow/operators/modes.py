@@ -5,7 +5,9 @@ Both steps combine within tasks, so neither a huge group nor one with countless
 has to be held in one place, as it would for Spark's own ``mode``.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,32 +17,37 @@ from cellarflow.functions.parsing import finite
 from cellarflow.operators.joins import lookup_join, measured
 
 
-def group_modes(table: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
-    """For each non-null value of ``group``, the most frequent value of each column, chosen independently.
+def group_modes(table: DataFrame, group: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """For each group, the most frequent value of each column, chosen independently.
 
-    Null and non-finite values do not count, and a column that has no others in the group gets null.
-    Ties go to the smallest value.
+    A row with a null in any ``group`` column belongs to no group. Null and non-finite values do not
+    count, and a column that has no others in the group gets null. Ties go to the smallest value.
     """
-    names = [f"value_{at}" for at in range(len(columns))]
-    values = table.where(F.isnotnull(group)).select(group, *(_present(table, column) for column in columns))
-    counts = values.toDF("group", *names).groupingSets([["group", name] for name in names], "group", *names).count()
+    groups = [group] if isinstance(group, str) else group
+    keys, names = [f"key_{at}" for at in range(len(groups))], [f"value_{at}" for at in range(len(columns))]
+    values = table.select(*groups, *(_present(table, column) for column in columns)).toDF(*keys, *names)
+    grouped = values.where(reduce(operator.and_, map(F.isnotnull, keys)))
+    counts = grouped.groupingSets([[*keys, name] for name in names], *keys, *names).count()
 
     def mode(name: str) -> Column:
         return F.min(F.when(F.isnotnull(name), F.struct(-F.col("count"), name)))[name]
 
-    return counts.groupBy("group").agg(*map(mode, names)).toDF(group, *columns)
+    return counts.groupBy(*keys).agg(*map(mode, names)).toDF(*groups, *columns)
 
 
-def fill_by_group_mode(table: DataFrame, group: str, columns: Sequence[str], row_id: str | None = None) -> DataFrame:
+def fill_by_group_mode(
+    table: DataFrame, group: str | Sequence[str], columns: Sequence[str], row_id: str | None = None
+) -> DataFrame:
     """Replace null and non-finite values in some columns by their ``group_modes``, or by null if there is none.
 
     Every row stays, with all its columns; ``n_filled`` is added and counts its values that took a mode.
     A very large group is spread over tasks by ``row_id``, or without one by a hash of the row.
     """
-    modes = group_modes(table, group, columns).select(F.col(group).alias("group"), F.struct(*columns).alias("modes"))
+    member_of = (F.col(group) if isinstance(group, str) else F.struct(*group)).alias("group")
+    modes = group_modes(table, group, columns).select(member_of, F.struct(*columns).alias("modes"))
     hashable = [table[at] for at, (_, kind) in enumerate(table.dtypes) if "map<" not in kind and "variant" not in kind]
     rows = table.select(
-        F.col(group).alias("group"),
+        member_of,
         F.xxhash64(*[row_id] if row_id else hashable).alias("row_id"),
         F.struct(*(_present(table, name).alias(name) for name in columns)).alias("present"),
         F.struct("*").alias("row"),
