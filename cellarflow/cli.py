@@ -241,9 +241,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--weight", required=True, help="column of the weights")
     option("--quota", required=True, help="rows per group: a number, a column, or SQL such as 'ceil(count(*) / 10)'")
     option("--seed", type=int, default=presets.SEED, help="seed of all draws")
+    option("--with-chance", action="store_true", help="add each pick's chance, for estimating sums over the table")
 
     option = add("fill", _fill, "fill a table's gaps with each group's most frequent value", "table", "result")
-    option("--group", required=True, help="column that makes the groups")
+    option("--group", nargs="+", required=True, help="columns that make the groups")
     option("--columns", nargs="+", required=True, help="columns to fill")
 
     option = add("query", _query, "run a ready-made query", "data_dir", menu=named_queries())

@@ -7,10 +7,14 @@ the rows up to that threshold go on, to be ranked within their cells.
 
 Whatever a row's weight, the logarithm of its time has a density of at most 1/e. Cells of width w
 therefore expect at most w/e of a group's rows, and can be sized without looking at the weights.
+
+The first clock that rings too late tells how likely each pick was. Dividing by those chances turns
+sums over the sample into unbiased estimates of sums over the table (Cohen and Kaplan, 2007).
 """
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +23,7 @@ from cellarflow.functions import draws
 from cellarflow.functions.parsing import finite
 from cellarflow.operators.joins import HotKeys, lookup_join, measured
 from cellarflow.operators.ranking import running_total
-from cellarflow.workspace import stage
+from cellarflow.workspace import materialize, stage
 
 # Even in a small group, the last cell should add only a small share to the rows that go on.
 _FEWEST_CELLS_PER_UNIT = 8
@@ -34,26 +38,27 @@ def weighted_sample(
     quota: int | str | Column,
     seed: int = presets.SEED,
     cell_size: int = 100_000,
+    with_chance: bool = False,
 ) -> DataFrame:
     """The rows of successive draws from each group, each draw in proportion to the weights that are left.
 
-    ``quota`` is the number of draws: a constant, the name of a column whose largest value in the group
-    counts, or an aggregate such as ``ceil(count("*") / 10)``. It is capped at the group's eligible rows,
-    those with a finite weight above 0; a null quota is 0. The picks keep their columns and get
-    ``pick_no``, from 1 in draw order, and the capped ``quota``, which replace columns of those names.
+    ``quota`` is the number of draws: a constant, a column whose largest value in the group counts, or an
+    aggregate such as ``ceil(count("*") / 10)``. It is rounded down and capped at the group's eligible
+    rows, those whose weight is a finite number above 0; a quota that is no number is 0. The picks keep
+    their columns and get ``pick_no``, from 1 in draw order, the capped ``quota`` and, ``with_chance``,
+    the ``chance`` that ``estimate_totals`` needs. These replace columns of the same names.
 
     ``key`` must tell a group's rows apart. With the seed it fixes the draws, whatever the row order,
     partitioning or ``cell_size``, and a larger quota only adds picks. Null is a value of ``group`` like
     any other, and no group columns make the table one group. No task ranks over ``cell_size`` rows at once.
     """
     keys, groups = ([names] if isinstance(names, str) else list(names) for names in (key, group))
-    rate = finite((F.col(weight) if isinstance(weight, str) else weight).cast("double"))
+    rate = finite((F.col(weight) if isinstance(weight, str) else weight).try_cast("double"))
     member_of = F.struct(*groups or [F.lit(0)]).alias("group")
 
-    asked = F.max(quota) if isinstance(quota, str) else F.lit(quota)
     n_eligible = F.count_if(rate > 0)
     sizes = table.groupBy(member_of).agg(
-        F.least(F.zeroifnull(asked.cast("long")), n_eligible).alias("quota"),
+        F.least(F.greatest(_per_group(table, quota), F.lit(0)), n_eligible).cast("long").alias("quota"),
         F.greatest(F.ceil(n_eligible / cell_size), F.lit(_FEWEST_CELLS_PER_UNIT)).alias("cells_per_unit"),
     )
 
@@ -61,11 +66,48 @@ def weighted_sample(
     identity = [part for name in (*groups, *keys) for part in (F.isnull(name), F.col(name))]
     time = F.log(draws.exponential(draws.random_bits(seed, "weighted sample", *identity))) - F.log(rate)
     rows = table.where(rate > 0).select(
-        member_of, time.alias("time"), F.struct(*keys).alias("key"), F.struct("*").alias("row")
+        member_of, rate.alias("rate"), time.alias("time"), F.struct(*keys).alias("key"), F.struct("*").alias("row")
     )
-    picks = _first_to_ring(rows, stage(sizes.where("quota > 0")))
-    kept = [F.col("row")[name].alias(name) for name in table.drop("pick_no", "quota").columns]
-    return picks.select(*kept, "pick_no", "quota")
+    picks = (_with_chances if with_chance else _first_to_ring)(rows, stage(sizes.where("quota > 0")))
+    added = ["pick_no", "quota", *["chance"] * with_chance]
+    return picks.select(*(F.col("row")[name].alias(name) for name in table.drop(*added).columns), *added)
+
+
+def estimate_totals(sample: DataFrame, by: Sequence[str | Column], **values: str | Column) -> DataFrame:
+    """Sums over the sampled table's eligible rows, estimated from picks that have their ``chance``.
+
+    ``by`` need not be the groups that were sampled, and the picks may be filtered first. Each value
+    gives an estimate under its name and a standard error as ``<name>_error``, beside ``n_picks``.
+    Values that are no finite numbers add nothing, and neither do groups whose quota was 0. The errors
+    rest on the picks too: they need quotas of at least 2, and are rough for fewer than some dozen picks.
+    """
+    chance, estimates = F.col("chance"), []
+    for name, value in values.items():
+        share = finite((F.col(value) if isinstance(value, str) else value).try_cast("double")) / chance
+        total, variance = F.zeroifnull(F.sum(share)), F.zeroifnull(F.sum(share * share * (1 - chance)))
+        estimates += [total.alias(name), F.sqrt(variance).alias(f"{name}_error")]
+    return sample.groupBy(*by).agg(F.count("*").alias("n_picks"), *estimates)
+
+
+def _per_group(table: DataFrame, quota: int | str | Column) -> Column:
+    """A quota as an aggregate that gives a double or null. Only Spark can tell whether it is an aggregate already."""
+    asked = F.nanvl((F.col(quota) if isinstance(quota, str) else F.lit(quota)).try_cast("double"), F.lit(None))
+    try:
+        table.agg(F.max(asked))
+    except AnalysisException as error:
+        if error.getCondition() != "NESTED_AGGREGATE_FUNCTION":
+            raise
+        return asked
+    return F.max(asked)
+
+
+def _with_chances(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Given all other clocks, a row is picked if it rings before the runner-up. Without one, every row was picked."""
+    quota = F.col("quota")
+    drawn = materialize(_first_to_ring(rows, sizes.withColumn("quota", quota + 1)).withColumn("quota", quota - 1))
+    deadlines = drawn.where("pick_no > quota").select("group", F.col("time").alias("deadline"))
+    picks = lookup_join(drawn.where("pick_no <= quota"), measured(deadlines), "group", spread_by="pick_no")
+    return picks.withColumn("chance", F.coalesce(-F.expm1(-F.exp(F.log("rate") + F.col("deadline"))), F.lit(1.0)))
 
 
 def _first_to_ring(rows: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from cellarflow.models import forest, validation
 from cellarflow.operators import sampling, tastes, weighted
 from cellarflow.plans.inputs import Inputs
 
+# With fewer picks from a variety, an early runner-up can throw its estimate far off.
+_FEWEST_PICKS = 5
+
 
 def draw_personas(spark: SparkSession, data_dir: str, seed: int = presets.SEED) -> DataFrame:
     """As many new users as there are accounts, with tastes drawn from what the shop offers."""
@@ -42,6 +45,16 @@ def weighted_sample(
     return picks.select(group, "pick_no", "quota", "review_id", weight)
 
 
+def estimate_country_totals(
+    spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = presets.SEED
+) -> DataFrame:
+    """Each country's priced reviews and their total price, with errors, from a weighted sample of every variety."""
+    reviews = Inputs(spark, data_dir).reviews.select("review_id", "variety", "country", "price")
+    quota = F.greatest(F.ceil(F.count("*") / one_in), F.lit(_FEWEST_PICKS))
+    picks = weighted.weighted_sample(reviews, "review_id", "variety", "price", quota, seed, with_chance=True)
+    return weighted.estimate_totals(picks, ["country"], n_reviews=F.lit(1), total_price="price")
+
+
 def blend_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating beside the noise-free blend of the wine's listed average and its fit to the user."""
     data = Inputs(spark, data_dir)

@@ -8,12 +8,13 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from cellarflow import presets
 from cellarflow.cli import main
 from cellarflow.operators.modes import fill_by_group_mode, group_modes
-from cellarflow.operators.weighted import weighted_sample
+from cellarflow.operators.weighted import estimate_totals, weighted_sample
 from cellarflow.plans import sampling
 from tests.support import NO_BROADCAST, assert_near, assert_same_rows, settings, shuffles_of, stored_tables
 
@@ -62,6 +63,48 @@ def test_odd_weights_quotas_groups_and_column_names(table):
     assert weighted_sample(table(schema), "row", [], F.lit(1), 5).isEmpty()
 
 
+def test_weights_and_quotas_may_be_texts_fractions_or_expressions(table):
+    quotas = {"half": ["1", "2.5", None, "NaN"], "all": ["Infinity"] * 4, "none": ["NaN", "n/a", None, "-1e30"]}
+    weights = ["1", "2.5", "3", "n/a"]
+    rows = [(at, group, weights[at], quota) for group, column in quotas.items() for at, quota in enumerate(column)]
+    source = table("id int, group string, weight string, wanted string", *rows)
+    for quota, n_half in ("wanted", 2), (F.col("wanted").try_cast("double") - 1, 1):
+        picks = weighted_sample(source, "id", "group", "weight", quota)
+        assert Counter(pick.group for pick in picks.collect()) == {"half": n_half, "all": 3}
+
+
+def test_estimates_and_their_errors_are_right_on_average(spark, no_broadcast):
+    weights, n_groups = [1.0, 1.0, 2.0, 3.0, 3.0, 4.0, 5.0, 8.0, 12.0, 40.0], 10_000
+    rows = spark.range(n_groups).select("id", F.posexplode(F.lit(weights)).alias("item", "weight"))
+    picks = weighted_sample(rows, "item", "id", "weight", 6, with_chance=True)
+    assert_same_rows(picks.drop("chance"), weighted_sample(rows, "item", "id", "weight", 6))
+    odd_weights = F.when(F.col("item") % 2 == 1, F.col("weight"))
+    found = estimate_totals(picks, ["id"], n_rows=F.lit(1), odd=odd_weights).toPandas()
+    for name, total in ("n_rows", len(weights)), ("odd", sum(weights[1::2])):
+        assert found[name].mean() == pytest.approx(total, abs=5 * found[name].sem())
+        assert (found[f"{name}_error"] ** 2).mean() == pytest.approx(found[name].var(), rel=0.15)
+
+
+def test_a_group_that_is_picked_whole_is_summed_exactly(table):
+    schema = "id int, weight double, chance double"
+    rows = table(schema, (1, 1e-300, 0.5), (2, 4.0, math.nan), (3, None, 9.0))
+    picks = weighted_sample(rows.withColumn("value", F.col("chance")), "id", [], "weight", 2, with_chance=True)
+    assert estimate_totals(picks, [], total="value").collect() == [(2, 0.5, 0.0)]
+    nothing = weighted_sample(table(schema), "id", [], "weight", 2, with_chance=True)
+    assert estimate_totals(nothing, [], total="weight").collect() == [(0, 0.0, 0.0)]
+
+
+def test_the_country_estimates_lie_near_the_true_totals(spark, larger_dir):
+    reviews = pq.read_table(f"{larger_dir}/wine_reviews.parquet").to_pandas()
+    priced = reviews[(reviews["price"] > 0) & np.isfinite(reviews["price"])].groupby("country")["price"]
+    estimates = sampling.estimate_country_totals(spark, larger_dir).where("n_picks >= 30").dropna().collect()
+    assert len(estimates) >= 3
+    for row in estimates:
+        prices = priced.get_group(row.country)
+        assert abs(row.n_reviews - len(prices)) <= 4 * row.n_reviews_error < 2 * len(prices)
+        assert abs(row.total_price - prices.sum()) <= 4 * row.total_price_error < 2 * prices.sum()
+
+
 def test_a_hot_group_is_ranked_in_small_cells_with_the_same_picks(spark):
     group = F.when(F.col("id") % 3 > 0, F.col("id") % 100)
     rows = spark.range(150_000).select("id", group.alias("shop"), F.pow(10, F.col("id") % 4).alias("weight"))
@@ -108,6 +151,13 @@ def test_modes_equal_counting_in_any_type_of_column(table, no_broadcast):
     assert fill_by_group_mode(filled, "row", columns).agg(F.sum("n_filled")).first()[0] == 0
 
 
+def test_several_columns_may_make_a_group(table, no_broadcast):
+    rows = [("a", 1, 3), ("a", 1, None), ("a", 2, 4), ("a", 2, None), ("a", None, 5), ("a", None, None), ("b", 1, None)]
+    source = table("at int, group string, key_0 int, value_0 int", *((at, *row) for at, row in enumerate(rows)))
+    filled = fill_by_group_mode(source, ["group", "key_0"], ["value_0"])
+    assert [row.value_0 for row in sorted(filled.collect())] == [3, 3, 4, 4, 5, None, None]
+
+
 def test_both_operators_from_the_command_line(spark, table, tmp_path):
     source, filled, drawn = (str(tmp_path / name) for name in ("source", "filled", "drawn"))
     rows = [(1, "a", 2.0), (2, "a", None), (3, "a", 2.0), (4, "b", None), (5, "c", 1.0)]
