@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, takewhile
 
 import xxhash
 
@@ -49,7 +49,7 @@ class Page:
     """One page's paths. Time and memory are linear in its markup, however deeply that nests."""
 
     def __init__(self, html: str):
-        containers, self._blocks = read_page(html)
+        self._title, containers, self._blocks = read_page(html)
         self._path_of = _paths(containers)
         self.paths = {path.key: path for path in self._path_of.values()}
         for block in self._blocks:
@@ -77,13 +77,30 @@ class Page:
         return max(scored)[2] if scored else None
 
     def text_under(self, chosen: Path) -> str:
-        """The blocks of a path, a line each, without the suspect paths inside it. What lies around it is not judged."""
+        """The blocks of a path, a line each, without the suspect paths inside it, but with a headline above it."""
         inside = {chosen}
         for path in self.paths.values():
             if path.parent in inside and not path.first.suspicion:
                 inside.add(path)
         blocks = [block for block in self._blocks if self._path_of[block.container] in inside]
-        return "\n".join(block.text for block in _without_menus(blocks, is_whole_page=chosen.parent is None))
+        headline = self._headline_above(blocks[0]) if blocks and not chosen.n_titles else []
+        body = _without_menus(blocks, is_whole_page=chosen.parent is None)
+        return "\n".join(block.text for block in (*headline, *body))
+
+    def _headline_above(self, first: Block) -> list[Block]:
+        """The last block outside all suspect paths before an article's first, if it is that article's ``<h1>``.
+
+        A site's name is often an ``<h1>`` too, but it is the headline with which a page's title begins.
+        """
+        if first.tag in HEADINGS:
+            return []
+        plain = {None}
+        for path in self.paths.values():
+            if path.parent in plain and not path.first.suspicion:
+                plain.add(path)
+        above = takewhile(lambda block: block is not first, self._blocks)
+        last = [block for block in above if self._path_of[block.container] in plain][-1:]
+        return [block for block in last if block.tag == "h1" and block.n_prose and self._title.startswith(block.text)]
 
     def _scores(self) -> Iterator[tuple[Path, float]]:
         """A path's zone is the page or the suspect path that it lies in, and its claim the prose it stands for."""

@@ -24,7 +24,8 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
     tie, or else the page's own best, as it is for a page without a host. A name like that of noise only
     lowers a path's score. The text is the blocks under the path in page order, one per line, with
     references decoded and white space collapsed, less the menus, footers, sidebars, notices, adverts,
-    forms, scripts and reader comments inside it.
+    forms, scripts and reader comments inside it. A headline just above the path comes first, if the
+    page's title begins with it.
 
     Null or empty ``html``, or nothing but noise, gives an empty text and a null path. Long, deep and
     malformed pages are read whole. Every row gives one row and one vote, also if it repeats another or

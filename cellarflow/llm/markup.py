@@ -25,10 +25,11 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_TELLING_ATTRIBUTE = re.compile("class|id|role|style", re.IGNORECASE)
+_TELLING_ATTRIBUTE = re.compile("class|id|role|style|itemprop|aria-label", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _WORD_CHARACTER = re.compile(r"\w")
+_HIDING_STYLE = re.compile(r"(?:^|;)\s*+(?:display\s*+:\s*+none|visibility\s*+:\s*+hidden)", re.IGNORECASE)
 
 # HTML elements by their effect on the text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -42,7 +43,10 @@ _NO_TEXT = frozenset("audio button canvas object select svg template video".spli
 _BLOCKS = _BOXES | HEADINGS | frozenset("address blockquote br caption dd dt figcaption hr pre summary th tr".split())
 _ENDED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 
-# Words in a class, id or role.
+# ARIA roles of controls and overlays.
+_CONTROL_ROLES = frozenset("alertdialog dialog menubar search toolbar".split())
+
+# Words in a class, id, role or label.
 _SIDE_WORDS = frozenset("menu nav navigation sidebar".split())
 _LAYOUT_WORDS = _SIDE_WORDS | frozenset("footer header navbar widget".split())
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement".split())
@@ -100,9 +104,9 @@ class _Element(NamedTuple):
     is_unseen: bool
 
 
-def read_page(page: str) -> tuple[list[Container], list[Block]]:
-    """A page's containers and non-empty blocks, both in page order. The first container is the page itself."""
-    reader, position = _Reader(), 0
+def read_page(page: str) -> tuple[str, list[Container], list[Block]]:
+    """A page's ``<title>``, and its containers and non-empty blocks in order. The first container is the page itself."""
+    reader, position, title = _Reader(), 0, ""
     for found in _MARKUP.finditer(page):
         if found.start() > position:
             reader.add_text(page[position : found.start()])
@@ -111,9 +115,11 @@ def read_page(page: str) -> tuple[list[Container], list[Block]]:
             reader.close(found["tag"].lower())
         elif found["tag"]:
             reader.open(found["tag"].lower(), found["attributes"])
+        elif not title and (found["raw"] or "").lower() == "title":
+            title = " ".join(_decoded(found[0].partition(">")[2].rpartition("<")[0]).split())
     reader.add_text(page[position:])
     reader.end_block()
-    return reader.containers, reader.blocks
+    return title, reader.containers, reader.blocks
 
 
 class _Reader:
@@ -124,7 +130,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if not self._stack[-1].is_unseen:
-            self._texts.append(html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            self._texts.append(_decoded(text))
             if not self._n_open["a"]:
                 self._unlinked.append(self._texts[-1])
 
@@ -142,13 +148,14 @@ class _Reader:
                 self.close("p")
             if self._stack[-1].block_tag in _ENDED_BY_SIBLING.get(tag, ()):
                 self.close(self._stack[-1].block_tag)
-        if tag in _VOID or tag in _PAGE_FRAME or (attributes.endswith("/") and tag != "a"):
+        if tag in _VOID or tag in _PAGE_FRAME or (_closes_itself(attributes) and tag != "a"):
             return
         _, block_tag, container, is_unseen = self._stack[-1]
         found = _ATTRIBUTE.findall(attributes) if _TELLING_ATTRIBUTE.search(attributes) else ()
         values = {name.lower(): "".join(value) for name, *value in found}
         is_unseen = is_unseen or tag in _NO_TEXT or (bool(values) and _is_unseen(tag, values))
-        if tag in (_BOXES if values else _TELLING_TAGS) and not is_unseen and not self._n_open["pre"]:
+        is_plain_text = self._n_open["pre"] or (tag == "footer" and block_tag in ("blockquote", "figure"))
+        if tag in (_BOXES if values else _TELLING_TAGS) and not is_unseen and not is_plain_text:
             container = self._enter(container, tag, values)
         if tag == "h1":
             container.has_title = True
@@ -187,14 +194,23 @@ class _Reader:
         return container
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not part of an unquoted value, as it is in ``data-url=/news/``."""
+    return attributes.endswith("/") and (attributes.endswith(('"/', "'/")) or "=" not in attributes.split()[-1])
+
+
 def _is_unseen(tag: str, values: dict[str, str]) -> bool:
-    """Hidden elements, and inline ones with a whole class name that means advert."""
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
-    return is_hidden or (tag not in _BLOCKS and not _ADVERT_WORDS.isdisjoint(values.get("class", "").split()))
+    """Hidden elements, and those that cannot be containers but have a whole class name that means advert."""
+    is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    return is_hidden or (tag not in _BOXES and not _ADVERT_WORDS.isdisjoint(values.get("class", "").split()))
 
 
 def _suspicion(tag: str, classes: list[str], values: dict[str, str], parent: Container) -> int:
-    if tag in _FURNITURE and tag != "header":
+    if (tag in _FURNITURE and tag != "header") or values.get("role") in _CONTROL_ROLES:
         return DECLARED
     if tag == "td" and parent.article:
         return PLAIN
@@ -222,6 +238,9 @@ def _suspicion(tag: str, classes: list[str], values: dict[str, str], parent: Con
         by_id, ending = of_name(identity), "".join(_NAME_WORD.findall(identity)[-1:]).lower()
         is_anchor = by_id < SIDE_COLUMN and ending not in _FOREIGN_WORDS and (is_part_of_article or tag == "section")
         suspicion = max(suspicion, PLAIN if is_anchor else by_id, of_name(values.get("role", "")))
+    # A label is free text, so it counts only if it says nothing else, as in Comments or Advertisement.
+    by_labels = (of_name(values[name]) for name in ("itemprop", "aria-label") if name in values)
+    suspicion = max([suspicion, *(level for level in by_labels if level >= SIDE_COLUMN)])
     if _ARTICLE_WORDS.intersection(classes):
         suspicion = min(suspicion, FOREIGN)
     return max(suspicion, LAYOUT) if tag == "form" else suspicion

@@ -114,12 +114,32 @@ def test_an_article_is_kept_inside_any_number_of_wrappers(wrapper, depth):
         ("<div><div class=head><h2>T</h2></div><div class=body>nearly all of it</div></div>", "T|nearly all of it"),
         ("<article><table><tr class=header><td class=comment>a<td class=share>5%</table>{}</article>", "a|5%"),
         ("<main hidden><h1>no</h1><p>no no no</main><main><p>a</main>", "a"),
+        ("<article><p>a<div itemprop=comment>no</div><section aria-label=Comments>no</section></article>", "a"),
+        ("<article><p aria-label='Comments on Kant'>a<div aria-label=Advertisement>no</div></article>", "a"),
+        ("<article><p>a<div role=dialog>no</div><div role=search>no</div><h4 class=advert>no</h4></article>", "a"),
+        ("<article><div class=ad data-url=/x/>no</div><p>a<svg width='1'/>b<svg width=1 />c</article>", "abc"),
+        ("<article><p style='backface-visibility:hidden'>a<p style='top:0; VISIBILITY: hidden'>no</article>", "a"),
+        ("<article><blockquote><p>a<footer>b</footer></blockquote><footer>no</footer></article>", "a|b"),
     ],
 )
 def test_an_article_comes_whole_whatever_its_parts_are_called(article, expected):
     assert lines_of(f"<header><h1>no</h1></header>{NOISE}{article.format(NOISE)}{NOISE}") == expected.split("|")
 
 
+@pytest.mark.parametrize(
+    "above, headline",
+    [
+        ("<h1>Q &amp; A</h1>", ["Q & A"]),
+        ("<div class=hero><h1>Q &amp; A</h1></div><div class=ad>no</div>", ["Q & A"]),
+        ("<h1>Site</h1>", []),
+        ("<header><div><h1>Q &amp; A</h1></div></header>", []),
+    ],
+)
+def test_a_headline_above_the_article_is_told_from_the_name_of_the_site(above, headline):
+    body = " ".join(["word"] * 50)
+    assert lines_of(f"<title>Q &amp;\nA | Site</title>{above}<article><p>{body}</article>") == [*headline, body]
+
+
 @pytest.mark.parametrize(
     "wrappers, story, teaser",
     [
