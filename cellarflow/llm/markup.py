@@ -105,7 +105,7 @@ class _Element(NamedTuple):
 
 
 def read_page(page: str) -> tuple[str, list[Container], list[Block]]:
-    """A page's ``<title>``, and its containers and non-empty blocks in order. The first container is the page itself."""
+    """A page's title, and its containers and non-empty blocks in order. The first container is the page itself."""
     reader, position, title = _Reader(), 0, ""
     for found in _MARKUP.finditer(page):
         if found.start() > position:
