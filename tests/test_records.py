@@ -170,7 +170,7 @@ def test_every_byte_of_a_code_page_is_decoded(spark, tmp_path, encoding):
     assert found.collect() == [(upper_half.decode(encoding, "replace") + "\n",)]
 
 
-@pytest.mark.parametrize("option", [{"encoding": name} for name in ("shift_jis", "cp037", "none")] + [{"line_end": ";"}])
+@pytest.mark.parametrize("option", [{"encoding": name} for name in ("big5", "cp037", "none")] + [{"line_end": ";"}])
 def test_dialects_that_cannot_be_divided_are_refused(option):
     with pytest.raises(ValueError, match="must be"):
         Dialect(**option)
