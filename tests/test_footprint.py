@@ -45,3 +45,10 @@ def test_more_passes_leave_no_more_on_disk(spark, ratings):
     with RatingMatrix(ratings, block_size=400) as matrix, stored_tables(spark):
         n_tables, _ = left_by(1)
         assert left_by(3) == (n_tables, 0)
+
+
+def test_size_estimates_stay_computable_over_passes_with_a_hot_wine(ratings):
+    with RatingMatrix(ratings, block_size=600) as matrix:
+        plans = [model.sides["user"]._jdf for _, model in matrix.fit_factors(2, stops=[2, 6], tolerance=0)]
+    early, late = (int(plan.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length() for plan in plans)
+    assert late <= 4 * early
