@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from cellarflow.models import validation
 from cellarflow.models.collaborative import RatingMatrix
 from tests.support import shuffles_of, stored_tables
 
@@ -52,3 +53,12 @@ def test_size_estimates_stay_computable_over_passes_with_a_hot_wine(ratings):
         plans = [model.sides["user"]._jdf for _, model in matrix.fit_factors(2, stops=[2, 6], tolerance=0)]
     early, late = (int(plan.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length() for plan in plans)
     assert late <= 4 * early
+
+
+def test_held_out_errors_leave_no_solutions_behind(spark, ratings, tmp_path):
+    before = checkpoints(spark)
+    with stored_tables(spark):
+        errors = validation.holdout_errors(ratings, str(tmp_path), max_passes=2)
+        # The baseline's two tables of biases may stay.
+        assert len(checkpoints(spark) - before) <= 2
+    assert errors.where("rmse > 0").count() == 3
