@@ -3,11 +3,13 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
 from cellarflow.models import validation
-from cellarflow.models.collaborative import RatingMatrix
-from tests.support import shuffles_of, stored_tables
+from cellarflow.models.affinities import affinities
+from cellarflow.models.collaborative import RatingMatrix, RatingModel
+from tests.support import assert_same_rows, shuffles_of, stored_tables
 
 
 def checkpoints(spark):
@@ -62,3 +64,23 @@ def test_held_out_errors_leave_no_solutions_behind(spark, ratings, tmp_path):
         # The baseline's two tables of biases may stay.
         assert len(checkpoints(spark) - before) <= 2
     assert errors.where("rmse > 0").count() == 3
+
+
+@pytest.fixture
+def model(table):
+    """Random biases and factors for the ids of ``ratings``."""
+    random = np.random.default_rng(0)
+    schema = "entity_id string, n_rows long, mean_rating double, bias double, factors array<float>"
+    sides = {
+        side: table(schema, *((str(n), 1, 3.0, random.normal(), random.normal(size=4).tolist()) for n in range(size)))
+        for side, size in (("user", 200), ("item", 60))
+    }
+    return RatingModel(sides, 1000, 3.0, 4)
+
+
+def test_many_blocks_get_their_vectors_in_waves(spark, ratings, model):
+    with stored_tables(spark) as steps:
+        in_waves = affinities(ratings, model.sides, block_size=20)
+    copies = shuffled(steps, "side")
+    assert 0 < max(copies) < sum(copies) / 2
+    assert_same_rows(in_waves, affinities(ratings, model.sides), tolerance=0)
