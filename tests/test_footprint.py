@@ -5,10 +5,12 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cellarflow.models import validation
 from cellarflow.models.affinities import affinities
 from cellarflow.models.collaborative import RatingMatrix, RatingModel
+from cellarflow.models.top_wines import top_wines
 from tests.support import assert_same_rows, shuffles_of, stored_tables
 
 
@@ -84,3 +86,11 @@ def test_many_blocks_get_their_vectors_in_waves(spark, ratings, model):
     copies = shuffled(steps, "side")
     assert 0 < max(copies) < sum(copies) / 2
     assert_same_rows(in_waves, affinities(ratings, model.sides), tolerance=0)
+
+
+def test_a_user_travels_once_for_all_shelves_of_a_round(spark, ratings, model):
+    listings = ratings.select(F.col("item_id").alias("wine_name"))
+    with stored_tables(spark) as steps:
+        found = top_wines(model, ratings, listings, 3, tolerance=0, shelf_size=15)
+    assert max(shuffled(steps, "reach")) == 200
+    assert_same_rows(found, top_wines(model, ratings, listings, 3, tolerance=0))
