@@ -11,6 +11,7 @@ from cellarflow.models import validation
 from cellarflow.models.affinities import affinities
 from cellarflow.models.collaborative import RatingMatrix, RatingModel
 from cellarflow.models.top_wines import top_wines
+from cellarflow.operators import dense_neighbors
 from tests.support import assert_same_rows, shuffles_of, stored_tables
 
 
@@ -94,3 +95,14 @@ def test_a_user_travels_once_for_all_shelves_of_a_round(spark, ratings, model):
         found = top_wines(model, ratings, listings, 3, tolerance=0, shelf_size=15)
     assert max(shuffled(steps, "reach")) == 200
     assert_same_rows(found, top_wines(model, ratings, listings, 3, tolerance=0))
+
+
+def test_dense_neighbors_are_the_same_in_waves_and_carry_no_cell_lists(spark, table, monkeypatch):
+    matrix = np.random.default_rng(0).standard_normal((1500, 8))
+    vectors = table("id long, vector array<float>", *enumerate(matrix.tolist()))
+    at_once = dense_neighbors.dense_neighbors(vectors, 3, cell_size=16)
+    monkeypatch.setattr(dense_neighbors, "_LARGEST_TILE", 400)
+    with stored_tables(spark) as steps:
+        in_waves = dense_neighbors.dense_neighbors(vectors, 3, cell_size=16)
+    assert not shuffled(steps, "cells") and len(shuffled(steps, "reach")) == 2
+    assert_same_rows(in_waves, at_once)
