@@ -11,6 +11,7 @@ from cellarflow.models import validation
 from cellarflow.models.affinities import affinities
 from cellarflow.models.collaborative import RatingMatrix, RatingModel
 from cellarflow.models.top_wines import top_wines
+from cellarflow.models.updating import update_model
 from cellarflow.operators import dense_neighbors
 from tests.support import assert_same_rows, shuffles_of, stored_tables
 
@@ -106,3 +107,12 @@ def test_dense_neighbors_are_the_same_in_waves_and_carry_no_cell_lists(spark, ta
         in_waves = dense_neighbors.dense_neighbors(vectors, 3, cell_size=16)
     assert not shuffled(steps, "cells") and len(shuffled(steps, "reach")) == 2
     assert_same_rows(in_waves, at_once)
+
+
+def test_an_update_leaves_no_solutions_behind(spark, ratings, model, tmp_path):
+    model.save(str(tmp_path / "old"))
+    feed, before = ratings.where("rating_no < 3").withColumnRenamed("rating_no", "event_id"), checkpoints(spark)
+    with stored_tables(spark):
+        updated = update_model(str(tmp_path / "old"), ratings, feed, str(tmp_path / "new"))
+        assert checkpoints(spark) <= before
+    assert updated.n_events == 3 and updated.sides["user"].count() == 200
