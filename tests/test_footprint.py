@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellarflow.models import validation
 from cellarflow.models.affinities import affinities
-from cellarflow.models.collaborative import RatingMatrix, RatingModel
+from cellarflow.models.collaborative import RatingMatrix, RatingModel, fit_factorization
 from cellarflow.models.top_wines import top_wines
 from cellarflow.models.updating import update_model
 from cellarflow.operators import dense_neighbors
@@ -116,3 +116,11 @@ def test_an_update_leaves_no_solutions_behind(spark, ratings, model, tmp_path):
         updated = update_model(str(tmp_path / "old"), ratings, feed, str(tmp_path / "new"))
         assert checkpoints(spark) <= before
     assert updated.n_events == 3 and updated.sides["user"].count() == 200
+
+
+def test_a_saved_model_needs_none_of_its_checkpoints(spark, ratings, tmp_path):
+    before = checkpoints(spark)
+    with stored_tables(spark):
+        saved = fit_factorization(ratings, str(tmp_path), n_factors=2, max_passes=2)
+        assert checkpoints(spark) <= before
+    assert saved.parameters().count() == 1 + 200 + 60
