@@ -124,3 +124,11 @@ def test_a_saved_model_needs_none_of_its_checkpoints(spark, ratings, tmp_path):
         saved = fit_factorization(ratings, str(tmp_path), n_factors=2, max_passes=2)
         assert checkpoints(spark) <= before
     assert saved.parameters().count() == 1 + 200 + 60
+
+
+def test_scoring_keeps_only_its_products(spark, ratings, model):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = checkpoints(spark), set(shared.glob("stage-*"))
+    predicted = model.predict(ratings, "rating_no")
+    assert checkpoints(spark) <= before[0] and len(set(shared.glob("stage-*")) - before[1]) == 1
+    assert predicted.where("prediction BETWEEN 1 AND 5").count() == 1000
