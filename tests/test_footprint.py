@@ -13,7 +13,8 @@ from cellarflow.models.collaborative import RatingMatrix, RatingModel, fit_facto
 from cellarflow.models.top_wines import top_wines
 from cellarflow.models.updating import update_model
 from cellarflow.operators import dense_neighbors
-from tests.support import assert_same_rows, shuffles_of, stored_tables
+from cellarflow.plans.sql import definition
+from tests.support import assert_same_rows, run_sql, shuffles_of, stored_tables
 
 
 def checkpoints(spark):
@@ -132,3 +133,13 @@ def test_scoring_keeps_only_its_products(spark, ratings, model):
     predicted = model.predict(ratings, "rating_no")
     assert checkpoints(spark) <= before[0] and len(set(shared.glob("stage-*")) - before[1]) == 1
     assert predicted.where("prediction BETWEEN 1 AND 5").count() == 1000
+
+
+@pytest.mark.parametrize("block_size", [None, 100])
+def test_biases_travel_as_parcels_and_stay_exact(spark, ratings, block_size):
+    # With the sides swapped, one user has 200 wines.
+    ratings = ratings.toDF("rating_no", "item_id", "user_id", "rating")
+    with RatingMatrix(ratings, block_size=block_size) as matrix, stored_tables(spark) as steps:
+        fitted = matrix.fit_biases().parameters().drop("factors")
+    assert 0 < max(n_rows for step in steps for _, n_rows in shuffles_of(step)) < 60
+    assert_same_rows(fitted, run_sql("", definition("rating_biases"), wine_ratings=ratings))
