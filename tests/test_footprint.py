@@ -143,3 +143,9 @@ def test_biases_travel_as_parcels_and_stay_exact(spark, ratings, block_size):
         fitted = matrix.fit_biases().parameters().drop("factors")
     assert 0 < max(n_rows for step in steps for _, n_rows in shuffles_of(step)) < 60
     assert_same_rows(fitted, run_sql("", definition("rating_biases"), wine_ratings=ratings))
+
+
+def test_wine_names_are_shuffled_once_while_pairs_are_numbered(spark, ratings, no_broadcast):
+    with stored_tables(spark) as steps:
+        RatingMatrix(ratings)
+    assert sum(columns >= {"item_id", "weight"} for columns, _ in shuffles_of(steps[-1])) == 1
