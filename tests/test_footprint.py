@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellarflow.models import validation
 from cellarflow.models.affinities import affinities
-from cellarflow.models.collaborative import RatingMatrix, RatingModel, fit_factorization
+from cellarflow.models.collaborative import RatingMatrix, RatingModel, fit_biases, fit_factorization
 from cellarflow.models.top_wines import top_wines
 from cellarflow.models.updating import update_model
 from cellarflow.operators import dense_neighbors
@@ -145,6 +145,12 @@ def test_biases_travel_as_parcels_and_stay_exact(spark, ratings, block_size):
     assert_same_rows(fitted, run_sql("", definition("rating_biases"), wine_ratings=ratings))
 
 
+def test_a_pass_over_whole_users_takes_one_exchange_of_sums_and_biases(spark, ratings):
+    with stored_tables(spark) as steps:
+        fit_biases(ratings)
+    assert len(shuffled(steps, "parcel")) == 2 * 10 + 2
+
+
 def test_wine_names_are_shuffled_once_while_pairs_are_numbered(spark, ratings, no_broadcast):
     with stored_tables(spark) as steps:
         RatingMatrix(ratings)
