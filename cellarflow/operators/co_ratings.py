@@ -1,21 +1,24 @@
 """Exact wine-to-wine similarity from the users who rated both.
 
-This is the sparse product of the rating matrix with itself. Wines are dealt into blocks, and a task
-multiplies two blocks, a *tile*, and returns only each wine's best k. So ratings are shuffled, once
-for each block that their user touches, and pairs are not. Three things keep hot ids in check:
+This is the sparse product of the rating matrix with itself. Wines are dealt into blocks, and runs of
+blocks form groups. A task multiplies a *tile*, one block with one group's wines from that block on, and
+returns only each wine's best k. So baskets are shuffled, in compact parcels, and pairs are not. Small
+baskets need just one group, and then a parcel entry stands for at least one pair of a basket, however
+many users there are. Three things keep hot ids in check:
 
 * Wines with the same raters and ratings are *twins*, as most wines of a few huge baskets are. Only the
   first k + 1 can be anyone's neighbor, so only they are multiplied, and the rest take the last one's list.
-* Each wine *belongs* to its most active rater, and a user's own wines are never multiplied. A pair
+* A very active user *owns* the wines that have no busier rater, and those are never multiplied. A pair
   needs two raters in common to count, so if it counts, another rater finds it, and the owner's part
-  is added there. The most active user of all therefore costs no products.
+  is added there. The largest of such baskets therefore costs no products.
 * Very popular wines have a block of their own. Its tiles are sliced by user and return partial sums,
   so only the pairs with such a wine are ever shuffled.
 """
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +32,39 @@ from cellarflow.operators.joins import lookup_join
 from cellarflow.operators.ranking import number_rows, top_per_group
 from cellarflow.operators.ratings import usable
 from cellarflow.session import task_count
-from cellarflow.workspace import materialize, stage
+from cellarflow.workspace import Scratch, settle, stage
 
 MIN_COMMON_RATERS = 2
 
 _PRODUCTS_AT_ONCE = 2**18
+_PARCELS_AT_ONCE = 32
+# A copy for a further group is routed on its own, and costs about as much as this many within a run.
+_GROUP_COST = 4
 # A tile is sliced once it holds this many times the planned number of ratings.
 _OVERSIZE = 4
 _CELL_SCHEMA = "wine long, neighbor long, found double, n_found long, skipped double"
+# Values travel unscaled, beside the ``square`` of their wine's length, because such plain numbers compress well.
+_ENTRY = np.dtype(
+    [(name, "i8") for name in ("user", "wine", "owner")]
+    + [(name, "f8") for name in ("value", "owner_value", "square")]
+    + [("is_hot", "?")]
+)
+_NO_OWNER = -1
 
-_Entries = dict[str, np.ndarray]
+_Cells = dict[str, np.ndarray]
+
+
+class _Grid(NamedTuple):
+    """Block 0 holds the very popular wines, and blocks 1 to ``n_blocks`` the others."""
+
+    n_blocks: int
+    n_groups: int
+
+    def blocks(self, entries: np.ndarray) -> np.ndarray:
+        return np.where(entries["is_hot"], 0, 1 + entries["wine"] % self.n_blocks)
+
+    def groups(self, blocks: np.ndarray) -> np.ndarray:
+        return blocks * self.n_groups // (self.n_blocks + 1)
 
 
 def co_rated_neighbors(ratings: DataFrame, k: int = 10, tile_size: int = 500_000) -> DataFrame:
@@ -46,39 +72,46 @@ def co_rated_neighbors(ratings: DataFrame, k: int = 10, tile_size: int = 500_000
 
     ``tile_size`` is the number of ratings that a task should multiply at once.
     """
-    values = materialize(usable(ratings).groupBy("user_id", "item_id").agg(F.avg("rating").alias("value")))
+    with Scratch(ratings.sparkSession) as scratch:
+        return _neighbors(ratings, k, tile_size, scratch)
+
+
+def _neighbors(ratings: DataFrame, k: int, tile_size: int, scratch: Scratch) -> DataFrame:
+    values = scratch.materialize(usable(ratings).groupBy("user_id", "item_id").agg(F.avg("rating").alias("value")))
     users = values.groupBy("user_id").agg(F.count("*").alias("n_wines"))
-    users = stage(users.withColumn("user", F.monotonically_increasing_id()))
-    values = materialize(lookup_join(values, users, "user_id", spread_by="item_id", how="inner").drop("user_id"))
+    users = scratch.stage(users.withColumn("user", F.monotonically_increasing_id()))
+    values = lookup_join(values, users, "user_id", spread_by="item_id", how="inner")
+    values = scratch.materialize(values.drop("user_id"))
 
     digests = F.bit_xor(F.xxhash64("user", "value")), F.bit_xor(F.xxhash64("value", "user"))
     wines = values.groupBy("item_id").agg(
         F.concat_ws(":", *digests).alias("twins"),
         F.count("*").alias("n_raters"),
-        F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length"),
+        F.sum(F.col("value") * F.col("value")).alias("square"),
         F.max(F.struct("n_wines", "user", "value")).alias("busiest"),
     )
+    is_owned = F.col("busiest.n_wines") > math.isqrt(tile_size)
     wines = wines.where(F.col("n_raters") >= MIN_COMMON_RATERS).select(
         "item_id",
         "twins",
-        "length",
+        "square",
         (F.col("n_raters") > tile_size).alias("is_hot"),
-        F.col("busiest.user").alias("owner"),
-        (F.col("busiest.value") / F.col("length")).alias("owner_value"),
+        F.when(is_owned, F.col("busiest.user")).otherwise(_NO_OWNER).alias("owner"),
+        F.when(is_owned, F.col("busiest.value")).otherwise(0.0).alias("owner_value"),
     )
     wines = stage(number_rows(wines, ["item_id"], "wine"))
     firsts = stage(top_per_group(wines, ["twins"], ["wine"], k + 1))
     multiplied = firsts.drop("twins", "rank_no")
     entries = lookup_join(values.where(F.col("n_wines") > 1), multiplied, "item_id", spread_by="user", how="inner")
-    entries = entries.withColumn("value", F.col("value") / F.col("length"))
 
-    cells = _multiply_tiles(entries, _block_count(users, tile_size), tile_size, k)
+    cells = _multiply_tiles(entries, _choose_grid(users, tile_size), tile_size, k, scratch)
     pairs = cells.groupBy("wine", "neighbor").agg(
         (F.sum("found") + F.max("skipped")).alias("cosine"),
         (F.sum("n_found") + (F.max("skipped") > 0).cast("long")).alias("n_common"),
     )
-    pairs = pairs.where(F.col("n_common") >= MIN_COMMON_RATERS)
-    best = materialize(top_per_group(pairs, ["wine"], [comparable(F.col("cosine")).desc(), "neighbor"], k))
+    both_ways = F.array(F.struct("wine", "neighbor"), F.expr("struct(neighbor AS wine, wine AS neighbor)"))
+    pairs = pairs.where(F.col("n_common") >= MIN_COMMON_RATERS).select(F.inline(both_ways), "cosine", "n_common")
+    best = settle(top_per_group(pairs, ["wine"], [comparable(F.col("cosine")).desc(), "neighbor"], k))
     names = firsts.selectExpr("wine AS neighbor", "item_id AS neighbor_id")
     lists = lookup_join(best, names, "neighbor", spread_by="wine")
     named = lookup_join(_list_sources(wines, firsts, k), lists, "wine", spread_by="item_id", how="inner")
@@ -92,96 +125,171 @@ def _list_sources(wines: DataFrame, firsts: DataFrame, k: int) -> DataFrame:
     return matched.select("item_id", F.least("wine", "last_twin").alias("wine"))
 
 
-def _block_count(users: DataFrame, tile_size: int) -> int:
-    """The fewest blocks that occupy the cores and keep the average tile within its size."""
-    fewest = math.ceil(2 * math.sqrt(users.sparkSession.sparkContext.defaultParallelism))
-    choices = [math.ceil(fewest * 1.5**step) for step in range(32)]
-    shuffled = users.agg(*(F.sum(F.col("n_wines") * F.least("n_wines", F.lit(float(n)))) for n in choices)).first()
-    return next(n for n, n_copies in zip(choices, shuffled, strict=True) if (n_copies or 0) <= tile_size * n * n / 2)
-
-
-def _multiply_tiles(entries: DataFrame, n_ordinary_blocks: int, tile_size: int, k: int) -> DataFrame:
-    """Send each piece of a basket to the tiles in which it meets the basket's pieces, and multiply those."""
-    n_blocks, ordinary = n_ordinary_blocks + 1, F.pmod(F.xxhash64("wine"), F.lit(n_ordinary_blocks))
-    block = F.when(F.col("is_hot"), n_ordinary_blocks).otherwise(ordinary).alias("block")
-    entry = F.struct("wine", "value", "owner", "owner_value")
-    pieces = stage(entries.groupBy("user", block).agg(F.collect_list(entry).alias("entries"), F.count("*").alias("n")))
-    touched = pieces.groupBy("user").agg(F.collect_list("block").alias("touched"))
-    sent = (
-        lookup_join(pieces, touched, "user", spread_by="block", how="inner")
-        .withColumn("other", F.explode("touched"))
-        .where((F.col("other") != F.col("block")) | (F.col("n") > 1))
-        .select(*pieces.columns, (F.least("block", "other") * n_blocks + F.greatest("block", "other")).alias("tile"))
+def _choose_grid(users: DataFrame, tile_size: int) -> _Grid:
+    """Of the grids that occupy the cores and keep the average tile within its size, one that sends few copies."""
+    choices = [math.ceil(1.5**step) for step in range(48)]
+    copies = users.agg(*(F.sum(F.col("n_wines") * F.least("n_wines", F.lit(float(n)))) for n in choices)).first()
+    copies, costs = [n_copies or 0 for n_copies in copies], {}
+    for n_blocks, n_copies in zip(choices, copies, strict=True):
+        n_groups = max(math.ceil(n_copies / (n_blocks * tile_size)) - 1, 1)
+        if n_blocks >= max(n_groups, users.sparkSession.sparkContext.defaultParallelism):
+            costs[_Grid(n_blocks, n_groups)] = n_copies + _GROUP_COST * np.interp(n_groups, choices, copies)
+    return min(costs, key=costs.get)
+
+
+def _pieces(entries: DataFrame, grid: _Grid, scratch: Scratch) -> DataFrame:
+    """A row per user and group, with those ``entries`` and the blocks that the whole basket has ``touched``."""
+    block = F.when(F.col("is_hot"), 0).otherwise(1 + F.col("wine") % grid.n_blocks)
+    grouped = entries.withColumn("group", F.floor(block * grid.n_groups / (grid.n_blocks + 1)))
+    pieces = scratch.materialize(
+        grouped.repartition(task_count(entries.sparkSession, grid.n_blocks), "user", "group")
+        .groupBy("user", "group")
+        .agg(F.collect_list(F.struct(*_ENTRY.names)).alias("entries"), F.collect_set(block).alias("touched"))
     )
-    sizes = sent.groupBy("tile").agg(F.ceil(F.sum("n") / (_OVERSIZE * tile_size)).alias("n_slices"))
-    oversized = stage(sizes.where(F.col("n_slices") > 1))
-    sliced = lookup_join(sent, oversized, "tile", spread_by="user")
+    if grid.n_groups == 1:
+        return pieces
+    touched = scratch.stage(pieces.groupBy("user").agg(F.flatten(F.collect_list("touched")).alias("touched")))
+    joined = lookup_join(pieces.drop("touched"), touched, "user", spread_by="group", how="inner")
+    return scratch.materialize(joined.repartition(task_count(entries.sparkSession, grid.n_blocks), "user", "group"))
 
-    def multiply(keys: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, (tile_no, slice_no) = pa.Table.from_batches(batches), (key.as_py() for key in keys)
-        sides = [_entries_of(tile, block_no) for block_no in set(divmod(tile_no, n_blocks))]
-        for rows, columns in zip(sides, reversed(sides), strict=True):
-            for cells in _products(rows, columns):
-                yield pa.record_batch(_best_cells(cells, k) if slice_no is None else cells)
 
+def _multiply_tiles(entries: DataFrame, grid: _Grid, tile_size: int, k: int, scratch: Scratch) -> DataFrame:
+    """Send each basket to the tiles in which its wines meet, and multiply those. A pair comes in one order only."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, tiles, _, sizes = _routes(batch, grid)
+            tiles, places = np.unique(tiles, return_inverse=True)
+            yield pa.record_batch({"tile": tiles, "n": np.bincount(places, sizes).astype(np.int64)})
+
+    def multiply(keys: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received, _ = kernels.unwrap(pa.Table.from_batches(batches)["parcel"], _ENTRY)
+        tile = keys[0].as_py()
+        if tile in n_slices:
+            yield from map(pa.record_batch, _products(received, tile, grid, fewest_raters=1))
+        else:
+            yield from map(pa.record_batch, _keep_best(_products(received, tile, grid, MIN_COMMON_RATERS), k))
+
+    pieces = _pieces(entries, grid, scratch)
+    sizes = pieces.mapInArrow(measure, "tile long, n long").groupBy("tile")
+    sizes = sizes.agg(F.ceil(F.sum("n") / (_OVERSIZE * tile_size)).alias("n_slices"))
+    n_slices = dict(sizes.where(F.col("n_slices") > 1).collect())
     return (
-        sliced.select("tile", F.pmod(F.xxhash64("user"), F.col("n_slices")).alias("slice"), "user", "block", "entries")
-        .repartition(task_count(entries.sparkSession, n_blocks**2), "tile", "slice")
+        pieces.mapInArrow(lambda batches: _parcels(batches, grid, n_slices), "tile long, slice long, parcel binary")
+        .repartition(task_count(entries.sparkSession, _OVERSIZE * grid.n_blocks * grid.n_groups), "tile", "slice")
         .groupBy("tile", "slice")
         .applyInArrow(multiply, _CELL_SCHEMA)
     )
 
 
-def _entries_of(tile: pa.Table, block_no: int) -> _Entries:
-    pieces = tile.filter(pc.field("block") == block_no)
-    entries = pa.Table.from_struct_array(pc.list_flatten(pieces["entries"]))
-    users = np.repeat(pieces["user"].to_numpy(), kernels.lengths(pieces["entries"]))
-    return {"user": users, **{name: entries[name].to_numpy() for name in entries.column_names}}
-
-
-def _products(rows: _Entries, columns: _Entries) -> Iterator[_Entries]:
-    """The non-zero cells between two blocks, by wine and neighbor, a few wines at a time."""
-    rows = _take(rows, np.lexsort((rows["user"], rows["wine"])))
-    columns = _take(columns, np.lexsort((columns["wine"], columns["owner"] == columns["user"], columns["user"])))
+def _routes(pieces: pa.RecordBatch, grid: _Grid) -> tuple[np.ndarray, ...]:
+    """The pieces' entries, and the runs of them that are to be sent: each run's tile, first place and size."""
+    fields, piece_sizes = pc.list_flatten(pieces["entries"]), kernels.lengths(pieces["entries"])
+    entries = np.empty(len(fields), _ENTRY)
+    for name in _ENTRY.names:
+        entries[name] = fields.field(name).to_numpy(zero_copy_only=False)
+    keys = np.repeat(np.arange(len(pieces)), piece_sizes) * (grid.n_blocks + 1) + grid.blocks(entries)
+    order, ends = np.argsort(keys), np.cumsum(piece_sizes)
+    entries, keys = entries.take(order), keys[order]
+    blocks = grid.blocks(entries)
+    groups = grid.groups(blocks[ends - 1])
+
+    # Every block of the basket gets the piece's entries from that block on.
+    senders = np.repeat(np.arange(len(pieces)), kernels.lengths(pieces["touched"]))
+    touched = kernels.flat(pieces["touched"])
+    firsts = np.searchsorted(keys, senders * (grid.n_blocks + 1) + touched)
+    as_columns = touched * grid.n_groups + groups[senders], firsts, ends[senders] - firsts
+
+    # Each entry also goes to its own block's tiles with the basket's later groups.
+    meetings = (senders * grid.n_groups + grid.groups(touched))[grid.groups(touched) > groups[senders]]
+    senders, later = np.divmod(np.unique(meetings), grid.n_groups)
+    places = kernels.ranges((ends - piece_sizes)[senders], piece_sizes[senders])
+    as_rows = blocks[places] * grid.n_groups + np.repeat(later, piece_sizes[senders]), places, np.ones_like(places)
+
+    runs = np.hstack([as_columns, as_rows])
+    return entries, *runs[:, runs[2] > 0]
+
+
+def _parcels(batches: Iterator[pa.RecordBatch], grid: _Grid, n_slices: Mapping[int, int]) -> Iterator[pa.RecordBatch]:
+    """Each batch of pieces as one parcel per tile, or per slice of a tile that has ``n_slices``."""
+
+    def addressed(pieces: pa.RecordBatch) -> Iterator[dict]:
+        entries, tiles, firsts, sizes = _routes(pieces, grid)
+        distinct, places = np.unique(tiles, return_inverse=True)
+        slices = entries["user"][firsts] % np.array([n_slices.get(tile, 1) for tile in distinct.tolist()])[places]
+        addresses = places << 32 | slices
+        order = np.argsort(addresses, kind="stable")
+        for runs in np.split(order, _run_starts(addresses[order])[1:]):
+            parcel = kernels.wrap(entries.take(kernels.ranges(firsts[runs], sizes[runs])))
+            yield {"tile": tiles[runs[0]], "slice": slices[runs[0]], "parcel": parcel}
+
+    parcels = itertools.chain.from_iterable(map(addressed, batches))
+    while some := list(itertools.islice(parcels, _PARCELS_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def _products(entries: np.ndarray, tile: int, grid: _Grid, fewest_raters: int) -> Iterator[_Cells]:
+    """A tile's cells that have enough common raters, a few wines at a time."""
+    (block, group), blocks = divmod(tile, grid.n_groups), grid.blocks(entries)
+    is_own = entries["owner"] == entries["user"]
+    rows, columns = np.flatnonzero(blocks == block), np.flatnonzero(grid.groups(blocks) == group)
+    rows = rows[np.argsort(entries["wine"][rows], kind="stable")]
     # In a user's run of columns the borrowed wines come first. An own wine meets only those.
-    firsts, ends = (np.searchsorted(columns["user"], rows["user"], side) for side in ("left", "right"))
-    borrowed_before = np.append(0, np.cumsum(columns["owner"] != columns["user"]))
-    n_partners = np.where(rows["owner"] == rows["user"], borrowed_before[ends] - borrowed_before[firsts], ends - firsts)
+    seats = 2 * entries["user"] + is_own
+    columns = columns[np.argsort(seats[columns], kind="stable")]
+    firsts, ends = (np.searchsorted(seats[columns], 2 * entries["user"][rows] + n) for n in (0, 2 - is_own[rows]))
+    n_partners, wines = ends - firsts, entries["wine"].copy()
 
-    row_numbers, column_numbers = (np.unique(side["wine"], return_inverse=True)[1] for side in (rows, columns))
-    wine_starts = _run_starts(row_numbers)
+    wine_starts = _run_starts(wines[rows])
+    row_keys = np.searchsorted(wine_starts, np.arange(len(rows)), "right") * (wines.max() + 1)
     cuts = wine_starts[_run_starts((np.cumsum(n_partners) - n_partners)[wine_starts] // _PRODUCTS_AT_ONCE)]
-    for first, end in itertools.pairwise([*cuts, len(n_partners)]):
+    for first, end in itertools.pairwise([*cuts, len(rows)]):
         ours = np.repeat(np.arange(first, end), n_partners[first:end])
-        theirs = kernels.ranges(firsts[first:end], n_partners[first:end])
-        cell_keys = row_numbers[ours] << 32 | column_numbers[theirs]
-        order = np.argsort(cell_keys, kind="stable")
-        ours, theirs, starts = ours[order], theirs[order], _run_starts(cell_keys[order])
-        row, column = ours[starts], theirs[starts]
-        share_owner = rows["owner"][row] == columns["owner"][column]
-        cells = {
-            "wine": rows["wine"][row],
-            "neighbor": columns["wine"][column],
-            "found": np.add.reduceat(rows["value"][ours] * columns["value"][theirs], starts),
-            "n_found": np.diff(starts, append=len(order)),
-            "skipped": share_owner * rows["owner_value"][row] * columns["owner_value"][column],
+        theirs = columns[kernels.ranges(firsts[first:end], n_partners[first:end])]
+        cell_keys = row_keys[ours] + wines[theirs]
+        order = np.argsort(cell_keys)
+        ours, theirs, starts = rows[ours[order]], theirs[order], _run_starts(cell_keys[order])
+        row, column, n_found = ours[starts], theirs[starts], np.diff(starts, append=len(order))
+        owners = entries["owner"][row]
+        share_owner = (owners != _NO_OWNER) & (owners == entries["owner"][column])
+        kept = np.flatnonzero(n_found + share_owner >= fewest_raters)
+        kept = kept[(blocks[column[kept]] > block) | (wines[column[kept]] > wines[row[kept]])]
+        one, other = entries.take(row[kept]), entries.take(column[kept])
+        lengths = np.sqrt(one["square"] * other["square"])
+        yield {
+            "wine": one["wine"],
+            "neighbor": other["wine"],
+            "found": np.add.reduceat(entries["value"][ours] * entries["value"][theirs], starts)[kept] / lengths,
+            "n_found": n_found[kept],
+            "skipped": share_owner[kept] * one["owner_value"] * other["owner_value"] / lengths,
         }
-        is_other = cells["wine"] != cells["neighbor"]
-        yield cells if is_other.all() else _take(cells, np.flatnonzero(is_other))
 
 
-def _best_cells(cells: _Entries, k: int) -> _Entries:
-    """Each wine's k best qualifying cells, in the order that the final ranking uses."""
-    qualifying = np.flatnonzero(cells["n_found"] + (cells["skipped"] > 0) >= MIN_COMMON_RATERS)
-    cosines, wines = (cells["found"] + cells["skipped"])[qualifying], cells["wine"][qualifying]
-    ranked = qualifying[np.lexsort((-cosines.round(DECIMALS), wines))]
-    starts = _run_starts(wines)
-    return _take(cells, ranked[kernels.ranges(starts, np.diff(starts, append=len(wines)).clip(max=k))])
+def _keep_best(parts: Iterator[_Cells], k: int) -> Iterator[_Cells]:
+    """The best cells of a whole tile. They are sifted whenever their number has doubled."""
+    waiting, n_waiting, room = [], 0, _PRODUCTS_AT_ONCE
+    for cells in parts:
+        waiting.append(cells)
+        n_waiting += len(cells["wine"])
+        if n_waiting > room:
+            waiting = [_best_cells(waiting, k)]
+            n_waiting = len(waiting[0]["wine"])
+            room = max(room, 2 * n_waiting)
+    if waiting:
+        yield _best_cells(waiting, k)
+
+
+def _best_cells(parts: list[_Cells], k: int) -> _Cells:
+    """The cells that are among the k best of either of their wines, in the order that the final ranking uses."""
+    cells = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    cosines = (cells["found"] + cells["skipped"]).round(DECIMALS)
+    is_kept = np.zeros(len(cosines), bool)
+    for own, other in itertools.permutations((cells["wine"], cells["neighbor"])):
+        ranked = np.lexsort((other, -cosines, own))
+        starts = _run_starts(own[ranked])
+        is_kept[ranked[kernels.ranges(starts, np.diff(starts, append=len(own)).clip(max=k))]] = True
+    return {name: values[is_kept] for name, values in cells.items()}
 
 
 def _run_starts(ascending: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(ascending, prepend=-1))
-
-
-def _take(entries: _Entries, places: np.ndarray) -> _Entries:
-    return {name: values[places] for name, values in entries.items()}

@@ -13,6 +13,7 @@ from cellarflow.models.collaborative import RatingMatrix, RatingModel, fit_biase
 from cellarflow.models.top_wines import top_wines
 from cellarflow.models.updating import update_model
 from cellarflow.operators import dense_neighbors
+from cellarflow.operators.co_ratings import co_rated_neighbors
 from cellarflow.plans.sql import definition
 from tests.support import assert_same_rows, run_sql, shuffles_of, stored_tables
 
@@ -155,3 +156,13 @@ def test_wine_names_are_shuffled_once_while_pairs_are_numbered(spark, ratings, n
     with stored_tables(spark) as steps:
         RatingMatrix(ratings)
     assert sum(columns >= {"item_id", "weight"} for columns, _ in shuffles_of(steps[-1])) == 1
+
+
+def test_small_baskets_reach_their_tiles_in_a_few_parcels(spark):
+    ratings = spark.range(6000).selectExpr(
+        "string(id div 15) AS user_id", "string(pmod(hash(id), 900)) AS item_id", "int(1 + id % 7 % 5) AS rating"
+    )
+    with stored_tables(spark) as steps:
+        found = co_rated_neighbors(ratings, tile_size=1000)
+    assert 0 < max(shuffled(steps, "tile")) < 600
+    assert_same_rows(found, run_sql("", definition("co_rated_neighbors"), wine_ratings=ratings))
