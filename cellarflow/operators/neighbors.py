@@ -7,11 +7,12 @@ a mass of identical vectors just fills more blocks.
 
 The quality is measured against the exact neighbors of a few probe vectors, and the search is
 repeated with more filings, and then with larger blocks, while it falls short. It fails rather than
-return lists that it has measured as too poor.
+return lists that it has measured as too poor. Among many vectors, a width is first tried on the
+probes' blocks alone, so the vectors travel only for the width that passes.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from cellarflow import kernels
 from cellarflow.functions.stars import comparable
 from cellarflow.operators.ranking import number_rows, top_per_group
 from cellarflow.session import task_count
-from cellarflow.workspace import materialize
+from cellarflow.workspace import Scratch, settle
 
 logger = logging.getLogger(__name__)
 
@@ -32,45 +33,107 @@ _WIDTHS = ((4, 1), (8, 1), (16, 1), (32, 2), (64, 4), (128, 8), (256, 16))
 _FILINGS_PER_TASK = 50_000
 _SORT_FEATURES = 3
 _N_PROBES = 200
+# A width is tried out first if the probes' blocks hold no more than this share of the filings.
+_TRIAL_SHARE = 0.25
+# In packed terms, a byte is the distance to the next occurrence's feature. This one only moves on.
+_SKIP = 255
 
 
 def nearest_neighbors(
-    vectors: DataFrame, k: int, quality: float = 0.92, coverage: float = 0.98, block_size: int = 256
+    vectors: DataFrame,
+    k: int,
+    quality: float = 0.92,
+    coverage: float = 0.98,
+    block_size: int = 256,
+    weights: Sequence[float] | None = None,
 ) -> DataFrame:
     """Up to k others with positive cosine for each unit vector of (``id``, ``indices``, ``values``).
 
     ``quality`` is the wanted sum of the listed cosines as a share of the best possible sum, and
     ``coverage`` the wanted share of vectors with a list among those that have any neighbor.
+
+    If the values are whole ``counts`` (a further column) times the features' ``weights``, scaled to length 1,
+    give the weights. With ascending indices, a vector then travels as little more than a byte per count.
     """
-    vectors = materialize(vectors).where(F.size("indices") > 0)
-    probes = vectors.orderBy(F.xxhash64("id"), "id").limit(_N_PROBES).toArrow()
-    is_probe, n_vectors = F.col("id").isin(probes["id"].to_pylist()), vectors.count()
-    best_sum, n_listable = _totals(_exact(vectors, probes, k, block_size))
-    for n_filings, enlargement in _WIDTHS:
-        n_tasks = task_count(vectors.sparkSession, n_vectors * n_filings / _FILINGS_PER_TASK)
-        found = materialize(_search(vectors, k, n_filings, block_size * enlargement, n_tasks))
-        cosine_sum, n_listed = _totals(found.where(is_probe))
-        outcome = f"{n_listed} of {n_listable} probes have a list, with a cosine sum of {cosine_sum:g} of {best_sum:g}."
-        logger.info(outcome)
-        if cosine_sum >= quality * best_sum and n_listed >= coverage * n_listable:
-            return found.select("id", "rank_no", "neighbor_id", "cosine")
+    with Scratch(vectors.sparkSession) as scratch:
+        vectors = scratch.materialize(vectors).where(F.size("indices") > 0)
+        cargo = vectors if weights is None else scratch.stage(_packed(vectors))
+        vectors, weights = vectors.select("id", "indices", "values"), None if weights is None else np.array(weights)
+        probes = vectors.orderBy(F.xxhash64("id"), "id").limit(_N_PROBES).toArrow()
+        is_probe, n_vectors = F.col("id").isin(probes["id"].to_pylist()), vectors.count()
+        best_sum, n_listable = _totals(_exact(vectors, probes, k, block_size))
+        for n_filings, enlargement in _WIDTHS:
+            n_tasks = task_count(vectors.sparkSession, n_vectors * n_filings / _FILINGS_PER_TASK)
+            blocks = _blocks(vectors, n_filings, block_size * enlargement)
+            scopes = [blocks]
+            if _N_PROBES * block_size * enlargement <= _TRIAL_SHARE * n_vectors:
+                scopes.insert(0, blocks.join(F.broadcast(blocks.where(is_probe).drop("id")), "block", "left_semi"))
+            for scope in scopes:
+                found = settle(_search(cargo, scope, weights, k, n_tasks))
+                total, n_listed = _totals(found.where(is_probe))
+                outcome = f"{n_listed} of {n_listable} probes have a list, with a cosine sum of {total:g}"
+                outcome += f" of {best_sum:g}."
+                logger.info(outcome)
+                if total < quality * best_sum or n_listed < coverage * n_listable:
+                    break
+            else:
+                return found.select("id", "rank_no", "neighbor_id", "cosine")
     raise RuntimeError(f"Even the widest search falls short: {outcome}")
 
 
-def _search(vectors: DataFrame, k: int, n_filings: int, block_size: int, n_tasks: int) -> DataFrame:
+def _packed(vectors: DataFrame) -> DataFrame:
+    """Each vector's ``id`` and its counted features as ``terms``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            indices, sizes = kernels.flat(batch["indices"]), kernels.lengths(batch["indices"])
+            gaps, ends = np.diff(indices, prepend=0), np.cumsum(sizes)
+            gaps[ends - sizes] = indices[ends - sizes]
+            n_skips, rests = np.divmod(gaps, _SKIP)
+            borders = np.append(0, np.cumsum(n_skips + kernels.flat(batch["counts"])))
+            steps = np.zeros(borders[-1], np.uint8)
+            steps[kernels.ranges(borders[:-1], n_skips)] = _SKIP
+            steps[borders[:-1] + n_skips] = rests
+            terms = [part.tobytes() for part in np.split(steps, borders[ends[:-1]])]
+            yield pa.record_batch({"id": batch["id"], "terms": terms})
+
+    schema = StructType([vectors.schema["id"]]).add("terms", "binary")
+    return vectors.select("id", "indices", "counts").mapInArrow(pack, schema)
+
+
+def _unpacked(block: pa.Table, weights: np.ndarray) -> np.ndarray:
+    """A block's packed vectors as the matrix that ``_dense`` gives for plain ones."""
+    terms = block["terms"].to_pylist()
+    steps, sizes = np.frombuffer(b"".join(terms), np.uint8), np.array([len(packed) for packed in terms])
+    rows, reached = np.repeat(np.arange(len(block)), sizes), np.cumsum(steps, dtype=np.int64)
+    reached -= np.append(0, reached)[np.cumsum(sizes) - sizes][rows]
+    cells, counts = np.unique((rows * len(weights) + reached)[steps != _SKIP], return_counts=True)
+    rows, indices = np.divmod(cells, len(weights))
+    features, columns = np.unique(indices, return_inverse=True)
+    values, matrix = counts * weights[indices], np.zeros((len(block), len(features)))
+    matrix[rows, columns] = values / np.sqrt(np.bincount(rows, values * values))[rows]
+    return matrix
+
+
+def _blocks(vectors: DataFrame, n_filings: int, block_size: int) -> DataFrame:
+    """The ``block`` of each filing of an ``id``."""
     weighed = F.zip_with("indices", "values", lambda index, value: F.struct(-value, index.alias("feature")))
     filings = vectors.select("id", F.slice(F.sort_array(weighed), 1, n_filings)["feature"].alias("heaviest"))
     filings = filings.withColumn("feature", F.explode_outer("heaviest")).select(
         "id", "feature", F.slice(F.array_remove("heaviest", F.col("feature")), 1, _SORT_FEATURES).alias("others")
     )
-    blocks = number_rows(filings, ["feature", "others", "id"], "place", start=0).select(
+    return number_rows(filings, ["feature", "others", "id"], "place", start=0).select(
         "id", F.floor(F.col("place") / block_size).alias("block")
     )
+
+
+def _search(vectors: DataFrame, blocks: DataFrame, weights: np.ndarray | None, k: int, n_tasks: int) -> DataFrame:
+    """Each vector's k best neighbors within its blocks. With ``weights``, the vectors are packed."""
     memberships = blocks.groupBy("id").agg(F.collect_set("block").alias("blocks"))
 
     def within_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
-        _, matrix = _dense(block)
+        matrix = _dense(block)[1] if weights is None else _unpacked(block, weights)
         cosines = matrix @ matrix.T
         np.fill_diagonal(cosines, 0)
         return _best_pairs(block["id"], block["id"], cosines, k)

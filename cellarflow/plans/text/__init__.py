@@ -61,9 +61,11 @@ def search_descriptions(spark: SparkSession, data_dir: str, phrase: str = "red f
 def similar_reviews(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For every review, k others with much the same description, and their true cosines."""
     data = Inputs(spark, data_dir)
-    vectors = data.vectorizer.with_features(data.documents).withColumn("vector", F.unwrap_udt("features"))
-    vectors = vectors.select(F.col("review_id").alias("id"), "vector.indices", "vector.values")
-    return nearest_neighbors(vectors, k).withColumnRenamed("id", "review_id")
+    vectors = data.vectorizer.with_features(data.documents, "counts").withColumn("vector", F.unwrap_udt("features"))
+    counts = F.unwrap_udt("counts")["values"].cast("array<int>").alias("counts")
+    vectors = vectors.select(F.col("review_id").alias("id"), "vector.indices", "vector.values", counts)
+    idfs = [idf for *_, idf in data.vectorizer.entries]
+    return nearest_neighbors(vectors, k, weights=idfs).withColumnRenamed("id", "review_id")
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:

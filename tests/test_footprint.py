@@ -12,7 +12,7 @@ from cellarflow.models.affinities import affinities
 from cellarflow.models.collaborative import RatingMatrix, RatingModel, fit_biases, fit_factorization
 from cellarflow.models.top_wines import top_wines
 from cellarflow.models.updating import update_model
-from cellarflow.operators import dense_neighbors
+from cellarflow.operators import dense_neighbors, neighbors
 from cellarflow.operators.co_ratings import co_rated_neighbors
 from cellarflow.plans.sql import definition
 from tests.support import assert_same_rows, run_sql, shuffles_of, stored_tables
@@ -166,3 +166,20 @@ def test_small_baskets_reach_their_tiles_in_a_few_parcels(spark):
         found = co_rated_neighbors(ratings, tile_size=1000)
     assert 0 < max(shuffled(steps, "tile")) < 600
     assert_same_rows(found, run_sql("", definition("co_rated_neighbors"), wine_ratings=ratings))
+
+
+def test_counted_vectors_travel_packed_and_only_for_the_width_that_passes(spark, table, monkeypatch):
+    random, rows = np.random.default_rng(0), []
+    weights = random.uniform(1, 5, 2000)
+    for number in range(600):
+        indices, counts = np.unique(random.integers(0, 20, 6) * 85, return_counts=True)
+        values = counts * weights[indices]
+        rows.append((number, indices.tolist(), (values / np.sqrt(sum(values * values))).tolist(), counts.tolist()))
+    vectors = table("id long, indices array<int>, values array<double>, counts array<int>", *rows)
+    monkeypatch.setattr(neighbors, "_N_PROBES", 20)
+    monkeypatch.setattr(neighbors, "_WIDTHS", ((1, 1), (4, 100)))
+    with stored_tables(spark) as steps:
+        packed = neighbors.nearest_neighbors(vectors, 3, block_size=2, weights=weights)
+    tried, searched = (n for step in steps for columns, n in shuffles_of(step) if columns >= {"terms", "block"})
+    assert tried <= 40 < searched and not shuffled(steps, "values")
+    assert_same_rows(packed, neighbors.nearest_neighbors(vectors.drop("counts"), 3, block_size=2))
