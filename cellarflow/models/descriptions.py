@@ -1,5 +1,7 @@
 """Models of the tasting notes: a wine's color, and its style."""
 
+import math
+
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
@@ -11,13 +13,14 @@ from cellarflow import presets
 from cellarflow.functions import labels
 from cellarflow.operators.splits import holdout_split
 from cellarflow.operators.tfidf import cells_of
-from cellarflow.workspace import materialize
+from cellarflow.workspace import materialize, settle
 
 # TF-IDF weights are far below 1, so the usual add-one smoothing would drown them.
 _SMOOTHING = 0.1
 # A center moves about this far when one in a hundred of its reviews changes groups.
 _SETTLED_SHIFT = 0.005
 _MAX_STEPS = 100
+_VECTORS_PER_TASK = 100_000
 
 
 def predict_colors(reviews: DataFrame, seed: int = presets.SEED) -> DataFrame:
@@ -54,7 +57,12 @@ def cluster_styles(reviews: DataFrame, n_styles: int = 20, seed: int = presets.S
     vectors = materialize(reviews.select("review_id", "features"))
     vectors = vectors.where(F.size(F.unwrap_udt("features")["indices"]) > 0)
     digest = F.xxhash64(F.unwrap_udt("features"))
-    if vectors.agg(F.min(digest) != F.max(digest)).first()[0]:
+    n_vectors, are_different = vectors.agg(F.count("*"), F.min(digest) != F.max(digest)).first()
+    # Vectors are many times the size of their compressed texts, so a file split's worth is too much for a task.
+    n_tasks = math.ceil(n_vectors / _VECTORS_PER_TASK)
+    if n_tasks > vectors.rdd.getNumPartitions():
+        vectors = settle(vectors.repartition(n_tasks, "review_id"))
+    if are_different:
         k_means = KMeans(k=n_styles, maxIter=_MAX_STEPS, tol=_SETTLED_SHIFT, seed=seed, predictionCol="cluster_no")
         grouped = k_means.fit(vectors).transform(vectors)
     else:

@@ -7,13 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellarflow.models import validation
+from cellarflow.models import descriptions, validation
 from cellarflow.models.affinities import affinities
 from cellarflow.models.collaborative import RatingMatrix, RatingModel, fit_biases, fit_factorization
 from cellarflow.models.top_wines import top_wines
 from cellarflow.models.updating import update_model
 from cellarflow.operators import dense_neighbors, neighbors
 from cellarflow.operators.co_ratings import co_rated_neighbors
+from cellarflow.operators.tfidf import Vectorizer
 from cellarflow.plans.sql import definition
 from tests.support import assert_same_rows, run_sql, shuffles_of, stored_tables
 
@@ -183,3 +184,17 @@ def test_counted_vectors_travel_packed_and_only_for_the_width_that_passes(spark,
     tried, searched = (n for step in steps for columns, n in shuffles_of(step) if columns >= {"terms", "block"})
     assert tried <= 40 < searched and not shuffled(steps, "values")
     assert_same_rows(packed, neighbors.nearest_neighbors(vectors.drop("counts"), 3, block_size=2))
+
+
+def test_styles_are_fitted_on_partitions_of_bounded_size(spark, monkeypatch):
+    reviews = spark.range(200, numPartitions=1).selectExpr("id AS review_id", "concat('oak', id % 4) AS description")
+    sizes, fit = [], descriptions.KMeans.fit
+
+    def measured_fit(k_means, vectors):
+        sizes.extend(row[1] for row in vectors.groupBy(F.spark_partition_id()).count().collect())
+        return fit(k_means, vectors)
+
+    monkeypatch.setattr(descriptions, "_VECTORS_PER_TASK", 50)
+    monkeypatch.setattr(descriptions.KMeans, "fit", measured_fit)
+    styles = descriptions.cluster_styles(Vectorizer.fit(reviews, []).with_features(reviews), 4)
+    assert styles.where("distance < 1e-9").count() == sum(sizes) == 200 and max(sizes) < 100
