@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellarflow.models import descriptions, validation
+from cellarflow.models import collaborative, descriptions, validation
 from cellarflow.models.affinities import affinities
 from cellarflow.models.collaborative import RatingMatrix, RatingModel, fit_biases, fit_factorization
 from cellarflow.models.top_wines import top_wines
@@ -16,6 +16,7 @@ from cellarflow.operators import dense_neighbors, neighbors
 from cellarflow.operators.co_ratings import co_rated_neighbors
 from cellarflow.operators.tfidf import Vectorizer
 from cellarflow.plans.sql import definition
+from cellarflow.workspace import shared_folder
 from tests.support import assert_same_rows, run_sql, shuffles_of, stored_tables
 
 
@@ -198,3 +199,22 @@ def test_styles_are_fitted_on_partitions_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(descriptions.KMeans, "fit", measured_fit)
     styles = descriptions.cluster_styles(Vectorizer.fit(reviews, []).with_features(reviews), 4)
     assert styles.where("distance < 1e-9").count() == sum(sizes) == 200 and max(sizes) < 100
+
+
+def test_a_wave_has_no_more_pairs_to_serve_than_the_model_has_ids(spark):
+    dense = spark.range(256).selectExpr("string(id div 16) AS user_id", "string(id % 16) AS item_id", "3 AS rating")
+    with RatingMatrix(dense, block_size=16) as matrix:
+        assert 256 / len(matrix._blocked()._waves) <= 16 + 16
+
+
+def test_the_solutions_of_one_side_go_before_the_other_is_written(spark, ratings, tmp_path, monkeypatch):
+    shared_folder(spark)
+    before, n_kept, store = checkpoints(spark), {}, collaborative.store
+
+    def watched_store(table, path, **options):
+        n_kept[Path(path).name] = len(checkpoints(spark) - before)
+        return store(table, path, **options)
+
+    monkeypatch.setattr(collaborative, "store", watched_store)
+    saved = fit_factorization(ratings, str(tmp_path), n_factors=2, max_passes=1)
+    assert n_kept == {"users": 2, "items": 1, "overall": 0} and saved.parameters().count() == 1 + 200 + 60
