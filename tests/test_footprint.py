@@ -14,6 +14,7 @@ from cellarflow.models.top_wines import top_wines
 from cellarflow.models.updating import update_model
 from cellarflow.operators import dense_neighbors, neighbors
 from cellarflow.operators.co_ratings import co_rated_neighbors
+from cellarflow.operators.joins import HotKeys
 from cellarflow.operators.tfidf import Vectorizer
 from cellarflow.plans.sql import definition
 from cellarflow.workspace import shared_folder
@@ -218,3 +219,14 @@ def test_the_solutions_of_one_side_go_before_the_other_is_written(spark, ratings
     monkeypatch.setattr(collaborative, "store", watched_store)
     saved = fit_factorization(ratings, str(tmp_path), n_factors=2, max_passes=1)
     assert n_kept == {"users": 2, "items": 1, "overall": 0} and saved.parameters().count() == 1 + 200 + 60
+
+
+def test_user_vectors_go_straight_to_their_blocks(spark, ratings, model, no_broadcast, monkeypatch):
+    monkeypatch.setattr(HotKeys, "slices", {"7": 3})
+    with stored_tables(spark) as steps:
+        products = affinities(ratings, model.sides, block_size=100).collect()
+    joined = [n for step in steps for columns, n in shuffles_of(step) if columns == {"entity_id", "factors"}]
+    assert set(joined) == {60}
+    users, items = (dict(side.select("entity_id", "factors").collect()) for side in model.sides.values())
+    assert sorted(row[:2] for row in products) == sorted(set(ratings.select("user_id", "item_id").collect()))
+    assert all(affinity == pytest.approx(np.dot(users[user], items[item])) for user, item, affinity in products)
