@@ -13,6 +13,7 @@ from cellarflow.models.collaborative import RatingMatrix, RatingModel, fit_biase
 from cellarflow.models.top_wines import top_wines
 from cellarflow.models.updating import update_model
 from cellarflow.operators import dense_neighbors, neighbors
+from cellarflow.operators.backtest import Backtest
 from cellarflow.operators.co_ratings import co_rated_neighbors
 from cellarflow.operators.joins import HotKeys
 from cellarflow.operators.tfidf import Vectorizer
@@ -25,6 +26,10 @@ def checkpoints(spark):
     return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*"))
 
 
+def staged(spark):
+    return set(Path(shared_folder(spark)).glob("stage-*"))
+
+
 def live_shuffles(spark):
     tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
     return set(tracker.shuffleStatuses().keySet().mkString(" ").split())
@@ -230,3 +235,17 @@ def test_user_vectors_go_straight_to_their_blocks(spark, ratings, model, no_broa
     users, items = (dict(side.select("entity_id", "factors").collect()) for side in model.sides.values())
     assert sorted(row[:2] for row in products) == sorted(set(ratings.select("user_id", "item_id").collect()))
     assert all(affinity == pytest.approx(np.dot(users[user], items[item])) for user, item, affinity in products)
+
+
+def test_a_search_shuffles_ratings_and_vectors_in_separate_steps(spark, ratings, model, no_broadcast):
+    with stored_tables(spark) as steps:
+        found = top_wines(model, ratings, ratings.select(F.col("item_id").alias("wine_name")), 3)
+    with_vectors = [step for step in steps if shuffled([step], "factors")]
+    assert found.count() == 600 and 1000 in shuffled(steps, "item_id") and 1000 not in shuffled(with_vectors, "item_id")
+
+
+def test_a_backtest_keeps_only_its_wines_targets_users_and_lists(spark, ratings):
+    feed, before = ratings.withColumn("item_id", F.lit("1")), staged(spark)
+    backtest = Backtest(ratings, feed, ratings.selectExpr("item_id AS wine_name"), ratings.select("user_id").distinct())
+    lists = backtest.popular_lists(2)
+    assert len(staged(spark) - before) == 4 and lists.count() == 2 * backtest.users.count() > 0
