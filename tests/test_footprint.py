@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cellarflow.jobs import preprocess, train
 from cellarflow.models import collaborative, descriptions, validation
 from cellarflow.models.affinities import affinities
 from cellarflow.models.collaborative import RatingMatrix, RatingModel, fit_biases, fit_factorization
@@ -18,6 +19,7 @@ from cellarflow.operators.co_ratings import co_rated_neighbors
 from cellarflow.operators.joins import HotKeys
 from cellarflow.operators.tfidf import Vectorizer
 from cellarflow.plans.sql import definition
+from cellarflow.sources import csv_files, schemas
 from cellarflow.workspace import shared_folder
 from tests.support import assert_same_rows, run_sql, shuffles_of, stored_tables
 
@@ -249,3 +251,17 @@ def test_a_backtest_keeps_only_its_wines_targets_users_and_lists(spark, ratings)
     backtest = Backtest(ratings, feed, ratings.selectExpr("item_id AS wine_name"), ratings.select("user_id").distinct())
     lists = backtest.popular_lists(2)
     assert len(staged(spark) - before) == 4 and lists.count() == 2 * backtest.users.count() > 0
+
+
+def test_training_holds_one_copy_of_the_ratings_and_leaves_none(spark, table, tmp_path, monkeypatch):
+    files = {
+        "ratings": table(schemas.RATINGS, (1, "user_20", "House", 4, "US", "Red Wine", "low", "low")),
+        preprocess.TRAINING_TABLE: table(schemas.TRAINING_TABLE),
+        preprocess.ALIGNED_REVIEWS: table(schemas.ALIGNED_REVIEWS),
+    }
+    for name, rows in files.items():
+        csv_files.write_csv(rows, f"{tmp_path}/{name}")
+    before = staged(spark)
+    monkeypatch.setattr(train, "run_together", lambda *_: [staged(spark) - before])
+    held_while_fitting = train.train_and_recommend(spark, f"{tmp_path}/ratings", str(tmp_path), f"{tmp_path}/models")
+    assert len(held_while_fitting) == 1 and staged(spark) <= before
