@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellarflow.jobs import preprocess, train
+from cellarflow.jobs import preprocess, train, workflow
 from cellarflow.models import collaborative, descriptions, validation
 from cellarflow.models.affinities import affinities
 from cellarflow.models.collaborative import RatingMatrix, RatingModel, fit_biases, fit_factorization
@@ -21,7 +21,7 @@ from cellarflow.operators.tfidf import Vectorizer
 from cellarflow.plans.sql import definition
 from cellarflow.sources import csv_files, schemas
 from cellarflow.workspace import shared_folder
-from tests.support import assert_same_rows, run_sql, shuffles_of, stored_tables
+from tests.support import assert_same_rows, run_sql, shuffles_of, stored_tables, write_records
 
 
 def checkpoints(spark):
@@ -265,3 +265,23 @@ def test_training_holds_one_copy_of_the_ratings_and_leaves_none(spark, table, tm
     monkeypatch.setattr(train, "run_together", lambda *_: [staged(spark) - before])
     held_while_fitting = train.train_and_recommend(spark, f"{tmp_path}/ratings", str(tmp_path), f"{tmp_path}/models")
     assert len(held_while_fitting) == 1 and staged(spark) <= before
+
+
+def test_the_workflow_starts_training_without_copies_of_its_rating_files(spark, tmp_path, monkeypatch):
+    shop = ([f"House {number},Red Wine,$20,750,4.0,5000,Merlot from France,13.0,[90]"] for number in range(100))
+    write_records(tmp_path / "shop.csv", [["packed"], *shop], encoding="utf-16", delimiter=";")
+    header = "", "title", "variety", "country", "price", "points", "description"
+    write_records(tmp_path / "reviews.csv", [header, (0, "House", "Merlot", "France", 20, 90, "ripe plum")])
+    shared = Path(shared_folder(spark))
+    before, paths = set(shared.rglob("part-*")), (f"{tmp_path}/{name}" for name in ("shop.csv", "reviews.csv", "out"))
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    monkeypatch.setattr(preprocess, "report", lambda *_: None)
+    monkeypatch.setattr(train, "train_and_recommend", stop)
+    with pytest.raises(InterruptedError):
+        workflow.run_workflow(spark, *paths, n_users=100, quota_factor=0.02, stop_words=[])
+    left = {path.parent for path in set(shared.rglob("part-*")) - before}
+    assert not left & staged(spark)
+    assert not any(b"user_1" in rows and b"House" in rows for at in left for rows in map(Path.read_bytes, at.iterdir()))
