@@ -20,6 +20,7 @@ from cellarflow.operators.joins import HotKeys
 from cellarflow.operators.tfidf import Vectorizer
 from cellarflow.plans.sql import definition
 from cellarflow.sources import csv_files, schemas
+from cellarflow.sources.records import read_records
 from cellarflow.workspace import shared_folder
 from tests.support import assert_same_rows, run_sql, shuffles_of, stored_tables, write_records
 
@@ -285,3 +286,12 @@ def test_the_workflow_starts_training_without_copies_of_its_rating_files(spark,
     left = {path.parent for path in set(shared.rglob("part-*")) - before}
     assert not left & staged(spark)
     assert not any(b"user_1" in rows and b"House" in rows for at in left for rows in map(Path.read_bytes, at.iterdir()))
+
+
+def test_no_task_stitches_much_more_than_a_split_of_lines(spark, tmp_path):
+    texts = [f"{number}\n{'oak ' * 100}" for number in range(5000)]
+    write_records(tmp_path / "notes.csv", zip(["text", *texts]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(2**18)}):
+        records = read_records(spark, str(tmp_path)).table.withColumn("task", F.spark_partition_id()).toPandas()
+    assert list(records.sort_values("record_no").record) == [f'"{text}"' for text in texts]
+    assert records.record.str.len().groupby(records.task).sum().max() < 1.5 * 2**18
