@@ -22,7 +22,7 @@ from cellarflow.plans.sql import definition
 from cellarflow.sources import csv_files, schemas
 from cellarflow.sources.records import read_records
 from cellarflow.workspace import shared_folder
-from tests.support import assert_same_rows, run_sql, shuffles_of, stored_tables, write_records
+from tests.support import assert_same_rows, run_sql, settings, shuffles_of, stored_tables, write_records
 
 
 def checkpoints(spark):
@@ -295,3 +295,11 @@ def test_no_task_stitches_much_more_than_a_split_of_lines(spark, tmp_path):
         records = read_records(spark, str(tmp_path)).table.withColumn("task", F.spark_partition_id()).toPandas()
     assert list(records.sort_values("record_no").record) == [f'"{text}"' for text in texts]
     assert records.record.str.len().groupby(records.task).sum().max() < 1.5 * 2**18
+
+
+def test_a_large_partition_is_written_in_parts_that_are_read_back_without_a_copy(spark, tmp_path):
+    rows, before = spark.range(20_000, numPartitions=1).selectExpr("id", "repeat('oak, ', 20) AS text"), staged(spark)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        csv_files.write_csv(rows, str(tmp_path), small_parts=True)
+        assert_same_rows(csv_files.read_csv(spark, str(tmp_path), "id long, text string"), rows)
+    assert staged(spark) <= before
