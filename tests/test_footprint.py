@@ -16,13 +16,13 @@ from cellarflow.models.updating import update_model
 from cellarflow.operators import dense_neighbors, neighbors
 from cellarflow.operators.backtest import Backtest
 from cellarflow.operators.co_ratings import co_rated_neighbors
-from cellarflow.operators.joins import HotKeys
+from cellarflow.operators.joins import CountedKeys, HotKeys
 from cellarflow.operators.tfidf import Vectorizer
 from cellarflow.plans.sql import definition
 from cellarflow.sources import csv_files, schemas
 from cellarflow.sources.records import read_records
 from cellarflow.workspace import shared_folder
-from tests.support import assert_same_rows, run_sql, settings, shuffles_of, stored_tables, write_records
+from tests.support import assert_same_rows, plan_of, run_sql, settings, shuffles_of, stored_tables, write_records
 
 
 def checkpoints(spark):
@@ -303,3 +303,15 @@ def test_a_large_partition_is_written_in_parts_that_are_read_back_without_a_copy
         csv_files.write_csv(rows, str(tmp_path), small_parts=True)
         assert_same_rows(csv_files.read_csv(spark, str(tmp_path), "id long, text string"), rows)
     assert staged(spark) <= before
+
+
+def test_pairs_are_numbered_without_sorting_or_sampling_them(spark, ratings, no_broadcast, monkeypatch):
+    monkeypatch.setattr(HotKeys, "slices", property(lambda _: pytest.fail("The pairs were sampled.")))
+    with stored_tables(spark) as steps:
+        RatingMatrix(ratings)
+    assert "Sort" not in plan_of(steps[-1])
+
+
+def test_counted_keys_are_sliced_by_their_share(table):
+    sizes = table("name string, n long", ("hot", 75_000), ("warm", 4_999), ("cold", 1))
+    assert CountedKeys(sizes, "name", "n", 80_000).slices == {"hot": 8}
